@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegledger.operators.joins import lookup
 from pegledger.operators.ordered import scan
+from pegledger.storage.scratch import materialize
 
 _BINS_PER_DOUBLING = 32
 
@@ -21,14 +21,14 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys)
     middle = F.shiftright(F.sum("count").over(group) + 1, 1)
     below = F.sum("count").over(group.orderBy("_bin")) - F.col("count")
-    middle_bins = (
+    middle_bins = materialize(
         binned.groupBy(*keys, "_bin")
         .count()
         .withColumn("_wanted", middle - below)
         .filter("_wanted BETWEEN 1 AND count")
         .drop("count")
     )
-    values = lookup(binned, middle_bins, [*keys, "_bin"]).groupBy(*keys, "_wanted", value).count()
+    values = binned.join(middle_bins, [*keys, "_bin"]).groupBy(*keys, "_wanted", value).count()
     return (
         scan(values, keys, [value], running={"_rank": F.col("count")})
         .filter("_wanted > _rank - count AND _wanted <= _rank")

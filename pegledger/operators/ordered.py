@@ -6,16 +6,108 @@ tasks. Each slice is scanned on its own and then corrected by what came before i
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegledger.functions.amounts import or_zero
 from pegledger.operators.joins import union_all
-from pegledger.storage.scratch import materialize
+from pegledger.storage.scratch import materialize, materialize_with
 
 _SLICE = "_slice"
-_GROUP = "_group"
+
+
+class Sliced:
+    """Rows cut into slices along `keys` and `order`, ready to be scanned any number of times.
+
+    `order` should tell a group's rows apart: rows that tie stay in one slice, in no fixed order.
+    """
+
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+    ):
+        self._keys = keys
+        self._ordering = [(F.desc if descending else F.asc)(name) for name in order]
+        self._latest = F.min_by if descending else F.max_by
+        self._position = F.struct(*order)
+        self._group = F.struct(*keys) if keys else F.lit(0)
+        # Slice bounds are drawn by sampling, so they are fixed by writing the rows out.
+        cut = df.repartitionByRange(*keys, *self._ordering)
+        self.rows, seen = materialize_with(
+            cut.withColumn(_SLICE, F.spark_partition_id()), last_slice=F.max(_SLICE)
+        )
+        self._borders = materialize(self._find_borders()) if seen["last_slice"] else None
+
+    def scan(
+        self,
+        running: Mapping[str, Column] | None = None,
+        previous: Mapping[str, Column] | None = None,
+        rows: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add columns that depend on the earlier rows of each group.
+
+        `running` names sums over the rows so far, this one included. `previous` names the last
+        non-null value on an earlier row. `rows` may stand in for `self.rows` with columns added
+        or rows left out.
+        """
+        running, previous = running or {}, previous or {}
+        rows = self.rows if rows is None else rows
+        in_slice = Window.partitionBy(_SLICE, *self._keys).orderBy(*self._ordering)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        scanned = rows.withColumns(
+            {name: or_zero(F.sum(value).over(so_far)) for name, value in running.items()}
+            | {name: F.last(value, True).over(before) for name, value in previous.items()}
+        )
+        if self._borders is None:
+            return scanned
+        continues = (F.col(_SLICE) == F.col("_carry._next")) & (self._group == F.col("_carry._last"))
+        return (
+            scanned.join(F.broadcast(self._carried(rows, running, previous)), continues, "left")
+            .withColumns(
+                {name: F.col(name) + or_zero(f"_carry.{name}") for name in running}
+                | {name: F.coalesce(name, f"_carry.{name}") for name in previous}
+            )
+            .drop("_carry")
+        )
+
+    def _find_borders(self) -> DataFrame:
+        """Each slice's last group, the only one that can continue in the next slice.
+
+        With one row per slice, this bounds the broadcasts by the number of shuffle partitions.
+        """
+        return (
+            self.rows.groupBy(_SLICE)
+            .agg(F.max(self._group).alias("_last"))
+            .withColumn("_next", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
+        )
+
+    def _carried(
+        self, rows: DataFrame, running: Mapping[str, Column], previous: Mapping[str, Column]
+    ) -> DataFrame:
+        """What each slice's last group has accumulated by the end of that slice."""
+        border = [_SLICE, "_last"]
+        tails = (
+            rows.withColumn("_last", self._group)
+            .join(F.broadcast(self._borders), border, "left_semi")
+            .groupBy(*border)
+            .agg(
+                *(F.sum(value).alias(name) for name, value in running.items()),
+                *(
+                    self._latest(value, F.when(value.isNotNull(), self._position)).alias(name)
+                    for name, value in previous.items()
+                ),
+            )
+        )
+        so_far = Window.partitionBy("_last").orderBy(_SLICE)
+        carry = F.struct(
+            "_next",
+            "_last",
+            *(F.sum(name).over(so_far).alias(name) for name in running),
+            *(F.last(name, True).over(so_far).alias(name) for name in previous),
+        )
+        return self._borders.join(tails, border, "left").select(carry.alias("_carry"))
 
 
 def scan(
@@ -27,73 +119,8 @@ def scan(
     previous: Mapping[str, Column] | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Add columns that depend on the earlier rows of each group of `keys`.
-
-    `running` names sums over the rows so far, this one included. `previous` names the last
-    non-null value on an earlier row. `order` should tell a group's rows apart: rows that tie stay
-    in one slice, in no fixed order.
-    """
-    running, previous = running or {}, previous or {}
-    direction = F.desc if descending else F.asc
-    ordering = [direction(name) for name in order]
-
-    # Slice bounds are drawn by sampling, so they are fixed by writing the rows out.
-    sliced = materialize(
-        df.repartitionByRange(*keys, *ordering).withColumn(_SLICE, F.spark_partition_id())
-    )
-    group = F.struct(*keys) if keys else F.lit(0)
-    carried = _carried(sliced.withColumn(_GROUP, group), order, running, previous, descending)
-
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*ordering)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = sliced.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in running.items()}
-        | {name: F.last(value, True).over(before) for name, value in previous.items()}
-    )
-    continues = (F.col(_SLICE) == F.col("_carry.into_slice")) & (group == F.col("_carry.group"))
-    return (
-        scanned.join(F.broadcast(carried), continues, "left")
-        .withColumns(
-            {name: or_zero(name) + or_zero(f"_carry.{name}") for name in running}
-            | {name: F.coalesce(name, f"_carry.{name}") for name in previous}
-        )
-        .drop(_SLICE, "_carry")
-    )
-
-
-def _carried(
-    sliced: DataFrame,
-    order: Sequence[str],
-    running: Mapping[str, Column],
-    previous: Mapping[str, Column],
-    descending: bool,
-) -> DataFrame:
-    """What each slice hands to the next. Only its last group can continue, so this is one row.
-
-    That bounds both broadcasts, here and in `scan`, by the number of shuffle partitions.
-    """
-    last_groups = sliced.groupBy(_SLICE).agg(F.max(_GROUP).alias(_GROUP))
-    latest, position = F.min_by if descending else F.max_by, F.struct(*order)
-    tails = (
-        sliced.join(F.broadcast(last_groups), [_SLICE, _GROUP], "left_semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in running.items()),
-            *(
-                latest(value, F.when(value.isNotNull(), position)).alias(name)
-                for name, value in previous.items()
-            ),
-        )
-    )
-    so_far = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carry = F.struct(
-        F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias("into_slice"),
-        F.col(_GROUP).alias("group"),
-        *(F.sum(name).over(so_far).alias(name) for name in running),
-        *(F.last(name, True).over(so_far).alias(name) for name in previous),
-    )
-    return tails.select(carry.alias("_carry"))
+    """Slice the rows and scan them once. See `Sliced.scan`."""
+    return Sliced(df, keys, order, descending).scan(running, previous).drop(_SLICE)
 
 
 def asof_join(
@@ -125,3 +152,33 @@ def asof_join(
     )
     match = F.when(F.isnotnull(time), F.col(into))
     return matched.filter("_turn != 0").select(*left.columns, match.alias(into))
+
+
+def trailing_totals(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
+) -> DataFrame:
+    """Add `trailing_count` and `trailing_sum` over the group's rows earlier by at most `span`.
+
+    Rows of the same instant are not earlier than each other. Each row enters the totals at its
+    own time and leaves them a span later, which turns a sliding frame into a running sum.
+    """
+    row, amount = F.struct(*df.columns), F.col(value)
+
+    def step(at: Column, sign: int) -> Column:
+        return F.struct(
+            at.alias("_at"),
+            F.lit(sign).alias("_sign"),
+            (amount * sign).alias("_change"),
+            F.when(F.lit(sign == 0), row).alias("_row"),
+        )
+
+    # At any one time, rows read the totals before any row enters or leaves.
+    steps = F.array(step(F.col(time), 0), step(F.col(time), 1), step(F.col(time) + span, -1))
+    timeline = df.select(*keys, F.hash(row).alias("_spread"), F.inline(steps))
+    totals = scan(
+        timeline.withColumn("_writes", F.col("_sign") != 0),
+        keys,
+        ["_at", "_writes", "_spread"],
+        running={"trailing_count": F.col("_sign"), "trailing_sum": F.col("_change")},
+    )
+    return totals.filter("NOT _writes").select("_row.*", "trailing_count", "trailing_sum")

@@ -4,6 +4,7 @@ Their windows hold one row per day, which the calendar bounds however large the
 are. For an order over the facts themselves, use `ordered.scan`.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,13 +46,19 @@ def after_latest(series: DataFrame, stored: DataFrame) -> DataFrame:
     return series.filter(F.coalesce(F.col("date") > latest, F.lit(True)))
 
 
-def fill_idle(series: DataFrame, *keys: str, date: str = "date", step_days: int = 1) -> DataFrame:
-    """Add a row of zeros for each period missing between a series' first and last."""
+def fill_idle(
+    series: DataFrame,
+    *keys: str,
+    date: str = "date",
+    step_days: int = 1,
+    through: datetime.date | None = None,
+) -> DataFrame:
+    """Add a row of zeros for each period missing from a series' first to its last, or `through`."""
     last_idle = F.date_sub(F.lead(date).over(by_date(*keys, date=date)), step_days)
     is_listed = F.col("_period") == F.col(date)
     values = [name for name in series.columns if name not in (*keys, date)]
     return (
-        series.withColumn("_through", F.coalesce(last_idle, date))
+        series.withColumn("_through", F.coalesce(last_idle, F.greatest(date, F.lit(through))))
         .withColumn("_period", each_period(date, "_through", f"{step_days} days"))
         .select(
             *keys,

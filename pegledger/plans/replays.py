@@ -32,44 +32,49 @@ DAILY_RUNS = (utc("2025-06-29 08:00"), REPORTING_TIME)
 BLOCK_RUNS = (utc("2025-06-29 08:00"), utc("2025-06-30 00:00"), REPORTING_TIME)
 
 
-def replay(
-    sources: Sources, name: str, runs: Schedule, refresh: Refresh = Refresh(top_up_staging=True)
-) -> Warehouse:
+def replay(sources: Sources, name: str, runs: Schedule, **refresh: int) -> Warehouse:
     """Run a model and its upstream models at each time, check them, and return their warehouse."""
-    warehouse = Warehouse.scratch(sources.spark)
+    warehouse, options = Warehouse.scratch(sources.spark), Refresh(top_up_staging=True, **refresh)
     models = select_models([name], with_upstream=True)
     for run_time in runs:
-        run_models(sources.as_of(run_time), warehouse, models, run_time or REPORTING_TIME, refresh)
+        run_models(sources.as_of(run_time), warehouse, models, run_time or REPORTING_TIME, options)
     require_passed(run_checks(warehouse, declared_checks(models)))
     return warehouse
 
 
-def replayed(spark: SparkSession, source_dir: str, name: str, runs: Schedule) -> DataFrame:
+def replayed(sources: Sources, name: str, runs: Schedule, **refresh: int) -> DataFrame:
     """A model as the last of the runs leaves it."""
-    return replay(Sources(spark, source_dir), name, runs).read(name)
+    return replay(sources, name, runs, **refresh).read(name)
 
 
 def usdc_supply_incremental(
     spark: SparkSession, source_dir: str, runs: Schedule = LEDGER_RUNS
 ) -> DataFrame:
     """The USDC ledger when each run adds only the days after the latest stored one."""
-    return replayed(spark, source_dir, USDC.ledger_name, runs).orderBy("date")
+    return replayed(Sources(spark, source_dir), USDC.ledger_name, runs).orderBy("date")
 
 
 def usdn_supply_incremental(
     spark: SparkSession, source_dir: str, runs: Schedule = LEDGER_RUNS
 ) -> DataFrame:
     """The USDN ledger when each run adds only the days after the latest stored one."""
-    return replayed(spark, source_dir, USDN.ledger_name, runs).orderBy("date")
+    return replayed(Sources(spark, source_dir), USDN.ledger_name, runs).orderBy("date")
+
+
+def usdc_supply_reopen_refresh(
+    spark: SparkSession, source_dir: str, runs: Schedule = LEDGER_RUNS, reopen_days: int = 1
+) -> DataFrame:
+    """The USDC ledger when each run also completes the day that the run before left partial."""
+    ledger = replayed(Sources(spark, source_dir), USDC.ledger_name, runs, reopen_days=reopen_days)
+    return ledger.orderBy("date")
 
 
 def usdn_supply_reopen_refresh(
     spark: SparkSession, source_dir: str, runs: Schedule = LEDGER_RUNS, reopen_days: int = 1
 ) -> DataFrame:
     """The USDN ledger when each run also completes the day that the run before left partial."""
-    refresh = Refresh(top_up_staging=True, reopen_days=reopen_days)
-    warehouse = replay(Sources(spark, source_dir), USDN.ledger_name, runs, refresh)
-    return warehouse.read(USDN.ledger_name).orderBy("date")
+    ledger = replayed(Sources(spark, source_dir), USDN.ledger_name, runs, reopen_days=reopen_days)
+    return ledger.orderBy("date")
 
 
 def selected_model_full_refresh(
@@ -117,28 +122,36 @@ def block_tx_counts_table(
     spark: SparkSession, source_dir: str, runs: Schedule = DAILY_RUNS
 ) -> DataFrame:
     """Transactions per block when each run replaces the table by its last day."""
-    return replayed(spark, source_dir, "block_tx_counts_table", runs)
+    return replayed(Sources(spark, source_dir), "block_tx_counts_table", runs)
 
 
 def block_tx_counts_merge(
     spark: SparkSession, source_dir: str, runs: Schedule = BLOCK_RUNS
 ) -> DataFrame:
     """Transactions per block when each run upserts its lookback."""
-    return replayed(spark, source_dir, "block_tx_counts_merge", runs)
+    return replayed(Sources(spark, source_dir), "block_tx_counts_merge", runs)
 
 
 def block_tx_counts_delete_insert(
     spark: SparkSession, source_dir: str, runs: Schedule = BLOCK_RUNS
 ) -> DataFrame:
     """Transactions per block when each run deletes its batch's keys and inserts the batch."""
-    return replayed(spark, source_dir, "block_tx_counts_delete_insert", runs)
+    return replayed(Sources(spark, source_dir), "block_tx_counts_delete_insert", runs)
 
 
 def block_tx_counts_append(
     spark: SparkSession, source_dir: str, runs: Schedule = BLOCK_RUNS
 ) -> DataFrame:
     """Transactions per block when each run appends new blocks and never corrects a stored one."""
-    return replayed(spark, source_dir, "block_tx_counts_append", runs)
+    return replayed(Sources(spark, source_dir), "block_tx_counts_append", runs)
+
+
+def block_tx_counts_wide_lookback(
+    spark: SparkSession, source_dir: str, runs: Schedule = DAILY_RUNS, lookback_days: int = 2
+) -> DataFrame:
+    """Transactions per block when each daily upsert reaches far enough to complete yesterday."""
+    sources = Sources(spark, source_dir)
+    return replayed(sources, "block_tx_counts_merge", runs, lookback_days=lookback_days)
 
 
 def scheduled_daily_run(

@@ -42,6 +42,12 @@ def staged_flow(totals: DataFrame, token: Token, flow: SupplyFlow) -> DataFrame:
     )
 
 
+def flow_series(sources: Sources, token: Token, measure: str) -> DataFrame:
+    """The `staged_flow` of one of the token's measures, straight from the raw tables."""
+    flow = {flow.measure: flow for flow in token.supply}[measure]
+    return staged_flow(event_totals(sources, [flow]), token, flow)
+
+
 def changes_from_staged(token: Token, staged: Iterable[DataFrame]) -> DataFrame:
     """The supply changes (`date`, `measure`, `amount`) in the staging tables of a token's flows."""
     return union_all(
@@ -87,11 +93,7 @@ def supply_snapshot(totals: DataFrame, token: Token, run_time: datetime) -> Data
     A total is null while any of its event types has no usable amount: a history that lacks one
     side of a renaming is incomplete, and should not pass for a supply.
     """
-
-    def all_time(rule_name: str) -> Column:
-        return F.sum(F.when(F.col("rule") == rule_name, checked_total()))
-
-    sums = {flow: add_up(map(all_time, _rule_names(flow))) for flow in token.supply}
+    sums = {flow: add_up(all_time_totals(flow)) for flow in token.supply}
     return totals.agg(
         F.lit(utc(run_time)).alias("updated_at"),
         *(total.alias(exact(f"total_{flow.measure}")) for flow, total in sums.items()),
@@ -99,6 +101,11 @@ def supply_snapshot(totals: DataFrame, token: Token, run_time: datetime) -> Data
     )
 
 
+def all_time_totals(flow: SupplyFlow) -> list[Column]:
+    """Aggregates over `event_totals`: the sum of each of the flow's event types."""
+    return [F.sum(F.when(F.col("rule") == name, checked_total())) for name in _rule_names(flow)]
+
+
 def _rule_names(flow: SupplyFlow) -> list[str]:
     return [f"{flow.name} ({event_type})" for event_type in flow.event_types]
 

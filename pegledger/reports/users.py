@@ -20,7 +20,7 @@ def activity(
     rules: Sequence[Rule] | None = None,
     transactions: DataFrame | None = None,
 ) -> DataFrame:
-    """`activity_date`, `user_address` and `source` for each time a rule makes an address active."""
+    """One row for each time a `rule` makes a `user_address` active on an `activity_date`."""
     rules = token.activity_rules if rules is None else rules
     return as_activity(apply_rules(sources, rules, transactions=transactions), token)
 
@@ -28,9 +28,7 @@ def activity(
 def as_activity(values: DataFrame, token: Token) -> DataFrame:
     """Of the addresses that rules have yielded, those that the token counts as users."""
     counted = is_native("value") if token.native_users_only else F.isnotnull("value")
-    return values.filter(counted).selectExpr(
-        "date AS activity_date", "value AS user_address", "source"
-    )
+    return values.filter(counted).withColumnsRenamed(dict(zip(("date", "value"), USER_DAY)))
 
 
 def user_days(active: DataFrame) -> DataFrame:
@@ -43,8 +41,20 @@ def first_seen(active: DataFrame) -> DataFrame:
     return active.groupBy("user_address").agg(F.min("activity_date").alias("first_seen_date"))
 
 
+def daily_active(active: DataFrame) -> DataFrame:
+    """The exact number of distinct addresses per `date`."""
+    per_day = active.groupBy(F.col("activity_date").alias("date"))
+    return per_day.agg(F.count_distinct("user_address").alias("daily_active_users"))
+
+
+def daily_new(active: DataFrame) -> DataFrame:
+    """The number of addresses first seen on each `date`."""
+    per_day = first_seen(active).groupBy(F.col("first_seen_date").alias("date"))
+    return per_day.agg(F.count("*").alias("new_users"))
+
+
 def user_report(active: DataFrame) -> DataFrame:
-    """Exact active, new and cumulative users for each day with activity, in one pass over it."""
+    """Exact active, new and cumulative users per day, from a single pass over the activity."""
     first_day = F.min("activity_date").over(Window.partitionBy("user_address"))
     daily = (
         user_days(active)

@@ -10,6 +10,7 @@ from pegledger.operators.joins import union_all
 from pegledger.session import in_parallel
 from pegledger.sources.reader import MONTH, Sources
 from pegledger.sources.schemas import INDEXED_TABLES
+from pegledger.storage.compaction import compact, file_counts
 from pegledger.storage.scratch import scratch_location
 from pegledger.storage.table import Table
 
@@ -53,6 +54,25 @@ def monthly_inventory(tables: dict[str, Table]) -> DataFrame:
     )
 
 
+def compact_event_log(events: Table) -> DataFrame:
+    """Compact a stored event log, and report each month's files beside totals to reconcile by."""
+    before = file_counts(events)
+    compact(events)
+    contents = (
+        events.read()
+        .groupBy(MONTH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("tx_id").alias("tx_count"),
+            F.count_if(F.isnull("attribute_value")).alias("null_values"),
+        )
+    )
+    for name, counts in (("files_before", before), ("files_after", file_counts(events))):
+        files = counts.select(F.to_date("partition").alias(MONTH), F.col("files").alias(name))
+        contents = contents.join(files, MONTH)
+    return contents
+
+
 def load_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the eight indexer tables by month and describe the stored copy."""
     target = target or scratch_location(spark, "sources")

@@ -68,3 +68,6 @@ INDEXED_TABLES = (*HOME_CHAIN_TABLES, "evm_transactions")
 # Rows of one table that agree in these columns are copies of each other.
 MESSAGE_KEY = ("tx_id", "block_height", "message_index")
 ATTRIBUTE_KEY = ("tx_id", "block_height", "event_index", "attribute_index")
+
+# The order in which messages, transfers and swaps are taken to have happened.
+MESSAGE_ORDER = ("block_timestamp", "block_height", "tx_id", "message_index")
