@@ -14,7 +14,7 @@ from pegledger.sources import Sources
 from pegledger.storage.scratch import scratch_location
 from pegledger.storage.table import Table
 
-# 2^15 registers: at most 16 KB per sketch, and a standard error of 0.6%.
+# 2^15 registers of one byte: 32 KB per sketch at most, and a standard error of 0.6%.
 _HLL_PRECISION = 15
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000

@@ -1,71 +1,8 @@
-"""The analyses of the network of sends that plain DuckDB SQL can state."""
+"""The network of sends in plain DuckDB SQL."""
 
-from pegledger.analytics.patterns_sql import SENDS_BETWEEN_ADDRESSES
 from pegledger.plain_sql import IS_SEND, settled, string
 
 SEND_EDGES = f"""
     SELECT {string("message", "$.from_address")} AS src,
         {string("message", "$.to_address")} AS dst, count(*) AS weight
     FROM {settled("tx_messages")} WHERE {IS_SEND} AND src <> dst GROUP BY ALL"""
-
-ADDRESS_CLUSTERS = f"""
-    WITH RECURSIVE edges AS MATERIALIZED ({SEND_EDGES}),
-    links AS (SELECT DISTINCT unnest([src, dst]) AS near, unnest([dst, src]) AS far FROM edges),
-    nodes AS (
-        SELECT near AS address, count(*) AS counterparties, count(*) > 50 AS is_service
-        FROM links GROUP BY near
-    ), ordinary AS MATERIALIZED (
-        FROM links
-        WHERE near IN (SELECT address FROM nodes WHERE NOT is_service)
-            AND far IN (SELECT address FROM nodes WHERE NOT is_service)
-    ), reach (address, origin) AS (
-        SELECT address, address FROM nodes
-        UNION SELECT far, origin FROM reach JOIN ordinary ON near = address WHERE origin < far
-    )
-    SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
-    FROM nodes JOIN (SELECT address, min(origin) AS cluster_id FROM reach GROUP BY 1) USING (address)
-"""
-
-ADDRESS_RANK = f"""
-    WITH RECURSIVE edges AS MATERIALIZED (
-        SELECT src, dst, weight / sum(weight) OVER (PARTITION BY src) AS share FROM ({SEND_EDGES})
-    ), nodes AS MATERIALIZED (
-        SELECT address, count(*) OVER () AS n, address NOT IN (SELECT src FROM edges) AS is_sink
-        FROM (SELECT DISTINCT unnest([src, dst]) AS address FROM edges)
-    ), ranks (iteration, address, score) AS (
-        SELECT 0, address, 1 / n FROM nodes
-        UNION ALL
-        SELECT iteration + 1, address,
-            0.15 / n + 0.85 * (coalesce(got, 0) + sum(if(is_sink, score, 0)) OVER () / n)
-        FROM ranks JOIN nodes USING (address)
-        LEFT JOIN (
-            SELECT dst AS address, sum(score * share) AS got
-            FROM ranks JOIN edges ON src = ranks.address GROUP BY dst
-        ) USING (address)
-        WHERE iteration < 20
-    )
-    SELECT address, score FROM ranks WHERE iteration = 20"""
-
-CIRCULAR_SEND_RINGS = f"""
-    WITH legs AS MATERIALIZED (
-        SELECT denom, sender, receiver, count(*) AS sends, sum(amount) AS volume
-        FROM ({SENDS_BETWEEN_ADDRESSES}) GROUP BY ALL
-    )
-    SELECT a.denom, a.sender AS address_a, b.sender AS address_b, c.sender AS address_c,
-        a.sends + b.sends + c.sends AS sends, least(a.volume, b.volume, c.volume) AS ring_volume
-    FROM legs AS a
-    JOIN legs AS b ON b.denom = a.denom AND b.sender = a.receiver
-    JOIN legs AS c ON c.denom = a.denom AND c.sender = b.receiver AND c.receiver = a.sender
-    WHERE a.sender < b.sender AND a.sender < c.sender"""
-
-FUND_TRACING = f"""
-    WITH RECURSIVE steps AS MATERIALIZED (FROM ({SENDS_BETWEEN_ADDRESSES}) WHERE denom = 'uusdc'),
-    origins AS (SELECT address FROM address_labels WHERE kind = 'farm'),
-    trails (address, moment, hops) AS (
-        SELECT receiver, block_timestamp, 1 FROM steps WHERE sender IN (FROM origins)
-        UNION
-        SELECT receiver, block_timestamp, hops + 1
-        FROM trails JOIN steps ON sender = address AND block_timestamp > moment
-    )
-    SELECT address, min(moment) AS reached_at, min(hops) AS fewest_hops
-    FROM trails WHERE address NOT IN (FROM origins) GROUP BY address"""

@@ -34,7 +34,8 @@ def classify(features: DataFrame, labels: DataFrame) -> DataFrame:
             inputCol="known_kind", outputCol="label", stringOrderType="alphabetAsc"
         ).fit(examples)
         forest = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=2, seed=1)
-        rows = forest.fit(kinds.transform(examples)).transform(rows)
+        # The copy lacks the training summary, which refers to the session and cannot go to tasks.
+        rows = forest.fit(kinds.transform(examples)).copy().transform(rows)
         kind = F.get(F.lit(kinds.labelsArray[0]), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return rows.select(

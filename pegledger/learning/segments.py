@@ -20,11 +20,11 @@ def segment(profiles: DataFrame, segments: int = 6, restarts: int = 4) -> DataFr
     profiles = materialize(profiles.select("address", *ROLES))
     points, found = materialize_with(profiles.groupBy(*ROLES).count(), points=F.count("*"))
     points = points.withColumn("features", feature_vector(*map(F.log1p, ROLES)))
-    if found["points"]:
+    if found["points"] > segments:
         model = _best_fit(in_fixed_order(points, found["points"], *ROLES), segments, restarts)
         points = model.transform(points)
     else:
-        points = points.withColumn("prediction", F.lit(0))
+        points = points.withColumn("prediction", F.row_number().over(Window.orderBy(*ROLES)))
 
     weight = F.col("count")
     centres = (
@@ -38,15 +38,17 @@ def segment(profiles: DataFrame, segments: int = 6, restarts: int = 4) -> DataFr
         )
     )
     distance = F.sqrt(add_up((F.log1p(role) - F.col(f"mean_{role}")) ** 2 for role in ROLES))
-    placed = points.join(F.broadcast(centres), "prediction")
-    return profiles.join(placed.select(*ROLES, "segment", distance.alias("distance")), list(ROLES)).select(
+    placed = points.join(F.broadcast(centres), "prediction").withColumn("distance", distance)
+    return profiles.join(placed, list(ROLES)).select(
         "address", add_up(ROLES).alias("actions"), "segment", "distance"
     )
 
 
 def _best_fit(points: DataFrame, segments: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=50).fit(points)
+        # Unlike the default start, drawing distinct points always gives all `segments` centres.
+        k_means = KMeans(k=segments, weightCol="count", initMode="random", seed=seed, maxIter=50)
+        return k_means.fit(points)
 
     points.persist()
     try:

@@ -62,7 +62,8 @@ class Sliced:
         )
         if self._borders is None:
             return scanned
-        continues = (F.col(_SLICE) == F.col("_carry._next")) & (self._group == F.col("_carry._last"))
+        follows = F.col(_SLICE) == F.col("_carry._next_slice")
+        continues = follows & (self._group == F.col("_carry._last_group"))
         return (
             scanned.join(F.broadcast(self._carried(rows, running, previous)), continues, "left")
             .withColumns(
@@ -79,17 +80,17 @@ class Sliced:
         """
         return (
             self.rows.groupBy(_SLICE)
-            .agg(F.max(self._group).alias("_last"))
-            .withColumn("_next", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
+            .agg(F.max(self._group).alias("_last_group"))
+            .withColumn("_next_slice", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
         )
 
     def _carried(
         self, rows: DataFrame, running: Mapping[str, Column], previous: Mapping[str, Column]
     ) -> DataFrame:
         """What each slice's last group has accumulated by the end of that slice."""
-        border = [_SLICE, "_last"]
+        border = [_SLICE, "_last_group"]
         tails = (
-            rows.withColumn("_last", self._group)
+            rows.withColumn("_last_group", self._group)
             .join(F.broadcast(self._borders), border, "left_semi")
             .groupBy(*border)
             .agg(
@@ -100,10 +101,10 @@ class Sliced:
                 ),
             )
         )
-        so_far = Window.partitionBy("_last").orderBy(_SLICE)
+        so_far = Window.partitionBy("_last_group").orderBy(_SLICE)
         carry = F.struct(
-            "_next",
-            "_last",
+            "_next_slice",
+            "_last_group",
             *(F.sum(name).over(so_far).alias(name) for name in running),
             *(F.last(name, True).over(so_far).alias(name) for name in previous),
         )

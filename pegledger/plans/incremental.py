@@ -17,10 +17,17 @@ from pegledger.operators.joins import union_all
 from pegledger.operators.outcomes import ANY_HEIGHT, SAME_HEIGHT, successful
 from pegledger.operators.series import observed_days
 from pegledger.reports.supply import CIRCULATING, supply_ledger
-from pegledger.reports.users import USER_DAY, activity, first_seen, user_days, with_cumulative_users
+from pegledger.reports.users import (
+    USER_DAY,
+    activity,
+    first_seen,
+    user_days,
+    user_report,
+    with_cumulative_users,
+)
 from pegledger.reports.volume import report_days, volume_report, volumes_on, with_cumulative
 from pegledger.sources import Sources
-from pegledger.storage.journal import STEP, next_step, record
+from pegledger.storage.journal import Journal
 from pegledger.storage.table import Properties, Table
 from pegledger.storage.writers import delete_insert
 from pegledger.tokens import Token
@@ -71,22 +78,24 @@ def _last_closed_day(ledger: Table, reopen_days: int) -> tuple[date | None, Deci
     return tuple(days.agg(F.max("cut_off"), balance).first())
 
 
-def restate_volume(table: Table, sources: Sources, token: Token) -> list[date] | None:
+def restate_volume(
+    table: Table, sources: Sources, token: Token, properties: Properties | None = None
+) -> list[date] | None:
     """Recompute the days of a volume report that newly arrived rows touch, and return them.
 
     Later days keep their volumes and take the correction into their cumulative volume. A table
     that does not say what it covers is built in full, and the result is None.
     """
     sources = sources.pinned([*_tables_read_by(token.volume_rules), "block_events"])
-    covered = resume_point(table, sources)
+    covered, properties = resume_point(table, sources), {**(properties or {}), **coverage(sources)}
     if covered is None:
-        table.replace(with_tokens(volume_report(sources, token)), coverage(sources))
+        table.replace(with_tokens(volume_report(sources, token)), properties)
         return None
     stored = exact_only(table.read())
     days = _days_to_restate(stored, sources, token, covered)
     kept = stored.filter(~F.col("date").isin(days))
     report = with_cumulative(union_all([kept, volumes_on(sources, token, days)]))
-    table.replace(with_tokens(report), coverage(sources))
+    table.replace(with_tokens(report), properties)
     return days
 
 
@@ -113,12 +122,14 @@ def _days_to_restate(
     return sorted(row.date for row in days.collect())
 
 
-def refresh_users(report: Table, seen: Table, sources: Sources, token: Token) -> None:
+def refresh_users(
+    report: Table, sources: Sources, token: Token, properties: Properties | None = None
+) -> None:
     """Take the activity that newly arrived rows bring into a stored user report."""
     sources = sources.pinned(_tables_read_by(token.activity_rules))
     covered = resume_point(report, sources)
     active = _activity_after(sources, token, covered) if covered else activity(sources, token)
-    add_activity(report, seen, active, coverage(sources))
+    add_activity(report, active, {**(properties or {}), **coverage(sources)})
 
 
 def _activity_after(sources: Sources, token: Token, covered: datetime) -> DataFrame:
@@ -140,31 +151,34 @@ def _activity_after(sources: Sources, token: Token, covered: datetime) -> DataFr
     )
 
 
-def add_activity(
-    report: Table, seen: Table, active: DataFrame, properties: Properties | None = None
-) -> None:
-    """Add activity of any age to a user report. `seen` holds each address's days, by `month`.
+def add_activity(report: Table, active: DataFrame, properties: Properties | None = None) -> None:
+    """Add activity of any age to a user report, which keeps each address's days in a journal."""
+    seen = Journal(report, "user_days", USER_DAY, "month", "activity_date")
+    fresh = seen.record(user_days(active).withColumn("month", month_of("activity_date")))
+    if seen.step == 1:
+        updated = user_report(fresh)
+    else:
+        counts = (or_zero(F.sum(name)).alias(name) for name in ("daily_active_users", "new_users"))
+        parts = union_all([report.read(), _user_changes(fresh, seen.earlier())])
+        updated = with_cumulative_users(parts.groupBy("date").agg(*counts))
+    report.replace(updated, {**(properties or {}), **seen.completed})
+
+
+def _user_changes(fresh: DataFrame, counted: DataFrame) -> DataFrame:
+    """What new user days add to each date's counts.
 
-    Only the addresses with a new day are looked up. If that day is earlier than their first,
-    they move from the new users of the one day to those of the other.
+    Only their addresses are looked up. One whose new day is earlier than its first so far moves
+    from the new users of the one day to those of the other.
     """
-    step = next_step(report)
-    days = user_days(active).withColumn("month", month_of("activity_date"))
-    fresh = record(seen, days, USER_DAY, "activity_date", step)
-    known = seen.read().filter(F.col(STEP) < step).join(fresh, "user_address", "left_semi")
+    known = first_seen(counted.join(fresh, "user_address", "left_semi"))
     moved = (
         first_seen(fresh)
-        .join(first_seen(known).toDF("user_address", "formerly"), "user_address", "left")
+        .join(known.toDF("user_address", "formerly"), "user_address", "left")
         .filter("formerly IS NULL OR first_seen_date < formerly")
         .selectExpr("stack(2, first_seen_date, 1, formerly, -1) AS (date, new_users)")
         .filter("date IS NOT NULL")
     )
-    parts = [fresh.selectExpr("activity_date AS date", "1 AS daily_active_users"), moved]
-    if report.exists():
-        parts.append(report.read())
-    counts = (or_zero(F.sum(name)).alias(name) for name in ("daily_active_users", "new_users"))
-    daily = union_all(parts).groupBy("date").agg(*counts)
-    report.replace(with_cumulative_users(daily), {**(properties or {}), STEP: step})
+    return union_all([fresh.selectExpr("activity_date AS date", "1 AS daily_active_users"), moved])
 
 
 def _tables_read_by(rules: Sequence[Rule]) -> list[str]:

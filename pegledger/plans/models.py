@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pegledger.functions.amounts import exact, exact_only, with_tokens
 from pegledger.operators.joins import union_all
 from pegledger.plans.checks import Check
-from pegledger.plans.incremental import coverage, refresh_ledger, resume_point
+from pegledger.plans.incremental import (
+    coverage,
+    refresh_ledger,
+    refresh_users,
+    restate_volume,
+    resume_point,
+)
 from pegledger.plans.run import Run
 from pegledger.reports import blocks, supply, users, volume
 from pegledger.storage.table import Table
@@ -36,8 +42,7 @@ def staging_model(token: Token, flow: SupplyFlow, *checks: Check) -> Model:
     column = f"{token.symbol}_{flow.measure}"
 
     def write(run: Run, table: Table) -> None:
-        top_up = run.refresh.top_up_staging and not run.refresh.full
-        covered = resume_point(table, run.event_logs) if top_up else None
+        covered = resume_point(table, run.event_logs) if run.refresh.updates_in_place else None
         days = supply.staged_flow(run.event_totals(flow.source, covered), token, flow)
         if covered:
             both = days.unionByName(exact_only(table.read()))
@@ -98,7 +103,10 @@ def volume_model(token: Token) -> Model:
     """A token's daily volume by channel."""
 
     def write(run: Run, table: Table) -> None:
-        table.replace(with_tokens(volume.volume_report(run.sources, token)), run.properties)
+        if run.refresh.updates_in_place:
+            restate_volume(table, run.sources, token, run.properties)
+        else:
+            table.replace(with_tokens(volume.volume_report(run.sources, token)), run.properties)
 
     return Model(
         name=f"{token.symbol}_daily_vol",
@@ -112,7 +120,10 @@ def users_model(token: Token) -> Model:
     """A token's daily active, new and cumulative users."""
 
     def write(run: Run, table: Table) -> None:
-        table.replace(users.user_report(users.activity(run.sources, token)), run.properties)
+        if run.refresh.updates_in_place:
+            refresh_users(table, run.sources, token, run.properties)
+        else:
+            table.replace(users.user_report(users.activity(run.sources, token)), run.properties)
 
     return Model(
         name=f"{token.symbol}_dau",

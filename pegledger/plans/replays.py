@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pegledger.functions.dates import utc
 from pegledger.plans.builds import REPORTING_TIME
 from pegledger.plans.checks import require_passed, run_checks
-from pegledger.plans.incremental import refresh_users, restate_volume
+from pegledger.plans.incremental import restate_volume
 from pegledger.plans.models import declared_checks, select_models
 from pegledger.plans.run import Refresh
 from pegledger.plans.runner import control_totals, run_models
@@ -34,7 +34,7 @@ BLOCK_RUNS = (utc("2025-06-29 08:00"), utc("2025-06-30 00:00"), REPORTING_TIME)
 
 def replay(sources: Sources, name: str, runs: Schedule, **refresh: int) -> Warehouse:
     """Run a model and its upstream models at each time, check them, and return their warehouse."""
-    warehouse, options = Warehouse.scratch(sources.spark), Refresh(top_up_staging=True, **refresh)
+    warehouse, options = Warehouse.scratch(sources.spark), Refresh(new_rows_only=True, **refresh)
     models = select_models([name], with_upstream=True)
     for run_time in runs:
         run_models(sources.as_of(run_time), warehouse, models, run_time or REPORTING_TIME, options)
@@ -98,9 +98,8 @@ def usdc_volume_late_restatement(
 
     `previous_total` is the daily total that the first run had stored.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    name = "usdc_daily_vol"
-    restate_volume(warehouse.table(name), sources.as_of(first_run), USDC)
+    sources, name = Sources(spark, source_dir), "usdc_daily_vol"
+    warehouse = replay(sources, name, [first_run])
     before = warehouse.read(name)
     restate_volume(warehouse.table(name), sources, USDC)
     restated = _beside_previous(warehouse.read(name), before, "total_daily_volume")
@@ -111,11 +110,7 @@ def usdn_dau_incremental(
     spark: SparkSession, source_dir: str, runs: Schedule = USER_RUNS
 ) -> DataFrame:
     """The USDN user report when each run adds only what its newly arrived rows bring."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    report, seen = warehouse.table("usdn_dau"), warehouse.table("usdn_user_days", "month")
-    for run_time in runs:
-        refresh_users(report, seen, sources.as_of(run_time), USDN)
-    return report.read().orderBy(F.desc("date"))
+    return replayed(Sources(spark, source_dir), "usdn_dau", runs).orderBy(F.desc("date"))
 
 
 def block_tx_counts_table(

@@ -24,15 +24,21 @@ class Refresh:
     lookback_days: how far back block counts are recomputed. Two also completes yesterday.
     backfill_days: the same for their first build and their full refresh.
     reopen_days: how many of a supply ledger's latest stored days are recomputed.
-    top_up_staging: add newly ingested events to the staging tables instead of rescanning history.
-        This is exact as long as no row appears with an `ingested_at` that a run has passed.
+    new_rows_only: update the staging, volume and user tables from newly ingested rows instead of
+        rebuilding them. The results are the same, as long as no row appears with an `ingested_at`
+        that an earlier run has already passed.
     """
 
     full: bool = False
     lookback_days: int = 1
     backfill_days: int = 7
     reopen_days: int = 0
-    top_up_staging: bool = False
+    new_rows_only: bool = False
+
+    @property
+    def updates_in_place(self) -> bool:
+        """Whether reports are brought up to date from new rows rather than rebuilt."""
+        return self.new_rows_only and not self.full
 
 
 class Run:
@@ -48,8 +54,8 @@ class Run:
     ):
         self.sources, self.warehouse, self.refresh = sources, warehouse, refresh
         self.time = utc(run_time)
-        # A top-up has to know where its input ends, so that the next one can start there.
-        pin = refresh.top_up_staging and flows
+        # An update has to know where its input ends, so that the next one can start there.
+        pin = refresh.new_rows_only and flows
         self.event_logs = sources.pinned(flow.source for flow in flows) if pin else sources
         self._flows = flows
         self._locks = {flow.source: Lock() for flow in flows}

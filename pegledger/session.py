@@ -31,8 +31,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes planning ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Spark drops this application's checkpoints once no DataFrame refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run of all models compiles far more than the default hundred classes, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

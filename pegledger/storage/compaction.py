@@ -3,7 +3,7 @@
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegledger.operators.joins import lookup
@@ -15,9 +15,10 @@ ROWS_PER_FILE = 1_000_000
 def file_counts(table: Table) -> DataFrame:
     """Per partition value, as text: its `files` that hold rows, and its `rows`."""
     return (
-        _located(table, table.read())
-        .groupBy(F.col("_partition").alias("partition"))
-        .agg(F.count_distinct("_file").alias("files"), F.count("*").alias("rows"))
+        table.read()
+        .select(_partition(table).alias("partition"), F.input_file_name().alias("file"))
+        .groupBy("partition")
+        .agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
     )
 
 
@@ -39,22 +40,21 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         return []
 
     fragmented = [folder for folder in base.folders if partition_of(folder) in needed]
-    rows = _located(table, table.read_folders(fragmented, base.schema))
+    rows = table.read_folders(fragmented, base.schema).select(
+        "*",
+        _partition(table).alias("_partition"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
     packed = _in_full_files(rows, needed, rows_per_file).select(*base.schema.names)
     untouched = [folder for folder in base.folders if partition_of(folder) not in needed]
     table.publish(base, untouched + table.stage(packed), base.schema, base.properties)
     return sorted(needed)
 
 
-def _located(table: Table, rows: DataFrame) -> DataFrame:
+def _partition(table: Table) -> Column:
     column = table.partition_by
-    partition = F.col(column).cast("string") if column else F.lit("")
-    return rows.select(
-        "*",
-        F.coalesce(partition, F.lit(NULL_PARTITION)).alias("_partition"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) if column else F.lit("")
 
 
 def _in_full_files(rows: DataFrame, files: dict[str, int], rows_per_file: int) -> DataFrame:

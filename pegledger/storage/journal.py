@@ -1,9 +1,9 @@
 """Counting each row once across runs or micro-batches, however late a copy of it comes.
 
-A journal table holds every distinct row seen so far, stamped with the step that counts it. The
-table of totals records its last step. If a job stops between the two writes, the next attempt has
-the same step and finds the stamped rows again. If it stops after both, the repeated input has no
-new rows. Either way nothing is lost or doubled, and no executor holds state.
+A journal holds every distinct row seen so far, stamped with the step that counts it. The table of
+totals records its last step. If a job stops between the two writes, the next attempt has the same
+step and finds the stamped rows again. If it stops after both, the repeated input has no new rows.
+Either way nothing is lost or doubled, and no executor holds state.
 """
 
 from collections.abc import Sequence
@@ -12,44 +12,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegledger.storage.scratch import materialize_with
-from pegledger.storage.table import Table
+from pegledger.storage.table import Properties, Table
 from pegledger.storage.writers import append_new
 
-STEP = "step"
+_STEP = "step"
 
 
-def next_step(totals: Table) -> int:
-    """The step that the next write of `totals` completes. That write must record it."""
-    return totals.properties().get(STEP, 0) + 1
+class Journal:
+    """The rows behind a table of totals, opened for the step that its next write completes.
 
+    Rows are identified by `keys` and split by `partition_by`. `position` is a column that grows
+    with time. Copies of a row agree in both.
+    """
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
-    """Append the distinct `rows` that the table lacks.
+    def __init__(
+        self, totals: Table, name: str, keys: Sequence[str], partition_by: str, position: str
+    ):
+        self.table = Table(totals.spark, f"{totals.location}/{name}", partition_by)
+        self.step = totals.properties().get(_STEP, 0) + 1
+        self._keys, self._position = keys, position
 
-    Only the partitions they fall in are searched, and in those only their range of `position`,
-    a column that grows with time.
-    """
-    rows, scope = with_extent(rows, table.partition_by, position)
-    append_new(table, rows, list(dict.fromkeys([*keys, table.partition_by])), scope)
+    @property
+    def completed(self) -> Properties:
+        """What the write of the totals must record to complete the step."""
+        return {_STEP: self.step}
 
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Add those of the distinct `rows` that are new, and return all that this step counts."""
+        stamped = rows.withColumn(_STEP, F.lit(self.step).cast("long"))
+        if self.step == 1:
+            # Anything here is left from before the totals were last rebuilt.
+            self.table.replace(stamped.hint("rebalance", self.table.partition_by))
+        else:
+            append_unseen(self.table, stamped, self._keys, self._position)
+        return self.table.read().filter(F.col(_STEP) == self.step).drop(_STEP)
 
-def record(
-    journal: Table, rows: DataFrame, keys: Sequence[str], position: str, step: int
-) -> DataFrame:
-    """Add the unseen `rows` to the journal, and return all rows that `step` has to count."""
-    append_unseen(journal, rows.withColumn(STEP, F.lit(step).cast("long")), keys, position)
-    return journal.read().filter(F.col(STEP) == step).drop(STEP)
+    def earlier(self) -> DataFrame:
+        """The rows that earlier steps brought."""
+        return self.table.read().filter(F.col(_STEP) < self.step).drop(_STEP)
+
+
+def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
+    """Append the distinct `rows` that the table lacks, searching only where they could lie."""
+    scope = None
+    if table.exists():
+        rows, scope = with_extent(rows, table.partition_by, position)
+    append_new(table, rows, list(dict.fromkeys([*keys, table.partition_by])), scope)
 
 
 def with_extent(rows: DataFrame, partition: str, position: str) -> tuple[DataFrame, Column]:
-    """Compute `rows` once, along with a filter for the part of a table where they could lie."""
+    """Compute `rows` once, along with a filter for their partitions and range of `position`."""
     rows, extent = materialize_with(
-        rows,
-        partitions=F.collect_set(F.col(partition).cast("string")),
-        low=F.min(position).cast("string"),
-        high=F.max(position).cast("string"),
+        rows, partitions=F.collect_set(partition), low=F.min(position), high=F.max(position)
     )
-    kinds = dict(rows.dtypes)
-    partitions = [F.lit(value).cast(kinds[partition]) for value in sorted(extent["partitions"])]
-    low, high = (F.lit(extent[end]).cast(kinds[position]) for end in ("low", "high"))
-    return rows, F.col(partition).isin(partitions) & F.col(position).between(low, high)
+    in_range = F.col(position).between(F.lit(extent["low"]), F.lit(extent["high"]))
+    return rows, F.col(partition).isin(sorted(extent["partitions"])) & in_range

@@ -1,8 +1,9 @@
 """Live totals in which every settled row counts once: bridge volume, vault positions, the peg."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,86 +13,71 @@ from pegledger.analytics.vault import vault_messages
 from pegledger.functions.amounts import or_zero, ratio
 from pegledger.functions.dates import hour_of, month_of
 from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import SAME_HEIGHT, SUCCEEDED
+from pegledger.operators.outcomes import SAME_HEIGHT, SUCCEEDED, settled
 from pegledger.plans.warehouse import Warehouse
-from pegledger.sources import Sources
 from pegledger.sources.schemas import MESSAGE_KEY
-from pegledger.storage.journal import STEP, next_step, record, with_extent
-from pegledger.storage.scratch import materialize
+from pegledger.storage.journal import Journal, with_extent
+from pegledger.storage.table import Table
 from pegledger.storage.writers import accumulate
-from pegledger.streaming.runtime import Streams, batch_writer, settled_batch
+from pegledger.streaming.runtime import Streams, batch_writer
 
-# Journals are split by ranges of heights, which copies and partners of a row always share.
-BLOCKS_PER_ERA = 2_000_000
+# Journals are split into eras of about a month of blocks. A row's copies and partners share one.
+_BLOCKS_PER_ERA = 2_000_000
 _ERA = "era"
 
 
-def _era() -> Column:
-    return F.expr(f"block_height div {BLOCKS_PER_ERA}")
+def bridge_volume_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `live_bridge_volume`, the hourly settled bridge volume of each stablecoin.
 
-
-def bridge_volume_stream(streams: Streams, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Keep hourly settled stablecoin bridge volume, from transfers and outcomes that arrive apart.
-
-    Both are kept in journals. A transfer is counted in the step that brings the later of the two.
+    Transfers and their outcomes arrive apart, so both are kept in journals. A transfer is counted
+    in the step that brings the later of the two.
     """
-    totals = warehouse.table(name, "month")
-    transfers = warehouse.table(f"{name}_transfers", _ERA)
-    outcomes = warehouse.table(f"{name}_outcomes", _ERA)
+    totals = warehouse.table("live_bridge_volume", "month")
+    keys, inclusion = ["denom", "hour_start", "month"], list(SAME_HEIGHT)
 
     def add(batch: DataFrame, _: int) -> None:
-        batch, step = materialize(batch.distinct().withColumn(_ERA, _era())), next_step(totals)
+        transfers = _journal(totals, "transfers", MESSAGE_KEY)
+        outcomes = _journal(totals, "outcomes", inclusion)
+        batch, nearby = with_extent(_with_era(batch.distinct()), _ERA, "block_height")
         is_outcome = F.isnull("message_index")
-        new_transfers, near_transfers = with_extent(
-            record(transfers, batch.filter(~is_outcome), MESSAGE_KEY, "block_height", step),
-            _ERA,
-            "block_height",
-        )
-        succeeded = batch.filter(is_outcome).select(*SAME_HEIGHT, _ERA)
-        new_outcomes, near_outcomes = with_extent(
-            record(outcomes, succeeded, SAME_HEIGHT, "block_height", step), _ERA, "block_height"
-        )
-        waiting = transfers.read().filter(near_outcomes & (F.col(STEP) < step))
-        matched = union_all(
-            rows.join(partners, list(SAME_HEIGHT), "left_semi")
-            for rows, partners in (
-                (new_transfers, outcomes.read().filter(near_transfers)),
-                (waiting, new_outcomes),
-            )
-        )
-        keys = ["denom", "hour_start", "month"]
+        new_transfers = transfers.record(batch.filter(~is_outcome))
+        new_outcomes = outcomes.record(batch.filter(is_outcome).select(*inclusion, _ERA))
+        matched = [
+            new_transfers.join(outcomes.table.read().filter(nearby), inclusion, "left_semi"),
+            transfers.earlier().filter(nearby).join(new_outcomes, inclusion, "left_semi"),
+        ]
         hourly = (
-            matched.withColumn("month", month_of("hour_start"))
+            union_all(matched)
+            .withColumn("month", month_of("hour_start"))
             .groupBy(*keys)
             .agg(F.count("*").alias("transfers"), or_zero(F.sum("token_amount")).alias("volume"))
         )
-        accumulate(totals, hourly, keys, properties={STEP: step})
+        accumulate(totals, hourly, keys, properties=transfers.completed)
 
     arrivals = [
         streams.read("bridge_transfers")
         .filter(F.col("token_denom").isin(*chain.STABLECOIN_DENOMS))
         .withColumns({"denom": F.col("token_denom"), "hour_start": hour_of()})
         .select(*MESSAGE_KEY, "denom", "hour_start", "token_amount"),
-        streams.transactions().filter(SUCCEEDED).select(*SAME_HEIGHT),
+        streams.transactions().filter(SUCCEEDED).select(*inclusion),
     ]
     return batch_writer(union_all(arrivals), totals, add)
 
 
 def vault_positions_stream(
-    streams: Streams, complete: Sources, warehouse: Warehouse, name: str, buckets: int = 8
+    streams: Streams, warehouse: Warehouse, buckets: int = 8
 ) -> DataStreamWriter:
-    """Keep every signer's vault position. Transaction outcomes are read from `complete`.
+    """Keep `live_vault_positions`: every signer's locks, unlocks and net amount locked.
 
     Signers are spread over `buckets` partitions, and a batch rewrites only those it touches. The
     number cannot change once the table exists.
     """
-    positions, journal = warehouse.table(name, "bucket"), warehouse.table(f"{name}_actions", _ERA)
+    positions = warehouse.table("live_vault_positions", "bucket")
 
     def add(batch: DataFrame, _: int) -> None:
-        step, is_lock = next_step(positions), F.col("is_lock")
-        actions = settled_batch(batch, complete).withColumn(_ERA, _era())
+        actions, is_lock = _journal(positions, "actions", MESSAGE_KEY), F.col("is_lock")
         changes = (
-            record(journal, actions, MESSAGE_KEY, "block_height", step)
+            actions.record(_with_era(settled(*streams.outcomes_for(batch))))
             .groupBy("signer", F.pmod(F.hash("signer"), buckets).alias("bucket"))
             .agg(
                 F.count_if(is_lock).alias("locks"),
@@ -100,31 +86,29 @@ def vault_positions_stream(
                 F.max("block_timestamp").alias("last_action_at"),
             )
         )
-        accumulate(positions, changes, ["signer", "bucket"], ["last_action_at"], {STEP: step})
+        accumulate(positions, changes, ["signer", "bucket"], ["last_action_at"], actions.completed)
 
     return batch_writer(vault_messages(streams), positions, add)
 
 
-def peg_windows_stream(
-    streams: Streams, complete: Sources, warehouse: Warehouse, name: str
-) -> DataStreamWriter:
-    """Keep the USDN trades of each one-hour window, one starting every 15 minutes.
+def peg_windows_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `live_peg_windows`: the USDN trades of one-hour windows that start every 15 minutes.
 
     A late trade revises the four windows it lies in. `peg_alerts` reads the result.
     """
-    windows, journal = warehouse.table(name, "month"), warehouse.table(f"{name}_trades", _ERA)
+    windows, keys = warehouse.table("live_peg_windows", "month"), ["window_start", "month"]
 
     def add(batch: DataFrame, _: int) -> None:
-        step, keys = next_step(windows), ["window_start", "month"]
-        trades = settled_batch(batch, complete).withColumn(_ERA, _era())
+        trades = _journal(windows, "trades", MESSAGE_KEY)
+        start = F.window("block_timestamp", "1 hour", "15 minutes")["start"]
         changes = (
-            record(journal, trades, MESSAGE_KEY, "block_height", step)
-            .withColumn("window_start", F.window("block_timestamp", "1 hour", "15 minutes")["start"])
+            trades.record(_with_era(settled(*streams.outcomes_for(batch))))
+            .withColumn("window_start", start)
             .withColumn("month", month_of("window_start"))
             .groupBy(*keys)
-            .agg(F.count("*").alias("trades"), F.sum("usdc").alias("usdc"), F.sum("usdn").alias("usdn"))
+            .agg(F.count("*").alias("trades"), *(F.sum(leg).alias(leg) for leg in ("usdc", "usdn")))
         )
-        accumulate(windows, changes, keys, properties={STEP: step})
+        accumulate(windows, changes, keys, properties=trades.completed)
 
     return batch_writer(usdn_trades(streams), windows, add)
 
@@ -135,3 +119,11 @@ def peg_alerts(windows: DataFrame, tolerance: Decimal = Decimal("0.005")) -> Dat
     return windows.select(
         "window_start", "trades", ratio("usdc", "usdn").alias("vwap"), off_peg.alias("off_peg")
     )
+
+
+def _journal(totals: Table, name: str, keys: Sequence[str]) -> Journal:
+    return Journal(totals, name, keys, _ERA, "block_height")
+
+
+def _with_era(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ERA, F.expr(f"block_height div {_BLOCKS_PER_ERA}"))

@@ -6,14 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pegledger.functions.amounts import with_tokens
 from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import SAME_HEIGHT, successful
+from pegledger.operators.outcomes import ANY_HEIGHT, successful
 from pegledger.plans.incremental import add_activity
 from pegledger.plans.warehouse import Warehouse
 from pegledger.reports.blocks import BLOCK_KEY, count_per_block
 from pegledger.reports.supply import changes_from_totals, event_totals, supply_ledger
 from pegledger.reports.users import as_activity
-from pegledger.sources import Sources
-from pegledger.storage.scratch import materialize_with
 from pegledger.storage.writers import accumulate
 from pegledger.streaming.runtime import Streams, batch_writer
 from pegledger.tokens import Token
@@ -22,15 +20,13 @@ from pegledger.tokens.rules import candidates
 _LAST_BATCH = "last_batch"
 
 
-def supply_stream(
-    streams: Streams, warehouse: Warehouse, name: str, token: Token
-) -> DataStreamWriter:
-    """Keep a token's supply ledger. A late event corrects its day and every later balance.
+def supply_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataStreamWriter:
+    """Keep the ledger `live_<token>_supply`. A late event corrects its day and all later ones.
 
     The stream's state is one total per day and event type, from which each batch rewrites the
     ledger. Writing it twice is harmless.
     """
-    ledger = warehouse.table(name)
+    ledger = warehouse.table(f"live_{token.symbol}_supply")
 
     def rewrite(totals: DataFrame, _: int) -> None:
         ledger.replace(with_tokens(supply_ledger(changes_from_totals(token, totals), token)))
@@ -38,35 +34,33 @@ def supply_stream(
     return batch_writer(event_totals(streams, token.supply), ledger, rewrite).outputMode("complete")
 
 
-def users_stream(
-    streams: Streams, complete: Sources, warehouse: Warehouse, name: str, token: Token
-) -> DataStreamWriter:
-    """Keep a token's exact user report. Transaction outcomes are read from `complete`."""
-    report, seen = warehouse.table(name), warehouse.table(f"{name}_user_days", "month")
+def users_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataStreamWriter:
+    """Keep `live_<token>_users`, the exact daily active, new and cumulative users."""
+    report = warehouse.table(f"live_{token.symbol}_users")
     rules = token.activity_rules
 
     def update(batch: DataFrame, _: int) -> None:
-        by_height = any(rule.success == SAME_HEIGHT for rule in rules)
-        batch, heights = materialize_with(batch, low=F.min("block_height" if by_height else F.lit(0)))
+        batch, at_its_heights = streams.outcomes_for(batch)
         counted = []
         for success in dict.fromkeys(rule.success for rule in rules):
             rows = batch.filter(F.col("rule").isin([r.name for r in rules if r.success == success]))
-            outcomes = complete.from_height(heights["low"]) if success == SAME_HEIGHT else complete
-            counted.append(successful(rows, outcomes.transactions(), success) if success else rows)
-        add_activity(report, seen, as_activity(union_all(counted), token))
+            outcomes = streams.complete.transactions() if success == ANY_HEIGHT else at_its_heights
+            counted.append(successful(rows, outcomes, success) if success else rows)
+        add_activity(report, as_activity(union_all(counted), token))
 
     return batch_writer(candidates(streams, rules), report, update)
 
 
-def block_counts_stream(streams: Streams, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Keep transactions per block, rewriting only the dates that a batch has rows for.
+def block_counts_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `live_block_counts`, rewriting only the dates that a batch has rows for.
 
     The table records the last batch that it includes, so a replayed batch is not added again.
     """
-    counts = warehouse.table(name, "block_date")
+    counts = warehouse.table("live_block_counts", "block_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if batch_id > counts.properties().get(_LAST_BATCH, -1):
-            accumulate(counts, count_per_block(batch), BLOCK_KEY, properties={_LAST_BATCH: batch_id})
+            included = {_LAST_BATCH: batch_id}
+            accumulate(counts, count_per_block(batch), BLOCK_KEY, properties=included)
 
     return batch_writer(streams.read("evm_transactions").select(*BLOCK_KEY), counts, add)

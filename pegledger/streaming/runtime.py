@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pegledger.operators.outcomes import settled
 from pegledger.session import configure
 from pegledger.sources import Sources
 from pegledger.sources.schemas import SCHEMAS
-from pegledger.storage.scratch import materialize_with
+from pegledger.storage.scratch import materialize, materialize_with
 from pegledger.storage.table import Table
 
 
@@ -20,10 +19,23 @@ class Streams(Sources):
     """The raw tables as streams of the Parquet files that arrive under `<location>/<name>`.
 
     Whatever only filters and projects `Sources`, such as a token's rules, works on these too.
+    `complete` is where jobs look up the outcomes of the transactions that streamed rows name.
     """
 
+    complete: Sources | None = None
     max_files_per_batch: int | None = None
 
+    def outcomes_for(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compute a micro-batch once, and pick the transactions in its range of heights."""
+        if self.complete is None:
+            raise ValueError("This job needs `complete` sources to look up transaction outcomes")
+        if "block_height" not in batch.columns:
+            return materialize(batch), self.complete.transactions()
+        height = F.col("block_height")
+        batch, seen = materialize_with(batch, low=F.min(height), high=F.max(height))
+        in_range = height.between(F.lit(seen["low"]), F.lit(seen["high"]))
+        return batch, self.complete.transactions().filter(in_range)
+
     def _open(self, name: str, declared: bool = True) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
@@ -47,10 +59,3 @@ def batch_writer(
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def settled_batch(batch: DataFrame, complete: Sources) -> DataFrame:
-    """A micro-batch's distinct settled rows. Only its range of heights is read of the outcomes."""
-    batch, heights = materialize_with(batch, low=F.min("block_height"), high=F.max("block_height"))
-    in_range = F.col("block_height").between(F.lit(heights["low"]), F.lit(heights["high"]))
-    return settled(batch, complete.transactions().filter(in_range))

@@ -1,15 +1,27 @@
-"""Holding a Spark result to the rows of a DuckDB query."""
+"""Getting rows into and out of Spark and DuckDB, and comparing them."""
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pegledger.sources.schemas import SCHEMAS
 
 
+def frame(spark: SparkSession, data: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of a few rows. Timestamps without a zone are UTC."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in data]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
 def run_sql(query: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the raw tables."""
     with duckdb.connect() as connection:
@@ -38,6 +50,13 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(rows_in_order(df.select(*columns) if columns else df))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text. After `df.collect()` it is the plan that finally ran."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets. Only doubles may differ, and only by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
