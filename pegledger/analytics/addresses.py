@@ -1,4 +1,4 @@
-"""What single addresses did: their profile, their sessions, and their way from USDC to the vault."""
+"""What single addresses did: their profile, their sessions, and their way into the vault."""
 
 from datetime import timedelta
 
@@ -154,10 +154,10 @@ def funnel(steps: DataFrame, names: list[str]) -> DataFrame:
 def usdn_adoption_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow each address that brought USDC in since USDN's launch to a swap and a vault lock."""
     sources, launch = Sources(spark, source_dir), chain.USDN_LAUNCH
-    arrivals = sources.read("cctp_transactions", launch).filter(enters_home_domain(chain.USDC_DENOM))
+    crossings = sources.read("cctp_transactions", launch)
     swaps = sources.read("swaps", launch).filter(swaps_for(chain.USDC_DENOM, chain.USDN_DENOM))
     stages = {
-        "arrived_at": (arrivals, F.col("receiver")),
+        "arrived_at": (crossings.filter(enters_home_domain(chain.USDC_DENOM)), F.col("receiver")),
         "swapped_at": (swaps, F.col("sender")),
         "locked_at": (parsed_messages(sources, chain.LOCK_MESSAGE), json_scalar(BODY, "$.signer")),
     }

@@ -38,7 +38,8 @@ ADDRESS_SESSIONS = f"""
     )
     SELECT address, min(moment) AS session_start, max(moment) AS session_end, count(*) AS actions
     FROM (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY address ORDER BY moment) AS pauses
+        SELECT *,
+            count(*) FILTER (after_pause) OVER (PARTITION BY address ORDER BY moment) AS pauses
         FROM paused
     ) GROUP BY address, pauses"""
 

@@ -98,22 +98,40 @@ def daily_holder_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fill_idle(crossings, "denom").select("denom", "date", holders, "gained", "lost")
 
 
-def top_holders_monthly(spark: SparkSession, source_dir: str, places: int = 100) -> DataFrame:
-    """The largest holders of each stablecoin at every month's end, dormant ones included."""
+def month_end_holdings(movements: DataFrame) -> DataFrame:
+    """Each positive `balance` at the end of every `month`; `date` is the month it last moved in."""
     closings = materialize(
-        closing_balances(coin_movements(Sources(spark, source_dir)), month_of())
+        closing_balances(movements, month_of())
         .withColumn("through", F.add_months(F.lead("date").over(by_date(*ACCOUNT)), -1))
         .drop("net_change")
     )
-    # Both broadcasts have at most one row per stablecoin and month.
+    # One row per stablecoin.
     last_months = closings.groupBy("denom").agg(F.max("date").alias("last_month"))
-    holdings = (
+    return (
         closings.filter("balance > 0")
         .join(F.broadcast(last_months), "denom")
         .withColumn("month", each_period("date", F.coalesce("through", "last_month"), "1 month"))
     )
+
+
+def dormant_supply_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stablecoin's month-end holdings, by how many months ago their holder last moved any."""
+    idle = F.months_between("month", "date").cast("int").alias("months_idle")
+    all_held = F.sum("balance").over(Window.partitionBy("denom", "month"))
+    return (
+        month_end_holdings(coin_movements(Sources(spark, source_dir)))
+        .groupBy("denom", "month", idle)
+        .agg(F.count("*").alias("holders"), F.sum("balance").alias("balance"))
+        .withColumn("balance_share", ratio("balance", all_held))
+    )
+
+
+def top_holders_monthly(spark: SparkSession, source_dir: str, places: int = 100) -> DataFrame:
+    """The largest holders of each stablecoin at every month's end, dormant ones included."""
+    holdings = month_end_holdings(coin_movements(Sources(spark, source_dir)))
+    # One row per stablecoin and month.
     totals = holdings.groupBy("denom", "month").agg(F.sum("balance").alias("total"))
-    # Spark applies the limit on `place` before the shuffle, so no task sorts a whole month.
+    # Spark applies a limit of up to 1,000 places before the shuffle: no task sorts a whole month.
     ranking = Window.partitionBy("denom", "month").orderBy(F.desc("balance"), "address")
     return (
         holdings.withColumn("place", F.row_number().over(ranking))

@@ -32,7 +32,7 @@ def _closing_balances(days: str) -> str:
     return f"""
         WITH balances AS MATERIALIZED ({DAILY_ADDRESS_BALANCES}),
         wanted AS (FROM (SELECT DISTINCT address, denom FROM balances) JOIN ({days}) USING (denom))
-        SELECT wanted.*, coalesce(balance, 0) AS balance
+        SELECT wanted.*, coalesce(balance, 0) AS balance, balances.date AS last_moved
         FROM wanted ASOF LEFT JOIN balances ON balances.address = wanted.address
             AND balances.denom = wanted.denom AND wanted.day >= balances.date"""
 
@@ -60,6 +60,16 @@ TOP_HOLDERS_MONTHLY = f"""
         balance::DOUBLE / (sum(balance) OVER (PARTITION BY denom, day))::DOUBLE AS balance_share
     FROM ({_closing_balances(_MONTH_ENDS)}) WHERE balance > 0 QUALIFY place <= 100"""
 
+DORMANT_SUPPLY_MONTHLY = f"""
+    SELECT denom, {start_of("month", "day")} AS month,
+        datediff('month', last_moved, day)::INTEGER AS months_idle, count(*) AS holders,
+        sum(held.balance) AS balance,
+        sum(held.balance)::DOUBLE / any_value(total)::DOUBLE AS balance_share
+    FROM (
+        SELECT *, sum(balance) OVER (PARTITION BY denom, day) AS total
+        FROM ({_closing_balances(_MONTH_ENDS)}) WHERE balance > 0
+    ) AS held GROUP BY 1, 2, 3"""
+
 HOLDER_CONCENTRATION = f"""
     WITH finals AS (
         SELECT denom, address, arg_max(balance, date)::HUGEINT AS held

@@ -44,7 +44,7 @@ def token_daily_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def usdn_yield_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """USDN's daily yield as a fraction of its opening supply, and the trailing week's annual rate."""
+    """USDN's daily yield on its opening supply and the last week's annual rate, as fractions."""
     last_week = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return (
         in_tokens(supply.full_ledger(Sources(spark, source_dir), USDN))

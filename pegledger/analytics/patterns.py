@@ -9,11 +9,14 @@ from pegledger.analytics.transfers import TRANSFER_KEY, stablecoin_transfers
 from pegledger.chain import USDC_DENOM
 from pegledger.functions.addresses import differ, enters_home_domain
 from pegledger.functions.amounts import ratio, sum_if
+from pegledger.functions.dates import day_of
 from pegledger.operators.band_match import first_in_band
+from pegledger.operators.joins import union_all
 from pegledger.operators.ordered import scan, trailing_totals
 from pegledger.operators.outcomes import settled
 from pegledger.sources import Sources
 from pegledger.sources.schemas import MESSAGE_KEY, MESSAGE_ORDER
+from pegledger.storage.scratch import materialize
 
 
 def sends_between_addresses(sources: Sources) -> DataFrame:
@@ -41,8 +44,10 @@ def pass_through_transfers(
         .filter(F.col("token_denom") == USDC_DENOM)
         .selectExpr(*MESSAGE_ORDER, "sender AS address", "token_amount AS amount")
     )
-    asks, offers = (settled(rows, sources.transactions()) for rows in (inbound, outbound))
-    asks = asks.withColumn("low", F.expr("high - floor(high * 0.01)"))
+    both = materialize(settled(union_all([inbound, outbound]), sources.transactions()))
+    least_accepted = F.expr("high - floor(high * 0.01)")
+    asks = both.filter("high IS NOT NULL").drop("amount").withColumn("low", least_accepted)
+    offers = both.filter("high IS NULL").drop("high")
     return first_in_band(asks, offers, ["address"], "block_timestamp", within, "out").selectExpr(
         *MESSAGE_KEY,
         "block_timestamp",
@@ -54,32 +59,42 @@ def pass_through_transfers(
     )
 
 
-def round_trip_sends(
-    spark: SparkSession, source_dir: str, within: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """Per sender and receiver, the sends whose exact amount came back later, `within` the time.
+def mark_returned(sends: DataFrame, within: timedelta) -> DataFrame:
+    """Count alike `sends` of one instant, and say whether their amount was `returned` in time.
 
-    Both directions of a pair and amount share one timeline, on which each moment looks ahead to
+    Both directions of a pair and amount share one timeline, on which each instant looks ahead to
     the next send the other way. No send is paired with more than that one.
     """
     timeline = ["denom", "amount", "lesser", "greater"]
     moment, goes_up = F.col("block_timestamp"), F.expr("sender < receiver")
     moments = (
-        sends_between_addresses(Sources(spark, source_dir))
-        .withColumn("lesser", F.least("sender", "receiver"))
+        sends.withColumn("lesser", F.least("sender", "receiver"))
         .withColumn("greater", F.greatest("sender", "receiver"))
         .groupBy(*timeline, "block_timestamp")
         .agg(F.count_if(goes_up).alias("ups"), F.count_if(~goes_up).alias("downs"))
     )
     upcoming = {f"next_{way}": F.when(F.col(f"{way}s") > 0, moment) for way in ("up", "down")}
-    returned = F.col("back_at") <= moment + within
     return (
         scan(moments, timeline, ["block_timestamp"], previous=upcoming, descending=True)
         .selectExpr(
-            "*",
+            "denom",
+            "amount",
+            "block_timestamp",
             "stack(2, lesser, greater, ups, next_down, greater, lesser, downs, next_up)"
             " AS (sender, receiver, sends, back_at)",
         )
+        .filter("sends > 0")
+        .withColumn("returned", (F.col("back_at") <= moment + within).eqNullSafe(True))
+    )
+
+
+def round_trip_sends(
+    spark: SparkSession, source_dir: str, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Per sender and receiver, the sends whose exact amount came back later, `within` the time."""
+    returned = F.col("returned")
+    return (
+        mark_returned(sends_between_addresses(Sources(spark, source_dir)), within)
         .groupBy("denom", "sender", "receiver")
         .agg(
             F.sum("sends").alias("sends"),
@@ -90,6 +105,32 @@ def round_trip_sends(
     )
 
 
+def organic_send_volume(
+    spark: SparkSession, source_dir: str, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Each day's settled stablecoin sends, in micro-units, less those that moved nothing for good.
+
+    Those are sends to oneself, and sends whose exact amount came back `within` the time.
+    """
+    sends = materialize(
+        stablecoin_transfers(Sources(spark, source_dir), ["send"]).drop(*TRANSFER_KEY)
+    )
+    between_two = differ("sender", "receiver").eqNullSafe(True)
+    others = sends.filter(~between_two).withColumn("sends", F.lit(1))
+    volume = F.expr("sends * amount")
+    return (
+        union_all([mark_returned(sends.filter(between_two), within), others])
+        .groupBy("denom", day_of().alias("date"))
+        .agg(
+            F.sum(volume).alias("gross_volume"),
+            sum_if(F.expr("sender = receiver"), volume).alias("self_volume"),
+            sum_if(F.col("returned"), volume).alias("returned_volume"),
+        )
+        .withColumn("organic_volume", F.expr("gross_volume - self_volume - returned_volume"))
+        .withColumn("organic_share", ratio("organic_volume", "gross_volume"))
+    )
+
+
 def unusual_transfers(
     spark: SparkSession,
     source_dir: str,

@@ -23,20 +23,30 @@ PASS_THROUGH_TRANSFERS = f"""
         ORDER BY o.block_timestamp, o.block_height, o.tx_id, o.message_index
     ) = 1"""
 
+_MARKED_SENDS = f"""
+    WITH sent AS MATERIALIZED (FROM ({STABLECOIN_TRANSFERS}) WHERE channel = 'send')
+    SELECT *, EXISTS (
+        FROM sent AS back
+        WHERE back.denom = there.denom AND back.amount = there.amount
+            AND back.sender = there.receiver AND back.receiver = there.sender
+            AND back.sender <> back.receiver AND back.block_timestamp > there.block_timestamp
+            AND back.block_timestamp <= there.block_timestamp + INTERVAL 24 HOURS
+    ) AS came_back
+    FROM sent AS there"""
+
 ROUND_TRIP_SENDS = f"""
-    WITH sent AS MATERIALIZED ({SENDS_BETWEEN_ADDRESSES}), marked AS (
-        SELECT *, EXISTS (
-            FROM sent AS back
-            WHERE back.denom = there.denom AND back.amount = there.amount
-                AND back.sender = there.receiver AND back.receiver = there.sender
-                AND back.block_timestamp > there.block_timestamp
-                AND back.block_timestamp <= there.block_timestamp + INTERVAL 24 HOURS
-        ) AS came_back
-        FROM sent AS there
-    )
-    SELECT denom, sender, receiver, count(*) AS sends, count(*) FILTER (came_back) AS returned_sends,
+    SELECT denom, sender, receiver, count(*) AS sends,
+        count(*) FILTER (came_back) AS returned_sends,
         sum(amount) FILTER (came_back) AS returned_volume
-    FROM marked GROUP BY ALL HAVING returned_sends > 0"""
+    FROM ({_MARKED_SENDS}) GROUP BY ALL HAVING returned_sends > 0"""
+
+ORGANIC_SEND_VOLUME = f"""
+    SELECT denom, block_timestamp::DATE AS date, sum(amount) AS gross_volume,
+        sum(if(sender = receiver, amount, 0)) AS self_volume,
+        sum(if(came_back, amount, 0)) AS returned_volume,
+        sum(if(sender = receiver OR came_back, 0, amount)) AS organic_volume,
+        organic_volume::DOUBLE / gross_volume::DOUBLE AS organic_share
+    FROM ({_MARKED_SENDS}) GROUP BY 1, 2"""
 
 UNUSUAL_TRANSFERS = f"""
     SELECT * EXCLUDE (receiver, history_sum), history_sum::DOUBLE / history_count AS history_mean

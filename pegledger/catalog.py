@@ -39,6 +39,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         audits.transaction_link_audit,
         audits.cctp_source_reconciliation,
         audits.usdc_supply_audit,
+        audits.supply_balance_reconciliation,
         audits.spine_gap_audit,
         audits.message_failure_rates,
         transfers.send_coins,
@@ -52,6 +53,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         balances.daily_address_balances,
         balances.daily_holder_counts,
         balances.top_holders_monthly,
+        balances.dormant_supply_monthly,
         balances.holder_concentration,
         balances.usdn_yield_attribution,
         vault.vault_locked_daily,
@@ -60,6 +62,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         markets.usdn_transfers_at_market_rate,
         patterns.pass_through_transfers,
         patterns.round_trip_sends,
+        patterns.organic_send_volume,
         patterns.unusual_transfers,
         engagement.user_activity,
         engagement.address_first_seen,

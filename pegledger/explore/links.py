@@ -24,7 +24,7 @@ from pegledger.tokens import USDC, USDN
 
 
 def successful_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Swap rows whose transaction id succeeded at any height, and how often a report counts each."""
+    """Swap rows whose transaction succeeded at any height, and how often a report counts each."""
     sources = Sources(spark, source_dir)
     swaps = sources.read("swaps").select(*MESSAGE_KEY, "sender", "token_amount_in")
     return with_successes(swaps, sources.transactions(), ANY_HEIGHT)
@@ -65,9 +65,9 @@ def blocks_new_since_midnight(
 ) -> DataFrame:
     """The blocks of the last two days of which no row had arrived by the run day's midnight."""
     sources = Sources(spark, source_dir)
-    known = sources.as_of(utc(utc(run_time).date())).read("evm_transactions")
+    known = sources.as_of(utc(utc(run_time).date())).read("evm_transactions").select(*BLOCK_KEY)
     counts = recent_block_counts(sources.as_of(run_time), run_time, 2)
-    return absent_rows(counts, known.select(*BLOCK_KEY).distinct(), BLOCK_KEY, in_lookback(run_time, 2))
+    return absent_rows(counts, known.distinct(), BLOCK_KEY, in_lookback(run_time, 2))
 
 
 def usdc_mint_days_since(

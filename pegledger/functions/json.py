@@ -39,20 +39,25 @@ def json_is_object(value: ColumnOrName) -> Column:
     return F.coalesce(json_type(value, "$").startswith("OBJECT"), F.lit(False))
 
 
+def json_text(value: ColumnOrName, path: str) -> Column:
+    """A field of any type as text. It is the cheapest reader, and enough to test for a name."""
+    return F.try_variant_get(value, path, "string")
+
+
 def json_string(value: ColumnOrName, path: str) -> Column:
     """The field if it is a JSON string, else null."""
-    return F.when(json_type(value, path) == "STRING", _text(value, path))
+    return F.when(json_type(value, path) == "STRING", json_text(value, path))
 
 
 def json_scalar(value: ColumnOrName, path: str) -> Column:
     """A string, number or boolean field as text; null for an array or an object."""
     kind = F.substring_index(json_type(value, path), "<", 1)
-    return F.when(~kind.isin("ARRAY", "OBJECT"), _text(value, path))
+    return F.when(~kind.isin("ARRAY", "OBJECT"), json_text(value, path))
 
 
 def json_whole_units(value: ColumnOrName, path: str) -> Column:
     """A field of 1 to 30 ASCII digits, written as a string or as a number; else null."""
-    text = _text(value, path)
+    text = json_text(value, path)
     # The number 5.0 prints as 5. It shows by being a decimal where a bigint would have done.
     had_fraction = json_type(value, path).startswith("DECIMAL") & (
         F.length(text) < _DIGITS_OF_LARGEST_BIGINT
@@ -63,12 +68,3 @@ def json_whole_units(value: ColumnOrName, path: str) -> Column:
 def json_array(value: ColumnOrName, path: str) -> Column:
     """The elements of the field if it is an array, else null."""
     return F.try_variant_get(value, path, "array<variant>")
-
-
-def json_equals(value: ColumnOrName, path: str, expected: str) -> Column:
-    """Whether the field reads as `expected`; cheaper than comparing `json_scalar`."""
-    return _text(value, path) == expected
-
-
-def _text(value: ColumnOrName, path: str) -> Column:
-    return F.try_variant_get(value, path, "string")

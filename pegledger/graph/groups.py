@@ -45,6 +45,7 @@ def communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 30)
         by_chance = F.expr("double(size.volume) * other.volume") / F.lit(whole["volume"])
         # Both ends break a tie alike, so the best merger of all is always carried out.
         tie_break = F.xxhash64(F.lit(seed), F.least("src", "dst"), F.greatest("src", "dst"))
+        if_larger = F.expr("IF(other > size, dst, NULL)")
         wishes = materialize(
             graph.filter("src != dst")
             .join(sizes, "src")
@@ -52,11 +53,7 @@ def communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 30)
             .withColumn("gain", F.col("weight") - resolution * by_chance)
             .filter("gain > 0")
             .groupBy("src")
-            .agg(
-                F.max_by(F.expr("IF(other > size, dst, NULL)"), F.struct("gain", tie_break)).alias(
-                    "dst"
-                )
-            )
+            .agg(F.max_by(if_larger, F.struct("gain", tie_break)).alias("dst"))
             .filter("dst IS NOT NULL")
         )
         moves = wishes.join(wishes.selectExpr("src AS dst"), "dst", "left_anti")

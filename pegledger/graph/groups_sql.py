@@ -17,5 +17,5 @@ ADDRESS_CLUSTERS = f"""
         UNION SELECT far, origin FROM reach JOIN ordinary ON near = address WHERE origin < far
     )
     SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
-    FROM nodes JOIN (SELECT address, min(origin) AS cluster_id FROM reach GROUP BY 1) USING (address)
-"""
+    FROM nodes
+    JOIN (SELECT address, min(origin) AS cluster_id FROM reach GROUP BY 1) USING (address)"""

@@ -14,7 +14,7 @@ from pegledger.operators.joins import lookup
 from pegledger.operators.outcomes import settled
 from pegledger.sources import Sources
 from pegledger.sources.schemas import MESSAGE_KEY
-from pegledger.storage.scratch import materialize, materialize_with
+from pegledger.storage.scratch import discard, materialize, materialize_with
 
 
 def send_edges(sources: Sources) -> DataFrame:
@@ -55,10 +55,14 @@ def contract(
         passes.append(labels)
         if not seen["moves"] or number == max_passes:
             break
+        merged = links
         for end in ("src", "dst"):
-            links = links.join(labels.toDF(end, "label"), end).withColumn(end, F.col("label"))
-            links = links.drop("label")
-        links = materialize(_summed(links if keep_loops else links.filter(differ("src", "dst"))))
+            merged = merged.join(labels.toDF(end, "label"), end).drop(end)
+            merged = merged.withColumnRenamed("label", end)
+        merged = materialize(_summed(merged if keep_loops else merged.filter(differ("src", "dst"))))
+        if number > 1:
+            discard(links)
+        links = merged
 
     # Composing from the last pass backwards touches the full set of nodes only once.
     final = passes.pop()

@@ -1,16 +1,13 @@
 """The importance of addresses in the network of sends."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger.functions.amounts import or_zero
 from pegledger.graph.network import send_edges
+from pegledger.session import task_count
 from pegledger.sources import Sources
-from pegledger.storage.scratch import materialize_with
-
-_EDGES_PER_TASK = 500_000
+from pegledger.storage.scratch import discard, materialize_with
 
 
 def page_rank(
@@ -34,10 +31,9 @@ def page_rank(
     shares = (
         edges.join(nodes.toDF("src", "out_weight", "src_shards"), "src")
         .join(nodes.selectExpr("node AS dst", "shards"), "dst")
-        .selectExpr(
-            "src", "pmod(hash(dst), src_shards) AS shard", "dst", "shards", "weight / out_weight AS share"
-        )
-        .repartition(max(ceil(size["edges"] / _EDGES_PER_TASK), 1), "src", "shard")
+        .withColumn("shard", F.pmod(F.hash("dst"), "src_shards"))
+        .selectExpr("src", "shard", "dst", "shards", "weight / out_weight AS share")
+        .repartition(task_count(edges.sparkSession, size["edges"]), "src", "shard")
         .sortWithinPartitions("src", "shard")
         .persist()
     )
@@ -48,23 +44,27 @@ def page_rank(
     base, earned = 1 / node_count, nodes.selectExpr("node", "shards", "0D AS earned").limit(0)
     try:
         for _ in range(iterations):
-            senders = earned.selectExpr(
-                "node AS src", "explode(sequence(0, shards - 1)) AS shard", "earned"
-            )
-            passed_on = damping * F.sum((or_zero("earned") + base) * F.col("share"))
-            earned, total = materialize_with(
-                shares.join(senders, ["src", "shard"], "left")
-                .groupBy(F.col("dst").alias("node"), "shards")
-                .agg(passed_on.alias("earned")),
-                earned=or_zero(F.sum("earned")),
-            )
-            base = (1 - total["earned"]) / node_count
+            passed_on = _passed_on(shares, earned, base, damping)
+            next_earned, total = materialize_with(passed_on, earned=or_zero(F.sum("earned")))
+            discard(earned)
+            earned, base = next_earned, (1 - total["earned"]) / node_count
     finally:
         shares.unpersist()
+    discard(edges)
     score = or_zero("earned") + base
     return nodes.join(earned, "node", "left").select("node", score.alias("score"))
 
 
+def _passed_on(shares: DataFrame, earned: DataFrame, base: float, damping: float) -> DataFrame:
+    each_shard = "explode(sequence(0, shards - 1)) AS shard"
+    senders = earned.selectExpr("node AS src", each_shard, "earned")
+    return (
+        shares.join(senders, ["src", "shard"], "left")
+        .groupBy(F.col("dst").alias("node"), "shards")
+        .agg((damping * F.sum((or_zero("earned") + base) * F.col("share"))).alias("earned"))
+    )
+
+
 def address_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each address's PageRank over the settled sends, weighted by their number."""
     return page_rank(send_edges(Sources(spark, source_dir))).toDF("address", "score")

@@ -34,7 +34,9 @@ def three_rings(legs: DataFrame) -> DataFrame:
     returning = oriented.filter("NOT to_busier").selectExpr(
         "denom", "sender AS third", "receiver AS quietest", "leg AS returning"
     )
-    closing = oriented.selectExpr("denom", "sender AS second", "receiver AS third", "leg AS closing")
+    closing = oriented.selectExpr(
+        "denom", "sender AS second", "receiver AS third", "leg AS closing"
+    )
     smallest_first = F.least(
         F.array("quietest", "second", "third"),
         F.array("second", "third", "quietest"),

@@ -20,7 +20,7 @@ from pegledger.graph.tracing import flagged_addresses
 from pegledger.operators.joins import union_all
 from pegledger.operators.ordered import Sliced
 from pegledger.sources import Sources
-from pegledger.storage.scratch import materialize, materialize_with
+from pegledger.storage.scratch import discard, materialize, materialize_with
 
 _POOL = ["block_height", "tx_id"]
 
@@ -36,26 +36,27 @@ def taint_shares(movements: DataFrame, flagged: DataFrame, tolerance: float = 1e
     It stops at the first hop that changes no transaction's share by `tolerance` or more.
     """
     history = materialize(_with_dilution(movements, flagged))
-    paid, received = sum_if(F.col("change") < 0, -F.col("change")), sum_if(F.col("change") > 0, "change")
+    paid, received = F.expr("greatest(-change, 0)"), F.expr("greatest(change, 0)")
     pools = materialize(
-        history.groupBy(*_POOL).agg(
-            F.greatest(paid, received).alias("pool_size"),
-            sum_if(F.expr("is_flagged AND change < 0"), -F.col("change")).alias("from_flagged"),
+        history.groupBy(*_POOL)
+        .agg(
+            F.greatest(F.sum(paid), F.sum(received)).alias("pool_size"),
+            sum_if(F.col("is_flagged"), paid).alias("from_flagged"),
         )
+        .withColumn("share", ratio("from_flagged", "pool_size"))
     )
-    history_of_others = history.filter("NOT is_flagged")
-    timeline = _timeline(history_of_others.join(pools, _POOL))
+    timeline = _timeline(history.filter("NOT is_flagged").join(pools, _POOL))
 
-    hop = pools.filter("from_flagged > 0").select(*_POOL, ratio("from_flagged", "pool_size").alias("share"))
-    hops = []
+    hop, hops = pools.filter("share > 0").select(*_POOL, "share"), []
     while True:
         hop, largest = materialize_with(hop, share=or_zero(F.max("share")))
         hops.append(hop)
         if largest["share"] < tolerance:
             break
         hop = _next_hop(timeline, hop)
-    pool_shares = union_all(hops).groupBy(*_POOL).agg(F.sum("share").alias("share"))
-    return _final_shares(history, materialize(pool_shares))
+    pool_shares = materialize(union_all(hops).groupBy(*_POOL).agg(F.sum("share").alias("share")))
+    discard(pools, timeline.rows, *hops)
+    return _final_shares(history, pool_shares)
 
 
 def _with_dilution(movements: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pegledger.chain import USDC_DENOM
 from pegledger.functions.addresses import differ
 from pegledger.operators.joins import union_all
 from pegledger.sources import Sources
-from pegledger.storage.scratch import materialize, materialize_with
+from pegledger.storage.scratch import discard, materialize, materialize_with
 
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
@@ -50,9 +50,11 @@ def reach_in_time(steps: DataFrame, origins: DataFrame) -> DataFrame:
             ),
             bytes=F.sum(improved_bytes),
         )
-        known = [reached.drop("improved")]
+        discard(*known)
+        known = [reached]
         if not frontier_size["bytes"]:
-            return known[0]
+            discard(steps)
+            return reached.drop("improved")
         frontier = reached.filter("improved").selectExpr("address AS sender", "reached_at")
         if frontier_size["bytes"] <= _MAX_BROADCAST_BYTES:
             frontier = F.broadcast(frontier)
@@ -60,7 +62,7 @@ def reach_in_time(steps: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def fund_tracing(spark: SparkSession, source_dir: str, kind: str = "farm") -> DataFrame:
-    """When, and in how few sends, USDC from addresses labelled `kind` could reach each other one."""
+    """When, and in how few sends, USDC from addresses labelled `kind` could reach any other."""
     sources = Sources(spark, source_dir)
     sends = settled_transfers(sources, [USDC_DENOM], ["send"])
     return reach_in_time(sends, flagged_addresses(sources, kind))

@@ -1,89 +1,62 @@
 """Scoring how far each address departs from normal behaviour, without labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegledger.learning.features import behaviour
 from pegledger.sources import Sources
-from pegledger.storage.scratch import materialize
-
-# What sets scripted accounts apart: how much they do, how densely, and how fast funds move on.
-TRAITS = (
-    "sends_out",
-    "sends_in",
-    "bridge_out",
-    "cctp_in",
-    "swap_count",
-    "actions_per_day",
-    "counterparties",
-    "typical_amount",
-    "same_hour_turnaround",
-    "same_amount_relay",
-)
-
-# Added to every variance, so that a trait which normal accounts never show has a finite weight.
-_VARIANCE_FLOOR = 0.01
+from pegledger.storage.scratch import materialize, materialize_with
+
+# Traits, and the direction in which they point to a script: many actions, close together, for
+# small amounts that move straight on. A rich saver is unusual too, but inflates no user count.
+BOT_TRAITS = {
+    "sends_out": 1,
+    "sends_in": 1,
+    "bridge_out": 1,
+    "cctp_in": 1,
+    "swap_count": 1,
+    "actions_per_day": 1,
+    "counterparties": 1,
+    "typical_amount": -1,
+    "same_hour_turnaround": 1,
+    "same_amount_relay": 1,
+}
 
 
 def score_anomalies(
-    features: DataFrame,
-    traits: Sequence[str] = TRAITS,
-    normal_share: float = 0.8,
-    flagged_share: float = 0.02,
-    refits: int = 2,
+    features: DataFrame, traits: Mapping[str, int] = BOT_TRAITS, flagged_share: float = 0.02
 ) -> DataFrame:
-    """Each address's Mahalanobis distance from normal behaviour, and the trait it owes most to.
+    """How surprising each address is, and the trait that surprises most.
 
-    Many similar bots would pull a plain mean and covariance towards themselves. The model is
-    therefore refitted to the `normal_share` of addresses nearest to it, as in the concentration
-    steps of the minimum covariance determinant (Rousseeuw and Van Driessen, 1999).
+    The model is each trait's distribution over all addresses. A value's surprise is -ln of the
+    share of addresses that go at least as far, and the score adds these up (Li and others, 2022).
+    It rests on ranks alone, so no exchange or crowd of bots can distort its scale.
     """
-    features = materialize(features.select("address", *traits))
-    mean, covariance = _fit(features, traits)
-    for _ in range(refits):
-        distance = _distance(traits, mean, covariance)
-        normal = features.filter(distance <= _quantile(features, distance, normal_share))
-        mean, covariance = _fit(normal, traits)
-
-    distance = _distance(traits, mean, covariance)
-    departures = (
-        F.struct(F.abs((F.col(trait) - centre) / spread).alias("size"), F.lit(trait).alias("trait"))
-        for trait, centre, spread in zip(traits, mean, np.sqrt(np.diag(covariance)))
+    levels = (
+        F.struct(F.lit(name).alias("trait"), F.round(F.col(name) * direction, 2).alias("level"))
+        for name, direction in traits.items()
     )
-    return features.select(
-        "address",
-        distance.alias("anomaly_score"),
-        F.greatest(*departures)["trait"].alias("leading_trait"),
-        (distance > _quantile(features, distance, 1 - flagged_share)).alias("is_anomaly"),
+    values = materialize(features.select("address", *traits)).select(
+        "address", F.inline(F.array(*levels))
     )
-
-
-def _fit(rows: DataFrame, traits: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance from one aggregation. Only their few numbers leave the cluster."""
-    upper = np.triu_indices(len(traits))
-    terms = [*traits, *(f"{traits[i]} * {traits[j]}" for i, j in zip(*upper))]
-    moments = np.array(rows.selectExpr(*(f"nvl(avg({term}), 0)" for term in terms)).first())
-    mean, products = moments[: len(traits)], np.zeros((len(traits), len(traits)))
-    products[upper] = products.T[upper] = moments[len(traits) :]
-    return mean, products - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(traits))
-
-
-def _distance(traits: Sequence[str], mean: np.ndarray, covariance: np.ndarray) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = (
-        " + ".join(f"{w:.17e} * ({t} - {m:.17e})" for w, t, m in zip(row[: i + 1], traits, mean))
-        for i, row in enumerate(whitening)
+    trait, addresses = Window.partitionBy("trait"), F.sum("count")
+    surprise = F.log(addresses.over(trait) / addresses.over(trait.orderBy(F.desc("level"))))
+    model = materialize(values.groupBy("trait", "level").count().withColumn("surprise", surprise))
+
+    scores, cut = materialize_with(
+        values.join(model, ["trait", "level"])
+        .groupBy("address")
+        .agg(
+            F.round(F.sum("surprise"), 9).alias("anomaly_score"),
+            F.max_by("trait", F.struct("surprise", "trait")).alias("leading_trait"),
+        ),
+        score=F.percentile_approx("anomaly_score", 1 - flagged_share),
     )
-    return F.round(F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))), 9)
-
-
-def _quantile(rows: DataFrame, value: Column, share: float) -> float:
-    return rows.agg(F.percentile_approx(value, share)).first()[0] or 0.0
+    return scores.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(cut["score"]))
 
 
 def address_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An anomaly score for every profiled address; the top 2% are marked for review as bots."""
+    """An anomaly score for every profiled address; the top 2% are marked as likely bots."""
     return score_anomalies(behaviour(Sources(spark, source_dir)))

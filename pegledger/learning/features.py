@@ -59,13 +59,12 @@ def behaviour(sources: Sources) -> DataFrame:
 def _two_way_share(actions: DataFrame, trait: Column, name: str) -> DataFrame:
     role = F.col("role")
     two_way = F.bool_or(role.endswith("_in")) & F.bool_or(role.endswith("_out"))
+    two_way_actions = sum_if(F.expr("two_way AND trait IS NOT NULL"), "actions")
     return (
         actions.groupBy("address", trait.alias("trait"))
         .agg(two_way.alias("two_way"), F.count("*").alias("actions"))
         .groupBy("address")
-        .agg(
-            (sum_if(F.expr("two_way AND trait IS NOT NULL"), "actions") / F.sum("actions")).alias(name)
-        )
+        .agg((two_way_actions / F.sum("actions")).alias(name))
     )
 
 

@@ -16,7 +16,7 @@ from pegledger.storage.scratch import materialize_with
 
 SERIES = ("denom", "channel")
 
-_FEATURES = ("week_gap", "median_gap", "day_gap", "weekend")
+_FEATURES = ("week_gap", "median_gap", "day_gap", "weekend", "after_weekend_day")
 _MIN_TRAINING_DAYS = 14
 
 
@@ -67,6 +67,7 @@ def _with_history(days: DataFrame) -> DataFrame:
             "median_gap": or_zero(F.get(fortnight, F.shiftright(F.size(fortnight), 1))) - level,
             "day_gap": or_zero(F.lag(log_count).over(series)) - level,
             "weekend": F.weekday("date") >= 5,
+            "after_weekend_day": F.weekday(F.date_sub("date", 1)) >= 5,
         }
     )
 
@@ -77,7 +78,7 @@ def transfer_count_forecast(
     first_day: date = date(2025, 6, 1),
     last_day: date = date(2025, 6, 30),
 ) -> DataFrame:
-    """Backtest the forecast of transfers per stablecoin and channel beside the day before's count."""
+    """Backtest the forecast of transfers per stablecoin and channel against the day before."""
     counts = (
         stablecoin_transfers(Sources(spark, source_dir))
         .groupBy(*SERIES, day_of().alias("date"))

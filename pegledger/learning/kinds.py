@@ -38,9 +38,8 @@ def classify(features: DataFrame, labels: DataFrame) -> DataFrame:
         rows = forest.fit(kinds.transform(examples)).copy().transform(rows)
         kind = F.get(F.lit(kinds.labelsArray[0]), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-    return rows.select(
-        "address", "known_kind", "split", kind.alias("predicted_kind"), confidence.alias("confidence")
-    )
+    prediction = kind.alias("predicted_kind"), confidence.alias("confidence")
+    return rows.select("address", "known_kind", "split", *prediction)
 
 
 def address_kind_classifier(spark: SparkSession, source_dir: str) -> DataFrame:

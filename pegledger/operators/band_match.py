@@ -60,7 +60,8 @@ def first_in_band(
 
     if found["cells"]:
         ask_cells = materialize(ask_cells)
-        sparse = _direct_matches(ask_cells, offer_cells.join(crowded, cell, "left_anti"), cell, time)
+        sparse_offers = offer_cells.join(crowded, cell, "left_anti")
+        sparse = _direct_matches(ask_cells, sparse_offers, cell, time)
         inside = [side.join(crowded, cell, "left_semi") for side in (ask_cells, offer_cells)]
         matches = union_all([sparse, _ranked_matches(*inside, cell, time)])
     else:
@@ -93,10 +94,9 @@ def _ranked_matches(asks: DataFrame, offers: DataFrame, cell: list[str], time: s
     of a few aligned blocks of 1, 2, 4, ... ranks, as in a segment tree. Every offer in such a
     block fits the band, so only time is left to match.
     """
-    ends = F.expr("array(struct(_ask.low AS _at, -1 AS _side), struct(_ask.high AS _at, 1 AS _side))")
     marks = union_all(
         [
-            asks.select("*", F.inline(ends)),
+            asks.selectExpr("*", "stack(2, _ask.low, -1, _ask.high, 1) AS (_at, _side)"),
             offers.withColumns({"_at": F.col("_match.amount"), "_side": F.lit(0)}),
         ]
     ).withColumn("_spread", F.hash("_ask", "_match"))
@@ -106,7 +106,8 @@ def _ranked_matches(asks: DataFrame, offers: DataFrame, cell: list[str], time: s
     offered = (
         ranked.filter("_side = 0")
         .withColumn("_level", _levels_up_to("_rank"))
-        .selectExpr(*cell, "_level", "shiftright(_rank, _level) AS _block", f"_match.{time}", "_match")
+        .withColumn("_block", F.expr("shiftright(_rank, _level)"))
+        .select(*cell, "_level", "_block", f"_match.{time}", "_match")
     )
     # At each level a run takes the block at either end that the next level cannot absorb.
     wanted = (

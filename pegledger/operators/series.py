@@ -5,7 +5,6 @@ are. For an order over the facts themselves, use `ordered.scan`.
 """
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F

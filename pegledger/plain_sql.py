@@ -32,8 +32,12 @@ def attribute(key: str, *event_types: str) -> str:
     return f"(attribute_key = '{key}' AND event_type IN ({', '.join(map(repr, event_types))}))"
 
 
-USDC_MINT = attribute("amount", "home.fiattokenfactory.MsgMint", "circle.fiattokenfactory.v1.MsgMint")
-USDC_BURN = attribute("amount", "home.fiattokenfactory.MsgBurn", "circle.fiattokenfactory.v1.MsgBurn")
+USDC_MINT = attribute(
+    "amount", "home.fiattokenfactory.MsgMint", "circle.fiattokenfactory.v1.MsgMint"
+)
+USDC_BURN = attribute(
+    "amount", "home.fiattokenfactory.MsgBurn", "circle.fiattokenfactory.v1.MsgBurn"
+)
 USDN_MINT = attribute("amount", "home.dollar.portal.v1.MTokenReceived")
 USDN_RECIPIENT = attribute("recipient", "home.dollar.portal.v1.MTokenReceived")
 USDN_BURN = attribute("amount", "home.dollar.portal.v1.USDNTokenSent")

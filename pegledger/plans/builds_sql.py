@@ -110,7 +110,8 @@ def channel_rows(channels: dict[str, list[str]]) -> str:
 
 def _volume_report(channels: dict[str, list[str]], since: str) -> str:
     sums = ", ".join(
-        f"coalesce(sum(volume) FILTER (channel = '{name}'), 0) AS {name}_volume" for name in channels
+        f"coalesce(sum(volume) FILTER (channel = '{name}'), 0) AS {name}_volume"
+        for name in channels
     )
     return f"""
         SELECT *, sum(total_daily_volume) OVER (ORDER BY date) AS cumulative_volume

@@ -31,7 +31,7 @@ from pegledger.storage.journal import Journal
 from pegledger.storage.table import Properties, Table
 from pegledger.storage.writers import delete_insert
 from pegledger.tokens import Token
-from pegledger.tokens.rules import Rule, by_source, taken_rows
+from pegledger.tokens.rules import Rule, grouped, taken_rows
 
 _INGESTED_THROUGH = "ingested_through"
 
@@ -42,12 +42,16 @@ def coverage(sources: Sources) -> Properties:
     return {_INGESTED_THROUGH: through.isoformat() if through else None}
 
 
+def covered_through(table: Table) -> datetime | None:
+    """The ingestion time that the table records, if any."""
+    recorded = table.properties().get(_INGESTED_THROUGH)
+    return utc(recorded) if recorded else None
+
+
 def resume_point(table: Table, sources: Sources) -> datetime | None:
     """The ingestion time that the table covers, if it is known and the sources reach it."""
-    recorded = table.properties().get(_INGESTED_THROUGH)
-    if recorded and sources.ingested_through and utc(recorded) <= sources.ingested_through:
-        return utc(recorded)
-    return None
+    covered, end = covered_through(table), sources.ingested_through
+    return covered if covered and end and covered <= end else None
 
 
 def refresh_ledger(
@@ -74,7 +78,7 @@ def _last_closed_day(ledger: Table, reopen_days: int) -> tuple[date | None, Deci
         return None, None
     cut_off = F.date_sub(F.max("date").over(Window.partitionBy()), reopen_days)
     balance = F.max_by(CIRCULATING, F.when(F.col("date") <= F.col("cut_off"), F.col("date")))
-    days = ledger.read().coalesce(1).withColumn("cut_off", cut_off)
+    days = ledger.read().withColumn("cut_off", cut_off)
     return tuple(days.agg(F.max("cut_off"), balance).first())
 
 
@@ -86,7 +90,8 @@ def restate_volume(
     Later days keep their volumes and take the correction into their cumulative volume. A table
     that does not say what it covers is built in full, and the result is None.
     """
-    sources = sources.pinned([*_tables_read_by(token.volume_rules), "block_events"])
+    tables = [*_tables_read_by(token.volume_rules), "block_events"]
+    sources = sources.pinned(tables, covered_through(table))
     covered, properties = resume_point(table, sources), {**(properties or {}), **coverage(sources)}
     if covered is None:
         table.replace(with_tokens(volume_report(sources, token)), properties)
@@ -102,14 +107,15 @@ def restate_volume(
 def _days_to_restate(
     stored: DataFrame, sources: Sources, token: Token, covered: datetime
 ) -> list[date]:
-    """The listed days with a new row or a newly successful old one, and the days new to the list."""
+    """The listed days with a new row or a newly successful old one, and the newly listed days."""
     old, new = sources.as_of(covered), sources.arrived_after(covered)
-    touched = [observed_days(taken_rows(new, rules)) for rules in by_source(token.volume_rules)]
+    per_table = grouped(token.volume_rules, "source")
+    touched = [observed_days(taken_rows(new, rules)) for rules in per_table]
     if checked := [rule for rule in token.volume_rules if rule.success]:
         # Only ids and times are read from the old rows. Their payloads stay on disk.
         old_rows = union_all(
             taken_rows(old, rules).select("tx_id", day_of().alias("date"))
-            for rules in by_source(checked)
+            for rules in grouped(checked, "source")
         )
         touched.append(successful(old_rows, new.transactions(), ANY_HEIGHT).select("date"))
     marks = {"touched": union_all(touched), "listed": stored, "blocks": report_days(new, token)}
@@ -126,7 +132,7 @@ def refresh_users(
     report: Table, sources: Sources, token: Token, properties: Properties | None = None
 ) -> None:
     """Take the activity that newly arrived rows bring into a stored user report."""
-    sources = sources.pinned(_tables_read_by(token.activity_rules))
+    sources = sources.pinned(_tables_read_by(token.activity_rules), covered_through(report))
     covered = resume_point(report, sources)
     active = _activity_after(sources, token, covered) if covered else activity(sources, token)
     add_activity(report, active, {**(properties or {}), **coverage(sources)})

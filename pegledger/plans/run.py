@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from pegledger.functions.dates import utc
+from pegledger.plans.incremental import covered_through
 from pegledger.plans.warehouse import Warehouse
 from pegledger.reports.supply import event_totals
 from pegledger.sources import Sources
@@ -54,9 +55,11 @@ class Run:
     ):
         self.sources, self.warehouse, self.refresh = sources, warehouse, refresh
         self.time = utc(run_time)
-        # An update has to know where its input ends, so that the next one can start there.
-        pin = refresh.new_rows_only and flows
-        self.event_logs = sources.pinned(flow.source for flow in flows) if pin else sources
+        self.event_logs = sources
+        if refresh.new_rows_only and flows:
+            # An update has to know where its input ends, so that the next one can start there.
+            reached = covered_through(warehouse.table(flows[0].name))
+            self.event_logs = sources.pinned((flow.source for flow in flows), reached)
         self._flows = flows
         self._locks = {flow.source: Lock() for flow in flows}
         self._totals: dict[tuple[str, datetime | None], DataFrame] = {}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pegledger.functions.amounts import tokens_only
 from pegledger.storage.scratch import scratch_location
 from pegledger.storage.table import Properties, Table
-from pegledger.storage.views import publish_view, quoted
+from pegledger.storage.views import publish_view, quoted, table_query
 
 _VIEW_QUERY = "view_query"
 
@@ -65,7 +65,7 @@ class Warehouse:
         """Point the catalog, if one is used, at a table's current rows."""
         if self.database:
             columns = ", ".join(map(quoted, self.read(name).columns))
-            self._publish(name, f"SELECT {columns} FROM ({self.table(name).sql()})")
+            self._publish(name, f"SELECT {columns} FROM ({table_query(self.table(name))})")
 
     def _publish(self, name: str, query: str) -> DataFrame:
         if self.production:

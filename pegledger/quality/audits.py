@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger import chain
+from pegledger.analytics.balances import coin_movements
 from pegledger.functions.addresses import enters_home_domain
 from pegledger.functions.amounts import (
     exact,
@@ -19,14 +20,16 @@ from pegledger.functions.amounts import (
 )
 from pegledger.functions.dates import day_of, month_of
 from pegledger.functions.denoms import is_attribute
-from pegledger.functions.json import BODY, json_equals, json_scalar, with_body
+from pegledger.functions.json import BODY, json_scalar, json_text, with_body
 from pegledger.operators.joins import lookup, union_all
 from pegledger.operators.outcomes import ANY_HEIGHT, SAME_HEIGHT, flag_settled, settled
 from pegledger.operators.series import running_total
+from pegledger.reports.supply import changes_from_totals, event_totals, signed_amount
 from pegledger.reports.volume import TOTAL, report_days, volumes_on
 from pegledger.sources import Sources
 from pegledger.sources.schemas import ATTRIBUTE_KEY, FACT_TABLES, MESSAGE_KEY
-from pegledger.tokens import STABLECOINS, USDC
+from pegledger.storage.scratch import materialize
+from pegledger.tokens import STABLECOINS, USDC, USDN
 
 
 def transaction_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,11 +38,8 @@ def transaction_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     `counted_rows` is how many rows such a join would yield for the `row_count` that went in.
     """
     sources = Sources(spark, source_dir)
-    facts = union_all(
-        sources.read(name).select(F.lit(name).alias("source"), month_of().alias("month"), *SAME_HEIGHT)
-        for name in FACT_TABLES
-    )
-    inclusions = facts.groupBy("source", "month", *SAME_HEIGHT).count()
+    facts = union_all(sources.read(name).withColumn("source", F.lit(name)) for name in FACT_TABLES)
+    inclusions = facts.groupBy("source", month_of().alias("month"), *SAME_HEIGHT).count()
     per_id = (
         sources.transactions()
         .groupBy(*ANY_HEIGHT)
@@ -63,7 +63,7 @@ def transaction_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cctp_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Inbound cross-domain USDC per settled transaction: the event log against the transfer table."""
+    """Inbound cross-domain USDC per settled transaction: event log against transfer table."""
     sources = Sources(spark, source_dir)
     events = (
         sources.read("message_events")
@@ -86,7 +86,9 @@ def cctp_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return (
         settled(union_all([events, transfers]), sources.transactions())
         .groupBy(*SAME_HEIGHT)
-        .agg(in_events.alias("event_amount"), in_table.alias("table_amount"), status.alias("status"))
+        .agg(
+            in_events.alias("event_amount"), in_table.alias("table_amount"), status.alias("status")
+        )
     )
 
 
@@ -102,7 +104,7 @@ def usdc_supply_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         *ATTRIBUTE_KEY,
         day_of().alias("date"),
         (number_or_null(json_scalar(BODY, "$.amount")) * sign).alias("net"),
-        json_equals(BODY, "$.denom", chain.USDC_DENOM).eqNullSafe(True).alias("is_usdc"),
+        json_text(BODY, "$.denom").eqNullSafe(chain.USDC_DENOM).alias("is_usdc"),
     )
     rows = flag_settled(flows, sources.transactions())
     is_settled, is_usdc = F.col("settled"), F.col("is_usdc")
@@ -122,6 +124,34 @@ def usdc_supply_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def supply_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stablecoin's reported supply against the sum of all balances, day by day.
+
+    The two come from different events, so a jump in `drift` marks a day on which one kind was
+    lost, repeated or misread.
+    """
+    sources = Sources(spark, source_dir)
+    totals = materialize(event_totals(sources, (*USDC.supply, *USDN.supply)))
+    reported = (
+        changes_from_totals(token, totals).select(
+            F.lit(token.denom).alias("denom"),
+            day_of("date").alias("date"),
+            signed_amount(token).alias("reported"),
+        )
+        for token in STABLECOINS
+    )
+    held = coin_movements(sources).select("denom", day_of().alias("date"), "change")
+    supply, balances = exact("reported_supply"), exact("sum_of_balances")
+    return (
+        union_all([*reported, held])
+        .groupBy("denom", "date")
+        .agg(or_zero(F.sum("reported")).alias(supply), or_zero(F.sum("change")).alias(balances))
+        .withColumns({name: running_total(name, "denom") for name in (supply, balances)})
+        .withColumn(exact("drift"), F.col(supply) - F.col(balances))
+        .transform(in_tokens)
+    )
+
+
 def spine_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days without any block event, and the volume that the daily reports lose on them."""
     sources = Sources(spark, source_dir)
@@ -141,21 +171,22 @@ def spine_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def message_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each message type's daily failure rate and commonest error code, the smallest on ties."""
     sources = Sources(spark, source_dir)
-    messages = sources.read("tx_messages").select(*MESSAGE_KEY, day_of().alias("date"), "message_type")
+    messages = sources.read("tx_messages").withColumn("date", day_of())
     codes = sources.transactions().groupBy(*SAME_HEIGHT).agg(F.min("tx_code").alias("code"))
     code = F.col("code")
+    succeeded, failed = sum_if(code == 0, "count"), sum_if(code != 0, "count")
     commonest_first = F.when(code != 0, F.struct(-F.col("count"), code))
     return (
-        lookup(messages, codes, SAME_HEIGHT, "left")
+        lookup(messages.select(*MESSAGE_KEY, "date", "message_type"), codes, SAME_HEIGHT, "left")
         .distinct()
         .groupBy("date", "message_type", "code")
         .count()
         .groupBy("date", "message_type")
         .agg(
-            sum_if(code == 0, "count").alias("succeeded"),
-            sum_if(code != 0, "count").alias("failed"),
+            succeeded.alias("succeeded"),
+            failed.alias("failed"),
             sum_if(code.isNull(), "count").alias("unresolved"),
-            ratio(sum_if(code != 0, "count"), sum_if(code.isNotNull(), "count")).alias("failure_rate"),
+            ratio(failed, succeeded + failed).alias("failure_rate"),
             F.min_by(code, commonest_first).alias("top_error_code"),
         )
     )

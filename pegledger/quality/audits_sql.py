@@ -1,5 +1,6 @@
 """The audits in plain DuckDB SQL."""
 
+from pegledger.analytics.balances_sql import COIN_MOVEMENTS
 from pegledger.plain_sql import (
     CCTP_INBOUND,
     DAY,
@@ -13,7 +14,14 @@ from pegledger.plain_sql import (
     tokens,
     units,
 )
-from pegledger.plans.builds_sql import COIN_AMOUNT, USDC_CHANNELS, USDN_CHANNELS, channel_rows
+from pegledger.plans.builds_sql import (
+    COIN_AMOUNT,
+    USDC_CHANGES,
+    USDC_CHANNELS,
+    USDN_CHANGES,
+    USDN_CHANNELS,
+    channel_rows,
+)
 from pegledger.sources.schemas import FACT_TABLES
 
 _FACTS = " UNION ALL ".join(
@@ -77,6 +85,21 @@ USDC_SUPPLY_AUDIT = f"""
         {tokens("sum(sum(if(class = 'sound', net, 0))) OVER (ORDER BY date)")} AS sound_supply
     FROM classed GROUP BY date"""
 
+SUPPLY_BALANCE_RECONCILIATION = f"""
+    WITH reported AS (
+        SELECT 'uusdc' AS denom, * FROM ({USDC_CHANGES})
+        UNION ALL SELECT 'uusdn', * FROM ({USDN_CHANGES})
+    ), entries AS (
+        SELECT denom, date::DATE AS date,
+            coalesce(if(measure = 'burned', -amount, amount), 0) AS net, 0 AS moved
+        FROM reported
+        UNION ALL SELECT denom, date, 0, change FROM ({COIN_MOVEMENTS})
+    )
+    SELECT DISTINCT denom, date, {tokens("sum(net) OVER so_far")} AS reported_supply,
+        {tokens("sum(moved) OVER so_far")} AS sum_of_balances,
+        {tokens("sum(net - moved) OVER so_far")} AS drift
+    FROM entries WINDOW so_far AS (PARTITION BY denom ORDER BY date)"""
+
 SPINE_GAP_AUDIT = f"""
     WITH gaps AS (
         SELECT unnest(generate_series(DATE '2023-11-17', max({DAY}), INTERVAL 1 DAY))::DATE AS gap

@@ -66,7 +66,8 @@ def bad_messages(sources: Sources) -> DataFrame:
     no_party = F.when(is_send, sender.isNull() | receiver.isNull()).otherwise(signer.isNull())
     coins = json_array(BODY, "$.amount")
     bad_coin = F.exists(
-        coins, lambda c: json_string(c, "$.denom").isNull() | json_whole_units(c, "$.amount").isNull()
+        coins,
+        lambda c: json_string(c, "$.denom").isNull() | json_whole_units(c, "$.amount").isNull(),
     )
     reason = (
         F.when(F.isnull("message"), "null_message")
@@ -91,7 +92,9 @@ def event_amount_quarantine(
     return _stored(bad_event_amounts(Sources(spark, source_dir)), target)
 
 
-def message_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the misshapen messages, text included, at `target`, and return keys and reasons."""
     return _stored(bad_messages(Sources(spark, source_dir)), target).drop("message")
 

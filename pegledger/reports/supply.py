@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import add_up, exact, sum_if
+from pegledger.functions.amounts import add_up, exact, or_zero, sum_if
 from pegledger.functions.dates import utc
 from pegledger.operators.joins import union_all
 from pegledger.operators.series import running_total
@@ -20,17 +20,21 @@ NET_FLOW = exact("daily_net_flow")
 CIRCULATING = exact("total_circulating")
 
 
+def event_rules(flows: Iterable[SupplyFlow]) -> list[SupplyFlow]:
+    """One rule for each of the flows' event types."""
+    return [
+        replace(flow, name=rule_name, event_types=(event_type,))
+        for flow in flows
+        for rule_name, event_type in zip(_rule_names(flow), flow.event_types)
+    ]
+
+
 def event_totals(sources: Sources, flows: Iterable[SupplyFlow]) -> DataFrame:
     """The `daily_flows` of each of the flows' event types, from one scan per event log.
 
     Staging tables, ledgers and the snapshot of any number of tokens can all be made from this.
     """
-    rules = [
-        replace(flow, name=rule_name, event_types=(event_type,))
-        for flow in flows
-        for rule_name, event_type in zip(_rule_names(flow), flow.event_types)
-    ]
-    return daily_flows(sources, rules)
+    return daily_flows(sources, event_rules(flows))
 
 
 def staged_flow(totals: DataFrame, token: Token, flow: SupplyFlow) -> DataFrame:
@@ -70,14 +74,27 @@ def changes_from_totals(token: Token, totals: DataFrame) -> DataFrame:
     )
 
 
+def changes_from_ledger(token: Token, ledger: DataFrame) -> DataFrame:
+    """The supply changes that a ledger already holds."""
+    measures = (F.col(exact(f"daily_{flow.measure}")).alias(flow.measure) for flow in token.supply)
+    return ledger.select("date", *measures).unpivot("date", None, "measure", "amount")
+
+
+def signed_amount(token: Token) -> Column:
+    """What a supply change adds to the supply."""
+    lowering = [flow.measure for flow in token.supply if flow.sign < 0]
+    return F.when(F.col("measure").isin(lowering), -F.col("amount")).otherwise(F.col("amount"))
+
+
 def supply_ledger(changes: DataFrame, token: Token, opening: Decimal | int = 0) -> DataFrame:
     """Each flow, the net flow and the running balance, for every day with a supply event."""
-    columns = {flow: exact(f"daily_{flow.measure}") for flow in token.supply}
-    sums = (sum_if(F.col("measure") == f.measure, "amount").alias(c) for f, c in columns.items())
+    flows = (
+        sum_if(F.col("measure") == flow.measure, "amount").alias(exact(f"daily_{flow.measure}"))
+        for flow in token.supply
+    )
     return (
         changes.groupBy("date")
-        .agg(*sums)
-        .withColumn(NET_FLOW, add_up(F.col(name) * flow.sign for flow, name in columns.items()))
+        .agg(*flows, or_zero(F.sum(signed_amount(token))).alias(NET_FLOW))
         .withColumn(CIRCULATING, running_total(NET_FLOW) + F.lit(opening))
     )
 

@@ -2,14 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 THREADS = 4
 
 REQUIRED_SETTINGS = {
@@ -54,7 +51,12 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
-def in_parallel(
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks suit that many rows: enough to use all cores, but none tiny and none huge."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // 20_000), ceil(rows / 2e6), 1)
+
+
+def in_parallel[Item, Result](
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],

@@ -13,11 +13,13 @@ from pegledger.operators.joins import union_all
 from pegledger.session import configure
 from pegledger.sources.schemas import SCHEMAS
 from pegledger.storage.table import Table
-from pegledger.storage.views import quoted
+from pegledger.storage.views import quoted, table_query
 
 MONTH = "month"
 CATALOG_PREFIX = "catalog:"
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 class SchemaMismatchError(ValueError):
     """A raw table lacks a declared column or holds it under another type."""
@@ -54,13 +56,18 @@ class Sources:
         """Only the home chain's blocks from `height` on."""
         return replace(self, lowest_height=height)
 
-    def pinned(self, names: Iterable[str]) -> Self:
-        """These sources with a definite end: the tables' latest ingestion, unless one is set."""
+    def pinned(self, names: Iterable[str], at_least: datetime | None = None) -> Self:
+        """These sources with a definite end: the tables' latest ingestion, unless one is set.
+
+        Naming an end that is known to have been reached lets the search skip all older rows.
+        """
         if self.ingested_through:
             return self
-        arrivals = union_all(self.read(name).select("ingested_at") for name in sorted(set(names)))
+        newer = self.arrived_after(at_least)
+        arrivals = union_all(newer.read(name).select("ingested_at") for name in sorted(set(names)))
         micros = arrivals.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-        return self.as_of(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0))
+        latest = None if micros is None else _EPOCH + timedelta(microseconds=micros)
+        return self.as_of(latest or at_least or _EPOCH)
 
     def read(
         self,
@@ -90,7 +97,7 @@ class Sources:
         """A query for the table's rows, for use in a view."""
         origin = self._origin(name)
         if isinstance(origin, Table):
-            relation = f"({origin.sql()})"
+            relation = f"({table_query(origin)})"
         elif origin.startswith(CATALOG_PREFIX):
             relation = origin.removeprefix(CATALOG_PREFIX)
         else:

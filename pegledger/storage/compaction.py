@@ -1,13 +1,12 @@
 """Rewriting a fragmented table as the same rows in fewer files."""
 
 from itertools import accumulate
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegledger.operators.joins import lookup
-from pegledger.storage.table import NULL_PARTITION, Table, partition_of
+from pegledger.storage.scratch import materialize, temporary_steps
+from pegledger.storage.table import NULL_PARTITION, Table, partition_of, write_of
 
 ROWS_PER_FILE = 1_000_000
 
@@ -22,54 +21,75 @@ def file_counts(table: Table) -> DataFrame:
     )
 
 
+@temporary_steps()
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-    """Rewrite the partitions that have more files than their rows need, and name them.
+    """Pack the partitions that have more files than their rows need, and name them.
 
-    Other partitions keep their files. Rows keep their order, so whatever clustering let scans
-    skip row groups survives, and each task writes one file, however large a partition is.
+    Other partitions keep their files, and so do earlier writes that already have full files. Rows
+    keep their order, so whatever clustering let scans skip row groups survives. Each task writes
+    one file, however large a partition is.
     """
-    base = table.current()
+    base = table.published()
     if len(table.read().inputFiles()) <= len(set(map(partition_of, base.folders))):
         return []
-    needed = {
-        row.partition: ceil(row.rows / rows_per_file)
-        for row in file_counts(table).collect()
-        if row.files > ceil(row.rows / rows_per_file)
-    }
-    if not needed:
+
+    def located(folders: list[str]) -> DataFrame:
+        return table.read_folders(folders, base.schema).select(
+            "*",
+            _partition(table).alias("_partition"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+
+    files = materialize(_files_to_pack(located(base.folders), rows_per_file))
+    # One row per folder of the table at most.
+    plan = files.select("_partition", "write", "needed").distinct().collect()
+    if not plan:
         return []
+    needed = {partition: count for partition, _, count in sorted(plan)}
+    chosen = {(partition, write) for partition, write, _ in plan}
+    loose = [f for f in base.folders if (partition_of(f), write_of(f)) in chosen]
 
-    fragmented = [folder for folder in base.folders if partition_of(folder) in needed]
-    rows = table.read_folders(fragmented, base.schema).select(
-        "*",
-        _partition(table).alias("_partition"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+    *first_tasks, tasks = accumulate(needed.values(), initial=0)
+    first_task = F.map_from_arrays(F.lit(list(needed)), F.lit(first_tasks))[F.col("_partition")]
+    packed = (
+        located(loose)
+        .join(files.select("_file", "_offset"), "_file")
+        .withColumn("_row", F.col("_offset") + F.col("_row"))
+        .withColumn("_task", (first_task + F.expr(f"_row div {rows_per_file}")).cast("int"))
+        .drop("_partition", "_file", "_offset")
+        .repartitionById(tasks, "_task")
+        .sortWithinPartitions(*filter(None, [base.partition_by, "_row"]))
+        .select(*base.schema.names)
     )
-    packed = _in_full_files(rows, needed, rows_per_file).select(*base.schema.names)
-    untouched = [folder for folder in base.folders if partition_of(folder) not in needed]
+    untouched = [folder for folder in base.folders if folder not in loose]
     table.publish(base, untouched + table.stage(packed), base.schema, base.properties)
-    return sorted(needed)
+    return list(needed)
 
 
-def _partition(table: Table) -> Column:
-    column = table.partition_by
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) if column else F.lit("")
-
-
-def _in_full_files(rows: DataFrame, files: dict[str, int], rows_per_file: int) -> DataFrame:
-    """Number each partition's rows file by file, and give every `rows_per_file` of them a task."""
-    in_file_order = Window.partitionBy("_partition").orderBy("_file")
-    offsets = (
+def _files_to_pack(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Each file to rewrite, with the number of its partition's rewritten rows that precede it."""
+    partition = Window.partitionBy("_partition")
+    write = Window.partitionBy("_partition", "write")
+    size, files = F.sum("count"), F.count("*")
+    fills = size.over(write) / rows_per_file
+    return (
         rows.groupBy("_partition", "_file")
         .count()
-        .select("_file", (F.sum("count").over(in_file_order) - F.col("count")).alias("_offset"))
-    )
-    *first_tasks, tasks = accumulate(files.values(), initial=0)
-    first_task = F.map_from_arrays(F.lit(list(files)), F.lit(first_tasks))[F.col("_partition")]
-    return (
-        lookup(rows, offsets, ["_file"])
-        .withColumn("_row", F.col("_offset") + F.col("_row"))
-        .repartitionById(tasks, (first_task + F.expr(f"_row div {rows_per_file}")).cast("int"))
-        .sortWithinPartitions("_row")
+        .withColumn("write", F.regexp_extract("_file", r".*/(write=[^/]+)/", 1))
+        .withColumn("is_full", (fills >= 1) & (files.over(write) <= F.ceil(fills)))
+        .filter("NOT is_full")
+        .withColumns(
+            {
+                "files": files.over(partition),
+                "needed": F.ceil(size.over(partition) / rows_per_file),
+                "_offset": size.over(partition.orderBy("_file")) - F.col("count"),
+            }
+        )
+        .filter("files > needed")
     )
+
+
+def _partition(table: Table) -> Column:
+    column = table.partition_by
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) if column else F.lit("")

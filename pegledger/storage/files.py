@@ -1,31 +1,36 @@
 """Small file operations through Hadoop, so that any location Spark can write to will do."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path(location)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = hadoop_path(spark, location)
 
     def has(self, name: str) -> bool:
         """Whether the file or folder `name` exists."""
-        return self._fs.exists(self._path(self._root, name))
+        return self._fs.exists(self._path(name))
 
     def list(self, name: str) -> list[str]:
         """The sorted names inside the folder `name`; none if it is missing."""
         if not self.has(name):
             return []
-        entries = self._fs.listStatus(self._path(self._root, name))
+        entries = self._fs.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(self._root, name))
+        stream = self._fs.open(self._path(name))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
@@ -33,7 +38,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file. It is an error if the file exists."""
-        stream = self._fs.create(self._path(self._root, name), False)
+        stream = self._fs.create(self._path(name), False)
         try:
             stream.write(text.encode())
         finally:
@@ -41,7 +46,10 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken."""
-        source, target = self._path(self._root, name), self._path(self._root, new_name)
+        source, target = self._path(name), self._path(new_name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(f"Cannot rename {source.toString()} to {target.toString()}")
+
+    def _path(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

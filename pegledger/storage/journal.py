@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.storage.scratch import materialize_with
+from pegledger.storage.compaction import compact
+from pegledger.storage.scratch import materialize_with, temporary_steps
 from pegledger.storage.table import Properties, Table
 from pegledger.storage.writers import append_new
 
 _STEP = "step"
+_VERSIONS_PER_COMPACTION = 50
+_MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 class Journal:
@@ -52,18 +55,32 @@ class Journal:
         return self.table.read().filter(F.col(_STEP) < self.step).drop(_STEP)
 
 
+@temporary_steps()
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
-    """Append the distinct `rows` that the table lacks, searching only where they could lie."""
+    """Append the distinct `rows` that the table lacks, searching only where they could lie.
+
+    Being the table's only writer, this also compacts it from time to time.
+    """
     scope = None
     if table.exists():
         rows, scope = with_extent(rows, table.partition_by, position)
     append_new(table, rows, list(dict.fromkeys([*keys, table.partition_by])), scope)
+    if table.published().number % _VERSIONS_PER_COMPACTION == 0:
+        compact(table)
 
 
 def with_extent(rows: DataFrame, partition: str, position: str) -> tuple[DataFrame, Column]:
-    """Compute `rows` once, along with a filter for their partitions and range of `position`."""
+    """Compute `rows` once, along with a filter for the part of a table where they could lie."""
     rows, extent = materialize_with(
-        rows, partitions=F.collect_set(partition), low=F.min(position), high=F.max(position)
+        rows,
+        partitions=F.collect_set(partition),
+        low=F.min(position),
+        high=F.max(position),
+        positions=F.approx_count_distinct(position),
     )
-    in_range = F.col(position).between(F.lit(extent["low"]), F.lit(extent["high"]))
-    return rows, F.col(partition).isin(sorted(extent["partitions"])) & in_range
+    scope = F.col(partition).isin(sorted(extent["partitions"]))
+    scope &= F.col(position).between(F.lit(extent["low"]), F.lit(extent["high"]))
+    # A few late rows stretch the range over days. Those days are scanned, but not shuffled.
+    if extent["positions"] <= _MAX_BROADCAST_POSITIONS:
+        scope &= F.col(position).isin(F.broadcast(rows.select(position).distinct()))
+    return rows, scope

@@ -1,11 +1,21 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
+
+Each is written to a new folder of its own. These folders are the only thing that the library ever
+removes: when a job has finished with one, or else when the application ends.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pegledger.storage.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,13 +38,36 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+class _Step:
+    """The folder that one intermediate result was written to."""
+
+    def __init__(self, df: DataFrame):
+        self.location = scratch_location(df.sparkSession, "step")
+        df.write.mode("errorifexists").parquet(self.location)
+        self._fs, self._path = hadoop_path(df.sparkSession, self.location)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+_steps: WeakKeyDictionary[DataFrame, _Step] = WeakKeyDictionary()
+_scope: ContextVar[list[_Step] | None] = ContextVar("scope", default=None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage. The result survives the loss of any executor."""
-    spark = df.sparkSession
-    location = scratch_location(spark, "step")
-    # Parquet rather than `checkpoint()`: later steps prune its columns and know its true size.
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    """Compute `df` once and cut its lineage. The result survives the loss of any executor.
+
+    It is Parquet rather than a `checkpoint()` so that later steps can prune its columns, and so
+    that joins are planned by its true size.
+    """
+    step = _Step(df)
+    stored = df.sparkSession.read.schema(df.schema).parquet(step.location)
+    _steps[stored] = step
+    if (scope := _scope.get()) is not None:
+        scope.append(step)
+    return stored
 
 
 def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,3 +75,23 @@ def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     return materialize(observed), observation.get
+
+
+def discard(*results: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Other frames are ignored."""
+    for result in results:
+        if step := _steps.pop(result, None):
+            step.remove()
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Free everything that this thread materializes within the block, at the block's end."""
+    steps: list[_Step] = []
+    token = _scope.set(steps)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for step in steps:
+            step.remove()

@@ -13,6 +13,7 @@ A job that dies before the pointer appears has changed nothing. No file is ever
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import timedelta
@@ -24,11 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pegledger.storage.files import Folder
-from pegledger.storage.views import quoted, string_literal
 
-VERSIONS = "_versions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITE = "write"
+
+_WRITE = "write="
 
 Properties = Mapping[str, str | int | None]
 
@@ -50,6 +50,11 @@ class Version:
         return StructType.fromJson(json.loads(self.schema_json))
 
 
+def write_of(folder: str) -> str:
+    """The name of the write that made one of a table's folders."""
+    return folder.partition("/")[0]
+
+
 def partition_of(folder: str) -> str:
     """The partition value that one of a table's folders holds, as text; empty if unpartitioned."""
     return unquote(folder.partition("/")[2].partition("=")[2])
@@ -64,14 +69,28 @@ class Table:
         self._folder = Folder(spark, self.location)
         self._partition_by = partition_by
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self._folder.has(_pointer(1))
+
     def current(self) -> Version | None:
         """The latest published version, if there is one."""
-        pointers = self._pointers()
-        return self._version(pointers[-1]) if pointers else None
+        # Versions are numbered without gaps. Searching them stays quick when a stream has left
+        # far too many to list.
+        beyond = 1
+        while self._folder.has(_pointer(beyond)):
+            beyond *= 2
+        first_missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder.has(_pointer(n))
+        )
+        return self._version(first_missing - 1) if first_missing > 1 else None
 
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return bool(self._pointers())
+    def published(self) -> Version:
+        """The latest published version, which must exist."""
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"No table has been written at {self.location}")
+        return current
 
     def properties(self) -> Properties:
         """What writers have recorded along with the current rows."""
@@ -88,26 +107,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        current = self._published()
+        current = self.published()
         return self.read_folders(current.folders, current.schema)
 
-    def sql(self) -> str:
-        """A query for the current rows, through which a catalog view can serve SQL users."""
-        current = self._published()
-        kinds = {field.name: field.dataType.simpleString() for field in current.schema}
-
-        def typed(value: str, name: str) -> str:
-            return f"CAST({value} AS {kinds[name]}) AS {quoted(name)}"
-
-        def select(folder: str) -> str:
-            value = partition_of(folder)
-            value = "NULL" if value == NULL_PARTITION else string_literal(value)
-            columns = (typed(value, n) if n == current.partition_by else quoted(n) for n in kinds)
-            return f"SELECT {', '.join(columns)} FROM parquet.{quoted(self._path(folder))}"
-
-        nothing = f"SELECT {', '.join(typed('NULL', name) for name in kinds)} LIMIT 0"
-        return " UNION ALL ".join(map(select, current.folders)) or nothing
-
     def replace(self, df: DataFrame, properties: Properties | None = None) -> None:
         """Make `df` the whole table, even if it has no rows."""
         base = self.current()
@@ -115,17 +117,14 @@ class Table:
 
     def stage(self, df: DataFrame) -> list[str]:
         """Write rows that are not part of the table until `publish` names the returned folders."""
-        write = f"{_WRITE}={len(self._pointers()) + 1:06d}-{uuid4().hex[:12]}"
+        write = f"{_WRITE}{_number_after(self.current()):06d}-{uuid4().hex[:12]}"
         column = self.partition_by
-        df.write.parquet(self._path(write), partitionBy=column)
-        if column is None:
-            return [write]
-        names = self._folder.list(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{column}=")]
+        df.write.parquet(self.path(write), partitionBy=column)
+        return self._partitions_in(write) if column else [write]
 
     def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders, published or only staged."""
-        paths = [self._path(folder) for folder in folders]
+        paths = [self.path(folder) for folder in folders]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
@@ -136,35 +135,43 @@ class Table:
         self, base: Version | None, folders: list[str], schema: StructType, properties: Properties
     ) -> None:
         """Make `folders` the table. Fails if another writer has published since `base`."""
-        number = base.number + 1 if base else 1
+        number = _number_after(base)
         version = Version(
             number, time.time(), schema.json(), self.partition_by, folders, dict(properties)
         )
-        draft = f"{VERSIONS}/{uuid4().hex}.draft"
+        draft = f"{_pointer(number)}.{uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(version)))
-        self._folder.rename(draft, f"{VERSIONS}/{number:06d}.json")
+        self._folder.rename(draft, _pointer(number))
 
     def unused_folders(self, retention: timedelta = timedelta(days=7)) -> list[str]:
-        """The folders that left the table more than `retention` ago, so no reader needs them."""
-        horizon = time.time() - retention.total_seconds()
-        versions = [self._version(pointer) for pointer in self._pointers()]
-        expired = max(sum(version.published_at <= horizon for version in versions) - 1, 0)
-        old = {folder for version in versions[:expired] for folder in version.folders}
-        needed = {folder for version in versions[expired:] for folder in version.folders}
-        return [self._path(folder) for folder in sorted(old - needed)]
-
-    def _published(self) -> Version:
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"No table has been written at {self.location}")
-        return current
+        """The folders that no reader has needed for `retention`, those of failed writes too."""
+        horizon, retained = time.time() - retention.total_seconds(), [self.published()]
+        while retained[-1].published_at > horizon and retained[-1].number > 1:
+            retained.append(self._version(retained[-1].number - 1))
+        needed = {folder for version in retained for folder in version.folders}
+        old_writes = (
+            name
+            for name in self._folder.list("")
+            if name.startswith(_WRITE)
+            and int(name.removeprefix(_WRITE).partition("-")[0]) <= retained[-1].number
+        )
+        folders = (part for write in old_writes for part in self._partitions_in(write) or [write])
+        return [self.path(folder) for folder in folders if folder not in needed]
 
-    def _path(self, folder: str) -> str:
+    def path(self, folder: str) -> str:
+        """The full location of one of the table's folders."""
         return f"{self.location}/{folder}"
 
-    def _pointers(self) -> list[str]:
-        names = (name for name in self._folder.list(VERSIONS) if name.endswith(".json"))
-        return sorted(names, key=lambda name: int(name.removesuffix(".json")))
+    def _partitions_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.list(write) if "=" in name]
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(_pointer(number))))
+
+
+def _pointer(number: int) -> str:
+    return f"_versions/{number:06d}.json"
+
 
-    def _version(self, pointer: str) -> Version:
-        return Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{pointer}")))
+def _number_after(version: Version | None) -> int:
+    return version.number + 1 if version else 1

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pegledger.storage.table import NULL_PARTITION, Table, partition_of
+
 
 def quoted(identifier: str) -> str:
     """An identifier or path in the form that Spark SQL takes literally."""
@@ -18,6 +20,24 @@ def view_name(name: str, database: str | None = None) -> str:
     return f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
 
 
+def table_query(table: Table) -> str:
+    """SQL for a table's current rows, through which a view can serve them."""
+    current = table.published()
+    kinds = {field.name: field.dataType.simpleString() for field in current.schema}
+
+    def constant(value: str, name: str) -> str:
+        return f"CAST({value} AS {kinds[name]}) AS {quoted(name)}"
+
+    def select(folder: str) -> str:
+        value = partition_of(folder)
+        value = "NULL" if value == NULL_PARTITION else string_literal(value)
+        columns = (constant(value, n) if n == current.partition_by else quoted(n) for n in kinds)
+        return f"SELECT {', '.join(columns)} FROM parquet.{quoted(table.path(folder))}"
+
+    no_rows = f"SELECT {', '.join(constant('NULL', name) for name in kinds)} LIMIT 0"
+    return " UNION ALL ".join(map(select, current.folders)) or no_rows
+
+
 def publish_view(
     spark: SparkSession, name: str, query: str, database: str | None = None
 ) -> DataFrame:

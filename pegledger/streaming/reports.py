@@ -1,66 +1,71 @@
 """The core reports, kept current from streams by the same rules as their batch builds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pegledger.functions.amounts import with_tokens
 from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import ANY_HEIGHT, successful
+from pegledger.operators.outcomes import SAME_HEIGHT
 from pegledger.plans.incremental import add_activity
 from pegledger.plans.warehouse import Warehouse
+from pegledger.reports import supply
 from pegledger.reports.blocks import BLOCK_KEY, count_per_block
-from pegledger.reports.supply import changes_from_totals, event_totals, supply_ledger
 from pegledger.reports.users import as_activity
+from pegledger.storage.table import Properties
 from pegledger.storage.writers import accumulate
-from pegledger.streaming.runtime import Streams, batch_writer
+from pegledger.streaming.runtime import Streams, batch_writer, counting_writer
 from pegledger.tokens import Token
-from pegledger.tokens.rules import candidates
-
-_LAST_BATCH = "last_batch"
+from pegledger.tokens.flows import sum_by_day
+from pegledger.tokens.rules import Rule, candidates, check_success, grouped
 
 
 def supply_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataStreamWriter:
-    """Keep the ledger `live_<token>_supply`. A late event corrects its day and all later ones.
-
-    The stream's state is one total per day and event type, from which each batch rewrites the
-    ledger. Writing it twice is harmless.
-    """
-    ledger = warehouse.table(f"live_{token.symbol}_supply")
+    """Keep the ledger `live_<token>_supply`. A late event corrects its day and all later ones."""
+    ledger, rules = warehouse.table(f"live_{token.symbol}_supply"), supply.event_rules(token.supply)
 
-    def rewrite(totals: DataFrame, _: int) -> None:
-        ledger.replace(with_tokens(supply_ledger(changes_from_totals(token, totals), token)))
+    def add(batch: DataFrame, properties: Properties) -> None:
+        totals = sum_by_day(_counted(batch, rules, streams), rules)
+        changes = supply.changes_from_totals(token, totals)
+        if ledger.exists():
+            changes = changes.unionByName(supply.changes_from_ledger(token, ledger.read()))
+        ledger.replace(with_tokens(supply.supply_ledger(changes, token)), properties)
 
-    return batch_writer(event_totals(streams, token.supply), ledger, rewrite).outputMode("complete")
+    return counting_writer(candidates(streams, rules), ledger, add)
 
 
 def users_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataStreamWriter:
     """Keep `live_<token>_users`, the exact daily active, new and cumulative users."""
-    report = warehouse.table(f"live_{token.symbol}_users")
-    rules = token.activity_rules
+    report, rules = warehouse.table(f"live_{token.symbol}_users"), token.activity_rules
 
-    def update(batch: DataFrame, _: int) -> None:
-        batch, at_its_heights = streams.outcomes_for(batch)
-        counted = []
-        for success in dict.fromkeys(rule.success for rule in rules):
-            rows = batch.filter(F.col("rule").isin([r.name for r in rules if r.success == success]))
-            outcomes = streams.complete.transactions() if success == ANY_HEIGHT else at_its_heights
-            counted.append(successful(rows, outcomes, success) if success else rows)
-        add_activity(report, as_activity(union_all(counted), token))
+    def add(batch: DataFrame, _: int) -> None:
+        add_activity(report, as_activity(_counted(batch, rules, streams), token))
 
-    return batch_writer(candidates(streams, rules), report, update)
+    return batch_writer(candidates(streams, rules), report, add)
 
 
 def block_counts_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep `live_block_counts`, rewriting only the dates that a batch has rows for.
-
-    The table records the last batch that it includes, so a replayed batch is not added again.
-    """
+    """Keep `live_block_counts`, rewriting only the dates that a batch has rows for."""
     counts = warehouse.table("live_block_counts", "block_date")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > counts.properties().get(_LAST_BATCH, -1):
-            included = {_LAST_BATCH: batch_id}
-            accumulate(counts, count_per_block(batch), BLOCK_KEY, properties=included)
-
-    return batch_writer(streams.read("evm_transactions").select(*BLOCK_KEY), counts, add)
+    def add(batch: DataFrame, properties: Properties) -> None:
+        accumulate(counts, count_per_block(batch), BLOCK_KEY, properties=properties)
+
+    return counting_writer(streams.read("evm_transactions").select(*BLOCK_KEY), counts, add)
+
+
+def _counted(batch: DataFrame, rules: Sequence[Rule], streams: Streams) -> DataFrame:
+    """Of a micro-batch of the rules' candidates, the values that pass their success checks."""
+    transactions = None
+    if checks := {rule.success for rule in rules if rule.success}:
+        batch, transactions = streams.outcomes_for(batch, same_height=checks == {SAME_HEIGHT})
+    return union_all(
+        check_success(
+            batch.filter(F.col("rule").isin([rule.name for rule in alike])),
+            alike[0].success,
+            transactions,
+        )
+        for alike in grouped(rules, "success")
+    )

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pegledger.session import configure
 from pegledger.sources import Sources
 from pegledger.sources.schemas import SCHEMAS
-from pegledger.storage.scratch import materialize, materialize_with
-from pegledger.storage.table import Table
+from pegledger.storage.scratch import materialize, materialize_with, temporary_steps
+from pegledger.storage.table import Properties, Table
+
+_LAST_BATCH = "last_batch"
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,13 @@ class Streams(Sources):
     complete: Sources | None = None
     max_files_per_batch: int | None = None
 
-    def outcomes_for(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Compute a micro-batch once, and pick the transactions in its range of heights."""
+    def outcomes_for(
+        self, batch: DataFrame, same_height: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        """Compute a micro-batch once, and pick the transactions that its rows could match."""
         if self.complete is None:
             raise ValueError("This job needs `complete` sources to look up transaction outcomes")
-        if "block_height" not in batch.columns:
+        if not same_height:
             return materialize(batch), self.complete.transactions()
         height = F.col("block_height")
         batch, seen = materialize_with(batch, low=F.min(height), high=F.max(height))
@@ -50,12 +54,29 @@ def batch_writer(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        apply(batch, batch_id)
+        with temporary_steps():
+            apply(batch, batch_id)
 
     progress = f"{result.location}/_progress"
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
 
 
+def counting_writer(
+    stream: DataFrame, result: Table, add: Callable[[DataFrame, Properties], None]
+) -> DataStreamWriter:
+    """A `batch_writer` for totals in which copies count, so that no batch may be added twice.
+
+    `add` must write the given properties along with the totals. They name the batch, by which a
+    replay of it is recognised and skipped.
+    """
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > result.properties().get(_LAST_BATCH, -1):
+            add(batch, {_LAST_BATCH: batch_id})
+
+    return batch_writer(stream, result, once)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

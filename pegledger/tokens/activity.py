@@ -9,8 +9,8 @@ from pegledger import chain
 from pegledger.functions.addresses import enters_home_domain, leaves_home_domain
 from pegledger.functions.amounts import unquote
 from pegledger.functions.denoms import is_attribute, swaps_denom
-from pegledger.functions.json import BODY, json_array, json_equals, json_scalar
-from pegledger.tokens.rules import Rule
+from pegledger.functions.json import BODY, json_scalar, json_text
+from pegledger.tokens.rules import COIN, Rule
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -24,8 +24,8 @@ class BridgeParty(Rule):
     def takes(self) -> Column:
         return F.col("token_denom") == self.denom
 
-    def values(self) -> Column:
-        return F.array(self.party)
+    def value(self) -> Column:
+        return F.col(self.party)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -39,8 +39,8 @@ class CctpParty(Rule):
     def takes(self) -> Column:
         return enters_home_domain(self.denom) if self.inbound else leaves_home_domain(self.denom)
 
-    def values(self) -> Column:
-        return F.array("receiver" if self.inbound else "sender")
+    def value(self) -> Column:
+        return F.col("receiver" if self.inbound else "sender")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,8 +53,8 @@ class Swapper(Rule):
     def takes(self) -> Column:
         return swaps_denom(self.denom)
 
-    def values(self) -> Column:
-        return F.array("sender")
+    def value(self) -> Column:
+        return F.col("sender")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,8 +67,8 @@ class EventAddress(Rule):
     def takes(self) -> Column:
         return is_attribute([self.event_type], self.key)
 
-    def values(self) -> Column:
-        return F.array(unquote("attribute_value"))
+    def value(self) -> Column:
+        return unquote("attribute_value")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,8 +81,8 @@ class Signer(Rule):
     def takes(self) -> Column:
         return F.col("message_type").isin(*self.message_types)
 
-    def values(self) -> Column:
-        return F.array(json_scalar(BODY, "$.signer"))
+    def value(self) -> Column:
+        return json_scalar(BODY, "$.signer")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -94,13 +94,17 @@ class SendParty(Rule):
     party: str
     first_coin_only: bool = False
 
+    @property
+    def per_coin(self) -> bool:
+        return not self.first_coin_only
+
     def takes(self) -> Column:
         return F.col("message_type") == chain.SEND_MESSAGE
 
-    def values(self) -> Column:
-        address = json_scalar(BODY, f"$.{self.party}")
+    def keeps(self) -> Column:
         if self.first_coin_only:
-            return F.when(json_equals(BODY, "$.amount[0].denom", self.denom), F.array(address))
-        coins = json_array(BODY, "$.amount")
-        own_coins = F.filter(coins, lambda coin: json_equals(coin, "$.denom", self.denom))
-        return F.transform(own_coins, lambda _: address)
+            return json_text(BODY, "$.amount[0].denom") == self.denom
+        return json_text(COIN, "$.denom") == self.denom
+
+    def value(self) -> Column:
+        return json_scalar(BODY, f"$.{self.party}")

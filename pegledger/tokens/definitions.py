@@ -19,6 +19,7 @@ from pegledger.tokens.activity import (
     Swapper,
 )
 from pegledger.tokens.flows import (
+    AmountRule,
     BridgeAmounts,
     CctpAmounts,
     EventAmounts,
@@ -43,16 +44,17 @@ class Token:
     """The rules behind one token's reports."""
 
     symbol: str
+    denom: str
     ledger_name: str
     supply: tuple[SupplyFlow, ...]
     volume_since: date
-    channels: dict[str, tuple[Rule, ...]]
+    channels: dict[str, tuple[AmountRule, ...]]
     users_since: date
     activity: tuple[Rule, ...]
     native_users_only: bool
 
     @property
-    def volume_rules(self) -> list[Rule]:
+    def volume_rules(self) -> list[AmountRule]:
         """The rules of all volume channels, none starting before the report does."""
         rules = (rule for channel in self.channels.values() for rule in channel)
         return [_not_before(self.volume_since, rule) for rule in rules]
@@ -63,12 +65,13 @@ class Token:
         return [_not_before(self.users_since, rule) for rule in self.activity]
 
 
-def _not_before(start: date, rule: Rule) -> Rule:
+def _not_before[AnyRule: Rule](start: date, rule: AnyRule) -> AnyRule:
     return replace(rule, since=max(start, rule.since or start))
 
 
 USDC = Token(
     symbol="usdc",
+    denom=USDC_DENOM,
     ledger_name="usdc_circulating_supply_daily",
     # Supply has no start date, and checks neither the transaction's outcome nor the coin's denom.
     supply=(
@@ -77,7 +80,7 @@ USDC = Token(
             measure="minted",
             source="message_events",
             event_types=chain.USDC_MINT_EVENTS,
-            form=Form.COIN,
+            form=Form.JSON,
         ),
         SupplyFlow(
             name="usdc_daily_burns",
@@ -85,7 +88,7 @@ USDC = Token(
             sign=-1,
             source="message_events",
             event_types=chain.USDC_BURN_EVENTS,
-            form=Form.COIN,
+            form=Form.JSON,
         ),
     ),
     volume_since=chain.USDC_LAUNCH,
@@ -152,6 +155,7 @@ USDC = Token(
 
 USDN = Token(
     symbol="usdn",
+    denom=USDN_DENOM,
     ledger_name="usdn_circulating_supply",
     supply=(
         SupplyFlow(

@@ -14,23 +14,32 @@ from pyspark.sql import functions as F
 
 from pegledger import chain
 from pegledger.functions.addresses import differ, enters_home_domain, is_native, leaves_home_domain
-from pegledger.functions.amounts import FRACTIONAL_UNITS, is_digits, number_or_null, unquote
+from pegledger.functions.amounts import is_digits, number_or_null, unquote
 from pegledger.functions.denoms import is_attribute, swap_leg, swaps_denom
-from pegledger.functions.json import BODY, json_array, json_equals, json_has, json_scalar
+from pegledger.functions.json import BODY, json_array, json_has, json_scalar, json_text
 from pegledger.sources import Sources
-from pegledger.tokens.rules import Rule, apply_rules
+from pegledger.tokens.rules import COIN, Rule, apply_rules
 
 
 class Form(Enum):
     """How an event writes its amount, and what becomes of a value that is not so written."""
 
-    COIN = auto()  # The field `amount` of a JSON object. Anything else adds nothing.
+    JSON = auto()  # The field `amount` of a JSON object. Anything else adds nothing.
     NUMBER = auto()  # A number, perhaps quoted. Anything else is malformed.
     DIGITS = auto()  # Digits, perhaps quoted. A row with anything else is not taken.
 
 
+class AmountRule(Rule):
+    """A rule whose values are micro-units."""
+
+    @property
+    def strict(self) -> bool:
+        """Whether text that is not numeric is malformed, rather than adding nothing."""
+        return True
+
+
 @dataclass(frozen=True, kw_only=True)
-class EventAmounts(Rule):
+class EventAmounts(AmountRule):
     """The amount in one attribute of some event types."""
 
     event_types: tuple[str, ...]
@@ -39,21 +48,26 @@ class EventAmounts(Rule):
 
     @property
     def json_column(self) -> str | None:
-        return "attribute_value" if self.form is Form.COIN else None
+        return "attribute_value" if self.form is Form.JSON else None
+
+    @property
+    def strict(self) -> bool:
+        return self.form is not Form.JSON
 
     def takes(self) -> Column:
         return is_attribute(self.event_types, self.key)
 
-    def values(self) -> Column:
-        if self.form is Form.COIN:
-            return F.array(_flow(number_or_null(json_scalar(BODY, "$.amount")), F.lit(False)))
-        text = unquote("attribute_value")
-        flows = F.array(_from_text(text))
-        return F.when(is_digits(text), flows) if self.form is Form.DIGITS else flows
+    def keeps(self) -> Column | None:
+        return is_digits(self.value()) if self.form is Form.DIGITS else None
+
+    def value(self) -> Column:
+        if self.form is Form.JSON:
+            return json_scalar(BODY, "$.amount")
+        return unquote("attribute_value")
 
 
 @dataclass(frozen=True, kw_only=True)
-class CctpAmounts(Rule):
+class CctpAmounts(AmountRule):
     """Transfers between the home domain and another: outbound ones, and inbound ones if named."""
 
     source: str = "cctp_transactions"
@@ -66,13 +80,13 @@ class CctpAmounts(Rule):
             crosses |= enters_home_domain(self.inbound_denom)
         return crosses & differ("src_domain", "dst_domain")
 
-    def values(self) -> Column:
-        return F.array(_from_number(F.col("token_amount")))
+    def value(self) -> Column:
+        return F.col("token_amount").cast("string")
 
 
 @dataclass(frozen=True, kw_only=True)
-class BridgeAmounts(Rule):
-    """Bridge transfers. `native_end` asks for two different parties, at least one of them native."""
+class BridgeAmounts(AmountRule):
+    """Bridge transfers. `native_end` asks for two different parties, at least one native."""
 
     source: str = "bridge_transfers"
     denom: str
@@ -87,12 +101,12 @@ class BridgeAmounts(Rule):
             taken &= differ("sender", "receiver") & (is_native("sender") | is_native("receiver"))
         return taken
 
-    def values(self) -> Column:
-        return F.array(_from_number(F.col("token_amount")))
+    def value(self) -> Column:
+        return F.col("token_amount").cast("string")
 
 
 @dataclass(frozen=True, kw_only=True)
-class SwapAmounts(Rule):
+class SwapAmounts(AmountRule):
     """Swaps with the denom on either side: its own leg, or else whatever was paid."""
 
     source: str = "swaps"
@@ -102,13 +116,13 @@ class SwapAmounts(Rule):
     def takes(self) -> Column:
         return swaps_denom(self.denom)
 
-    def values(self) -> Column:
+    def value(self) -> Column:
         leg = swap_leg(self.denom) if self.own_leg else F.col("token_amount_in")
-        return F.array(_from_number(leg))
+        return leg.cast("string")
 
 
 @dataclass(frozen=True, kw_only=True)
-class MessageAmounts(Rule):
+class MessageAmounts(AmountRule):
     """The scalar `amount` of some message types."""
 
     source: str = "tx_messages"
@@ -117,12 +131,12 @@ class MessageAmounts(Rule):
     def takes(self) -> Column:
         return F.col("message_type").isin(*self.message_types)
 
-    def values(self) -> Column:
-        return F.array(_from_text(json_scalar(BODY, "$.amount")))
+    def value(self) -> Column:
+        return json_scalar(BODY, "$.amount")
 
 
 @dataclass(frozen=True, kw_only=True)
-class SendAmounts(Rule):
+class SendAmounts(AmountRule):
     """Every coin of the denom in a bank send.
 
     `between_natives` asks for two different native parties. With `strict_shape`, an `amount` that
@@ -134,37 +148,48 @@ class SendAmounts(Rule):
     between_natives: bool = False
     strict_shape: bool = False
 
+    @property
+    def per_coin(self) -> bool:
+        return True
+
     def takes(self) -> Column:
         return F.col("message_type") == chain.SEND_MESSAGE
 
-    def values(self) -> Column:
-        coins = json_array(BODY, "$.amount")
-        own_coins = F.filter(coins, lambda coin: json_equals(coin, "$.denom", self.denom))
-        flows = F.transform(own_coins, lambda coin: _from_text(json_scalar(coin, "$.amount")))
+    def keeps(self) -> Column:
+        kept = json_text(COIN, "$.denom") == self.denom
         if self.strict_shape:
-            misshapen = F.array(_flow(F.lit(None).cast(FRACTIONAL_UNITS), F.lit(True)))
-            flows = F.coalesce(flows, F.when(json_has(BODY, "$.amount"), misshapen))
-        if not self.between_natives:
-            return flows
-        sender, receiver = json_scalar(BODY, "$.from_address"), json_scalar(BODY, "$.to_address")
-        return F.when(is_native(sender) & is_native(receiver) & differ(sender, receiver), flows)
+            no_array = F.isnull(COIN) & json_array(BODY, "$.amount").isNull()
+            kept |= no_array & json_has(BODY, "$.amount")
+        if self.between_natives:
+            sender, receiver = (json_text(BODY, f"$.{end}_address") for end in ("from", "to"))
+            kept &= is_native(sender) & is_native(receiver) & differ(sender, receiver)
+        return kept
+
+    def value(self) -> Column:
+        return F.when(F.isnull(COIN), "not an array").otherwise(json_scalar(COIN, "$.amount"))
 
 
 def daily_flows(
-    sources: Sources, rules: Sequence[Rule], days: Collection[date] | None = None
+    sources: Sources, rules: Sequence[AmountRule], days: Collection[date] | None = None
 ) -> DataFrame:
     """Per `date` and `rule` with a taken row: its `total` micro-units and `malformed` amounts.
 
     Every copy of a row counts, once for each successful transaction row that it matches. The
     total is null if the day has no amount at all.
     """
-    amount = F.col("value.amount")
+    return sum_by_day(apply_rules(sources, rules, days), rules)
+
+
+def sum_by_day(values: DataFrame, rules: Sequence[AmountRule]) -> DataFrame:
+    """The `daily_flows` of values that the rules have already yielded."""
+    is_strict = F.col("rule").isin([rule.name for rule in rules if rule.strict])
+    unreadable = F.expr("value IS NOT NULL AND amount IS NULL")
     return (
-        apply_rules(sources, rules, days)
+        values.withColumn("amount", number_or_null("value"))
         .groupBy("date", "rule")
         .agg(
-            F.sum(amount * F.col("successes")).alias("total"),
-            F.count_if(F.col("value.required") & amount.isNull()).alias("malformed"),
+            F.sum(F.expr("amount * successes")).alias("total"),
+            F.count_if(unreadable & is_strict).alias("malformed"),
         )
     )
 
@@ -173,15 +198,3 @@ def checked_total() -> Column:
     """The `total` of a `daily_flows` row. Reading it fails the job if an amount was malformed."""
     problem = F.format_string("Malformed amount in %s on %s", "rule", F.col("date").cast("string"))
     return F.when(F.col("malformed") > 0, F.raise_error(problem)).otherwise(F.col("total"))
-
-
-def _flow(amount: Column, required: Column) -> Column:
-    return F.struct(amount.alias("amount"), required.alias("required"))
-
-
-def _from_text(text: Column) -> Column:
-    return _flow(number_or_null(text), text.isNotNull())
-
-
-def _from_number(number: Column) -> Column:
-    return _flow(number.try_cast(FRACTIONAL_UNITS), number.isNotNull())

@@ -6,20 +6,23 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegledger.functions.dates import day_of, during
-from pegledger.functions.json import with_body
+from pegledger.functions.json import BODY, json_array, with_body
 from pegledger.operators.joins import union_all
 from pegledger.operators.outcomes import with_successes
 from pegledger.sources import Sources
 
+COIN = "coin"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rule(ABC):
-    """Takes some rows of `source`, from `since` and before `until`, and yields values from each.
+    """Takes some rows of `source`, from `since` and before `until`, and yields a value from each.
 
     `success` names the columns that a row must share with a successful transaction. If it is
     empty, the transaction's outcome does not matter.
@@ -33,16 +36,25 @@ class Rule(ABC):
 
     @property
     def json_column(self) -> str | None:
-        """The column that `values` needs parsed into `body`, if any."""
+        """The column that `keeps` and `value` need parsed into `body`, if any."""
         return "message" if self.source == "tx_messages" else None
 
+    @property
+    def per_coin(self) -> bool:
+        """Whether the rule sees a message once per `coin`, and once with null if it has none."""
+        return False
+
     @abstractmethod
     def takes(self) -> Column:
         """Whether the rule applies to a row. It reads raw columns only, so it reaches the scan."""
 
+    def keeps(self) -> Column | None:
+        """Any further condition, which may read the parsed JSON."""
+        return None
+
     @abstractmethod
-    def values(self) -> Column:
-        """The array of a taken row's values. Null or empty yields nothing."""
+    def value(self) -> Column:
+        """The address or amount, as text."""
 
 
 def apply_rules(
@@ -55,28 +67,35 @@ def apply_rules(
 
     Rules with the same success check share one scan per table and one join to the transactions.
     """
-    parts = []
-    for success in dict.fromkeys(rule.success for rule in rules):
-        rows = candidates(sources, [rule for rule in rules if rule.success == success], days)
-        if success:
-            outcomes = sources.transactions() if transactions is None else transactions
-            parts.append(with_successes(rows, outcomes, success).drop(*success))
-        else:
-            parts.append(rows.withColumn("successes", F.lit(1)))
-    return union_all(parts)
+    if transactions is None and any(rule.success for rule in rules):
+        transactions = sources.transactions()
+    return union_all(
+        check_success(candidates(sources, alike, days), alike[0].success, transactions)
+        for alike in grouped(rules, "success")
+    )
+
+
+def check_success(
+    values: DataFrame, success: tuple[str, ...], transactions: DataFrame | None
+) -> DataFrame:
+    """The values that pass a success check, with how often each counts."""
+    if not success:
+        return values.withColumn("successes", F.lit(1))
+    return with_successes(values, transactions, success).drop(*success)
 
 
 def candidates(
     sources: Sources, rules: Sequence[Rule], days: Collection[date] | None = None
 ) -> DataFrame:
     """The rules' values before any success check, with the columns that such a check needs."""
-    return union_all(_values(taken_rows(sources, same, days), same) for same in by_source(rules))
+    per_table = grouped(rules, "source")
+    return union_all(_values(taken_rows(sources, alike, days), alike) for alike in per_table)
 
 
-def by_source(rules: Sequence[Rule]) -> list[list[Rule]]:
-    """The rules, grouped by the table they read."""
-    names = dict.fromkeys(rule.source for rule in rules)
-    return [[rule for rule in rules if rule.source == name] for name in names]
+def grouped(rules: Sequence[Rule], field: str) -> list[list[Rule]]:
+    """The rules, grouped by one of their fields."""
+    key = operator.attrgetter(field)
+    return [list(alike) for _, alike in groupby(sorted(rules, key=key), key)]
 
 
 def taken_rows(
@@ -94,17 +113,26 @@ def _applies(rule: Rule) -> Column:
 
 
 def _values(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    json_column = next((rule.json_column for rule in rules if rule.json_column), None)
-    if json_column:
+    if json_column := next((rule.json_column for rule in rules if rule.json_column), None):
         rows = with_body(rows, json_column)
-    per_rule = (
-        F.struct(F.lit(rule.name).alias("rule"), F.when(_applies(rule), rule.values()).alias("all"))
-        for rule in rules
-    )
-    return rows.select("*", F.inline(F.array(*per_rule))).select(
-        *dict.fromkeys(column for rule in rules for column in rule.success),
-        "rule",
-        F.lit(rules[0].source).alias("source"),
-        day_of().alias("date"),
-        F.explode("all").alias("value"),
+    if split_into_coins := any(rule.per_coin for rule in rules):
+        coins = F.posexplode_outer(json_array(BODY, "$.amount"))
+        rows = rows.select("*", coins.alias("coin_index", COIN))
+
+    def hit(rule: Rule) -> Column:
+        conditions = [_applies(rule) if len(rules) > 1 else F.lit(True), rule.keeps()]
+        if split_into_coins and not rule.per_coin:
+            conditions.append(F.expr("nvl(coin_index, 0) = 0"))
+        fits = reduce(operator.and_, (test for test in conditions if test is not None))
+        return F.when(fits, F.struct(F.lit(rule.name).alias("rule"), rule.value().alias("value")))
+
+    return (
+        rows.withColumn("hit", F.explode(F.array(*map(hit, rules))))
+        .filter("hit IS NOT NULL")
+        .select(
+            *dict.fromkeys(column for rule in rules for column in rule.success),
+            F.lit(rules[0].source).alias("source"),
+            day_of().alias("date"),
+            "hit.*",
+        )
     )

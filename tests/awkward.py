@@ -100,7 +100,8 @@ def _fill(tx: Tx, random: Random, well_formed: bool) -> None:
 
 def _fill_block(ledger: Ledger, random: Random) -> None:
     at, amount = _moment(random), _quoted(random, _NUMERIC_TEXT)
-    ledger.block_event(at, chain.USDN_MINT_EVENT, recipient=_quoted(random, _ADDRESSES), amount=amount)
+    recipient = _quoted(random, _ADDRESSES)
+    ledger.block_event(at, chain.USDN_MINT_EVENT, recipient=recipient, amount=amount)
     ledger.block_event(at, chain.USDN_YIELD_EVENT, yield_accrued=_quoted(random, _NUMERIC_TEXT))
     receiver = random.choice(_ADDRESSES)
     ledger.block_event(at, chain.COIN_RECEIVED_EVENT, receiver=receiver, amount=_coin_list(random))

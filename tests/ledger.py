@@ -1,4 +1,4 @@
-"""Building small raw tables by hand. All addresses, hashes and amounts are made up for the tests."""
+"""Building small raw tables by hand. Addresses, hashes and amounts are made up for the tests."""
 
 import json
 from collections import Counter
@@ -111,7 +111,8 @@ class Tx:
     header: dict
 
     def event(self, event_type: str, *pairs: tuple, **attributes) -> Self:
-        self.ledger.add_event("message_events", self.header, event_type, [*pairs, *attributes.items()])
+        all_pairs = [*pairs, *attributes.items()]
+        self.ledger.add_event("message_events", self.header, event_type, all_pairs)
         return self
 
     def move(self, spender: str | None, receiver: str | None, coins: str) -> Self:

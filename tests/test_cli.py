@@ -55,5 +55,6 @@ def test_analyse_stores_its_result(command, ledger, warehouse):
 def test_stream_catches_up_and_stops(command, ledger, warehouse, tmp_path):
     blocks = ledger.evm(1, "2025-06-30", count=2).rows["evm_transactions"]
     write_rows("evm_transactions", blocks, tmp_path / "evm_transactions" / "first.parquet")
-    assert command("stream", "block_counts", "--landing", tmp_path, "--sources", ledger.write()) == 0
+    folders = ["--landing", tmp_path, "--sources", ledger.write()]
+    assert command("stream", "block_counts", *folders) == 0
     assert rows(warehouse.read("live_block_counts"), "total_tx_per_block") == [(2,)]

@@ -33,7 +33,8 @@ def test_strict_numbers_fail_on_text_but_not_on_null(spark):
 
 
 def test_whole_units_are_one_to_thirty_ascii_digits(spark):
-    cases = {"007": 7, "9" * 30: 10**30 - 1} | dict.fromkeys(["9" * 31, "", "1\n", " 1", "-1", "1.0"])
+    cases = {"007": 7, "9" * 30: 10**30 - 1}
+    cases |= dict.fromkeys(["9" * 31, "", "1\n", " 1", "-1", "1.0"])
     assert results(spark, amounts.whole_units("text"), cases) == cases
 
 
@@ -87,7 +88,7 @@ def test_a_one_day_lookback_reaches_yesterday_only_at_midnight(run_time, first_d
 
 @pytest.mark.parametrize("offsets", [[], [3], [0, 1, 2, 50], range(0, 100, 3)])
 def test_on_days_keeps_exactly_those_days(spark, offsets):
-    hours = spark.range(2400).select(F.timestamp_seconds(F.col("id") * 3600).alias("block_timestamp"))
+    hours = spark.range(2400).selectExpr("timestamp_seconds(id * 3600) AS block_timestamp")
     days = {date(1970, 1, 1) + timedelta(days=offset) for offset in offsets}
     kept = hours.filter(dates.on_days(days)).groupBy(dates.day_of()).count()
     assert dict(rows_in_order(kept)) == dict.fromkeys(days, 24)

@@ -66,7 +66,8 @@ def test_page_rank_is_the_same_when_a_hub_is_sharded(spread_spark):
 
 
 def test_the_earliest_trail_need_not_be_the_shortest(spark):
-    steps = [("o", "a", 1), ("a", "b", 2), ("o", "b", 9), ("b", "c", 3), ("c", "d", 3), ("b", "o", 4)]
+    steps = [("o", "a", 1), ("a", "b", 2), ("o", "b", 9), ("b", "c", 3)]
+    steps += [("c", "d", 3), ("b", "o", 4)]
     reached = reach_in_time(
         frame(spark, steps, "sender string, receiver string, block_timestamp int"),
         frame(spark, [("o",)], "address string"),
@@ -77,7 +78,7 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
 def taint_one_by_one(movements, flagged) -> dict[str, float]:
     """Replay (block_height, tx_id, address, change) in order, mixing at every transaction."""
     balance, share = defaultdict(int), defaultdict(float)
-    ordered = sorted((height, tx_id or "", address, int(c)) for height, tx_id, address, c in movements)
+    ordered = sorted((height, tx or "", who, int(change)) for height, tx, who, change in movements)
     for _, parts in groupby(ordered, key=lambda movement: movement[:2]):
         net = defaultdict(int)
         for *_, address, change in parts:
@@ -97,7 +98,8 @@ def taint_one_by_one(movements, flagged) -> dict[str, float]:
 
 
 def test_taint_mixes_in_proportion_and_respects_time(spark, ledger):
-    payments = [(None, BOB, 300), (BOB, DAN, 100), (ANN, BOB, 200), (BOB, CAT, 100), (None, CAT, 100)]
+    payments = [(None, BOB, 300), (BOB, DAN, 100), (ANN, BOB, 200)]
+    payments += [(BOB, CAT, 100), (None, CAT, 100)]
     for day, (spender, receiver, amount) in enumerate(payments, start=1):
         ledger.tx(f"2025-03-0{day}").move(spender, receiver, f"{amount}uusdc")
     ledger.tx("2025-03-09", code=5).move(ANN, DAN, "500uusdc")
@@ -130,8 +132,9 @@ def test_taint_passes_through_a_hub_that_empties_again_and_again(spread_spark):
             payer, payee, amount = random.choice(["bad", "good"]), "hub", random.randrange(2, 99)
         held += amount if payee == "hub" else -amount
         movements += [(height, None, payer, -amount), (height, None, payee, amount)]
+    columns = "block_height int, tx_id string, address string, change int"
     shares = taint_shares(
-        frame(spread_spark, movements, "block_height int, tx_id string, address string, change int"),
+        frame(spread_spark, movements, columns),
         frame(spread_spark, [("bad",)], "address string"),
     )
     expected = taint_one_by_one(movements, {"bad"})

@@ -80,14 +80,23 @@ def test_scripted_accounts_score_as_more_anomalous_than_retail(features, labels)
         assert share_of_pairs_ranked_right(scores[name], scores["retail"]) > 0.7
 
 
-def test_planted_bots_get_the_top_anomaly_scores(spark):
+def test_anomaly_scores_equal_a_count_over_all_addresses(spark):
     random = Random(1)
-    people = [(f"person{n}", random.gauss(0, 1), random.gauss(5, 2)) for n in range(450)]
-    bots = [(f"bot{n}", 9.0, 5.0) for n in range(50)]
-    described = frame(spark, people + bots, "address string, pace double, size double")
-    scored = anomalies.score_anomalies(described, ["pace", "size"])
-    top = rows(scored, "anomaly_score", "address", "leading_trait")[-50:]
-    assert {(address[:3], trait) for _, address, trait in top} == {("bot", "pace")}
+    people = [(f"person{n:03d}", random.randrange(5), random.randrange(3, 9)) for n in range(490)]
+    bots = [(f"bot{n}", 9, 1) for n in range(5)]
+    everyone = [*bots, *people, ("whale", 0, 80)]
+
+    def surprise(goes_as_far) -> float:
+        return -np.log(np.mean([goes_as_far(*row[1:]) for row in everyone]))
+
+    expected = [
+        surprise(lambda pace, _: pace >= own_pace) + surprise(lambda _, size: size <= own_size)
+        for _, own_pace, own_size in everyone
+    ]
+    described = frame(spark, everyone, "address string, pace double, size double")
+    scored = rows(anomalies.score_anomalies(described, {"pace": 1, "size": -1}))
+    assert [row[1] for row in scored] == pytest.approx(expected)
+    assert {row[0] for row in scored if row[3]} == {address for address, *_ in bots}
 
 
 def test_churn_is_ranked_well_without_a_look_at_the_future(spark, large_dir):

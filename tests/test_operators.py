@@ -147,8 +147,8 @@ def test_checks_treat_nulls_as_declared(spark):
 
 def test_fill_idle_adds_zeros_within_each_series_only(spark):
     data = [("a", date(2025, 1, 1), 5), ("a", date(2025, 1, 4), 7), ("b", date(2025, 1, 9), 1)]
-    filled = defaultdict(list)
-    for key, _, count in rows(series.fill_idle(frame(spark, data, "k string, date date, n int"), "k")):
+    days, filled = frame(spark, data, "key string, date date, n int"), defaultdict(list)
+    for key, _, count in rows(series.fill_idle(days, "key")):
         filled[key].append(count)
     assert filled == {"a": [5, 0, 0, 7], "b": [1]}
 

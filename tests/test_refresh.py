@@ -26,7 +26,7 @@ def run(warehouse, source_dir, name, at, **refresh):
 
 
 def balances(warehouse) -> dict[int, float]:
-    return {day.day: total for day, total in rows(warehouse.read(LEDGER), "date", "total_circulating")}
+    return dict(rows(warehouse.read(LEDGER).selectExpr("day(date)", "total_circulating")))
 
 
 @pytest.fixture

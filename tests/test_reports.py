@@ -36,7 +36,7 @@ def user_counts(spark, ledger, token) -> list[tuple]:
 
 
 def test_the_usdn_ledger_starts_at_launch_and_omits_idle_days(spark, ledger):
-    for at, tokens in (("2025-02-28 23:59:59.999999", 999), ("2025-03-01", 100), ("2025-03-02", 50)):
+    for at, tokens in (("2025-02-28 23:59:59", 999), ("2025-03-01", 100), ("2025-03-02", 50)):
         ledger.block_event(at, chain.USDN_MINT_EVENT, amount=f'"{tokens * TOKEN}"')
     ledger.block_event("2025-03-02", chain.USDN_YIELD_EVENT, yield_accrued=str(TOKEN))
     ledger.tx("2025-03-02").event(chain.USDN_BURN_EVENT, amount=f'"{30 * TOKEN}"')
@@ -52,7 +52,8 @@ def test_the_snapshot_is_null_while_an_event_type_is_missing(spark, ledger):
     for event_type, tokens in ((OLD_MINT, 10), (NEW_MINT, 5), (OLD_BURN, 3)):
         ledger.tx(DAY).event(event_type, amount=coin(tokens * TOKEN))
     totals = ("total_minted", "total_burned", "circulating_supply")
-    assert rows(builds.usdc_circulating_supply(spark, ledger.write()), *totals) == [(15, None, None)]
+    incomplete = builds.usdc_circulating_supply(spark, ledger.write())
+    assert rows(incomplete, *totals) == [(15, None, None)]
     ledger.tx(DAY, code=5).event(NEW_BURN, amount=coin(TOKEN, "ueuro"))
     assert rows(builds.usdc_circulating_supply(spark, ledger.write()), *totals) == [(15, 4, 11)]
 
@@ -142,6 +143,7 @@ def test_a_third_token_needs_only_a_definition(spark, ledger):
     euro = replace(
         USDC,
         symbol="euro",
+        denom="ueuro",
         channels={"bridge": (BridgeAmounts(name="bridge", denom="ueuro"),)},
         activity=(BridgeParty(name="receiver", denom="ueuro", party="receiver"),),
     )

@@ -27,7 +27,8 @@ def loaded_dir(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", INDEXED_TABLES)
 def test_loading_twice_keeps_every_row_unchanged(spark, awkward_dir, loaded_dir, name):
-    assert rows(Sources(spark, loaded_dir).read(name)) == rows(Sources(spark, awkward_dir).read(name))
+    copy, original = (Sources(spark, folder).read(name) for folder in (loaded_dir, awkward_dir))
+    assert rows(copy) == rows(original)
 
 
 @pytest.mark.parametrize("model", ["usdc_daily_vol", "block_tx_counts_view"])

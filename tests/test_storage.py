@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pegledger.storage.compaction import compact, file_counts
 from pegledger.storage.journal import Journal
-from pegledger.storage.scratch import materialize, shared_folder
+from pegledger.storage.scratch import discard, materialize, shared_folder, temporary_steps
 from pegledger.storage.table import Table, partition_of
+from pegledger.storage.views import table_query
 from pegledger.storage.writers import RepeatedKeyError, accumulate, append_new, delete_insert, merge
 from tests.compare import frame, rows
 from tests.faults import Stopped, stop_at_publish
@@ -85,7 +86,7 @@ def test_replace_leaves_nothing_of_the_earlier_table(spark, table, replacement):
     reader_in_progress = table.read()
     table.replace(counts(spark, replacement))
     reopened = Table(spark, table.location)
-    assert rows(reopened.read()) == rows(spark.sql(reopened.sql())) == replacement
+    assert rows(reopened.read()) == rows(spark.sql(table_query(reopened))) == replacement
     assert reopened.read().dtypes == counts(spark, []).dtypes
     assert rows(reader_in_progress) == STORED
 
@@ -112,6 +113,20 @@ def test_unused_folders_respect_the_retention(spark, table):
     assert Path(table.location, replaced).exists()
 
 
+def test_the_latest_of_any_number_of_versions_is_found(table):
+    for number in range(2, 20):
+        base = table.published()
+        table.publish(base, base.folders, base.schema, {})
+        assert table.published().number == number
+
+
+def test_a_failed_write_becomes_unused_once_another_has_succeeded(spark, table):
+    (abandoned,) = table.stage(counts(spark, BATCH))
+    assert table.unused_folders(timedelta(0)) == []
+    append_new(table, counts(spark, BATCH), KEYS)
+    assert table.unused_folders(timedelta(0)) == [table.path(abandoned)]
+
+
 def test_compaction_packs_only_fragmented_partitions(spark, table):
     copies = spark.range(0, 248, numPartitions=6).select(
         F.lit(5).cast("long").alias("block"), F.lit(NEW).alias("day"), F.expr("0L AS total")
@@ -139,6 +154,17 @@ def test_compaction_of_an_unpartitioned_table_keeps_the_order(spark, tmp_path):
     assert [row.id for row in table.read().collect()] == list(range(40))
 
 
+def test_compaction_leaves_full_files_of_a_fragmented_partition(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"))
+    table.replace(spark.range(0, 200, numPartitions=2))
+    (full,) = table.published().folders
+    for start in (200, 210, 220):
+        append_new(table, spark.range(start, start + 10), ["id"])
+    compact(table, rows_per_file=100)
+    assert full in table.published().folders
+    assert rows(file_counts(table)) == [("", 3, 230)]
+
+
 def test_a_journal_hands_out_each_row_in_exactly_one_completed_step(spark, table):
     def step(*blocks, complete=True):
         journal = Journal(table, "seen", KEYS, "day", "block")
@@ -160,6 +186,18 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_intermediate_results_can_be_freed(spark, table):
+    def on_disk(df) -> bool:
+        return all(Path(file.removeprefix("file:")).exists() for file in df.inputFiles())
+
+    kept, discarded, stored = materialize(spark.range(3)), materialize(spark.range(3)), table.read()
+    with temporary_steps():
+        temporary = materialize(kept)
+    discard(discarded, stored)
+    assert on_disk(kept) and on_disk(stored)
+    assert not on_disk(discarded) and not on_disk(temporary)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -43,7 +43,8 @@ def feed(spark, ledger, awkward, awkward_dir, warehouse):
             landing = str(deliver(ledger, part, 3))
             streams = Streams(spark, landing, complete=Sources(spark, awkward_dir))
             if part:
-                with stop_at_publish(table, after=part == 2), pytest.raises(StreamingQueryException):
+                stop = stop_at_publish(table, after=part == 2)
+                with stop, pytest.raises(StreamingQueryException):
                     drain(STREAMS[job](streams, warehouse))
             drain(STREAMS[job](streams, warehouse))
         return warehouse.read(table)
