@@ -34,7 +34,8 @@ BLOCK_RUNS = (utc("2025-06-29 08:00"), utc("2025-06-30 00:00"), REPORTING_TIME)
 
 def replay(sources: Sources, name: str, runs: Schedule, **refresh: int) -> Warehouse:
     """Run a model and its upstream models at each time, check them, and return their warehouse."""
-    warehouse, options = Warehouse.scratch(sources.spark), Refresh(new_rows_only=True, **refresh)
+    warehouse = Warehouse.scratch(sources.spark, production=False)
+    options = Refresh(new_rows_only=True, **refresh)
     models = select_models([name], with_upstream=True)
     for run_time in runs:
         run_models(sources.as_of(run_time), warehouse, models, run_time or REPORTING_TIME, options)

@@ -35,9 +35,9 @@ class Warehouse:
             raise ValueError("Only a development target can have a suffix")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty production warehouse in the shared checkpoint folder."""
-        return cls(spark, scratch_location(spark, "warehouse"), production=True)
+    def scratch(cls, spark: SparkSession, production: bool = True) -> Self:
+        """A new, empty warehouse in the shared checkpoint folder."""
+        return cls(spark, scratch_location(spark, "warehouse"), production)
 
     @property
     def target(self) -> str:

@@ -2,14 +2,18 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pegledger.plans.warehouse import Warehouse
 from pegledger.session import build_session, configure
+from pegledger.storage.table import Table
 from tests.awkward import awkward_ledger
+from tests.faults import publish_or_stop
 from tests.ledger import Ledger
 
 
@@ -19,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Jobs this small are over before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
     }
@@ -38,6 +44,20 @@ def spread_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes() -> Iterator[None]:
+    with patch.object(Table, "publish", publish_or_stop):
+        yield
+
+
+@pytest.fixture(scope="session")
+def background(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    """Threads for running slow cases side by side: each alone would leave most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

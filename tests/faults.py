@@ -2,26 +2,30 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from unittest.mock import patch
 
 from pegledger.storage.table import Table
 
+_publish = Table.publish
+_stops_after: dict[str, bool] = {}
+
 
 class Stopped(Exception):
     """The job was stopped by a test."""
 
 
-@contextmanager
-def stop_at_publish(table_name: str, after: bool = False) -> Iterator[None]:
-    """Stop when the table's files are written: just before it is published, or just `after`."""
-    publish = Table.publish
+def publish_or_stop(table: Table, *args) -> None:
+    """Stands in for `Table.publish` throughout the tests."""
+    if _stops_after.get(table.location, True):
+        _publish(table, *args)
+    if table.location in _stops_after:
+        raise Stopped(table.location)
 
-    def interrupted(table: Table, *args) -> None:
-        chosen = table.location.endswith(f"/{table_name}")
-        if after or not chosen:
-            publish(table, *args)
-        if chosen:
-            raise Stopped(table_name)
 
-    with patch.object(Table, "publish", interrupted):
+@contextmanager
+def stop_at_publish(table: Table, after: bool = False) -> Iterator[None]:
+    """Stop when the table's files are written: just before it is published, or just `after`."""
+    _stops_after[table.location] = after
+    try:
         yield
+    finally:
+        del _stops_after[table.location]

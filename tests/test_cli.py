@@ -32,8 +32,9 @@ def test_load_run_check_and_show(command, ledger, tmp_path, capsys):
     assert command(*run) == command("compact", MERGED) == 0
     capsys.readouterr()
     assert command("unused", MERGED, "--retention-days", 0) == 0
-    (unused,) = capsys.readouterr().out.splitlines()
-    assert Path(unused).is_dir()
+    replaced, no_survivors = map(Path, capsys.readouterr().out.splitlines())
+    assert replaced.match("write=000001-*/block_date=2025-06-30") and replaced.is_dir()
+    assert no_survivors.match("write=000002-*") and not list(no_survivors.rglob("*.parquet"))
 
 
 def test_failures_set_the_exit_code(command, ledger, capsys):

@@ -4,8 +4,8 @@ On the sample tables it runs as usual. On the awkward ledger it is spread over m
 it would be on a cluster.
 """
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future
 from importlib import import_module
 from inspect import signature
 from pkgutil import walk_packages
@@ -34,8 +34,8 @@ INPUTS = {"sample": ("spark", "sample_dir"), "awkward": ("spread_spark", "awkwar
 
 
 @pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, started side by side: each alone would leave most cores idle."""
+def comparisons(request, background) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, all started at once."""
 
     def compare(name: str, session, source_dir: str) -> None:
         job, query = JOBS[name]
@@ -46,12 +46,8 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str]
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, tables): pool.submit(compare, name, *map(request.getfixturevalue, INPUTS[tables]))
-        for name, tables in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    inputs = {key: list(map(request.getfixturevalue, names)) for key, names in INPUTS.items()}
+    return {(name, key): background.submit(compare, name, *inputs[key]) for name, key in selected}
 
 
 def test_the_jobs_are_found():

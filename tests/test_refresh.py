@@ -54,7 +54,7 @@ def mints_dir(ledger):
 )
 def test_a_ledger_carries_its_balance_on_through_a_stop(warehouse, mints_dir, refresh, expected):
     run(warehouse, mints_dir, LEDGER, "2025-03-02 08:00", new_rows_only=True)
-    with stop_at_publish(LEDGER), pytest.raises(RunFailedError):
+    with stop_at_publish(warehouse.table(LEDGER)), pytest.raises(RunFailedError):
         run(warehouse, mints_dir, LEDGER, "2025-03-05", **refresh)
     assert balances(warehouse) == {1: 100, 2: 121}
     for _ in range(2):
@@ -101,7 +101,7 @@ def test_late_rows_move_first_days_and_count_once(ledger, warehouse, name, denom
     source_dir, final = ledger.write(), [(1, 1, 1), (1, 1, 2), (2, 1, 3)]
 
     run(warehouse, source_dir, name, "2025-03-06", new_rows_only=True)
-    with stop_at_publish(name), pytest.raises(RunFailedError):
+    with stop_at_publish(warehouse.table(name)), pytest.raises(RunFailedError):
         run(warehouse, source_dir, name, "2025-03-08", new_rows_only=True)
     assert counts() == [(2, 2, 2)]
     for new_rows_only in (True, True, False, True):

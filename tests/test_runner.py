@@ -61,9 +61,9 @@ def test_a_run_stopped_inside_its_writes_restarts_to_the_same_result(spark, awkw
     first, second = replays.DAILY_RUNS
     run_models(sources.as_of(first), warehouse, models, first)
     with (
-        stop_at_publish("usdc_daily_burns"),
-        stop_at_publish(MERGED),
-        stop_at_publish("block_tx_counts_append", after=True),
+        stop_at_publish(warehouse.table("usdc_daily_burns")),
+        stop_at_publish(warehouse.table(MERGED)),
+        stop_at_publish(warehouse.table("block_tx_counts_append"), after=True),
         pytest.raises(RunFailedError),
     ):
         run_models(sources.as_of(second), warehouse, models, second)

@@ -43,7 +43,7 @@ def table(spark, tmp_path):
 )
 def test_strategies_are_repeatable_and_leave_other_partitions(spark, table, strategy, block_two):
     untouched = folders_of(table, OLD)
-    with stop_at_publish("counts"), pytest.raises(Stopped):
+    with stop_at_publish(table), pytest.raises(Stopped):
         strategy(table, counts(spark, BATCH), KEYS)
     assert rows(table.read()) == STORED
     for _ in range(2):
@@ -134,7 +134,7 @@ def test_compaction_packs_only_fragmented_partitions(spark, table):
     base = table.current()
     table.publish(base, base.folders + table.stage(copies), base.schema, {"kept": 1})
     before, untouched = rows(table.read()), folders_of(table, OLD)
-    with stop_at_publish("counts"), pytest.raises(Stopped):
+    with stop_at_publish(table), pytest.raises(Stopped):
         compact(table, rows_per_file=100)
     assert rows(file_counts(table)) == [(str(OLD), 1, 1), (str(NEW), 7, 250)]
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pegledger import chain
+from pegledger.analytics.markets_sql import TRADES
 from pegledger.analytics.vault_sql import VAULT_ACTIONS
 from pegledger.catalog import STREAMS
 from pegledger.plain_sql import STABLECOINS, TIME, settled
@@ -25,72 +26,78 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
 from tests.faults import stop_at_publish
 from tests.ledger import ANN, write_rows
 
+BATCH_BUILDS = {
+    "usdc_supply": builds_sql.USDC_CIRCULATING_SUPPLY_DAILY,
+    "usdn_supply": builds_sql.USDN_CIRCULATING_SUPPLY,
+    "usdc_users": builds_sql.USDC_DAU,
+    "usdn_users": builds_sql.USDN_DAU,
+    "block_counts": builds_sql.block_counts("2000-01-01", 0),
+}
 
-def deliver(ledger, part: int, parts: int) -> Path:
-    landing = ledger.folder / "landing"
+
+def deliver(ledger, part: int, parts: int, folder: Path | None = None) -> Path:
+    landing = (folder or ledger.folder) / "landing"
     for name in INDEXED_TABLES:
         write_rows(name, ledger.rows[name][part::parts], landing / name / f"{part}.parquet")
     return landing
 
 
-@pytest.fixture
-def feed(spark, ledger, awkward, awkward_dir, warehouse):
-    """Run a job on three deliveries, stopping it once before a write and once after one."""
-    ledger.rows = awkward.rows
+@pytest.fixture(scope="module")
+def fed(spark, awkward, awkward_dir, background, tmp_path_factory):
+    """Each job's table after three deliveries, one stop before a write, and one stop after."""
 
-    def run(job: str, table: str):
+    def feed(job: str, folder: Path):
+        warehouse = Warehouse(spark, str(folder / "warehouse"))
+        name = "message_events" if job == "event_log" else f"live_{job}"
         for part in range(3):
-            landing = str(deliver(ledger, part, 3))
+            landing = str(deliver(awkward, part, 3, folder))
             streams = Streams(spark, landing, complete=Sources(spark, awkward_dir))
             if part:
-                stop = stop_at_publish(table, after=part == 2)
-                with stop, pytest.raises(StreamingQueryException):
+                stop = stop_at_publish(warehouse.table(name), after=part == 2)
+                with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                     drain(STREAMS[job](streams, warehouse))
             drain(STREAMS[job](streams, warehouse))
-        return warehouse.read(table)
+        return warehouse.read(name)
 
-    return run
+    running = {job: background.submit(feed, job, tmp_path_factory.mktemp(job)) for job in STREAMS}
+    return lambda job: running[job].result()
 
 
-@pytest.mark.parametrize(
-    ("job", "query"),
-    [
-        ("usdc_supply", builds_sql.USDC_CIRCULATING_SUPPLY_DAILY),
-        ("usdn_supply", builds_sql.USDN_CIRCULATING_SUPPLY),
-        ("usdc_users", builds_sql.USDC_DAU),
-        ("usdn_users", builds_sql.USDN_DAU),
-        ("block_counts", builds_sql.block_counts("2000-01-01", 0)),
-    ],
-    ids=lambda value: value if value in STREAMS else "",
-)
-def test_a_streamed_report_equals_its_batch_build(feed, awkward_dir, job, query):
-    assert_matches_sql(feed(job, f"live_{job}"), query, awkward_dir)
+@pytest.mark.parametrize("job", BATCH_BUILDS)
+def test_a_streamed_report_equals_its_batch_build(fed, awkward_dir, job):
+    assert_matches_sql(fed(job), BATCH_BUILDS[job], awkward_dir)
 
 
-def test_the_event_log_lands_each_row_once(feed, spark, awkward_dir):
-    stored = feed("event_log", "message_events").drop("month")
+def test_the_event_log_lands_each_row_once(fed, spark, awkward_dir):
+    stored = fed("event_log").drop("month")
     distinct = rows(Sources(spark, awkward_dir).read("message_events").distinct())
     assert rows(stored) == distinct
     assert sum(count for (count,) in rows(daily_event_counts(stored), "row_count")) == len(distinct)
 
 
-def test_bridge_transfers_wait_for_their_outcomes(feed, awkward_dir):
+def test_bridge_transfers_wait_for_their_outcomes(fed, awkward_dir):
     expected = f"""
         SELECT token_denom, date_trunc('hour', {TIME}), count(*), coalesce(sum(token_amount), 0)
         FROM {settled("bridge_transfers")} WHERE token_denom IN {STABLECOINS} GROUP BY ALL"""
-    hourly = feed("bridge_volume", "live_bridge_volume").drop("month")
+    hourly = fed("bridge_volume").drop("month")
     assert_same_rows(rows(hourly), sql_rows(expected, awkward_dir))
 
 
-def test_vault_positions_count_each_action_once(feed, awkward_dir):
+def test_vault_positions_count_each_action_once(fed, awkward_dir):
     expected = f"""
         SELECT signer, count(*) FILTER (is_lock), count(*) FILTER (NOT is_lock),
             sum(if(is_lock, amount, -amount)), max(moment)
         FROM ({VAULT_ACTIONS}) GROUP BY signer"""
-    positions = feed("vault_positions", "live_vault_positions").drop("bucket")
+    positions = fed("vault_positions").drop("bucket")
     assert_same_rows(rows(positions), sql_rows(expected, awkward_dir))
 
 
+def test_each_trade_counts_once_in_each_of_four_windows(fed, awkward_dir):
+    totals = fed("peg_windows").selectExpr("sum(trades)", "sum(usdc)", "sum(usdn)")
+    expected = f"SELECT 4 * count(*), 4 * sum(usdc), 4 * sum(usdn) FROM ({TRADES})"
+    assert rows(totals) == sql_rows(expected, awkward_dir)
+
+
 def test_a_late_trade_revises_its_four_windows(spark, ledger, warehouse):
     ledger.tx("2025-03-10 10:00").swap(ANN, 1005, "uusdc", 1000, "uusdn")
     ledger.repeat_last("swaps")
