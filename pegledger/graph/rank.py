@@ -19,29 +19,31 @@ def page_rank(
     sender's edges are split into shards, each of which gets its own copy of the sender's score.
     """
     edges, size = materialize_with(edges, edges=F.count("*"))
+    # Numbers are far cheaper to shuffle than addresses. Writing them out fixes them.
     nodes, whole = materialize_with(
         edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
         .groupBy("node")
         .agg(
             F.sum("weight").alias("out_weight"),
             F.expr(f"count(weight) div {edges_per_shard} + 1").alias("shards"),
-        ),
+        )
+        .withColumn("id", F.monotonically_increasing_id()),
         nodes=F.count("*"),
     )
     shares = (
-        edges.join(nodes.toDF("src", "out_weight", "src_shards"), "src")
-        .join(nodes.selectExpr("node AS dst", "shards"), "dst")
-        .withColumn("shard", F.pmod(F.hash("dst"), "src_shards"))
-        .selectExpr("src", "shard", "dst", "shards", "weight / out_weight AS share")
-        .repartition(task_count(edges.sparkSession, size["edges"]), "src", "shard")
-        .sortWithinPartitions("src", "shard")
+        edges.join(nodes.toDF("src", "out_weight", "sender_shards", "sender"), "src")
+        .join(nodes.selectExpr("node AS dst", "id", "shards"), "dst")
+        .withColumn("shard", F.pmod(F.hash("dst"), "sender_shards"))
+        .selectExpr("sender", "shard", "id", "shards", "weight / out_weight AS share")
+        .repartition(task_count(edges.sparkSession, size["edges"]), "sender", "shard")
+        .sortWithinPartitions("sender", "shard")
         .persist()
     )
 
     # A score is what the node `earned` over edges, plus a `base` that is the same for all and
     # makes the scores add up to 1.
     node_count = max(whole["nodes"], 1)
-    base, earned = 1 / node_count, nodes.selectExpr("node", "shards", "0D AS earned").limit(0)
+    base, earned = 1 / node_count, nodes.selectExpr("id", "shards", "0D AS earned").limit(0)
     try:
         for _ in range(iterations):
             passed_on = _passed_on(shares, earned, base, damping)
@@ -52,15 +54,15 @@ def page_rank(
         shares.unpersist()
     discard(edges)
     score = or_zero("earned") + base
-    return nodes.join(earned, "node", "left").select("node", score.alias("score"))
+    return nodes.join(earned, "id", "left").select("node", score.alias("score"))
 
 
 def _passed_on(shares: DataFrame, earned: DataFrame, base: float, damping: float) -> DataFrame:
     each_shard = "explode(sequence(0, shards - 1)) AS shard"
-    senders = earned.selectExpr("node AS src", each_shard, "earned")
+    senders = earned.selectExpr("id AS sender", each_shard, "earned")
     return (
-        shares.join(senders, ["src", "shard"], "left")
-        .groupBy(F.col("dst").alias("node"), "shards")
+        shares.join(senders, ["sender", "shard"], "left")
+        .groupBy("id", "shards")
         .agg((damping * F.sum((or_zero("earned") + base) * F.col("share"))).alias("earned"))
     )
 

@@ -22,8 +22,6 @@ from pegledger.operators.ordered import Sliced
 from pegledger.sources import Sources
 from pegledger.storage.scratch import discard, materialize, materialize_with
 
-_POOL = ["block_height", "tx_id"]
-
 # Dilution is measured by its logarithm. Taint diluted by e^-60 is gone to a double's precision,
 # and e^500 still fits into one.
 _FORGOTTEN = 60
@@ -35,97 +33,113 @@ def taint_shares(movements: DataFrame, flagged: DataFrame, tolerance: float = 1e
 
     It stops at the first hop that changes no transaction's share by `tolerance` or more.
     """
-    history = materialize(_with_dilution(movements, flagged))
-    paid, received = F.expr("greatest(-change, 0)"), F.expr("greatest(change, 0)")
-    pools = materialize(
-        history.groupBy(*_POOL)
-        .agg(
-            F.greatest(F.sum(paid), F.sum(received)).alias("pool_size"),
-            sum_if(F.col("is_flagged"), paid).alias("from_flagged"),
+    changes, pools = _pooled(movements, flagged)
+    history = _with_dilution(changes)
+    accounts = materialize(
+        history.groupBy("address", "is_flagged").agg(
+            F.sum("change").alias("balance"),
+            F.max("dilution").alias("final_dilution"),
+            F.max(F.when(F.col("change") < 0, F.col("pool"))).alias("last_payment"),
         )
-        .withColumn("share", ratio("from_flagged", "pool_size"))
     )
-    timeline = _timeline(history.filter("NOT is_flagged").join(pools, _POOL))
+    timeline = _timeline(history, accounts)
 
-    hop, hops = pools.filter("share > 0").select(*_POOL, "share"), []
+    hop, hops = pools.filter("share > 0").select("pool", "share"), []
     while True:
         hop, largest = materialize_with(hop, share=or_zero(F.max("share")))
         hops.append(hop)
         if largest["share"] < tolerance:
             break
         hop = _next_hop(timeline, hop)
-    pool_shares = materialize(union_all(hops).groupBy(*_POOL).agg(F.sum("share").alias("share")))
+    pool_shares = materialize(union_all(hops).groupBy("pool").agg(F.sum("share").alias("share")))
     discard(pools, timeline.rows, *hops)
-    return _final_shares(history, pool_shares)
+    return _final_shares(history, accounts, pool_shares)
 
 
-def _with_dilution(movements: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Each address's net `change` per transaction, and how it mixes with what the address `held`.
+def _pooled(movements: DataFrame, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each address's net `change` per `pool`, and each pool's `share` straight from the flagged.
 
-    `weight` is a receipt's part in the balance after it. `dilution` is the running sum of
-    -ln(1 - weight), so funds keep e^(dilution then - dilution now) of the part they once had.
+    Pools are numbered in the order in which their transactions happened.
     """
-    marks = flagged.withColumn("is_flagged", F.lit(True))
-    changes = Sliced(
+    transaction = ["block_height", "tx_id"]
+    changes = materialize(
         movements.fillna({"tx_id": ""})
-        .groupBy("address", *_POOL)
+        .groupBy("address", *transaction)
         .agg(F.sum("change").alias("change"))
-        .join(marks, "address", "left")
-        .fillna({"is_flagged": False}),
-        ["address"],
-        _POOL,
+        .join(flagged.withColumn("is_flagged", F.lit(True)), "address", "left")
+        .fillna({"is_flagged": False})
     )
-    balances = changes.scan(running={"balance": F.col("change")}).withColumn(
-        "held", F.expr("greatest(balance - change, 0)")
+    paid, received = F.expr("greatest(-change, 0)"), F.expr("greatest(change, 0)")
+    size = F.greatest(F.sum(paid), F.sum(received))
+    pools = materialize(
+        changes.groupBy(*transaction)
+        .agg(size.alias("pool_size"), ratio(sum_if(F.col("is_flagged"), paid), size).alias("share"))
+        .orderBy(*transaction)
+        .withColumn("pool", F.monotonically_increasing_id())
+    )
+    return changes.join(pools, transaction).drop(*transaction, "share"), pools
+
+
+def _with_dilution(changes: DataFrame) -> DataFrame:
+    """Add how each change mixes with what its address `held` before.
+
+    `weight` is a receipt's part in the balance after it. `dilution` is the running sum of
+    -ln(1 - weight), so funds keep e^(dilution then - dilution now) of the part they once had.
+    """
+    ordered = Sliced(changes, ["address"], ["pool"])
+    holdings = materialize(
+        ordered.scan(running={"held": F.col("change")}).withColumn(
+            "held", F.expr("greatest(held - change, 0)")
+        )
     )
     is_receipt = F.col("change") > 0
     step = F.when(is_receipt, F.least(F.log1p(ratio("change", "held")), F.lit(_FORGOTTEN)))
-    return changes.scan(running={"dilution": step}, rows=materialize(balances)).withColumn(
-        "weight", F.when(is_receipt, ratio("change", F.expr("held + change")))
+    weight = F.when(is_receipt, ratio("change", F.expr("held + change")))
+    history = materialize(
+        ordered.scan(running={"dilution": step}, rows=holdings).withColumn("weight", weight)
     )
+    discard(ordered.rows, holdings)
+    return history
 
 
-def _timeline(history: DataFrame) -> Sliced:
-    """Receipts with their `gain` and payments with their `loss`, in order, per address and epoch.
+def _timeline(history: DataFrame, accounts: DataFrame) -> Sliced:
+    """Receipts with their `gain` and payments with their `loss`, as far as they pass taint on.
 
     A payment's part in its pool's share is its loss times the sum of gain times share over the
     receipts before it. Dilution restarts in each epoch so that neither factor overflows; receipts
     not yet forgotten at an epoch's end are repeated in the next.
     """
+    payers = accounts.filter("NOT is_flagged").select("address", "last_payment")
     own, reached = (F.floor((F.col("dilution") + ahead) / _EPOCH) for ahead in (0, _FORGOTTEN))
     epochs = F.sequence(own, F.when(F.col("change") > 0, reached).otherwise(own))
     scale = F.exp(F.col("dilution") - F.col("epoch") * _EPOCH)
     from_balance = F.when(F.col("change") < 0, F.least(-F.col("change"), "held"))
-    rows = history.withColumn("epoch", F.explode(epochs)).select(
-        "address",
-        "epoch",
-        *_POOL,
-        (F.col("weight") * scale).alias("gain"),
-        (ratio(from_balance, "pool_size") / scale).alias("loss"),
+    gain, loss = F.col("weight") * scale, ratio(from_balance, "pool_size") / scale
+    rows = (
+        history.join(payers, "address")
+        .filter("pool <= last_payment")
+        .withColumn("epoch", F.explode(epochs))
+        .select("address", "epoch", "pool", gain.alias("gain"), loss.alias("loss"))
     )
-    return Sliced(rows, ["address", "epoch"], _POOL)
+    return Sliced(rows, ["address", "epoch"], ["pool"])
 
 
 def _next_hop(timeline: Sliced, hop: DataFrame) -> DataFrame:
-    rows = timeline.rows.join(hop, _POOL, "left").filter("loss > 0 OR gain * share > 0")
+    receipts = timeline.rows.filter("gain > 0").join(hop, "pool")
+    rows = union_all([receipts, timeline.rows.filter("loss > 0")])
     return (
         timeline.scan(running={"taint": F.expr("gain * share")}, rows=rows)
         .filter("taint * loss > 0")
-        .groupBy(*_POOL)
+        .groupBy("pool")
         .agg(F.sum(F.expr("taint * loss")).alias("share"))
     )
 
 
-def _final_shares(history: DataFrame, pool_shares: DataFrame) -> DataFrame:
-    accounts = materialize(
-        history.groupBy("address", "is_flagged").agg(
-            F.sum("change").alias("balance"), F.max("dilution").alias("final_dilution")
-        )
-    )
+def _final_shares(history: DataFrame, accounts: DataFrame, pool_shares: DataFrame) -> DataFrame:
     remaining = F.expr("share * weight * exp(dilution - final_dilution)")
     shares = (
         history.filter("change > 0")
-        .join(pool_shares, _POOL)
+        .join(pool_shares, "pool")
         .join(accounts.select("address", "final_dilution"), "address")
         .groupBy("address")
         .agg(F.least(F.sum(remaining), F.lit(1.0)).alias("share"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pegledger.storage.compaction import compact
 from pegledger.storage.scratch import materialize_with, temporary_steps
 from pegledger.storage.table import Properties, Table
-from pegledger.storage.writers import append_new
+from pegledger.storage.writers import absent_rows, append, laid_out
 
 _STEP = "step"
 _VERSIONS_PER_COMPACTION = 50
@@ -45,7 +45,8 @@ class Journal:
         stamped = rows.withColumn(_STEP, F.lit(self.step).cast("long"))
         if self.step == 1:
             # Anything here is left from before the totals were last rebuilt.
-            self.table.replace(stamped.hint("rebalance", self.table.partition_by))
+            order = [self._position, *self._keys]
+            self.table.replace(laid_out(stamped, self.table.partition_by, order))
         else:
             append_unseen(self.table, stamped, self._keys, self._position)
         return self.table.read().filter(F.col(_STEP) == self.step).drop(_STEP)
@@ -57,14 +58,15 @@ class Journal:
 
 @temporary_steps()
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
-    """Append the distinct `rows` that the table lacks, searching only where they could lie.
+    """Append one copy of each row that the table lacks, searching only where they could lie.
 
     Being the table's only writer, this also compacts it from time to time.
     """
-    scope = None
+    keys = list(dict.fromkeys([table.partition_by, position, *keys]))
     if table.exists():
         rows, scope = with_extent(rows, table.partition_by, position)
-    append_new(table, rows, list(dict.fromkeys([*keys, table.partition_by])), scope)
+        rows = absent_rows(rows, table.read(), keys, scope)
+    append(table, rows.distinct(), keys)
     if table.published().number % _VERSIONS_PER_COMPACTION == 0:
         compact(table)
 

@@ -115,11 +115,12 @@ class Table:
         base = self.current()
         self.publish(base, self.stage(df), df.schema, properties or {})
 
-    def stage(self, df: DataFrame) -> list[str]:
+    def stage(self, df: DataFrame, max_rows_per_file: int | None = None) -> list[str]:
         """Write rows that are not part of the table until `publish` names the returned folders."""
         write = f"{_WRITE}{_number_after(self.current()):06d}-{uuid4().hex[:12]}"
         column = self.partition_by
-        df.write.parquet(self.path(write), partitionBy=column)
+        options = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
+        df.write.options(**options).parquet(self.path(write), partitionBy=column)
         return self._partitions_in(write) if column else [write]
 
     def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:

@@ -59,6 +59,13 @@ def append_new(
     """Append the batch rows whose key is not stored yet. No stored file is rewritten."""
     if table.exists():
         batch = absent_rows(batch, table.read(), keys, scope)
+    append(table, batch, keys, properties)
+
+
+def append(
+    table: Table, batch: DataFrame, keys: Sequence[str], properties: Properties | None = None
+) -> None:
+    """Append the whole batch."""
     _Change(table, batch, keys).publish(properties)
 
 
@@ -95,6 +102,17 @@ def absent_rows(
     return batch.join(known.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
+def laid_out(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows for writing: one file for a small partition and many for a large one.
+
+    Files are sorted by key, so that they compress well and a search can skip row groups.
+    """
+    if partition_by is None:
+        return rows
+    order = dict.fromkeys([partition_by, *keys])
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(*order)
+
+
 class _Change:
     """A batch that is staged in a table's location, and the folders the table will then have."""
 
@@ -104,6 +122,7 @@ class _Change:
             raise ValueError(f"The partition column {table.partition_by} must be one of the keys")
         if self._base and self._base.schema.simpleString() != self._schema.simpleString():
             raise ValueError(f"The columns of {table.location} have changed: refresh it in full")
+        self._keys = keys
         self._staged = self._stage(batch)
         self._stored = list(self._base.folders) if self._base else []
 
@@ -130,9 +149,7 @@ class _Change:
         self._table.publish(self._base, self._stored + self._staged, self._schema, recorded)
 
     def _stage(self, rows: DataFrame) -> list[str]:
-        # Rebalancing gives a small partition one file and still spreads a large one over tasks.
-        column = self._table.partition_by
-        return self._table.stage(rows.hint("rebalance", column) if column else rows)
+        return self._table.stage(laid_out(rows, self._table.partition_by, self._keys))
 
 
 def _unmatched(

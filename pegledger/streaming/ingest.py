@@ -20,8 +20,7 @@ def event_log_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter
     events = warehouse.table("message_events", MONTH)
 
     def land(batch: DataFrame, _: int) -> None:
-        rows = batch.distinct().withColumn(MONTH, month_of())
-        append_unseen(events, rows, ATTRIBUTE_KEY, "block_height")
+        append_unseen(events, batch.withColumn(MONTH, month_of()), ATTRIBUTE_KEY, "block_height")
 
     return batch_writer(streams.read("message_events"), events, land)
 
