@@ -1,7 +1,6 @@
 """Describing an address by what it did, and preparing rows for repeatable training."""
 
 from collections.abc import Iterable
-from math import ceil
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +15,8 @@ from pegledger.functions.dates import hour_of
 from pegledger.sources import Sources
 from pegledger.storage.scratch import materialize
 
-_TRAINING_ROWS_PER_TASK = 100_000
+_TRAINING_ROWS_PER_TASK = 20_000
+_MAX_TRAINING_TASKS = 4096
 
 
 def behaviour(sources: Sources) -> DataFrame:
@@ -91,5 +91,5 @@ def in_fixed_order(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     MLlib seeds its sampling per partition. With this layout a model depends on the rows, and not
     on the files they came in or the size of the cluster.
     """
-    tasks = max(ceil(row_count / _TRAINING_ROWS_PER_TASK), 1)
+    tasks = min(row_count // _TRAINING_ROWS_PER_TASK + 1, _MAX_TRAINING_TASKS)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)

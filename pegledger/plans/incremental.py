@@ -134,6 +134,9 @@ def refresh_users(
     """Take the activity that newly arrived rows bring into a stored user report."""
     sources = sources.pinned(_tables_read_by(token.activity_rules), covered_through(report))
     covered = resume_point(report, sources)
+    if covered is None and covered_through(report):
+        # The report is ahead of these sources. Without its properties it starts over.
+        report.replace(report.read())
     active = _activity_after(sources, token, covered) if covered else activity(sources, token)
     add_activity(report, active, {**(properties or {}), **coverage(sources)})
 

@@ -82,7 +82,7 @@ class Sources:
             rows = rows.filter(during(since, until))
         if days is not None:
             rows = rows.filter(on_days(days))
-        if MONTH in rows.columns:
+        if (MONTH, "date") in rows.dtypes:
             rows = _skip_months(rows, since, until, days)
         for condition in self._conditions(name):
             rows = rows.filter(condition)

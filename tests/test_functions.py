@@ -68,6 +68,17 @@ def test_json_fields_keep_their_types_apart(spark, reader, expected):
     assert results(spark, reader(json.BODY, "$.a"), cases) == cases
 
 
+def test_no_json_however_odd_fails_a_reader(spark):
+    numbers = ["1e400", "1e-400", "-0.0", "0.0000001", "100.0", "9" * 39, "9" * 2000, "1e9999999"]
+    nested = ["[" * 900 + "]" * 900, "[" * 5000, '{"": {"`": 1}}', f"[0.{'1' * 37}, {'9' * 38}]"]
+    strings = [r'"\ud800"', r'"\u0000"', '"' + "7" * 70_000 + '"', '"1e-999"', '"0e999"']
+    cases = dict.fromkeys(f'{{"a": {field}}}' for field in numbers + nested + strings)
+    assert results(spark, json.json_whole_units(json.BODY, "$.a"), cases) == cases
+    numeric = results(spark, amounts.number_or_null(json.json_scalar(json.BODY, "$.a")), cases)
+    assert set(numeric.values()) == {None, 0, 100}
+    assert set(results(spark, json.json_is_object(json.BODY), cases).values()) == {True, False}
+
+
 def test_accounts_are_unquoted_but_not_trimmed_or_folded(spark):
     cases = {'"home1a"': "home1a", 'ho"me1a': "home1a", " home1a": None, "HOME1A": None}
     assert results(spark, mentioned_account("text"), cases) == cases

@@ -55,9 +55,10 @@ def test_a_wrong_schema_fails_before_anything_is_written(spark, awkward_dir, tmp
 
 def test_a_table_can_come_from_the_catalog(spark, awkward_dir, empty_dir):
     swaps = Sources(spark, awkward_dir).read("swaps")
-    swaps.withColumn("extra", F.lit(1)).createOrReplaceTempView("indexed_swaps")
+    swaps.withColumn("month", F.month("block_timestamp")).createOrReplaceTempView("indexed_swaps")
     sources = Sources(spark, empty_dir, {"swaps": "catalog:indexed_swaps"})
     assert rows(sources.read("swaps")) == rows(spark.sql(sources.sql("swaps"))) == rows(swaps)
+    assert sources.read("swaps", since=date(2020, 1, 1)).count() == swaps.count()
 
 
 def test_an_unknown_table_is_refused(spark, empty_dir):
