@@ -64,20 +64,19 @@ def run_models(
     outcomes: dict[str, ModelOutcome] = {}
 
     def build(name: str) -> ModelOutcome:
-        model = by_name[name]
-        if not all(outcomes[upstream].ok for upstream in model.upstream if upstream in by_name):
-            return ModelOutcome("skipped")
-        try:
-            return _build(model, run, resume)
-        except Exception as error:
-            return ModelOutcome("failed", error)
+        model, outcome = by_name[name], ModelOutcome("skipped")
+        if all(outcomes[upstream].ok for upstream in model.upstream if upstream in by_name):
+            try:
+                outcome = _build(model, run, resume)
+            except Exception as error:
+                outcome = ModelOutcome("failed", error)
+        logger.info("%s: %s", name, outcome.status)
+        return outcome
 
     order = TopologicalSorter({m.name: by_name.keys() & m.upstream for m in models})
     order.prepare()
     while ready := order.get_ready():
-        for name, outcome in zip(ready, in_parallel(sources.spark, build, ready, threads)):
-            logger.info("%s: %s", name, outcome.status)
-            outcomes[name] = outcome
+        outcomes.update(zip(ready, in_parallel(sources.spark, build, ready, threads)))
         order.done(*ready)
     if not all(outcome.ok for outcome in outcomes.values()):
         raise RunFailedError(outcomes) from next(o.error for o in outcomes.values() if o.error)
@@ -97,13 +96,18 @@ def _build(model: Model, run: Run, resume: bool) -> ModelOutcome:
 
 
 def control_totals(warehouse: Warehouse, models: Iterable[Model]) -> DataFrame:
-    """The row count and control total that a reader finds in each model."""
+    """The row count and control total that a reader finds in each model.
+
+    Totals are summed as decimals, so that equal tables give equal totals to the last digit.
+    """
     return union_all(
         warehouse.read(model.name).agg(
             F.lit(model.name).alias("model"),
             F.lit(model.materialization).alias("materialization"),
             F.count("*").alias("row_count"),
-            F.sum(model.control_column).cast("double").alias("control_total"),
+            F.sum(F.col(model.control_column).cast("decimal(38,9)"))
+            .cast("double")
+            .alias("control_total"),
         )
         for model in models
     )

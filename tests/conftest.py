@@ -17,6 +17,12 @@ from tests.faults import publish_or_stop
 from tests.ledger import Ledger
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the SQL comparisons first and wait for them last, so that other tests run meanwhile."""
+    waiting = [item for item in items if "comparisons" in item.fixturenames]
+    items[:] = waiting[:1] + [item for item in items if item not in waiting] + waiting[1:]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")

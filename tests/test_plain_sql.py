@@ -30,10 +30,16 @@ def jobs_with_sql() -> dict[str, tuple[Callable, str]]:
 
 
 JOBS = jobs_with_sql()
-INPUTS = {"sample": ("spark", "sample_dir"), "awkward": ("spread_spark", "awkward_dir")}
+INPUTS = {"sample": ("own_spark", "sample_dir"), "awkward": ("spread_spark", "awkward_dir")}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
+def own_spark(spark):
+    """A session whose views cannot replace those of the tests that run meanwhile."""
+    return spark.newSession()
+
+
+@pytest.fixture(scope="session")
 def comparisons(request, background) -> dict[tuple[str, str], Future]:
     """The selected comparisons, all started at once."""
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pegledger.storage.compaction import compact, file_counts
-from pegledger.storage.journal import Journal
+from pegledger.storage.journal import Journal, append_unseen
 from pegledger.storage.scratch import discard, materialize, shared_folder, temporary_steps
 from pegledger.storage.table import Table, partition_of
 from pegledger.storage.views import table_query
@@ -181,6 +181,15 @@ def test_a_journal_hands_out_each_row_in_exactly_one_completed_step(spark, table
     assert step(1) == [1]
 
 
+def test_a_table_of_unseen_rows_compacts_itself(spark, table, monkeypatch):
+    monkeypatch.setattr("pegledger.storage.journal._VERSIONS_PER_COMPACTION", 3)
+    files = []
+    for block in (3, 4, 5):
+        append_unseen(table, counts(spark, [(2, NEW, 20), *[(block, NEW, 1)] * 2]), KEYS, "block")
+        files.append(rows(file_counts(table))[-1][1:])
+    assert files == [(2, 3), (1, 4), (2, 5)]
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
