@@ -68,7 +68,7 @@ def compact_event_log(events: Table) -> DataFrame:
         )
     )
     for name, counts in (("files_before", before), ("files_after", file_counts(events))):
-        files = counts.select(F.to_date("partition").alias(MONTH), F.col("files").alias(name))
+        files = counts.selectExpr(f"try_cast(partition AS date) AS {MONTH}", f"files AS {name}")
         contents = contents.join(files, MONTH)
     return contents
 
