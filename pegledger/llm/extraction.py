@@ -26,7 +26,7 @@ def fit_labeller(
     pages: DataFrame,
     max_pages: int = 300,
     max_bytes: int = 4 << 20,
-    generated_pages: int = 1500,
+    generated_pages: int = 2000,
     lessons: Sequence[Lesson] = (),
     seed: int = 0,
 ) -> BiLstm:

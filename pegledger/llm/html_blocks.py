@@ -50,6 +50,7 @@ IMPLIED_ENDS = {
 ROLE_BITS = {role: 1 << place for place, role in enumerate(ROLE_WORDS)}
 NAME_BITS = 64
 _ALL_ROLES = sum(ROLE_BITS.values())
+SIDE_ROLES = _ALL_ROLES - ROLE_BITS["content"]
 _WORD_ROLES = {w: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for w in words.split()}
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(TAGS, len(ROLE_BITS))}
 _FIRST_HASH_BIT = len(ROLE_BITS) + len(TAGS)
@@ -72,7 +73,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _QUALIFIER = re.compile(r"(?<![\w-])(?:has|no|not|with|without|tag|category)[-_]\S*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
     """A block-level element. `path` has its own `names` and those of all its ancestors."""
 
@@ -83,6 +84,8 @@ class Element:
     path: int = 0
     # The roles of the nearest element of the path that has any.
     roles: int = 0
+    # The nearest element of the path with a role other than content.
+    fence: "Element | None" = None
     # Characters outside links, in its own blocks and those of its children.
     prose: int = 0
 
@@ -142,6 +145,7 @@ class _Reader:
         parent, names = self._element, _names(tag, attributes)
         roles = names & _ALL_ROLES or parent.roles
         self._element = Element(tag, parent, parent.depth + 1, names, parent.path | names, roles)
+        self._element.fence = self._element if names & SIDE_ROLES else parent.fence
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -1,5 +1,6 @@
 """The vector that stands for each block of a page: its tag path, its words, and its shape."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -10,7 +11,7 @@ from pegledger.llm.texts import BARE_WORD, Words
 
 WORD_BUCKETS = 64
 
-_SHAPES = 10
+_SHAPES = 15
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,13 +41,16 @@ def _hashed_words(words: Words) -> np.ndarray:
 def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     """How linked a block is, how it ends, how it joins the one before, and how rich its kin are."""
     richest = max((block.element.parent.prose for block in page), default=0) or 1
-    depth_before = 0
+    fenced = Counter()
+    for block in page:
+        fenced[block.element.fence] += len(block.text) - block.link_chars
+    all_prose, depth_before = fenced.total() or 1, 0
     for place, (text, element, link_chars, fork) in enumerate(page):
         parent = element.parent
         yield (
             2 * link_chars / len(text),
             text[-1] in ".!?",
-            "©" in text,
+            2 * ("©" in text),
             min(depth_before - fork, 4) / 2,
             min(element.depth - fork, 4) / 2,
             depth_before - fork <= 1 and element.depth - fork <= 1,
@@ -54,5 +58,11 @@ def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             parent.prose == richest,
             (parent.parent or parent).prose / richest,
             place / len(page),
+            place == len(page) - 1,
+            # A role is a strong hint, unless its element turns out to wrap the whole page.
+            3 * bool(element.fence and fenced[None]),
+            bool(element.fence and not fenced[None]),
+            fenced[element.fence] / all_prose,
+            3 * bool(not element.fence and element.path & ROLE_BITS["content"]),
         )
         depth_before = element.depth

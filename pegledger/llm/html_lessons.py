@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
-from pegledger.llm.html_blocks import ROLE_BITS, ROLE_WORDS, Block, Element, page_blocks
+from pegledger.llm.html_blocks import ROLE_BITS, ROLE_WORDS, SIDE_ROLES, Block, Element, page_blocks
 
 type Lesson = tuple[list[Block], list[bool]]
 
@@ -53,13 +53,13 @@ def _is_marked_main(element: Element) -> bool:
 
     A heading in the article's own header is its title, and belongs to it.
     """
-    harmless = ROLE_BITS["content"] | (ROLE_BITS["header"] if element.tag in ("h1", "h2") else 0)
+    harmless = ROLE_BITS["header"] if element.tag in ("h1", "h2") else 0
     is_in_article = False
     while element.depth:
-        if element.names & sum(ROLE_BITS.values()) & ~harmless:
+        if element.names & SIDE_ROLES & ~harmless:
             return False
         if element.tag in ("article", "main"):
-            is_in_article, harmless = True, ROLE_BITS["content"]
+            is_in_article, harmless = True, 0
         element = element.parent
     return is_in_article
 
@@ -82,9 +82,15 @@ class _PageWriter:
             column = self._named("content", column, tag="main")
         sides = self._some((self._sidebar, 0.2)), self._some((self._sidebar, 0.4), (self._ad, 0.2))
         bottom = self._some((self._footer, 0.9)) + self._some((self._notice, 0.2))
-        middle = self._wrapped(sides[0] + column + sides[1])
-        whole = self._wrapped(top + middle + bottom) if self._maybe(0.96) else self._body()
-        return "<body>" * self._maybe(0.8) + whole
+        if self._maybe(0.12):
+            bottom = self._small_print() if self._maybe(0.5) else bottom
+            rows = ([top], [sides[0], column, sides[1]], [bottom])
+            whole = _tag("table", "".join(f"<tr><td>{'</td><td>'.join(row)}</tr>" for row in rows))
+        else:
+            whole = self._wrapped(top + self._wrapped(sides[0] + column + sides[1]) + bottom)
+        if self._maybe(0.04):
+            whole = self._named(self._random.choice(("sidebar", "form", "header")), whole, "div")
+        return "<body>" * self._maybe(0.8) + (whole if self._maybe(0.96) else self._body())
 
     def _article(self, after: str) -> str:
         if self._clarity == 1 and self._maybe(0.03):
@@ -99,6 +105,8 @@ class _PageWriter:
         if self._maybe(0.3):
             body = self._named("content", body)
         inside, outside = (after, "") if self._clarity == 1 and self._maybe(0.3) else ("", after)
+        if self._maybe(0.12):
+            return title + body + after
         return self._named("content", title + body + inside, tag="article") + outside
 
     def _body(self) -> str:
@@ -197,10 +205,12 @@ class _PageWriter:
         return _tag("form", fields)
 
     def _footer(self) -> str:
-        line = "&copy; " * self._maybe(0.7) + self._phrase("footer", 2, 30)
-        line = _tag("p", line) if self._maybe(0.5) else line
+        line = _tag("p", self._small_print()) if self._maybe(0.5) else self._small_print()
         return self._named("footer", self._some((self._menu, 0.4)) + line)
 
+    def _small_print(self) -> str:
+        return "&copy; " * self._maybe(0.7) + self._phrase("footer", 2, 30)
+
     def _heading(self) -> str:
         return _tag(self._random.choice(("h2", "h3", "h4")), self._text(1, 4))
 
@@ -222,7 +232,7 @@ class _PageWriter:
     def _wrapped(self, inner: str) -> str:
         while self._maybe(0.35):
             inner = _tag("div", inner, self._neutral_names())
-        return f"<table><tr><td>{inner}</table>" if self._maybe(0.05) else inner
+        return inner
 
     def _neutral_names(self) -> list[str]:
         count = self._random.choice((0, 0, 1, 1, 2))

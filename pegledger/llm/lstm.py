@@ -101,7 +101,7 @@ def train(
     inputs: np.ndarray,
     lengths: np.ndarray,
     labels: np.ndarray,
-    hidden: int = 16,
+    hidden: int = 24,
     epochs: int = 8,
     batch_size: int = 32,
     rate: float = 0.02,
