@@ -28,16 +28,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return name_groups(contract(materialize(links), lowest_hash_around))
 
 
-def communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 30) -> DataFrame:
+def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """The community of each node of a weighted, undirected graph, as `name_groups` gives it.
 
     Greedy modularity merging, with many merges per pass. Each community finds the neighbour whose
     merger gains most, and joins it if that one is larger and is not itself leaving. A hub gains
-    little from any one link, so it does not swallow groups that merely trade with it. A higher
-    `resolution` gives smaller communities.
+    little from any one link, so it does not swallow groups that merely trade with it.
+
+    Along a chain of such wishes only the last would be met. So each community also tosses a coin,
+    and heads may join tails of at least half its size. A chain then shrinks by a constant factor
+    per pass, and the passes go on until no merger gains anything. A higher `resolution` gives
+    smaller communities.
     """
 
-    def best_larger_neighbour(graph: DataFrame, seed: int) -> DataFrame:
+    def best_neighbour(graph: DataFrame, seed: int) -> DataFrame:
         size = F.struct(F.sum("weight").alias("volume"), F.xxhash64(F.lit(seed), "src"))
         sizes, whole = materialize_with(
             graph.groupBy("src").agg(size.alias("size")), volume=F.sum("size.volume")
@@ -45,7 +49,12 @@ def communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 30)
         by_chance = F.expr("double(size.volume) * other.volume") / F.lit(whole["volume"])
         # Both ends break a tie alike, so the best merger of all is always carried out.
         tie_break = F.xxhash64(F.lit(seed), F.least("src", "dst"), F.greatest("src", "dst"))
-        if_larger = F.expr("IF(other > size, dst, NULL)")
+        src_heads, dst_heads = (F.xxhash64(F.lit(-seed), end) < 0 for end in ("src", "dst"))
+        wish = F.struct(
+            "dst",
+            F.expr("other > size").alias("is_larger"),
+            (src_heads & ~dst_heads & F.expr("2 * other.volume >= size.volume")).alias("won_toss"),
+        )
         wishes = materialize(
             graph.filter("src != dst")
             .join(sizes, "src")
@@ -53,15 +62,27 @@ def communities(links: DataFrame, resolution: float = 1.0, max_passes: int = 30)
             .withColumn("gain", F.col("weight") - resolution * by_chance)
             .filter("gain > 0")
             .groupBy("src")
-            .agg(F.max_by(if_larger, F.struct("gain", tie_break)).alias("dst"))
-            .filter("dst IS NOT NULL")
+            .agg(F.max_by(wish, F.struct("gain", tie_break)).alias("wish"))
+            .select("src", "wish.*")
         )
-        moves = wishes.join(wishes.selectExpr("src AS dst"), "dst", "left_anti")
+        moves = _compatible(wishes)
         return sizes.join(moves, "src", "left").selectExpr(
             "src AS node", "coalesce(dst, src) AS label"
         )
 
-    return name_groups(contract(links, best_larger_neighbour, True, max_passes))
+    return name_groups(contract(links, best_neighbour, keep_loops=True))
+
+
+def _compatible(wishes: DataFrame) -> DataFrame:
+    """The wishes to join `dst` that can all be met at once, because nobody joins one who leaves."""
+    upward = wishes.filter("is_larger")
+    sure = upward.join(upward.selectExpr("src AS dst"), "dst", "left_anti")
+    tossed = (
+        wishes.filter("won_toss")
+        .join(sure.selectExpr("src AS dst"), "dst", "left_anti")
+        .join(sure.selectExpr("stack(2, src, dst) AS src"), "src", "left_anti")
+    )
+    return sure.unionByName(tossed)
 
 
 def address_clusters(spark: SparkSession, source_dir: str, service_above: int = 50) -> DataFrame:

@@ -40,7 +40,6 @@ def contract(
     links: DataFrame,
     choose_labels: Callable[[DataFrame, int], DataFrame],
     keep_loops: bool = False,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Merge nodes pass after pass until none moves, and return each `node`'s final `label`.
 
@@ -53,7 +52,7 @@ def contract(
             choose_labels(links, number), moves=F.count_if(differ("node", "label"))
         )
         passes.append(labels)
-        if not seen["moves"] or number == max_passes:
+        if not seen["moves"]:
             break
         merged = links
         for end in ("src", "dst"):

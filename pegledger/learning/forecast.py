@@ -17,7 +17,6 @@ from pegledger.storage.scratch import materialize_with
 SERIES = ("denom", "channel")
 
 _FEATURES = ("week_gap", "median_gap", "day_gap", "weekend", "after_weekend_day")
-_MIN_TRAINING_DAYS = 14
 
 
 def backtest(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -25,7 +24,8 @@ def backtest(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
     One ridge regression, shared by all series and fitted to the days before the period, predicts
     how far a day's log count lies from the series' four-week level. Logarithms and medians keep
-    a single payout day from lifting the forecasts that follow it.
+    a single payout day from lifting the forecasts that follow it. With no earlier day to learn
+    from, the forecast is the level itself.
     """
     is_example = (F.col("date") < first_day) & (F.col("level") > 0)
     days = fill_idle(counts.filter(F.col("date") <= last_day), *SERIES, through=last_day)
@@ -35,7 +35,7 @@ def backtest(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
         days=F.count_if(is_example),
     )
     departure = F.lit(0.0)
-    if past["days"] >= _MIN_TRAINING_DAYS:
+    if past["days"]:
         # Busy series get more weight: their logarithms are less noisy, and their errors larger.
         examples = in_fixed_order(days.filter(is_example), past["days"], *SERIES, "date").select(
             feature_vector(*_FEATURES),
