@@ -2,27 +2,75 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pegledger.learning.features import behaviour
+from pegledger.analytics.addresses import address_actions
+from pegledger.functions.amounts import sum_if
+from pegledger.functions.dates import day_of
 from pegledger.sources import Sources
 from pegledger.storage.scratch import materialize, materialize_with
 
-# Traits, and the direction in which they point to a script: many actions, close together, for
-# small amounts that move straight on. A rich saver is unusual too, but inflates no user count.
-BOT_TRAITS = {
-    "sends_out": 1,
-    "sends_in": 1,
-    "bridge_out": 1,
-    "cctp_in": 1,
-    "swap_count": 1,
-    "actions_per_day": 1,
-    "counterparties": 1,
-    "typical_amount": -1,
-    "same_hour_turnaround": 1,
-    "same_amount_relay": 1,
-}
+# Traits, and the direction in which they point to a script. Being busy, quick or rich is not among
+# them: traders and exchanges are unusual too, but inflate no user count.
+BOT_TRAITS = dict.fromkeys(("relays", "passed_on", "mutual_sends", "dust_sends"), 1)
+
+# Each address is credited with this many ordinary actions, so that one coincidence proves little.
+_BENEFIT_OF_DOUBT = 4
+_AMOUNT_BAND = 0.05
+
+
+def scripted_shares(actions: DataFrame) -> DataFrame:
+    """For each `address`, the share of its actions that shows each of the `BOT_TRAITS`.
+
+    relays: nearly the same amount comes from another chain and leaves for one on the same day.
+    passed_on: exactly the same amount both comes and goes.
+    mutual_sends: sends go both ways between the two parties on the same day.
+    dust_sends: a send that is smaller than three quarters of all actions.
+    """
+    actions = materialize(
+        actions.select("address", "role", "block_timestamp", "counterparty", "amount")
+    )
+    role, band = F.col("role"), F.round(F.log1p("amount") / _AMOUNT_BAND)
+    is_send = role.startswith("sends") & (F.col("counterparty") != F.col("address"))
+    is_dust = (role == "sends_out") & (band < _first_quartile(actions, band))
+    two_way, always = F.col("two_way"), F.lit(True)
+    # The actions that a trait looks at, what it groups them by, and the groups that show it.
+    patterns = {
+        "relays": (role.rlike("^(bridge|cctp)"), [day_of(), band], two_way),
+        "passed_on": (F.col("amount") > 0, ["amount"], two_way),
+        "mutual_sends": (is_send, ["counterparty", day_of()], two_way),
+        "dust_sends": (is_dust, [role], always),
+        "any": (always, [role], always),
+    }
+    memberships = (
+        F.when(applies, F.struct(F.lit(name).alias("trait"), F.xxhash64(*keys).alias("group")))
+        for name, (applies, keys, _) in patterns.items()
+    )
+    total = sum_if(F.col("trait") == "any", "actions") + _BENEFIT_OF_DOUBT
+    shares = (
+        (sum_if((F.col("trait") == name) & shows, "actions") / total).alias(name)
+        for name, (_, _, shows) in patterns.items()
+        if name in BOT_TRAITS
+    )
+    return (
+        actions.select("address", role, F.inline(F.array_compact(F.array(*memberships))))
+        .groupBy("address", "trait", "group")
+        .agg(
+            F.count("*").alias("actions"),
+            (F.bool_or(role.endswith("_in")) & F.bool_or(role.endswith("_out"))).alias("two_way"),
+        )
+        .groupBy("address")
+        .agg(*shares)
+    )
+
+
+def _first_quartile(actions: DataFrame, band: Column) -> Column:
+    """The band in which a quarter of all actions is reached. There are under 2,000 bands."""
+    bands = actions.groupBy(band.alias("band")).count().dropna()
+    share = F.sum("count").over(Window.orderBy("band")) / F.sum("count").over(Window.partitionBy())
+    reached = bands.withColumn("share", share).filter("share >= 0.25")
+    return F.lit(reached.agg(F.min("band")).first()[0])
 
 
 def score_anomalies(
@@ -59,4 +107,5 @@ def score_anomalies(
 
 def address_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """An anomaly score for every profiled address; the top 2% are marked as likely bots."""
-    return score_anomalies(behaviour(Sources(spark, source_dir)))
+    actions = address_actions(Sources(spark, source_dir), details=True)
+    return score_anomalies(scripted_shares(actions))

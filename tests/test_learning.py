@@ -67,17 +67,21 @@ def test_kinds_beat_the_commonest_and_ignore_held_out_labels(features, labels):
     assert [row[3:] for row in again] == [row[3:] for row in result]
 
 
-def test_scripted_accounts_score_as_more_anomalous_than_retail(features, labels):
-    scored = rows(anomalies.score_anomalies(features))
-    kind = dict(rows(labels))
-    scores = {
-        name: [score for address, score, *_ in scored if kind.get(address) == name]
-        for name in ("retail", "farm", "forwarder")
-    }
-    assert len(scored) == features.count()
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_bots_score_above_all_other_kinds(spark, request, tables):
+    source_dir = request.getfixturevalue(tables)
+    # The traits were chosen with the other half of the large sample's labels in view.
+    unseen = "md5(address) >= '8'" if tables == "large_dir" else "true"
+    known = f"SELECT address, kind IN ('farm', 'forwarder') FROM address_labels WHERE {unseen}"
+    is_bot = dict(sql_rows(f"{known} AND kind IS NOT NULL", source_dir))
+    scored = rows(anomalies.address_anomaly_scores(spark, source_dir))
+    labelled = [(is_bot[row[0]], row[1], row[3]) for row in scored if row[0] in is_bot]
+    bots, scores, flagged = map(np.array, zip(*labelled))
+
+    assert len(scored) == address_profiles(spark, source_dir).count()
     assert np.mean([row[3] for row in scored]) == pytest.approx(0.02, abs=0.002)
-    for name in ("farm", "forwarder"):
-        assert share_of_pairs_ranked_right(scores[name], scores["retail"]) > 0.7
+    assert bots[flagged].mean() >= 2 * bots.mean()
+    assert share_of_pairs_ranked_right(scores[bots], scores[~bots]) > 0.7
 
 
 def test_anomaly_scores_equal_a_count_over_all_addresses(spark):
@@ -140,6 +144,14 @@ def test_a_forecast_sees_only_earlier_days(spark):
     assert [a[5] == b[5] for a, b in zip(plain, other)] == [row[2] <= days[55] for row in plain]
 
 
+def test_a_forecast_learns_from_a_short_history(spark):
+    days = [date(2025, 1, 6) + timedelta(days=offset) for offset in range(14)]
+    history = [("uusdc", "send", day, 10 if day.weekday() >= 5 else 100) for day in days]
+    counts = frame(spark, history, "denom string, channel string, date date, actual bigint")
+    friday, saturday = (row[-1] for row in rows(forecast.backtest(counts, days[11], days[12])))
+    assert saturday < friday / 3
+
+
 def test_models_cope_with_next_to_no_data(spark, ledger):
     ledger.tx("2025-05-10").send(ANN, BOB, coin(5))
     unlabelled = rows(kinds.address_kind_classifier(spark, ledger.write()))
