@@ -12,9 +12,9 @@ from pegledger.functions.addresses import enters_home_domain, is_native
 from pegledger.functions.amounts import add_up
 from pegledger.functions.dates import day_of
 from pegledger.functions.denoms import is_attribute, swaps_for
-from pegledger.functions.json import BODY, json_scalar, json_whole_units
+from pegledger.functions.json import BODY, json_scalar, json_whole_units, with_body
 from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import SAME_HEIGHT, settled, successful
+from pegledger.operators.outcomes import SAME_HEIGHT, per_success, settled, within_heights
 from pegledger.sources import Sources
 from pegledger.sources.schemas import MESSAGE_KEY
 from pegledger.storage.scratch import materialize
@@ -153,13 +153,21 @@ def funnel(steps: DataFrame, names: list[str]) -> DataFrame:
 
 def usdn_adoption_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow each address that brought USDC in since USDN's launch to a swap and a vault lock."""
-    sources, launch = Sources(spark, source_dir), chain.USDN_LAUNCH
+    steps = adoption_steps(Sources(spark, source_dir))
+    return funnel(steps, ["arrived_at", "swapped_at", "locked_at"])
+
+
+def adoption_steps(sources: Sources) -> DataFrame:
+    """Each settled `step` of an `address` on the way into the vault. Older months are not read."""
+    launch = chain.USDN_LAUNCH
     crossings = sources.read("cctp_transactions", launch)
+    arrivals = crossings.filter(enters_home_domain(chain.USDC_DENOM))
     swaps = sources.read("swaps", launch).filter(swaps_for(chain.USDC_DENOM, chain.USDN_DENOM))
+    locks = sources.read("tx_messages", launch).filter(F.col("message_type") == chain.LOCK_MESSAGE)
     stages = {
-        "arrived_at": (crossings.filter(enters_home_domain(chain.USDC_DENOM)), F.col("receiver")),
+        "arrived_at": (arrivals, F.col("receiver")),
         "swapped_at": (swaps, F.col("sender")),
-        "locked_at": (parsed_messages(sources, chain.LOCK_MESSAGE), json_scalar(BODY, "$.signer")),
+        "locked_at": (with_body(locks, "message"), json_scalar(BODY, "$.signer")),
     }
     steps = union_all(
         rows.withColumns({"step": F.lit(name), "address": address}).select(
@@ -167,5 +175,5 @@ def usdn_adoption_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for name, (rows, address) in stages.items()
     )
-    done = successful(steps.filter("address IS NOT NULL"), sources.transactions())
-    return funnel(done.drop(*SAME_HEIGHT), list(stages))
+    transactions = within_heights(sources.transactions(), union_all([arrivals, swaps, locks]))
+    return per_success(steps.filter("address IS NOT NULL"), transactions).drop(*SAME_HEIGHT)

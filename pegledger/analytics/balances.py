@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegledger import chain
-from pegledger.functions.amounts import WHOLE_UNITS, ratio, to_tokens
+from pegledger.functions.amounts import WHOLE_UNITS, micro_units, ratio, to_tokens
 from pegledger.functions.dates import day_of, each_period, month_of
 from pegledger.operators.joins import union_all
 from pegledger.operators.ordered import scan
@@ -196,18 +196,20 @@ def usdn_yield_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     rates = materialize(_yield_per_unit(sources, holdings))
     last_yield_day = rates.agg(F.max("day")).scalar()
-    # There is at most one rate per day, and a holding meets only those of its own months.
+    # One row per month, so a holding stays one row for each month that it lasts.
+    months = rates.groupBy("month").agg(
+        F.sort_array(F.collect_list(F.struct("day", "rate"))).alias("rates")
+    )
+    earned = F.expr("double(balance) * aggregate(rates.rate, 0D, (total, rate) -> total + rate)")
     return (
         holdings.withColumn("last", F.least("last", last_yield_day))
         .filter("balance > 0 AND first <= last")
         .withColumn("month", each_period(month_of("first"), month_of("last"), "1 month"))
-        .join(F.broadcast(rates), "month")
-        .filter("day BETWEEN first AND last")
+        .join(F.broadcast(months), "month")
+        .withColumn("rates", F.expr("filter(rates, one -> one.day BETWEEN first AND last)"))
         .groupBy("address", "month")
-        .agg(
-            F.count("*").alias("earning_days"),
-            F.sum(F.expr("double(balance) * rate")).alias("yield_earned"),
-        )
+        .agg(F.sum(F.size("rates")).alias("earning_days"), F.sum(earned).alias("yield_earned"))
+        .filter("earning_days > 0")
     )
 
 
@@ -217,7 +219,7 @@ def _yield_per_unit(sources: Sources, holdings: DataFrame) -> DataFrame:
     yields = changes_from_totals(USDN, event_totals(sources, accruals))
     growth = F.expr("greatest(balance, 0) - greatest(balance - net_change, 0)")
     parts = [
-        yields.select(day_of("date").alias("day"), "amount"),
+        yields.select(day_of("date").alias("day"), micro_units("amount").alias("amount")),
         holdings.select(F.col("first").alias("day"), growth.alias("growth")),
     ]
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import in_tokens, or_zero, ratio, to_tokens
+from pegledger.functions.amounts import by_part, in_tokens, or_zero, ratio
 from pegledger.functions.dates import day_of
 from pegledger.operators.joins import union_all
 from pegledger.operators.series import by_date
@@ -11,7 +11,7 @@ from pegledger.reports import supply, users, volume
 from pegledger.sources import Sources
 from pegledger.storage.scratch import materialize
 from pegledger.tokens import STABLECOINS, USDC, USDN
-from pegledger.tokens.flows import checked_total, daily_flows
+from pegledger.tokens.flows import checked_tokens, daily_flows
 
 
 def token_daily_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,21 +21,27 @@ def token_daily_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     totals = materialize(supply.event_totals(sources, (*USDC.supply, *USDN.supply)))
-    reports = union_all(
+    flows = materialize(volume.token_flows(sources))
+    amounts = (
         report.withColumns({"token": F.lit(token.symbol), "date": day_of("date")})
         for token in STABLECOINS
         for report in (
-            volume.volume_report(sources, token),
+            volume.channel_volumes(
+                flows.filter(F.col("token") == token.symbol),
+                token,
+                volume.report_days(sources, token),
+            ),
             supply.supply_ledger(supply.changes_from_totals(token, totals), token),
-            users.user_report(users.activity(sources, token)),
         )
     )
+    reports = union_all([*amounts, users.user_report(users.token_activity(sources), "token")])
     counts = ("daily_active_users", "new_users")
     latest_supply = F.last(supply.CIRCULATING, ignorenulls=True).over(by_date("token"))
     return (
         reports.groupBy("token", "date")
         .agg(*(F.max(name).alias(name) for name in (volume.TOTAL, supply.CIRCULATING, *counts)))
-        .withColumns({supply.CIRCULATING: or_zero(latest_supply)} | {n: or_zero(n) for n in counts})
+        .withColumn(supply.CIRCULATING, by_part(or_zero, latest_supply))
+        .withColumns({name: or_zero(name) for name in counts})
         .filter(F.isnotnull(volume.TOTAL))
         .transform(in_tokens)
         .withColumn("velocity", ratio("total_daily_volume", "total_circulating"))
@@ -60,5 +66,5 @@ def usdc_cctp_volume_by_source(spark: SparkSession, source_dir: str) -> DataFram
     names = {rule.name for rule in USDC.channels["cctp"]}
     rules = [rule for rule in USDC.volume_rules if rule.name in names]
     return daily_flows(Sources(spark, source_dir), rules).select(
-        "date", F.col("rule").alias("source"), to_tokens(checked_total()).alias("volume")
+        "date", F.col("rule").alias("source"), checked_tokens().alias("volume")
     )

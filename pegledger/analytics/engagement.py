@@ -4,30 +4,19 @@ Activity is first reduced to one row per address and day, week or month, so the
 every window per address.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegledger.functions.addresses import is_native
 from pegledger.functions.amounts import or_zero, ratio
 from pegledger.functions.dates import month_of, week_of
-from pegledger.operators.joins import union_all
 from pegledger.operators.series import by_date, fill_idle, running_total
-from pegledger.reports.users import activity
+from pegledger.reports.users import token_activity
 from pegledger.sources import Sources
-from pegledger.tokens import STABLECOINS, Token
 
 USER = ("token", "user_address")
 
 
-def token_activity(sources: Sources, tokens: Sequence[Token] = STABLECOINS) -> DataFrame:
-    """The activity of several tokens, told apart by `token`."""
-    return union_all(
-        activity(sources, token).select(F.lit(token.symbol).alias("token"), "*") for token in tokens
-    )
-
-
 def _active_days(spark: SparkSession, source_dir: str) -> DataFrame:
     active = token_activity(Sources(spark, source_dir))
     return active.selectExpr(*USER, "activity_date AS date").distinct()

@@ -5,11 +5,11 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pegledger.analytics.engagement import token_activity
 from pegledger.analytics.events import mentions
 from pegledger.analytics.transfers import stablecoin_transfers
 from pegledger.functions.amounts import to_tokens
 from pegledger.functions.dates import month_of, periods_of
+from pegledger.reports.users import token_activity
 from pegledger.sources import Sources
 from pegledger.storage.scratch import scratch_location
 from pegledger.storage.table import Table

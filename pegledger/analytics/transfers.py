@@ -157,24 +157,29 @@ def volume_period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_chain_net_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily stablecoin inflow, outflow and net position against each remote chain or domain."""
+    """Daily stablecoin inflow, outflow and net position against each remote chain or domain.
+
+    Both stablecoins cross bridges, but only USDC crosses domains.
+    """
     sources = Sources(spark, source_dir)
     inward = F.col("inward")
     cctp = (
         _channel_rows(sources, "cctp")
+        .filter(F.col("denom") == chain.USDC_DENOM)
         .withColumn("inward", F.col("dst_domain") == chain.HOME_DOMAIN)
         .filter(inward != (F.col("src_domain") == chain.HOME_DOMAIN))
         .withColumn("remote", F.expr("IF(inward, src_domain, dst_domain)"))
     )
     bridge = (
         _channel_rows(sources, "bridge")
+        .filter(F.col("denom").isin(*chain.STABLECOIN_DENOMS))
         .withColumn("inward", is_native("receiver"))
         .filter(inward != is_native("sender"))
         .withColumn("remote", remote_chain(F.expr("IF(inward, sender, receiver)")))
     )
     series = ["channel", "remote", "denom"]
     flows = union_all(
-        rows.filter(F.col("denom").isin(*chain.STABLECOIN_DENOMS) & (F.col("amount") > 0))
+        rows.filter("amount > 0")
         .withColumns({"channel": F.lit(channel), "date": day_of()})
         .select(*MESSAGE_KEY, *series, "date", "inward", "amount")
         for channel, rows in (("cctp", cctp), ("bridge", bridge))

@@ -78,7 +78,8 @@ CROSS_CHAIN_NET_FLOWS = f"""
     ), flows AS (
         SELECT 'cctp' AS channel, if(dst_domain = '4', src_domain, dst_domain) AS remote,
             {HOME_DENOM} AS denom, {DAY} AS date, dst_domain = '4' AS inward, token_amount
-        FROM {settled("cctp_transactions")} WHERE (src_domain = '4') <> (dst_domain = '4')
+        FROM {settled("cctp_transactions")}
+        WHERE (src_domain = '4') <> (dst_domain = '4') AND token_denom IN ('uusdc', {OUTBOUND_USDC})
         UNION ALL
         SELECT 'bridge',
             if(starts_with(other, '0x'), 'evm',

@@ -18,10 +18,10 @@ from pegledger.analytics import (
     transfers,
     vault,
 )
-from pegledger.graph import groups, rank, rings, taint, tracing
+from pegledger.graph import groups, lineage, rank, rings, taint, tracing
 from pegledger.learning import anomalies, churn, forecast, kinds, segments
 from pegledger.plans.warehouse import Warehouse
-from pegledger.quality import audits, quarantine, raw_tables
+from pegledger.quality import audits, message_shapes, quarantine, raw_tables
 from pegledger.streaming import ingest, monitors, reports
 from pegledger.streaming.runtime import Streams
 from pegledger.tokens import USDC, USDN
@@ -34,6 +34,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         raw_tables.event_key_unique_check,
         raw_tables.missing_block_ranges,
         raw_tables.late_arrival_profile,
+        message_shapes.message_schema_profile,
         quarantine.event_amount_quarantine,
         quarantine.message_quarantine,
         audits.transaction_link_audit,
@@ -80,6 +81,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         estimates.approx_busiest_addresses,
         groups.address_clusters,
         groups.address_communities,
+        lineage.funding_lineage,
         rank.address_rank,
         rings.circular_send_rings,
         tracing.fund_tracing,

@@ -4,13 +4,17 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pegledger import catalog
+from pegledger.clock import now
 from pegledger.functions.dates import utc
 from pegledger.plans.checks import ChecksFailedError, require_passed, run_checks
+from pegledger.plans.drift import audit_drift
 from pegledger.plans.models import MODELS, declared_checks, select_models
 from pegledger.plans.run import Refresh
 from pegledger.plans.runner import RunFailedError, control_totals, run_models
@@ -29,7 +33,9 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or refresh models."""
-    sources = _sources(spark, args).as_of(args.run_time if args.point_in_time else None)
+    sources = _sources(spark, args)
+    if args.point_in_time:
+        sources = sources.as_of(args.run_time or now(spark))
     refresh = Refresh(
         full=args.full_refresh,
         lookback_days=args.lookback_days,
@@ -51,6 +57,14 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     require_passed(outcomes)
 
 
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare production with a development target, and store the differences as model_drift."""
+    development = _warehouse(spark, args)
+    production = replace(development, production=True, suffix="")
+    findings = development.table("model_drift")
+    _show(audit_drift(production, development, select_models(args.select), findings))
+
+
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a stored table."""
     _show(_warehouse(spark, args).read(args.table))
@@ -62,9 +76,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run an audit or analysis and store its result under its name."""
-    table = _warehouse(spark, args).table(args.analysis)
-    table.replace(catalog.ANALYSES[args.analysis](spark, args.sources))
+    """Run an analysis and store its result under its name, any details as NAME_details."""
+    job, warehouse = catalog.ANALYSES[args.analysis], _warehouse(spark, args)
+    table, details = warehouse.table(args.analysis), warehouse.table(f"{args.analysis}_details")
+    options = {"target": details.location} if "target" in signature(job).parameters else {}
+    table.replace(job(spark, args.sources, **options))
     _show(table.read())
 
 
@@ -122,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("run", run, overrides, stores, selects)
     option("--with-upstream", action="store_true", help="also run what the selected models read")
-    option("--run-time", type=utc, default=datetime.now(UTC), help="UTC; now by default")
+    option("--run-time", type=utc, help="UTC; by default now, and the view follows the clock")
     option("--point-in-time", action="store_true", help="see only rows ingested by the run time")
     option("--full-refresh", action="store_true", help="rebuild incremental models")
     option("--new-rows-only", action="store_true", help="update reports instead of rebuilding")
@@ -132,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--threads", type=int, default=THREADS)
 
     command("check", check, stores, selects)
+    command("drift", drift, stores, selects)
     command("show", show, stores)("table")
     command("load", load, overrides)("--into", required=True, help="location of the copy")
     command("analyse", analyse, reads, stores)("analysis", choices=catalog.ANALYSES)

@@ -10,7 +10,7 @@ from pegledger.functions.addresses import differ, enters_home_domain, is_native,
 from pegledger.functions.amounts import is_digits, unquote
 from pegledger.functions.denoms import is_attribute
 from pegledger.operators.checks import null_rows
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.reports.blocks import in_lookback
 from pegledger.sources import Sources
 

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import exact, in_tokens
+from pegledger.functions.amounts import exact, in_tokens, micro_units
 from pegledger.functions.dates import utc
 from pegledger.operators.joins import union_all
 from pegledger.operators.outcomes import ANY_HEIGHT, SAME_HEIGHT, with_successes
 from pegledger.operators.series import after_latest, align
-from pegledger.plans.builds import REPORTING_TIME, build_model
+from pegledger.plans.builds import build_model
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.plans.warehouse import Warehouse
 from pegledger.reports.blocks import BLOCK_KEY, in_lookback, recent_block_counts
 from pegledger.reports.supply import all_time_totals, event_totals, flow_series
@@ -88,12 +89,13 @@ def usdn_supply_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usdn_activity_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often all rules together make each address a USDN user, per day and raw table."""
-    per_table = activity(Sources(spark, source_dir), USDN).groupBy(*USER_DAY, "source")
-    return per_table.agg(F.sum("successes").alias("occurrences"))
+    active = activity(Sources(spark, source_dir), USDN)
+    return active.groupBy(*USER_DAY, "source").agg(F.sum("successes").alias("occurrences"))
 
 
 def stored_usdn_yields(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The USDN yield staging table as the ledger reads it: with exact micro-units beside tokens."""
+    """The USDN yield staging table as the ledger reads it: with micro-units beside tokens."""
     warehouse = Warehouse.scratch(spark)
     build_model("usdn_daily_yields", spark, source_dir, warehouse)
-    return warehouse.table("usdn_daily_yields").read()
+    stored, column = warehouse.table("usdn_daily_yields").read(), exact("usdn_yield")
+    return stored.withColumn(column, micro_units(column))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger.chain import USDC_DENOM
-from pegledger.functions.amounts import exact, in_tokens, sum_if, to_tokens
+from pegledger.functions.amounts import by_part, exact, in_tokens, sum_if, to_tokens
 from pegledger.functions.dates import day_of
 from pegledger.functions.denoms import swaps_denom
 from pegledger.operators.checks import repeated_combinations, repeated_values
 from pegledger.operators.series import by_date, running_total
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.reports.blocks import recent_block_counts
 from pegledger.reports.supply import flow_series
 from pegledger.reports.users import activity, daily_active, daily_new, first_seen
@@ -33,7 +33,7 @@ def daily_bridged_usdc(spark: SparkSession, source_dir: str) -> DataFrame:
 def total_usdn_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: all USDN yield since the launch, null if there has been none."""
     yields, total = flow_series(Sources(spark, source_dir), USDN, "yield"), exact("usdn_yield")
-    return in_tokens(yields.agg(F.sum(total).alias(total)))
+    return in_tokens(yields.agg(by_part(F.sum, total).alias(total)))
 
 
 def daily_usdc_swap_sides(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def latest_block_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def cumulative_usdn_mints(spark: SparkSession, source_dir: str) -> DataFrame:
     """USDN minted on each day, and up to it."""
     mints = flow_series(Sources(spark, source_dir), USDN, "minted")
-    return in_tokens(mints.withColumn(exact("minted_so_far"), running_total(exact("usdn_minted"))))
+    so_far = by_part(running_total, exact("usdn_minted"))
+    return in_tokens(mints.withColumn(exact("minted_so_far"), so_far))
 
 
 def transactions_with_several_swaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pegledger import chain
 from pegledger.analytics.transfers import parsed_messages, sent_coins
+from pegledger.clock import now
 from pegledger.functions.amounts import (
     in_tokens,
     number_or_fail,
@@ -18,7 +19,7 @@ from pegledger.functions.amounts import (
 from pegledger.functions.dates import day_of, midnight_of, utc
 from pegledger.functions.denoms import home_denom, is_attribute, swap_leg, swaps_denom
 from pegledger.functions.json import BODY, json_array, json_has, json_scalar, with_body
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.reports.blocks import in_lookback
 from pegledger.reports.supply import CIRCULATING, full_ledger
 from pegledger.sources import Sources
@@ -61,9 +62,13 @@ def swap_midnights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookback_coverage(
-    spark: SparkSession, source_dir: str, run_time: datetime = REPORTING_TIME
+    spark: SparkSession, source_dir: str, run_time: datetime | None = REPORTING_TIME
 ) -> DataFrame:
-    """For each EVM date, whether a daily run and a full refresh at `run_time` would reach it."""
+    """For each EVM date, whether a daily run and a full refresh at `run_time` would reach it.
+
+    With None, the run time is now.
+    """
+    run_time = run_time or now(spark)
     dates = Sources(spark, source_dir).read("evm_transactions").select("block_date").distinct()
     return dates.withColumns(
         {

@@ -1,12 +1,17 @@
 """Reading amounts from text, and keeping them exact until they are shown.
 
 Sums of doubles depend on the order of their terms, which a cluster does not fix. Amounts
-therefore stay decimal micro-units, in columns named `*_micro`, through every sum and window, and
-become whole tokens only in `with_tokens` or `in_tokens`.
+therefore stay exact, in columns named `*_micro`, through every sum and window, and become whole
+tokens only in `with_tokens` or `in_tokens`.
+
+No Spark number holds both 38 digits and a fraction, so an exact amount is a struct of two parts:
+the `whole` micro-units as a decimal, and as a double the `rest`, which is a fraction of a
+micro-unit or a number of over 38 digits. `by_part` does arithmetic on it. Nothing numeric is ever
+left out, and a sum of whole parts that outgrows 38 digits fails with an overflow.
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +23,10 @@ MICRO_PER_TOKEN = 1e6
 EXACT_SUFFIX = "_micro"
 
 WHOLE_UNITS = "decimal(38,0)"
-# Numeric text may carry a fraction. Six places is the most that Spark's arithmetic preserves.
-FRACTIONAL_UNITS = "decimal(38,6)"
 
-_NUMERIC_TEXT = r"\A\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?0*[0-9]{1,3})?\s*\z"
+_PARTS = ("whole", "rest")
+_FRACTION_PLACES = 9
+_NUMERIC_TEXT = r"\A\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*\z"
 
 
 def unquote(text: ColumnOrName) -> Column:
@@ -41,12 +46,9 @@ def whole_units(text: ColumnOrName) -> Column:
 
 
 def number_or_null(text: ColumnOrName) -> Column:
-    """Numeric text, with any sign, fraction, exponent or padding; null for other text.
-
-    A magnitude of 1e32 or more is no amount of any token here and also gives null.
-    """
+    """Numeric text, with any sign, fraction, exponent or padding, as a double; else null."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(FRACTIONAL_UNITS))
+    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
 
 
 def number_or_fail(text: ColumnOrName) -> Column:
@@ -56,6 +58,37 @@ def number_or_fail(text: ColumnOrName) -> Column:
     return F.coalesce(number_or_null(text), F.when(text.isNotNull(), failure))
 
 
+def amount_of_text(text: ColumnOrName) -> Column:
+    """Numeric text as an exact amount. Its parts are null for other text."""
+    text, number = as_column(text), number_or_null(text)
+    # Reading a decimal with a wild exponent would take very long.
+    tame = F.when(F.abs(number).between(0.5, 1e38), text)
+    whole, fine = tame.try_cast(WHOLE_UNITS), tame.try_cast(f"decimal(38,{_FRACTION_PLACES})")
+    return F.struct(
+        F.when(number.isNotNull(), or_zero(whole)).alias("whole"),
+        F.when(whole.isNull(), number).otherwise(or_zero(fine - F.round(fine))).alias("rest"),
+    )
+
+
+def amount_of_units(units: ColumnOrName) -> Column:
+    """Whole micro-units as an exact amount."""
+    units = as_column(units)
+    nothing = F.when(units.isNotNull(), 0.0)
+    return F.struct(units.cast(WHOLE_UNITS).alias("whole"), nothing.alias("rest"))
+
+
+def by_part(linear: Callable[..., Column], *amounts: ColumnOrName) -> Column:
+    """Apply a sum, a difference, a running total or the like to exact amounts."""
+    columns = list(map(as_column, amounts))
+    return F.struct(*(linear(*(one[part] for one in columns)).alias(part) for part in _PARTS))
+
+
+def micro_units(amount: ColumnOrName) -> Column:
+    """An exact amount as a double."""
+    amount = as_column(amount)
+    return amount["whole"].cast("double") + F.round(amount["rest"], _FRACTION_PLACES)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
@@ -80,9 +113,9 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.when(denominator > 0, as_column(numerator).cast("double") / denominator)
 
 
-def to_tokens(micro_units: ColumnOrName) -> Column:
-    """Micro-units as whole tokens."""
-    return as_column(micro_units).cast("double") / MICRO_PER_TOKEN
+def to_tokens(units: ColumnOrName) -> Column:
+    """A number of micro-units as whole tokens."""
+    return as_column(units).cast("double") / MICRO_PER_TOKEN
 
 
 def exact(name: str) -> str:
@@ -101,11 +134,8 @@ def with_tokens(df: DataFrame) -> DataFrame:
     This is the stored form of a report: readers get tokens, and a later run exact amounts.
     """
     exact_names = exact_columns(df)
-    shown = [
-        to_tokens(name).alias(name.removesuffix(EXACT_SUFFIX)) if name in exact_names else name
-        for name in df.columns
-    ]
-    return df.select(*shown, *exact_names)
+    shown = {n: to_tokens(micro_units(n)).alias(n.removesuffix(EXACT_SUFFIX)) for n in exact_names}
+    return df.select(*(shown.get(name, name) for name in df.columns), *exact_names)
 
 
 def tokens_only(stored: DataFrame) -> DataFrame:

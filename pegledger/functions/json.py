@@ -4,24 +4,38 @@ Text is parsed once into Spark's variant type, which keeps strings, numbers and
 and lets one odd array element leave its neighbours readable.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.functions import ColumnOrName
+from pegledger.functions import ColumnOrName, as_column
 from pegledger.functions.amounts import whole_units
 
 BODY = "body"
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 _DIGITS_OF_LARGEST_BIGINT = 19
+# Text up to the end of the next number, outside strings, with that many digits and a fraction of 0.
+_LONG_ZERO_FRACTION = (
+    rf'\G(?:[^".]++|{JSON_STRING}|(?<!\d{{{_DIGITS_OF_LARGEST_BIGINT}}})\.|\.(?!0++[^\deE]))*+\.0++'
+)
+# A number that no text can know, and so none can use to close the array that it is parsed in.
+_SEAL = secrets.randbits(62)
 
 
 def with_body(df: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add `body`, the parsed JSON of `text`: null unless the whole text is one JSON value."""
     # Spark's parser ignores whatever follows the first value. Inside an array it cannot.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    framed = F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+    # A long number would lose all trace of its fraction ".0". With an exponent it stays apart.
+    marked = F.regexp_replace(framed, _LONG_ZERO_FRACTION, "$0e0")
+    values = F.try_parse_json(F.when(as_column(text).contains(".0"), marked).otherwise(framed))
     # Behind a generator, the parse is not copied into each later filter that reads a field.
-    parsed = df.withColumn(BODY, F.explode(F.array(json_array(framed, "$"))))
-    return parsed.withColumn(BODY, F.when(F.size(BODY) == 2, F.get(BODY, 0)))
+    parsed = df.withColumn(BODY, F.explode(F.array(json_array(values, "$"))))
+    is_sealed = F.try_variant_get(F.get(BODY, 1), "$", "bigint") == _SEAL
+    return parsed.withColumn(BODY, F.when(is_sealed, F.get(BODY, 0)))
 
 
 def json_type(value: ColumnOrName, path: str) -> Column:

@@ -3,158 +3,204 @@
 Funds mix in proportion at every movement. Whatever a flagged address pays is tainted. Any other
 payment carries the payer's share at that moment, up to their known balance. A transaction pools
 what is paid in it, and its receivers all get the pool's share; newly minted or bridged-in funds
-are clean. Transactions happen in order of height, then id.
+are clean. A block's own events come first, then its transactions by position, and those without a
+position last, by id.
 
-Followed one movement at a time, this would be a single sequence. But taint is linear: it is the
-sum of the taint that has made one hop, two hops, and so on. Each hop is one running sum along all
-addresses' histories at once, and hops are added until they no longer matter.
+Followed one movement at a time, this would be a single sequence. Instead, history is cut into
+periods of equally many movements, which tasks replay side by side. Taint is linear, so what a
+holder (an address or a pool) has at a period's end is `retention * opening + gain`. Chaining these
+per holder gives better openings, and the periods whose openings have changed are replayed.
+
+Any number of payments within a period thus cost one pass, and there are never more passes than
+periods. A busy address or a huge transaction is simply spread over many periods.
 """
 
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger.analytics.balances import coin_movements
 from pegledger.chain import USDC_DENOM
-from pegledger.functions.amounts import or_zero, ratio, sum_if
+from pegledger.functions.amounts import ratio, sum_if
 from pegledger.graph.tracing import flagged_addresses
-from pegledger.operators.joins import union_all
-from pegledger.operators.ordered import Sliced
+from pegledger.operators.joins import lookup, union_all
+from pegledger.operators.ordered import scan
+from pegledger.operators.outcomes import SAME_HEIGHT
+from pegledger.session import share_package
 from pegledger.sources import Sources
 from pegledger.storage.scratch import discard, materialize, materialize_with
 
-# Dilution is measured by its logarithm. Taint diluted by e^-60 is gone to a double's precision,
-# and e^500 still fits into one.
-_FORGOTTEN = 60
-_EPOCH = 500
+MOVEMENTS_PER_PERIOD = 500_000
+
+_ORDER = ("block_height", "tx_position", "tx_id")
+_FIRST, _LAST = -(2**63), 2**63 - 1
+# A holder's name starts with a letter for its kind.
+_ADDRESS, _POOL = "a", "p"
+_ACCOUNT = "holder string, period int, retention double, gain double, pays boolean, assumed double"
 
 
-def taint_shares(movements: DataFrame, flagged: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def taint_shares(
+    movements: DataFrame,
+    flagged: DataFrame,
+    tolerance: float = 1e-9,
+    movements_per_period: int = MOVEMENTS_PER_PERIOD,
+) -> DataFrame:
     """Each address's final `balance` and its `tainted_share`, from movements of one denom.
 
-    It stops at the first hop that changes no transaction's share by `tolerance` or more.
+    No share is off by more than `tolerance`: an error in one opening can move a later share by at
+    most as much, and the passes end only when the errors of all openings together are that small.
     """
-    changes, pools = _pooled(movements, flagged)
-    history = _with_dilution(changes)
-    accounts = materialize(
-        history.groupBy("address", "is_flagged").agg(
-            F.sum("change").alias("balance"),
-            F.max("dilution").alias("final_dilution"),
-            F.max(F.when(F.col("change") < 0, F.col("pool"))).alias("last_payment"),
+    share_package(movements.sparkSession)
+    changes, seen = materialize_with(_net_changes(movements, flagged), count=F.count("*"))
+    tasks = movements.sparkSession.sparkContext.defaultParallelism
+    steps = _steps(changes, max(ceil(seen["count"] / movements_per_period), tasks))
+
+    closing = F.max_by(F.expr("opening * retention + gain"), "period")
+    shares = (
+        _settle(steps, tolerance)
+        .filter(F.col("holder").startswith(_ADDRESS))
+        .groupBy(F.substr("holder", F.lit(2)).alias("address"))
+        .agg(F.least(closing, F.lit(1.0)).alias("share"))
+    )
+    discard(steps)
+    share = F.expr("CASE WHEN is_flagged THEN 1 WHEN balance > 0 THEN nvl(share, 0) ELSE 0 END")
+    return (
+        changes.groupBy("address", "is_flagged")
+        .agg(F.sum("change").alias("balance"))
+        .join(shares, "address", "left")
+        .select(
+            "address",
+            "is_flagged",
+            "balance",
+            (F.greatest("balance", F.lit(0)) * share).alias("tainted_balance"),
+            share.alias("tainted_share"),
         )
     )
-    timeline = _timeline(history, accounts)
 
-    hop, hops = pools.filter("share > 0").select("pool", "share"), []
-    while True:
-        hop, largest = materialize_with(hop, share=or_zero(F.max("share")))
-        hops.append(hop)
-        if largest["share"] < tolerance:
-            break
-        hop = _next_hop(timeline, hop)
-    pool_shares = materialize(union_all(hops).groupBy("pool").agg(F.sum("share").alias("share")))
-    discard(pools, timeline.rows, *hops)
-    return _final_shares(history, accounts, pool_shares)
 
+def tainted_balance_shares(spark: SparkSession, source_dir: str, kind: str = "farm") -> DataFrame:
+    """Each address's USDC balance, in micro-units, and the part from addresses labelled `kind`."""
+    sources = Sources(spark, source_dir)
+    positions = sources.read("tx_positions").select(*SAME_HEIGHT, "tx_position").distinct()
+    movements = lookup(coin_movements(sources, [USDC_DENOM]), positions, SAME_HEIGHT, "left")
+    return taint_shares(movements, flagged_addresses(sources, kind))
 
-def _pooled(movements: DataFrame, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each address's net `change` per `pool`, and each pool's `share` straight from the flagged.
 
-    Pools are numbered in the order in which their transactions happened.
-    """
-    transaction = ["block_height", "tx_id"]
-    changes = materialize(
-        movements.fillna({"tx_id": ""})
-        .groupBy("address", *transaction)
+def _net_changes(movements: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each address's net `change` per transaction."""
+    known = F.col("tx_position") if "tx_position" in movements.columns else F.lit(None)
+    position = F.when(F.isnull("tx_id"), _FIRST).otherwise(F.coalesce(known, F.lit(_LAST)))
+    return (
+        movements.withColumn("tx_position", position)
+        .fillna({"tx_id": ""})
+        .groupBy("address", *_ORDER)
         .agg(F.sum("change").alias("change"))
         .join(flagged.withColumn("is_flagged", F.lit(True)), "address", "left")
         .fillna({"is_flagged": False})
     )
-    paid, received = F.expr("greatest(-change, 0)"), F.expr("greatest(change, 0)")
-    size = F.greatest(F.sum(paid), F.sum(received))
-    pools = materialize(
-        changes.groupBy(*transaction)
-        .agg(size.alias("pool_size"), ratio(sum_if(F.col("is_flagged"), paid), size).alias("share"))
-        .orderBy(*transaction)
-        .withColumn("pool", F.monotonically_increasing_id())
-    )
-    return changes.join(pools, transaction).drop(*transaction, "share"), pools
 
 
-def _with_dilution(changes: DataFrame) -> DataFrame:
-    """Add how each change mixes with what its address `held` before.
+def _steps(changes: DataFrame, periods: int) -> DataFrame:
+    """Each change as a step: the `target` becomes `keep` of itself plus `rate` of the `source`.
 
-    `weight` is a receipt's part in the balance after it. `dilution` is the running sum of
-    -ln(1 - weight), so funds keep e^(dilution then - dilution now) of the part they once had.
+    A flagged payer is a null source, whose share is always 1.
     """
-    ordered = Sliced(changes, ["address"], ["pool"])
-    holdings = materialize(
-        ordered.scan(running={"held": F.col("change")}).withColumn(
-            "held", F.expr("greatest(held - change, 0)")
-        )
-    )
-    is_receipt = F.col("change") > 0
-    step = F.when(is_receipt, F.least(F.log1p(ratio("change", "held")), F.lit(_FORGOTTEN)))
-    weight = F.when(is_receipt, ratio("change", F.expr("held + change")))
-    history = materialize(
-        ordered.scan(running={"dilution": step}, rows=holdings).withColumn("weight", weight)
-    )
-    discard(ordered.rows, holdings)
-    return history
-
-
-def _timeline(history: DataFrame, accounts: DataFrame) -> Sliced:
-    """Receipts with their `gain` and payments with their `loss`, as far as they pass taint on.
-
-    A payment's part in its pool's share is its loss times the sum of gain times share over the
-    receipts before it. Dilution restarts in each epoch so that neither factor overflows; receipts
-    not yet forgotten at an epoch's end are repeated in the next.
-    """
-    payers = accounts.filter("NOT is_flagged").select("address", "last_payment")
-    own, reached = (F.floor((F.col("dilution") + ahead) / _EPOCH) for ahead in (0, _FORGOTTEN))
-    epochs = F.sequence(own, F.when(F.col("change") > 0, reached).otherwise(own))
-    scale = F.exp(F.col("dilution") - F.col("epoch") * _EPOCH)
-    from_balance = F.when(F.col("change") < 0, F.least(-F.col("change"), "held"))
-    gain, loss = F.col("weight") * scale, ratio(from_balance, "pool_size") / scale
-    rows = (
-        history.join(payers, "address")
-        .filter("pool <= last_payment")
-        .withColumn("epoch", F.explode(epochs))
-        .select("address", "epoch", "pool", gain.alias("gain"), loss.alias("loss"))
-    )
-    return Sliced(rows, ["address", "epoch"], ["pool"])
-
-
-def _next_hop(timeline: Sliced, hop: DataFrame) -> DataFrame:
-    receipts = timeline.rows.filter("gain > 0").join(hop, "pool")
-    rows = union_all([receipts, timeline.rows.filter("loss > 0")])
-    return (
-        timeline.scan(running={"taint": F.expr("gain * share")}, rows=rows)
-        .filter("taint * loss > 0")
-        .groupBy("pool")
-        .agg(F.sum(F.expr("taint * loss")).alias("share"))
-    )
-
-
-def _final_shares(history: DataFrame, accounts: DataFrame, pool_shares: DataFrame) -> DataFrame:
-    remaining = F.expr("share * weight * exp(dilution - final_dilution)")
-    shares = (
-        history.filter("change > 0")
-        .join(pool_shares, "pool")
-        .join(accounts.select("address", "final_dilution"), "address")
-        .groupBy("address")
-        .agg(F.least(F.sum(remaining), F.lit(1.0)).alias("share"))
+    paid, received = F.expr("greatest(-change, 0)"), F.expr("greatest(change, 0)")
+    pools = changes.groupBy(*SAME_HEIGHT).agg(
+        F.greatest(F.sum(paid), F.sum(received)).alias("pool_size")
     )
-    share = F.expr("CASE WHEN is_flagged THEN 1 WHEN balance > 0 THEN nvl(share, 0) ELSE 0 END")
-    return accounts.join(shares, "address", "left").select(
-        "address",
-        "is_flagged",
-        "balance",
-        (F.greatest("balance", F.lit(0)) * share).alias("tainted_balance"),
-        share.alias("tainted_share"),
+    history = scan(changes, ["address"], _ORDER, running={"balance": F.col("change")})
+
+    is_receipt, held = F.col("change") > 0, F.expr("greatest(balance - change, 0)")
+    own = F.when(~F.col("is_flagged"), F.concat(F.lit(_ADDRESS), "address"))
+    pool = F.concat_ws(" ", F.lit(_POOL), *SAME_HEIGHT)
+    covered = F.when(own.isNull(), paid).otherwise(F.least(paid, held))
+    receipt = (pool, own, ratio(held, held + received), ratio(received, held + received))
+    payment = (own, pool, F.lit(1.0), ratio(covered, "pool_size"))
+    names = ("source", "target", "keep", "rate")
+    step = (F.when(is_receipt, one).otherwise(other) for one, other in zip(receipt, payment))
+    order = (*_ORDER, "is_receipt", "address")
+    return materialize(
+        lookup(history.filter("change != 0"), pools, SAME_HEIGHT)
+        .withColumns(dict(zip(names, step)))
+        .filter("target IS NOT NULL")
+        .withColumn("is_receipt", is_receipt)
+        .repartitionByRange(periods, *order)
+        .sortWithinPartitions(*order)
+        .select(
+            *names,
+            F.spark_partition_id().alias("period"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
 
 
-def tainted_balance_shares(spark: SparkSession, source_dir: str, kind: str = "farm") -> DataFrame:
-    """Each address's USDC balance, in micro-units, and the part from addresses labelled `kind`."""
-    sources = Sources(spark, source_dir)
-    return taint_shares(coin_movements(sources, [USDC_DENOM]), flagged_addresses(sources, kind))
+def _settle(steps: DataFrame, tolerance: float) -> DataFrame:
+    """Each holder's account of each period, with its `opening` share."""
+    error = F.when(F.col("pays"), F.abs(F.col("opening") - F.col("assumed")))
+    openings = steps.selectExpr("target AS holder", "period", "0D AS opening").limit(0)
+    stale_steps, current, before = steps, [], []
+    while True:
+        periods = union_all([stale_steps, openings]).groupBy("period")
+        accounts, seen = materialize_with(
+            union_all([periods.applyInArrow(_replay, _ACCOUNT), *current])
+            .repartition("holder")
+            .sortWithinPartitions("holder", "period")
+            .mapInArrow(_chain, f"{_ACCOUNT}, opening double"),
+            error=sum_if(error > 0, error),
+        )
+        discard(*before)
+        if seen["error"] <= tolerance:
+            return accounts
+        # One row per period at most.
+        stale = F.broadcast(accounts.filter(error > 0).select("period").distinct())
+        stale_steps = steps.join(stale, "period", "left_semi")
+        openings = accounts.filter("pays AND opening > 0").join(stale, "period", "left_semi")
+        openings = openings.select("holder", "period", "opening")
+        current, before = [accounts.join(stale, "period", "left_anti").drop("opening")], [accounts]
+
+
+def _replay(rows: pa.Table) -> pa.Table:
+    """The accounts of one period, from its steps and the openings that it is to assume."""
+    steps = rows.filter(pc.field("place").is_valid()).sort_by("place")
+    holders = pc.unique(pa.chunked_array([*steps["source"].chunks, *steps["target"].chunks]))
+    sources, targets = (pc.index_in(steps[end], holders).to_numpy() for end in ("source", "target"))
+    assumed = rows["opening"].take(pc.index_in(holders, rows["holder"])).fill_null(0.0)
+    opening = pc.if_else(holders.is_null(), 1.0, assumed).to_numpy().tolist()
+
+    retention, gain = [1.0] * len(holders), [0.0] * len(holders)
+    columns = (sources, targets, steps["keep"].to_numpy(), steps["rate"].to_numpy())
+    for source, target, keep, rate in zip(*(column.tolist() for column in columns)):
+        share = opening[source] * retention[source] + gain[source]
+        gain[target] = keep * gain[target] + rate * share
+        retention[target] *= keep
+
+    # Only the first and the last pool can reach into another period.
+    lasts = pc.starts_with(holders, _ADDRESS).fill_null(False).to_numpy(zero_copy_only=False)
+    lasts[[sources[0], targets[0], sources[-1], targets[-1]]] = True
+    accounts = {
+        "holder": holders,
+        "period": pa.repeat(steps["period"][0], len(holders)),
+        "retention": retention,
+        "gain": gain,
+        "pays": np.bincount(sources, minlength=len(holders)) > 0,
+        "assumed": assumed,
+    }
+    return pa.table(accounts).filter(pc.and_(lasts, holders.is_valid()))
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the openings to accounts that are sorted by holder and period."""
+    previous, closing = None, 0.0
+    for batch in batches:
+        openings = []
+        columns = (batch[name].to_pylist() for name in ("holder", "retention", "gain"))
+        for holder, retention, gain in zip(*columns):
+            openings.append(closing if holder == previous else 0.0)
+            previous, closing = holder, openings[-1] * retention + gain
+        yield batch.append_column("opening", pa.array(openings, pa.float64()))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that one lacks is null there."""
@@ -30,3 +32,20 @@ def lookup(
     )
     same_key = reduce(operator.and_, (F.col(key) == F.col(f"_key_{key}") for key in keys))
     return facts.join(renamed, same_key, how).drop(*(f"_key_{key}" for key in keys))
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are in `wanted`, and a few others, found without shuffling `rows`.
+
+    Put before a join, it makes the shuffle follow a batch instead of all history. It is a Bloom
+    filter with one row per word of 64 bits, so its broadcast has 2 million rows at most, however
+    many keys there are. With 15 million keys it lets 3% of the other rows through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, _SIEVE_WORDS)
+    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (34, 40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -1,41 +1,68 @@
 """Tying fact rows to the outcome of their transaction.
 
-A transaction can be included at several heights, and any row can be delivered again. The
-transaction table is therefore reduced to one row per key first: copies of a hot transaction then
-cost a count, not a product with its facts. It grows with the facts and gets no broadcast hint.
+A transaction can be included at several heights, and any row can be delivered again. Yet nearly
+every transaction has one row, so grouping the table first would shuffle it twice and shrink
+nothing. It is joined as it is, apart from the few transactions with very many rows. Those are
+counted first, so that their copies cost a number and not a product with their facts.
+
+The table grows with the facts and gets no broadcast hint.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.operators.joins import lookup
-
 # What a fact row must share with a successful transaction row.
 ANY_HEIGHT = ("tx_id",)
 SAME_HEIGHT = ("tx_id", "block_height")
 
 SUCCEEDED = "tx_code = 0"
 
+# A transaction with a thousand rows is all but sure to show in the probe. Missing one costs only
+# time: the sums are the same either way.
+_PROBED_SHARE, _MIN_SIGHTINGS, _MAX_HOT_IDS = 0.01, 3, 1000
+
 
 def successes(transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT) -> DataFrame:
-    """One row per key that succeeded; `successes` counts its successful rows, copies included."""
-    return transactions.filter(SUCCEEDED).groupBy(*on).agg(F.count("*").alias("successes"))
+    """The keys that succeeded, in rows whose `successes` add up to their successful rows."""
+    rows = transactions.filter(SUCCEEDED).select(*on)
+    sightings = rows.select("tx_id").sample(_PROBED_SHARE, seed=0).groupBy("tx_id").count()
+    hottest = sightings.filter(F.col("count") >= _MIN_SIGHTINGS).dropna().orderBy(F.desc("count"))
+    single = rows.withColumn("successes", F.lit(1).cast("long"))
+    if not (hot_ids := [row.tx_id for row in hottest.take(_MAX_HOT_IDS)]):
+        return single
+    is_hot = F.col("tx_id").isin(hot_ids)
+    return single.filter(~is_hot).union(rows.filter(is_hot).groupBy(*on).count())
+
+
+def per_success(
+    facts: DataFrame, transactions: DataFrame, on: Sequence[str] | Column = SAME_HEIGHT
+) -> DataFrame:
+    """The facts that succeeded, in rows whose `successes` add up to those of a plain join.
+
+    `on` may also be a condition, for the facts that need the same height where others do not.
+    """
+    return _join(facts, transactions, on, "inner")
 
 
-def with_successes(
+def successful(
     facts: DataFrame, transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT
 ) -> DataFrame:
-    """The facts that succeeded, each with the `successes` a plain join would repeat it by."""
-    return lookup(facts, successes(transactions, on), on)
+    """The facts that succeeded, neither repeated nor deduplicated.
 
+    Spark would repeat this join for each branch of a union. `per_success` joins only once.
+    """
+    return _join(facts, transactions, on, "left_semi")
 
-def successful(
-    facts: DataFrame, transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT
+
+def with_successes(
+    facts: DataFrame, transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT, how: str = "inner"
 ) -> DataFrame:
-    """The facts that succeeded, neither repeated nor deduplicated."""
-    return with_successes(facts, transactions, on).drop("successes")
+    """Each fact once, with the `successes` that a plain join would repeat it by."""
+    numbered = facts.withColumn("_row", F.monotonically_increasing_id())
+    matches = _join(numbered, transactions, on, how).groupBy(numbered.columns)
+    return matches.agg(F.sum("successes").alias("successes")).drop("_row")
 
 
 def settled(facts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -43,10 +70,31 @@ def settled(facts: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Removing copies after the join reuses its partitioning, so the facts are shuffled once.
     """
-    return successful(facts, transactions).distinct()
+    return per_success(facts, transactions).drop("successes").distinct()
 
 
 def flag_settled(facts: DataFrame, transactions: DataFrame) -> DataFrame:
     """All facts, with `settled`: whether they succeeded at their own height."""
-    marks = successes(transactions).select(*SAME_HEIGHT, F.lit(True).alias("settled"))
-    return lookup(facts, marks, SAME_HEIGHT, "left").withColumn("settled", F.isnotnull("settled"))
+    counted = with_successes(facts, transactions, how="left")
+    return counted.withColumn("settled", F.isnotnull("successes")).drop("successes")
+
+
+def within_heights(transactions: DataFrame, facts: DataFrame) -> DataFrame:
+    """The transactions from the facts' lowest height to their highest, as a filter for the scan.
+
+    Facts of a few months then meet the outcomes of a few months, not those of all time.
+    """
+    lowest, highest = facts.agg(F.min("block_height"), F.max("block_height")).first()
+    return transactions.filter(F.col("block_height").between(F.lit(lowest), F.lit(highest)))
+
+
+def _join(
+    facts: DataFrame, transactions: DataFrame, on: Sequence[str] | Column, how: str
+) -> DataFrame:
+    is_conditional = isinstance(on, Column)
+    keys = SAME_HEIGHT if is_conditional else on
+    outcomes = successes(transactions, keys).withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key) == F.col(f"_{key}") for key in keys]
+    if is_conditional:
+        same[-1] |= ~on
+    return facts.join(outcomes, same, how).drop(*(f"_{key}" for key in keys))

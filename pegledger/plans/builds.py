@@ -1,7 +1,7 @@
 """One call per model: build it with what it reads, run its checks, and return the stored rows.
 
 Each takes the location of the raw tables. Without a `warehouse`, the model is stored in a new one
-under the shared checkpoint folder.
+under the shared checkpoint folder. Without a `run_time`, the build goes by the clock.
 """
 
 from datetime import datetime
@@ -9,23 +9,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegledger.functions.dates import utc
 from pegledger.plans.checks import check_report, require_passed, run_checks
 from pegledger.plans.models import MODELS, declared_checks, select_models
 from pegledger.plans.runner import control_totals, run_models
 from pegledger.plans.warehouse import Warehouse
 from pegledger.sources import Sources
 
-# The last daily run of the period that these jobs report on unless told otherwise.
-REPORTING_TIME = utc("2025-06-30 08:00")
-
 
 def build_model(
     name: str,
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_time: datetime = REPORTING_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Build a model and its upstream models, check them, and read the model back."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -105,7 +101,7 @@ def build_all_models(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_time: datetime = REPORTING_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Build all seventeen models, and return each one's row count and control total."""
     warehouse, models = warehouse or Warehouse.scratch(spark), select_models()
@@ -117,7 +113,7 @@ def run_declared_checks(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_time: datetime = REPORTING_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the models that declare checks, and report every check. Raises if any fails."""
     warehouse = warehouse or Warehouse.scratch(spark)

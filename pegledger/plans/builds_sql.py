@@ -65,7 +65,7 @@ def ledger(changes: str, *measures: str) -> str:
 USDC_CIRCULATING_SUPPLY_DAILY = ledger(USDC_CHANGES, "minted", "burned")
 USDN_CIRCULATING_SUPPLY = ledger(USDN_CHANGES, "minted", "burned", "yield")
 
-USDC_CIRCULATING_SUPPLY = f"""
+USDC_SNAPSHOT = f"""
     WITH per_type AS (
         SELECT event_type, {USDC_MINT} AS is_mint, sum({COIN_AMOUNT}) AS total
         FROM message_events WHERE {USDC_MINT} OR {USDC_BURN} GROUP BY ALL
@@ -148,7 +148,7 @@ def block_counts(run_time: str, days: int) -> str:
         WHERE block_date >= TIMESTAMP '{run_time}' - INTERVAL {days} DAYS GROUP BY ALL"""
 
 
-BLOCK_TX_COUNTS_VIEW = block_counts(REPORTING_TIME, 1)
+LAST_DAY_BLOCK_COUNTS = block_counts(REPORTING_TIME, 1)
 
 # Each model's materialization, control column, and rows after a first build.
 FIRST_BUILD = {
@@ -163,13 +163,13 @@ FIRST_BUILD = {
         USDC_CIRCULATING_SUPPLY_DAILY,
     ),
     "usdn_circulating_supply": ("incremental", "total_circulating", USDN_CIRCULATING_SUPPLY),
-    "usdc_circulating_supply": ("table", "circulating_supply", USDC_CIRCULATING_SUPPLY),
+    "usdc_circulating_supply": ("table", "circulating_supply", USDC_SNAPSHOT),
     "usdc_daily_vol": ("table", "total_daily_volume", USDC_DAILY_VOL),
     "usdn_daily_vol": ("table", "total_daily_volume", USDN_DAILY_VOL),
     "usdc_dau": ("table", "daily_active_users", USDC_DAU),
     "usdn_dau": ("table", "daily_active_users", USDN_DAU),
-    "block_tx_counts_view": ("view", "total_tx_per_block", BLOCK_TX_COUNTS_VIEW),
-    "block_tx_counts_table": ("table", "total_tx_per_block", BLOCK_TX_COUNTS_VIEW),
+    "block_tx_counts_view": ("view", "total_tx_per_block", LAST_DAY_BLOCK_COUNTS),
+    "block_tx_counts_table": ("table", "total_tx_per_block", LAST_DAY_BLOCK_COUNTS),
     **dict.fromkeys(
         ("block_tx_counts_merge", "block_tx_counts_delete_insert", "block_tx_counts_append"),
         ("incremental", "total_tx_per_block", block_counts(REPORTING_TIME, 7)),
@@ -186,7 +186,7 @@ def control_totals(contents: dict[str, str]) -> str:
     )
 
 
-BUILD_ALL_MODELS = control_totals({name: rows for name, (_, _, rows) in FIRST_BUILD.items()})
+FIRST_BUILD_TOTALS = control_totals({name: rows for name, (_, _, rows) in FIRST_BUILD.items()})
 
 
 def _check(model: str, kind: str, columns: str) -> str:
@@ -198,7 +198,7 @@ def _check(model: str, kind: str, columns: str) -> str:
         FROM (SELECT {columns}, count(*) AS n FROM ({FIRST_BUILD[model][2]}) GROUP BY ALL)"""
 
 
-RUN_DECLARED_CHECKS = " UNION ALL ".join(
+FIRST_BUILD_CHECKS = " UNION ALL ".join(
     [
         _check("usdn_daily_mints", "not_null", "date"),
         _check("usdn_daily_burns", "not_null", "date"),

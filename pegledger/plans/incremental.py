@@ -5,53 +5,33 @@ so it can be stopped anywhere and run again.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import exact_only, or_zero, with_tokens
-from pegledger.functions.dates import day_of, month_of, utc
-from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import ANY_HEIGHT, SAME_HEIGHT, successful
+from pegledger.functions.amounts import exact_only, with_tokens
+from pegledger.functions.dates import month_of, utc
+from pegledger.operators.joins import sieve, union_all
+from pegledger.operators.outcomes import ANY_HEIGHT, SAME_HEIGHT, per_success
 from pegledger.operators.series import observed_days
+from pegledger.plans.intake import Intake, covered_through, plan_intake
 from pegledger.reports.supply import CIRCULATING, supply_ledger
 from pegledger.reports.users import (
     USER_DAY,
     activity,
     first_seen,
     user_days,
-    user_report,
     with_cumulative_users,
 )
 from pegledger.reports.volume import report_days, volume_report, volumes_on, with_cumulative
 from pegledger.sources import Sources
 from pegledger.storage.journal import Journal
+from pegledger.storage.scratch import materialize, temporary_steps
 from pegledger.storage.table import Properties, Table
 from pegledger.storage.writers import delete_insert
 from pegledger.tokens import Token
-from pegledger.tokens.rules import Rule, grouped, taken_rows
-
-_INGESTED_THROUGH = "ingested_through"
-
-
-def coverage(sources: Sources) -> Properties:
-    """The property by which a table records the ingestion time that it covers."""
-    through = sources.ingested_through
-    return {_INGESTED_THROUGH: through.isoformat() if through else None}
-
-
-def covered_through(table: Table) -> datetime | None:
-    """The ingestion time that the table records, if any."""
-    recorded = table.properties().get(_INGESTED_THROUGH)
-    return utc(recorded) if recorded else None
-
-
-def resume_point(table: Table, sources: Sources) -> datetime | None:
-    """The ingestion time that the table covers, if it is known and the sources reach it."""
-    covered, end = covered_through(table), sources.ingested_through
-    return covered if covered and end and covered <= end else None
+from pegledger.tokens.rules import Rule, grouped, taken_keys, taken_rows
 
 
 def refresh_ledger(
@@ -69,17 +49,18 @@ def refresh_ledger(
     closed_through, opening = _last_closed_day(table, reopen_days)
     if closed_through:
         changes = changes.filter(F.col("date") > utc(closed_through))
-    batch = with_tokens(supply_ledger(changes, token, opening or 0))
+    batch = with_tokens(supply_ledger(changes, token, opening))
     delete_insert(table, batch, ["date"], properties=properties)
 
 
-def _last_closed_day(ledger: Table, reopen_days: int) -> tuple[date | None, Decimal | None]:
+def _last_closed_day(ledger: Table, reopen_days: int) -> tuple[date | None, Column | None]:
     if not ledger.exists():
         return None, None
     cut_off = F.date_sub(F.max("date").over(Window.partitionBy()), reopen_days)
     balance = F.max_by(CIRCULATING, F.when(F.col("date") <= F.col("cut_off"), F.col("date")))
     days = ledger.read().withColumn("cut_off", cut_off)
-    return tuple(days.agg(F.max("cut_off"), balance).first())
+    day, amount = days.agg(F.max("cut_off"), balance).first()
+    return day, amount and F.struct(*(F.lit(v).alias(part) for part, v in amount.asDict().items()))
 
 
 def restate_volume(
@@ -90,34 +71,27 @@ def restate_volume(
     Later days keep their volumes and take the correction into their cumulative volume. A table
     that does not say what it covers is built in full, and the result is None.
     """
-    tables = [*_tables_read_by(token.volume_rules), "block_events"]
-    sources = sources.pinned(tables, covered_through(table))
-    covered, properties = resume_point(table, sources), {**(properties or {}), **coverage(sources)}
-    if covered is None:
-        table.replace(with_tokens(volume_report(sources, token)), properties)
+    intake = plan_intake(table, sources, tables_read_by(token.volume_rules, "block_events"))
+    properties = {**(properties or {}), **intake.properties}
+    if intake.after is None:
+        table.replace(with_tokens(volume_report(intake.sources, token)), properties)
         return None
     stored = exact_only(table.read())
-    days = _days_to_restate(stored, sources, token, covered)
+    days = _days_to_restate(stored, intake, token)
     kept = stored.filter(~F.col("date").isin(days))
-    report = with_cumulative(union_all([kept, volumes_on(sources, token, days)]))
+    report = with_cumulative(union_all([kept, volumes_on(intake.sources, token, days)]))
     table.replace(with_tokens(report), properties)
     return days
 
 
-def _days_to_restate(
-    stored: DataFrame, sources: Sources, token: Token, covered: datetime
-) -> list[date]:
+def _days_to_restate(stored: DataFrame, intake: Intake, token: Token) -> list[date]:
     """The listed days with a new row or a newly successful old one, and the newly listed days."""
-    old, new = sources.as_of(covered), sources.arrived_after(covered)
-    per_table = grouped(token.volume_rules, "source")
+    new, per_table = intake.new, grouped(token.volume_rules, "source")
     touched = [observed_days(taken_rows(new, rules)) for rules in per_table]
     if checked := [rule for rule in token.volume_rules if rule.success]:
-        # Only ids and times are read from the old rows. Their payloads stay on disk.
-        old_rows = union_all(
-            taken_rows(old, rules).select("tx_id", day_of().alias("date"))
-            for rules in grouped(checked, "source")
-        )
-        touched.append(successful(old_rows, new.transactions(), ANY_HEIGHT).select("date"))
+        # An outcome can settle a row of any age. Old ids are scanned for that, but not shuffled.
+        suspects = sieve(taken_keys(intake.old, checked), new.transactions(), ANY_HEIGHT)
+        touched.append(per_success(suspects, new.transactions(), ANY_HEIGHT).select("date"))
     marks = {"touched": union_all(touched), "listed": stored, "blocks": report_days(new, token)}
     days = (
         union_all(days.select("date", F.lit(True).alias(mark)) for mark, days in marks.items())
@@ -132,63 +106,65 @@ def refresh_users(
     report: Table, sources: Sources, token: Token, properties: Properties | None = None
 ) -> None:
     """Take the activity that newly arrived rows bring into a stored user report."""
-    sources = sources.pinned(_tables_read_by(token.activity_rules), covered_through(report))
-    covered = resume_point(report, sources)
-    if covered is None and covered_through(report):
+    intake = plan_intake(report, sources, tables_read_by(token.activity_rules))
+    if intake.after is None and covered_through(report):
         # The report is ahead of these sources. Without its properties it starts over.
         report.replace(report.read())
-    active = _activity_after(sources, token, covered) if covered else activity(sources, token)
-    add_activity(report, active, {**(properties or {}), **coverage(sources)})
+    active = _new_activity(intake, token) if intake.after else activity(intake.sources, token)
+    add_activity(report, active, {**(properties or {}), **intake.properties})
 
 
-def _activity_after(sources: Sources, token: Token, covered: datetime) -> DataFrame:
+def _new_activity(intake: Intake, token: Token) -> DataFrame:
     """The activity of new rows, and of old rows whose transaction has only now arrived."""
-    old, new = sources.as_of(covered), sources.arrived_after(covered)
+    old, new, sources = intake.old, intake.new, intake.sources
     checked = [rule for rule in token.activity_rules if rule.success]
     if not checked:
         return activity(new, token)
     if all(rule.success == SAME_HEIGHT for rule in checked):
         # Partners share a height, so nothing below the lowest new row can find one.
-        heights = union_all(new.read(n).select("block_height") for n in _tables_read_by(checked))
+        heights = union_all(new.read(n).select("block_height") for n in tables_read_by(checked))
         lowest = heights.agg(F.min("block_height")).first()[0]
         old, sources = old.from_height(lowest), sources.from_height(lowest)
+    outcomes = sieve(sources.transactions(), taken_keys(new, checked), ANY_HEIGHT)
     return union_all(
         [
-            activity(new, token, transactions=sources.transactions()),
+            activity(new, token, transactions=outcomes),
             activity(old, token, checked, transactions=new.transactions()),
         ]
     )
 
 
+@temporary_steps()
 def add_activity(report: Table, active: DataFrame, properties: Properties | None = None) -> None:
-    """Add activity of any age to a user report, which keeps each address's days in a journal."""
-    seen = Journal(report, "user_days", USER_DAY, "month", "activity_date")
-    fresh = seen.record(user_days(active).withColumn("month", month_of("activity_date")))
-    if seen.step == 1:
-        updated = user_report(fresh)
-    else:
-        counts = (or_zero(F.sum(name)).alias(name) for name in ("daily_active_users", "new_users"))
-        parts = union_all([report.read(), _user_changes(fresh, seen.earlier())])
-        updated = with_cumulative_users(parts.groupBy("date").agg(*counts))
-    report.replace(updated, {**(properties or {}), **seen.completed})
-
-
-def _user_changes(fresh: DataFrame, counted: DataFrame) -> DataFrame:
-    """What new user days add to each date's counts.
-
-    Only their addresses are looked up. One whose new day is earlier than its first so far moves
-    from the new users of the one day to those of the other.
-    """
-    known = first_seen(counted.join(fresh, "user_address", "left_semi"))
-    moved = (
-        first_seen(fresh)
-        .join(known.toDF("user_address", "formerly"), "user_address", "left")
-        .filter("formerly IS NULL OR first_seen_date < formerly")
-        .selectExpr("stack(2, first_seen_date, 1, formerly, -1) AS (date, new_users)")
-        .filter("date IS NOT NULL")
-    )
-    return union_all([fresh.selectExpr("activity_date AS date", "1 AS daily_active_users"), moved])
+    """Add activity of any age to a user report, which keeps two journals.
 
-
-def _tables_read_by(rules: Sequence[Rule]) -> list[str]:
-    return sorted({"chain_transactions", *(rule.source for rule in rules)})
+    One has each address's days, and is searched only around the batch's own. The other gets a row
+    only when an address is new or its first day moves earlier, and is sorted by address.
+    """
+    days = Journal(report, "user_days", USER_DAY, "month", "activity_date")
+    firsts = Journal(report, "first_days", ["first_seen_date"], "month", "user_address")
+    fresh = days.record(user_days(active).withColumn("month", month_of("activity_date")))
+    moved = first_seen(fresh).withColumn("formerly", F.lit(None).cast("date"))
+    parts = [fresh.selectExpr("activity_date AS date", "1 AS daily_active_users")]
+    if days.step > 1:
+        moved = materialize(_moved_earlier(first_seen(fresh), firsts.earlier()))
+        parts.append(report.read())
+    firsts.note(moved.drop("formerly").withColumn("month", month_of("first_seen_date")))
+    parts += [moved.selectExpr("stack(2, first_seen_date, 1, formerly, -1) AS (date, new_users)")]
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("daily_active_users", "new_users"))
+    daily = union_all(parts).filter("date IS NOT NULL").groupBy("date").agg(*counts)
+    report.replace(with_cumulative_users(daily), {**(properties or {}), **days.completed})
+
+
+def _moved_earlier(candidates: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The addresses that are new, or whose first day is now earlier than it was `formerly`."""
+    known = sieve(recorded, candidates, ["user_address"]).groupBy("user_address")
+    return candidates.join(
+        known.agg(F.min("first_seen_date").alias("formerly")), "user_address", "left"
+    ).filter("formerly IS NULL OR first_seen_date < formerly")
+
+
+def tables_read_by(rules: Sequence[Rule], *others: str) -> tuple[str, ...]:
+    """The raw tables behind some rules, and any others that are named."""
+    outcomes = ["chain_transactions"] if any(rule.success for rule in rules) else []
+    return tuple(sorted({*outcomes, *others, *(rule.source for rule in rules)}))

@@ -6,16 +6,17 @@ from typing import Literal
 
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import exact, exact_only, with_tokens
+from pegledger.functions.amounts import exact_only, with_tokens
 from pegledger.operators.joins import union_all
+from pegledger.operators.series import observed_days
 from pegledger.plans.checks import Check
 from pegledger.plans.incremental import (
-    coverage,
     refresh_ledger,
     refresh_users,
     restate_volume,
-    resume_point,
+    tables_read_by,
 )
+from pegledger.plans.intake import plan_intake
 from pegledger.plans.run import Run
 from pegledger.reports import blocks, supply, users, volume
 from pegledger.storage.table import Table
@@ -25,12 +26,17 @@ from pegledger.tokens import USDC, USDN, SupplyFlow, Token
 
 @dataclass(frozen=True, kw_only=True)
 class Model:
-    """A named result. The sum of `control_column` is its total for reconciling runs."""
+    """A named result, with one row per `key`, made from raw `tables` and `upstream` models.
+
+    The sum of `control_column` is its total for reconciling runs.
+    """
 
     name: str
     materialization: Literal["view", "table", "incremental"]
     write: Callable[[Run, Table], None]
     control_column: str
+    key: tuple[str, ...] = ("date",)
+    tables: tuple[str, ...] = ()
     upstream: tuple[str, ...] = ()
     supply_flows: tuple[SupplyFlow, ...] = ()
     partition_by: str | None = None
@@ -39,21 +45,28 @@ class Model:
 
 def staging_model(token: Token, flow: SupplyFlow, *checks: Check) -> Model:
     """The daily sums of one supply flow."""
-    column = f"{token.symbol}_{flow.measure}"
 
     def write(run: Run, table: Table) -> None:
-        covered = resume_point(table, run.event_logs) if run.refresh.updates_in_place else None
-        days = supply.staged_flow(run.event_totals(flow.source, covered), token, flow)
-        if covered:
-            both = days.unionByName(exact_only(table.read()))
-            days = both.groupBy("date").agg(F.sum(exact(column)).alias(exact(column)))
-        table.replace(with_tokens(days), {**run.properties, **coverage(run.event_logs)})
+        if not run.refresh.updates_in_place:
+            rows = supply.staged_flow(run.event_totals(flow.source), token, flow)
+            table.replace(with_tokens(rows), run.properties)
+            return
+        intake, days, kept = plan_intake(table, run.sources, [flow.source]), None, []
+        if intake.after:
+            # One row per day.
+            touched = observed_days(intake.new.read(flow.source)).collect()
+            days = frozenset(row.date for row in touched)
+            kept = [exact_only(table.read()).filter(~F.to_date("date").isin(sorted(days)))]
+        totals = run.event_totals(flow.source, intake.sources.ingested_through, days)
+        rows = union_all([supply.staged_flow(totals, token, flow), *kept])
+        table.replace(with_tokens(rows), {**run.properties, **intake.properties})
 
     return Model(
         name=flow.name,
         materialization="table",
         write=write,
-        control_column=column,
+        control_column=f"{token.symbol}_{flow.measure}",
+        tables=(flow.source,),
         supply_flows=(flow,),
         checks=checks,
     )
@@ -94,6 +107,8 @@ def snapshot_model(name: str, token: Token, *checks: Check) -> Model:
         materialization="table",
         write=write,
         control_column="circulating_supply",
+        key=(),
+        tables=tables_read_by(token.supply),
         supply_flows=token.supply,
         checks=checks,
     )
@@ -113,6 +128,7 @@ def volume_model(token: Token) -> Model:
         materialization="table",
         write=write,
         control_column="total_daily_volume",
+        tables=tables_read_by(token.volume_rules, "block_events"),
     )
 
 
@@ -130,6 +146,7 @@ def users_model(token: Token) -> Model:
         materialization="table",
         write=write,
         control_column="daily_active_users",
+        tables=tables_read_by(token.activity_rules),
     )
 
 
@@ -137,11 +154,17 @@ def block_view_model(name: str) -> Model:
     """Recent transactions per block, evaluated on every read."""
 
     def write(run: Run, _: Table) -> None:
-        query = blocks.recent_block_counts_query(run.sources, run.time, run.refresh.lookback_days)
+        time = run.warehouse.clock() if run.follows_clock else f"TIMESTAMP '{run.time.isoformat()}'"
+        query = blocks.recent_block_counts_query(run.sources, time, run.refresh.lookback_days)
         run.warehouse.store_view(name, query, run.properties)
 
     return Model(
-        name=name, materialization="view", write=write, control_column="total_tx_per_block"
+        name=name,
+        materialization="view",
+        write=write,
+        control_column="total_tx_per_block",
+        key=blocks.BLOCK_KEY,
+        tables=("evm_transactions",),
     )
 
 
@@ -163,6 +186,8 @@ def block_table_model(name: str, strategy: Callable[..., None] | None = None) ->
         materialization="incremental" if strategy else "table",
         write=write,
         control_column="total_tx_per_block",
+        key=blocks.BLOCK_KEY,
+        tables=("evm_transactions",),
         partition_by="block_date",
         checks=(Check("unique_combination", blocks.BLOCK_KEY),) if strategy else (),
     )

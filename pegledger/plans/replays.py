@@ -6,16 +6,20 @@ empty warehouse in the shared checkpoint folder.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pegledger.clock import clock_set_to
 from pegledger.functions.dates import utc
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.operators.joins import union_all
+from pegledger.plans import builds
 from pegledger.plans.checks import require_passed, run_checks
+from pegledger.plans.drift import audit_drift
 from pegledger.plans.incremental import restate_volume
-from pegledger.plans.models import declared_checks, select_models
+from pegledger.plans.models import block_view_model, declared_checks, select_models
 from pegledger.plans.run import Refresh
 from pegledger.plans.runner import control_totals, run_models
 from pegledger.plans.warehouse import Warehouse
@@ -24,12 +28,16 @@ from pegledger.tokens import USDC, USDN
 
 Schedule = Sequence[datetime | None]
 
+# The last daily run of the period that replays cover unless told otherwise.
+REPORTING_TIME = utc("2025-06-30 08:00")
+
 # Default schedules. Their runs fall in the ingestion backlogs of March, May and June 2025.
 LEDGER_RUNS = (utc("2025-03-05 08:00"), utc("2025-05-14 08:00"), None)
 USER_RUNS = (utc("2025-05-14 08:00"), utc("2025-06-25 08:00"), None)
 VOLUME_RUN = utc("2025-06-25 08:00")
 DAILY_RUNS = (utc("2025-06-29 08:00"), REPORTING_TIME)
 BLOCK_RUNS = (utc("2025-06-29 08:00"), utc("2025-06-30 00:00"), REPORTING_TIME)
+VIEW_READS = (utc("2025-06-28 08:00"), utc("2025-06-30 00:00"), REPORTING_TIME)
 
 
 def replay(sources: Sources, name: str, runs: Schedule, **refresh: int) -> Warehouse:
@@ -48,6 +56,48 @@ def replayed(sources: Sources, name: str, runs: Schedule, **refresh: int) -> Dat
     return replay(sources, name, runs, **refresh).read(name)
 
 
+def usdc_supply_at(
+    spark: SparkSession, source_dir: str, run_time: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The one-row USDC supply snapshot, as a run at a past time stamps it."""
+    return builds.usdc_circulating_supply(spark, source_dir, run_time=run_time)
+
+
+def block_view_at(
+    spark: SparkSession, source_dir: str, run_time: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The view of the last day's transactions per block, fixed to a past time."""
+    return builds.block_tx_counts_view(spark, source_dir, run_time=run_time)
+
+
+def all_models_at(
+    spark: SparkSession, source_dir: str, run_time: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The control totals of all seventeen models after a first build at a past time."""
+    return builds.build_all_models(spark, source_dir, run_time=run_time)
+
+
+def declared_checks_at(
+    spark: SparkSession, source_dir: str, run_time: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The outcome of every declared check after a first build at a past time."""
+    return builds.run_declared_checks(spark, source_dir, run_time=run_time)
+
+
+def sliding_lookback_view(
+    spark: SparkSession, source_dir: str, reads: Sequence[datetime] = VIEW_READS
+) -> DataFrame:
+    """Publish the block view once, without a time, and read it with the clock set to each time."""
+    name = "sliding_block_tx_counts"
+    run_models(Sources(spark, source_dir), Warehouse.scratch(spark), [block_view_model(name)])
+
+    def read_at(moment: datetime) -> DataFrame:
+        with clock_set_to(spark, moment):
+            return spark.table(name).select(F.lit(utc(moment)).alias("read_at"), "*")
+
+    return union_all(map(read_at, reads))
+
+
 def usdc_supply_incremental(
     spark: SparkSession, source_dir: str, runs: Schedule = LEDGER_RUNS
 ) -> DataFrame:
@@ -170,5 +220,21 @@ def scheduled_daily_run(
     return control_totals(warehouse, models)
 
 
+def model_drift_audit(
+    spark: SparkSession, source_dir: str, runs: Sequence[datetime] = DAILY_RUNS
+) -> DataFrame:
+    """How the tables that daily runs leave in production differ from a fresh development build.
+
+    The differing rows are stored beside the fresh build, as `model_drift`.
+    """
+    sources, models = Sources(spark, source_dir), select_models()
+    production = Warehouse.scratch(spark)
+    development = replace(production, production=False)
+    for run_time in runs:
+        run_models(sources.as_of(run_time), production, models, run_time)
+    run_models(sources, development, models, runs[-1])
+    return audit_drift(production, development, models, development.table("model_drift"))
+
+
 def _beside_previous(now: DataFrame, before: DataFrame, column: str) -> DataFrame:
     return now.join(before.select("date", F.col(column).alias("previous_total")), "date", "left")

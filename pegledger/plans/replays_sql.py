@@ -3,8 +3,12 @@
 from pegledger.plain_sql import as_of
 from pegledger.plans.builds_sql import (
     FIRST_BUILD,
+    FIRST_BUILD_CHECKS,
+    FIRST_BUILD_TOTALS,
+    LAST_DAY_BLOCK_COUNTS,
     USDC_CHANGES,
     USDC_DAILY_VOL,
+    USDC_SNAPSHOT,
     USDN_CHANGES,
     USDN_CIRCULATING_SUPPLY,
     USDN_DAU,
@@ -18,6 +22,16 @@ _DAILY_RUNS = ("2025-06-29 08:00:00", "2025-06-30 08:00:00")
 _BLOCK_RUNS = ("2025-06-29 08:00:00", "2025-06-30 00:00:00", "2025-06-30 08:00:00")
 _USDC, _USDN = ("minted", "burned"), ("minted", "burned", "yield")
 
+USDC_SUPPLY_AT = USDC_SNAPSHOT
+BLOCK_VIEW_AT = LAST_DAY_BLOCK_COUNTS
+ALL_MODELS_AT = FIRST_BUILD_TOTALS
+DECLARED_CHECKS_AT = FIRST_BUILD_CHECKS
+
+SLIDING_LOOKBACK_VIEW = " UNION ALL ".join(
+    f"SELECT TIMESTAMP '{clock}' AS read_at, * FROM ({block_counts(clock, 1)})"
+    for clock in ("2025-06-28 08:00:00", "2025-06-30 00:00:00", "2025-06-30 08:00:00")
+)
+
 
 def _changes_kept(changes: str, runs: tuple[str | None, ...], reopen_days: int = 0) -> str:
     """The changes that a ledger includes after the runs."""
@@ -67,13 +81,39 @@ BLOCK_TX_COUNTS_DELETE_INSERT = _counts_kept(_BLOCK_RUNS, "arg_max")
 BLOCK_TX_COUNTS_APPEND = _counts_kept(_BLOCK_RUNS, "arg_min")
 BLOCK_TX_COUNTS_WIDE_LOOKBACK = _counts_kept(_DAILY_RUNS, "arg_max", lookback_days=2)
 
-SCHEDULED_DAILY_RUN = control_totals(
-    {name: as_of(_DAILY_RUNS[-1], rows) for name, (_, _, rows) in FIRST_BUILD.items()}
-    | {
-        "usdc_circulating_supply_daily": ledger(_changes_kept(USDC_CHANGES, _DAILY_RUNS), *_USDC),
-        "usdn_circulating_supply": ledger(_changes_kept(USDN_CHANGES, _DAILY_RUNS), *_USDN),
-        "block_tx_counts_merge": _counts_kept(_DAILY_RUNS, "arg_max"),
-        "block_tx_counts_delete_insert": _counts_kept(_DAILY_RUNS, "arg_max"),
-        "block_tx_counts_append": _counts_kept(_DAILY_RUNS, "arg_min"),
-    }
+_PRODUCTION = {name: as_of(_DAILY_RUNS[-1], rows) for name, (_, _, rows) in FIRST_BUILD.items()} | {
+    "usdc_circulating_supply_daily": ledger(_changes_kept(USDC_CHANGES, _DAILY_RUNS), *_USDC),
+    "usdn_circulating_supply": ledger(_changes_kept(USDN_CHANGES, _DAILY_RUNS), *_USDN),
+    "block_tx_counts_merge": _counts_kept(_DAILY_RUNS, "arg_max"),
+    "block_tx_counts_delete_insert": _counts_kept(_DAILY_RUNS, "arg_max"),
+    "block_tx_counts_append": _counts_kept(_DAILY_RUNS, "arg_min"),
+}
+
+SCHEDULED_DAILY_RUN = control_totals(_PRODUCTION)
+
+
+def _drift(name: str) -> str:
+    """One model's drift. All its other columns are numbers, of which the counts are small."""
+    key, day = ("block_number, block_date", "block_date") if "block" in name else ("date", "date")
+    if name == "usdc_circulating_supply":
+        key, day = "updated_at", "NULL"
+    numbers = f"SELECT {key}, list_value(*COLUMNS(* EXCLUDE ({key})))"
+    return f"""
+        SELECT '{name}' AS model, count(*) FILTER (fresh IS NULL) AS only_production,
+            count(*) FILTER (kept IS NULL) AS only_development,
+            count(*) FILTER (paired AND NOT alike) AS changed,
+            count(*) FILTER (paired AND alike) AS unchanged,
+            min({day}::DATE) FILTER (NOT (paired AND alike)) AS first_drift_date
+        FROM (
+            SELECT *, kept IS NOT NULL AND fresh IS NOT NULL AS paired, list_bool_and([
+                coalesce(abs(p[1] - p[2]) <= 1e-9 * greatest(abs(p[1]), abs(p[2])),
+                    p[1] IS NULL AND p[2] IS NULL)
+                FOR p IN list_zip(kept, fresh)]) AS alike
+            FROM ({numbers} AS kept FROM ({_PRODUCTION[name]}))
+            FULL JOIN ({numbers} AS fresh FROM ({FIRST_BUILD[name][2]})) USING ({key})
+        )"""
+
+
+MODEL_DRIFT_AUDIT = " UNION ALL ".join(
+    _drift(name) for name, (kind, _, _) in FIRST_BUILD.items() if kind != "view"
 )

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from pegledger.clock import now
 from pegledger.functions.dates import utc
-from pegledger.plans.incremental import covered_through
 from pegledger.plans.warehouse import Warehouse
 from pegledger.reports.supply import event_totals
 from pegledger.sources import Sources
@@ -26,8 +26,7 @@ class Refresh:
     backfill_days: the same for their first build and their full refresh.
     reopen_days: how many of a supply ledger's latest stored days are recomputed.
     new_rows_only: update the staging, volume and user tables from newly ingested rows instead of
-        rebuilding them. The results are the same, as long as no row appears with an `ingested_at`
-        that an earlier run has already passed.
+        rebuilding them. The results are the same, also if old rows have been delivered again.
     """
 
     full: bool = False
@@ -43,26 +42,25 @@ class Refresh:
 
 
 class Run:
-    """The inputs of a run. `flows` lists a supply flow once for each model that will read it."""
+    """The inputs of a run. `flows` lists a supply flow once for each model that will read it.
+
+    Without a `run_time`, the run goes by the clock, and so does every read of a view it publishes.
+    """
 
     def __init__(
         self,
         sources: Sources,
         warehouse: Warehouse,
-        run_time: datetime,
+        run_time: datetime | None,
         refresh: Refresh,
         flows: Sequence[SupplyFlow] = (),
     ):
         self.sources, self.warehouse, self.refresh = sources, warehouse, refresh
-        self.time = utc(run_time)
-        self.event_logs = sources
-        if refresh.new_rows_only and flows:
-            # An update has to know where its input ends, so that the next one can start there.
-            reached = covered_through(warehouse.table(flows[0].name))
-            self.event_logs = sources.pinned((flow.source for flow in flows), reached)
+        self.follows_clock = run_time is None
+        self.time = utc(run_time or now(sources.spark))
         self._flows = flows
         self._locks = {flow.source: Lock() for flow in flows}
-        self._totals: dict[tuple[str, datetime | None], DataFrame] = {}
+        self._totals: dict[tuple, DataFrame] = {}
 
     @property
     def properties(self) -> Properties:
@@ -73,11 +71,13 @@ class Run:
         """Whether an earlier attempt at this same run completed the table."""
         return self.properties.items() <= table.properties().items()
 
-    def event_totals(self, source: str, after: datetime | None = None) -> DataFrame:
+    def event_totals(
+        self, source: str, through: datetime | None = None, days: frozenset[date] | None = None
+    ) -> DataFrame:
         """The daily totals of one event log, which is scanned once for all models of the run."""
-        readers = [flow for flow in self._flows if flow.source == source]
+        readers, key = [f for f in self._flows if f.source == source], (source, through, days)
         with self._locks[source]:
-            if (source, after) not in self._totals:
-                totals = event_totals(self.event_logs.arrived_after(after), dict.fromkeys(readers))
-                self._totals[source, after] = materialize(totals) if len(readers) > 1 else totals
-            return self._totals[source, after]
+            if key not in self._totals:
+                totals = event_totals(self.sources.as_of(through), dict.fromkeys(readers), days)
+                self._totals[key] = materialize(totals) if len(readers) > 1 else totals
+            return self._totals[key]

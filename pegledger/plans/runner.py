@@ -7,7 +7,7 @@ from datetime import datetime
 from graphlib import TopologicalSorter
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegledger.operators.joins import union_all
@@ -47,7 +47,7 @@ def run_models(
     sources: Sources,
     warehouse: Warehouse,
     models: Sequence[Model],
-    run_time: datetime,
+    run_time: datetime | None = None,
     refresh: Refresh = Refresh(),
     resume: bool = False,
     threads: int = THREADS,
@@ -57,7 +57,11 @@ def run_models(
     A failed model keeps its earlier table and its dependants are skipped; the rest are built, and
     then `RunFailedError` is raised. Repeating a run is harmless. With `resume` it is also quick:
     models that already record this run are left alone. Production tables are compacted.
+
+    A missing column would read as null and quietly empty a report, so the schemas of all raw tables
+    that the models read are checked before anything is written.
     """
+    in_parallel(sources.spark, sources.validate, sorted({n for m in models for n in m.tables}))
     flows = [flow for model in models for flow in model.supply_flows]
     run = Run(sources, warehouse, run_time, refresh, flows)
     by_name = {model.name: model for model in models}
@@ -99,15 +103,19 @@ def control_totals(warehouse: Warehouse, models: Iterable[Model]) -> DataFrame:
     """The row count and control total that a reader finds in each model.
 
     Totals are summed as decimals, so that equal tables give equal totals to the last digit.
+    Only values too large for that are summed as doubles.
     """
+
+    def total(column: str) -> Column:
+        exact = F.try_sum(F.col(column).try_cast("decimal(38,9)")).cast("double")
+        return F.when(F.max(F.abs(column)) < 1e18, exact).otherwise(F.sum(column))
+
     return union_all(
         warehouse.read(model.name).agg(
             F.lit(model.name).alias("model"),
             F.lit(model.materialization).alias("materialization"),
             F.count("*").alias("row_count"),
-            F.sum(F.col(model.control_column).cast("decimal(38,9)"))
-            .cast("double")
-            .alias("control_total"),
+            total(model.control_column).alias("control_total"),
         )
         for model in models
     )

@@ -6,9 +6,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pegledger.clock import clock_sql
 from pegledger.functions.amounts import tokens_only
 from pegledger.storage.scratch import scratch_location
 from pegledger.storage.table import Properties, Table
+from pegledger.storage.totals import current_totals
 from pegledger.storage.views import publish_view, quoted, table_query
 
 _VIEW_QUERY = "view_query"
@@ -53,8 +55,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A model as its readers see it."""
         table = self.table(name)
-        query = table.properties().get(_VIEW_QUERY)
-        return self.spark.sql(query) if query else tokens_only(table.read())
+        if query := table.properties().get(_VIEW_QUERY):
+            self.clock()
+            return self.spark.sql(query)
+        return tokens_only(current_totals(table))
+
+    def clock(self) -> str:
+        """SQL for the time of a read. A catalog view outlives sessions, and their clocks too."""
+        own = clock_sql(self.spark)
+        return "current_timestamp()" if self.database else own
 
     def store_view(self, name: str, query: str, properties: Properties) -> None:
         """Publish a view, and store its text, but no rows, for readers in other sessions."""

@@ -1,17 +1,20 @@
 """Measuring how far the reports' rules take them from what settled on the chain."""
 
+import operator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger import chain
 from pegledger.analytics.balances import coin_movements
 from pegledger.functions.addresses import enters_home_domain
 from pegledger.functions.amounts import (
+    amount_of_text,
+    amount_of_units,
+    by_part,
     exact,
     in_tokens,
-    number_or_null,
     or_zero,
     ratio,
     sum_if,
@@ -103,23 +106,30 @@ def usdc_supply_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     flows = with_body(sources.read("message_events").filter(taken), "attribute_value").select(
         *ATTRIBUTE_KEY,
         day_of().alias("date"),
-        (number_or_null(json_scalar(BODY, "$.amount")) * sign).alias("net"),
+        json_scalar(BODY, "$.amount").alias("amount"),
+        sign.alias("sign"),
         json_text(BODY, "$.denom").eqNullSafe(chain.USDC_DENOM).alias("is_usdc"),
     )
     rows = flag_settled(flows, sources.transactions())
     is_settled, is_usdc = F.col("settled"), F.col("is_usdc")
+
+    def net(name: str, times: Column) -> Column:
+        weight = F.col("sign") * times.cast("long")
+        return by_part(lambda part: or_zero(F.sum(part * weight)), "amount").alias(exact(name))
+
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
+        .withColumn("amount", amount_of_text("amount"))
         .groupBy("date")
         .agg(
-            or_zero(F.sum(F.expr("net * copies"))).alias(exact("reported_net")),
-            or_zero(F.sum(F.expr("net * (copies - 1)"))).alias(exact("repeated_net")),
-            sum_if(~is_settled, "net").alias(exact("unsettled_net")),
-            sum_if(is_settled & ~is_usdc, "net").alias(exact("other_denom_net")),
-            sum_if(is_settled & is_usdc, "net").alias(exact("sound_net")),
+            net("reported_net", F.col("copies")),
+            net("repeated_net", F.col("copies") - 1),
+            net("unsettled_net", ~is_settled),
+            net("other_denom_net", is_settled & ~is_usdc),
+            net("sound_net", is_settled & is_usdc),
         )
-        .withColumn(exact("sound_supply"), running_total(exact("sound_net")))
+        .withColumn(exact("sound_supply"), by_part(running_total, exact("sound_net")))
         .transform(in_tokens)
     )
 
@@ -142,12 +152,19 @@ def supply_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     )
     held = coin_movements(sources).select("denom", day_of().alias("date"), "change")
     supply, balances = exact("reported_supply"), exact("sum_of_balances")
+
+    def so_far(part: Column) -> Column:
+        return or_zero(running_total(part, "denom"))
+
     return (
         union_all([*reported, held])
         .groupBy("denom", "date")
-        .agg(or_zero(F.sum("reported")).alias(supply), or_zero(F.sum("change")).alias(balances))
-        .withColumns({name: running_total(name, "denom") for name in (supply, balances)})
-        .withColumn(exact("drift"), F.col(supply) - F.col(balances))
+        .agg(
+            by_part(F.sum, "reported").alias(supply),
+            amount_of_units(F.sum("change")).alias(balances),
+        )
+        .withColumns({name: by_part(so_far, name) for name in (supply, balances)})
+        .withColumn(exact("drift"), by_part(operator.sub, supply, balances))
         .transform(in_tokens)
     )
 

@@ -10,6 +10,8 @@ from pegledger.sources import Sources
 
 BLOCK_KEY = ("block_number", "block_date")
 
+_MICROS_PER_DAY = 86_400 * 10**6
+
 
 def in_lookback(run_time: datetime, days: int) -> Column:
     """Whether `block_date`, read as UTC midnight, is at most `days` days before `run_time`."""
@@ -26,10 +28,14 @@ def recent_block_counts(sources: Sources, run_time: datetime, days: int) -> Data
     return count_per_block(sources.read("evm_transactions").filter(in_lookback(run_time, days)))
 
 
-def recent_block_counts_query(sources: Sources, run_time: datetime, days: int) -> str:
-    """The same as SQL text, which is what a view has to hold."""
+def recent_block_counts_query(sources: Sources, time: str, days: int) -> str:
+    """The same as SQL text, which is what a view has to hold. `time` is SQL too.
+
+    The first date is worked out in UTC whatever the reader's zone, and still reaches the scan.
+    """
+    coming_midnight = f"(unix_micros({time}) + {_MICROS_PER_DAY - 1}) DIV {_MICROS_PER_DAY}"
     return f"""
         SELECT block_number, block_date, count(*) AS total_tx_per_block
         FROM ({sources.sql("evm_transactions")})
-        WHERE block_date >= DATE '{lookback_start(run_time, days)}'
+        WHERE block_date >= date_from_unix_date(int({coming_midnight}) - {days:d})
         GROUP BY ALL"""

@@ -11,17 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger.functions.addresses import is_native
-from pegledger.functions.amounts import to_tokens
 from pegledger.sources import Sources
 from pegledger.tokens import USDC, USDN, Token
-from pegledger.tokens.flows import checked_total, daily_flows
+from pegledger.tokens.flows import checked_tokens, daily_flows
 from pegledger.tokens.rules import Rule, apply_rules
 
 
 def rule_volume(sources: Sources, token: Token, name: str) -> DataFrame:
     """The daily volume of one of the token's volume rules."""
     flows = daily_flows(sources, [_named(token.volume_rules, name)])
-    return flows.select("date", to_tokens(checked_total()).alias("volume"))
+    return flows.select("date", checked_tokens().alias("volume"))
 
 
 def rule_activity(

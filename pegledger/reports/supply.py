@@ -1,14 +1,15 @@
 """How much of a token was minted, burned and accrued, and how much is outstanding."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Collection, Iterable
 from dataclasses import replace
-from datetime import datetime
-from decimal import Decimal
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import add_up, exact, or_zero, sum_if
+from pegledger.functions.amounts import add_up, by_part, exact, or_zero, sum_if
 from pegledger.functions.dates import utc
 from pegledger.operators.joins import union_all
 from pegledger.operators.series import running_total
@@ -29,12 +30,14 @@ def event_rules(flows: Iterable[SupplyFlow]) -> list[SupplyFlow]:
     ]
 
 
-def event_totals(sources: Sources, flows: Iterable[SupplyFlow]) -> DataFrame:
+def event_totals(
+    sources: Sources, flows: Iterable[SupplyFlow], days: Collection[date] | None = None
+) -> DataFrame:
     """The `daily_flows` of each of the flows' event types, from one scan per event log.
 
     Staging tables, ledgers and the snapshot of any number of tokens can all be made from this.
     """
-    return daily_flows(sources, event_rules(flows))
+    return daily_flows(sources, event_rules(flows), days)
 
 
 def staged_flow(totals: DataFrame, token: Token, flow: SupplyFlow) -> DataFrame:
@@ -42,7 +45,7 @@ def staged_flow(totals: DataFrame, token: Token, flow: SupplyFlow) -> DataFrame:
     return (
         totals.filter(F.col("rule").isin(_rule_names(flow)))
         .groupBy(F.col("date").cast("timestamp").alias("date"))
-        .agg(F.sum(checked_total()).alias(_staged_column(token, flow)))
+        .agg(by_part(F.sum, checked_total()).alias(_staged_column(token, flow)))
     )
 
 
@@ -83,20 +86,22 @@ def changes_from_ledger(token: Token, ledger: DataFrame) -> DataFrame:
 def signed_amount(token: Token) -> Column:
     """What a supply change adds to the supply."""
     lowering = [flow.measure for flow in token.supply if flow.sign < 0]
-    return F.when(F.col("measure").isin(lowering), -F.col("amount")).otherwise(F.col("amount"))
+    sign = F.when(F.col("measure").isin(lowering), -1).otherwise(1)
+    return by_part(lambda part: part * sign, "amount")
 
 
-def supply_ledger(changes: DataFrame, token: Token, opening: Decimal | int = 0) -> DataFrame:
+def supply_ledger(changes: DataFrame, token: Token, opening: Column | None = None) -> DataFrame:
     """Each flow, the net flow and the running balance, for every day with a supply event."""
     flows = (
-        sum_if(F.col("measure") == flow.measure, "amount").alias(exact(f"daily_{flow.measure}"))
-        for flow in token.supply
-    )
-    return (
-        changes.groupBy("date")
-        .agg(*flows, or_zero(F.sum(signed_amount(token))).alias(NET_FLOW))
-        .withColumn(CIRCULATING, running_total(NET_FLOW) + F.lit(opening))
+        by_part(partial(sum_if, F.col("measure") == name), "amount").alias(exact(f"daily_{name}"))
+        for name in (flow.measure for flow in token.supply)
     )
+    net_flow = by_part(lambda part: or_zero(F.sum(part)), signed_amount(token))
+    balance = by_part(running_total, NET_FLOW)
+    if opening is not None:
+        balance = by_part(operator.add, balance, opening)
+    days = changes.groupBy("date").agg(*flows, net_flow.alias(NET_FLOW))
+    return days.withColumn(CIRCULATING, balance)
 
 
 def full_ledger(sources: Sources, token: Token) -> DataFrame:
@@ -110,17 +115,22 @@ def supply_snapshot(totals: DataFrame, token: Token, run_time: datetime) -> Data
     A total is null while any of its event types has no usable amount: a history that lacks one
     side of a renaming is incomplete, and should not pass for a supply.
     """
-    sums = {flow: add_up(all_time_totals(flow)) for flow in token.supply}
+
+    def net(*parts: Column) -> Column:
+        return add_up(part * flow.sign for part, flow in zip(parts, token.supply))
+
+    sums = {f: by_part(lambda *parts: add_up(parts), *all_time_totals(f)) for f in token.supply}
     return totals.agg(
         F.lit(utc(run_time)).alias("updated_at"),
         *(total.alias(exact(f"total_{flow.measure}")) for flow, total in sums.items()),
-        add_up(total * f.sign for f, total in sums.items()).alias(exact("circulating_supply")),
+        by_part(net, *sums.values()).alias(exact("circulating_supply")),
     )
 
 
 def all_time_totals(flow: SupplyFlow) -> list[Column]:
     """Aggregates over `event_totals`: the sum of each of the flow's event types."""
-    return [F.sum(F.when(F.col("rule") == name, checked_total())) for name in _rule_names(flow)]
+    totals = (F.when(F.col("rule") == name, checked_total()) for name in _rule_names(flow))
+    return [by_part(F.sum, total) for total in totals]
 
 
 def _rule_names(flow: SupplyFlow) -> list[str]:

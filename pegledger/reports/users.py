@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegledger.functions.addresses import is_native
 from pegledger.operators.series import running_total
 from pegledger.sources import Sources
-from pegledger.tokens import Token
-from pegledger.tokens.rules import Rule, apply_rules
+from pegledger.tokens import STABLECOINS, Token
+from pegledger.tokens.rules import Rule, apply_rules, tagged, with_token
 
 USER_DAY = ("activity_date", "user_address")
 
+_AS_ACTIVITY = dict(zip(("date", "value"), USER_DAY))
+
 
 def activity(
     sources: Sources,
@@ -20,15 +22,25 @@ def activity(
     rules: Sequence[Rule] | None = None,
     transactions: DataFrame | None = None,
 ) -> DataFrame:
-    """One row for each time a `rule` makes a `user_address` active on an `activity_date`."""
+    """A row or more for each time a `rule` makes a `user_address` active on an `activity_date`."""
     rules = token.activity_rules if rules is None else rules
     return as_activity(apply_rules(sources, rules, transactions=transactions), token)
 
 
+def token_activity(sources: Sources, tokens: Sequence[Token] = STABLECOINS) -> DataFrame:
+    """The `activity` of several tokens, told apart by `token`, from one parse of the messages."""
+    rules = [rule for token in tokens for rule in tagged(token.symbol, token.activity_rules)]
+    is_user = F.coalesce(*(F.when(F.col("token") == t.symbol, _is_user(t)) for t in tokens))
+    return with_token(apply_rules(sources, rules)).filter(is_user).withColumnsRenamed(_AS_ACTIVITY)
+
+
 def as_activity(values: DataFrame, token: Token) -> DataFrame:
     """Of the addresses that rules have yielded, those that the token counts as users."""
-    counted = is_native("value") if token.native_users_only else F.isnotnull("value")
-    return values.filter(counted).withColumnsRenamed(dict(zip(("date", "value"), USER_DAY)))
+    return values.filter(_is_user(token)).withColumnsRenamed(_AS_ACTIVITY)
+
+
+def _is_user(token: Token) -> Column:
+    return is_native("value") if token.native_users_only else F.isnotnull("value")
 
 
 def user_days(active: DataFrame) -> DataFrame:
@@ -53,18 +65,19 @@ def daily_new(active: DataFrame) -> DataFrame:
     return per_day.agg(F.count("*").alias("new_users"))
 
 
-def user_report(active: DataFrame) -> DataFrame:
-    """Exact active, new and cumulative users per day, from a single pass over the activity."""
-    first_day = F.min("activity_date").over(Window.partitionBy("user_address"))
+def user_report(active: DataFrame, *keys: str) -> DataFrame:
+    """Exact active, new and cumulative users per day and `keys`, from a single pass."""
+    first_day = F.min("activity_date").over(Window.partitionBy(*keys, "user_address"))
     daily = (
-        user_days(active)
+        active.select(*keys, *USER_DAY)
+        .distinct()
         .withColumn("is_new", F.col("activity_date") == first_day)
-        .groupBy(F.col("activity_date").alias("date"))
+        .groupBy(*keys, F.col("activity_date").alias("date"))
         .agg(F.count("*").alias("daily_active_users"), F.count_if("is_new").alias("new_users"))
     )
-    return with_cumulative_users(daily)
+    return with_cumulative_users(daily, *keys)
 
 
-def with_cumulative_users(daily: DataFrame) -> DataFrame:
+def with_cumulative_users(daily: DataFrame, *keys: str) -> DataFrame:
     """Set the running sum of the new users."""
-    return daily.withColumn("cumulative_users", running_total("new_users"))
+    return daily.withColumn("cumulative_users", running_total("new_users", *keys))

@@ -1,16 +1,18 @@
 """How much of a token moved each day, and through which channel."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pegledger.functions.amounts import add_up, exact, sum_if
+from pegledger.functions.amounts import add_up, by_part, exact, sum_if
 from pegledger.operators.series import observed_days, running_total
 from pegledger.sources import Sources
-from pegledger.tokens import Token
+from pegledger.tokens import STABLECOINS, Token
 from pegledger.tokens.flows import checked_total, daily_flows
+from pegledger.tokens.rules import tagged, with_token
 
 TOTAL = exact("total_daily_volume")
 CUMULATIVE = exact("cumulative_volume")
@@ -21,38 +23,44 @@ def report_days(sources: Sources, token: Token) -> DataFrame:
     return observed_days(sources.read("block_events", since=token.volume_since))
 
 
-def channel_volumes(
-    sources: Sources, token: Token, spine: DataFrame, days: Collection[date] | None = None
-) -> DataFrame:
-    """Each channel's volume and their total for the dates in `spine`.
+def token_flows(sources: Sources, tokens: Sequence[Token] = STABLECOINS) -> DataFrame:
+    """The `daily_flows` of several tokens, told apart by `token`, from one pass over each table."""
+    rules = [rule for token in tokens for rule in tagged(token.symbol, token.volume_rules)]
+    return with_token(daily_flows(sources, rules))
 
-    If those are few, naming them in `days` too lets the scans skip the rest of history.
-    """
+
+def channel_volumes(flows: DataFrame, token: Token, spine: DataFrame) -> DataFrame:
+    """Each channel's volume and their total for the dates in `spine`, from `daily_flows`."""
     channels = {
         exact(f"{channel}_volume"): F.col("rule").isin([rule.name for rule in rules])
         for channel, rules in token.channels.items()
     }
+    sums = (by_part(partial(sum_if, own), "amount").alias(name) for name, own in channels.items())
     return (
-        spine.join(daily_flows(sources, token.volume_rules, days), "date", "left")
+        spine.join(flows, "date", "left")
         .withColumn("amount", checked_total())
         .groupBy("date")
-        .agg(*(sum_if(belongs, "amount").alias(name) for name, belongs in channels.items()))
-        .withColumn(TOTAL, add_up(channels))
+        .agg(*sums)
+        .withColumn(TOTAL, by_part(lambda *parts: add_up(parts), *channels))
     )
 
 
 def with_cumulative(volumes: DataFrame) -> DataFrame:
     """Set the running sum of the daily totals."""
-    return volumes.withColumn(CUMULATIVE, running_total(TOTAL))
+    return volumes.withColumn(CUMULATIVE, by_part(running_total, TOTAL))
 
 
 def volume_report(sources: Sources, token: Token) -> DataFrame:
     """A token's daily volume by channel, with its total and cumulative volume."""
-    return with_cumulative(channel_volumes(sources, token, report_days(sources, token)))
+    flows = daily_flows(sources, token.volume_rules)
+    return with_cumulative(channel_volumes(flows, token, report_days(sources, token)))
 
 
 def volumes_on(sources: Sources, token: Token, days: Collection[date]) -> DataFrame:
-    """The channel volumes of just these days, whether or not they have a block event."""
+    """The channel volumes of just these days, whether or not they have a block event.
+
+    The scans skip the rest of history, and only the outcomes that these days name are shuffled.
+    """
     listed = F.explode(F.lit(sorted(days)).cast("array<date>"))
     spine = sources.spark.range(1, numPartitions=1).select(listed.alias("date"))
-    return channel_volumes(sources, token, spine, days)
+    return channel_volumes(daily_flows(sources, token.volume_rules, days), token, spine)

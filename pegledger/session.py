@@ -1,8 +1,10 @@
 """Session settings that results depend on, and a session builder for the command line."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -51,6 +53,16 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package from its folder, whatever their working directory.
+
+    Executors that cannot see the folder need the package installed, or given with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks suit that many rows: enough to use all cores, but none tiny and none huge."""
     return max(min(spark.sparkContext.defaultParallelism, rows // 20_000), ceil(rows / 2e6), 1)

@@ -57,6 +57,7 @@ SCHEMAS = {
         tx_index=_INT,
         ingested_at=_TIME,
     ),
+    "tx_positions": _schema(**_IN_TRANSACTION, tx_position=_LONG, ingested_at=_TIME),
     "address_labels": _schema(address=_TEXT, kind=_TEXT),
 }
 

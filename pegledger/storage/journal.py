@@ -42,19 +42,28 @@ class Journal:
 
     def record(self, rows: DataFrame) -> DataFrame:
         """Add those of the distinct `rows` that are new, and return all that this step counts."""
-        stamped = rows.withColumn(_STEP, F.lit(self.step).cast("long"))
         if self.step == 1:
-            # Anything here is left from before the totals were last rebuilt.
-            order = [self._position, *self._keys]
-            self.table.replace(laid_out(stamped, self.table.partition_by, order))
+            self.note(rows)
         else:
-            append_unseen(self.table, stamped, self._keys, self._position)
+            append_unseen(self.table, self._stamped(rows), self._keys, self._position)
         return self.table.read().filter(F.col(_STEP) == self.step).drop(_STEP)
 
+    def note(self, rows: DataFrame) -> None:
+        """Add rows without a search for them. A step that is attempted twice adds them twice."""
+        order = [self.table.partition_by, self._position, *self._keys]
+        if self.step == 1:
+            # Anything here is left from before the totals were last rebuilt.
+            self.table.replace(laid_out(self._stamped(rows), self.table.partition_by, order))
+        else:
+            _append_and_tidy(self.table, self._stamped(rows), order)
+
     def earlier(self) -> DataFrame:
         """The rows that earlier steps brought."""
         return self.table.read().filter(F.col(_STEP) < self.step).drop(_STEP)
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_STEP, F.lit(self.step).cast("long"))
+
 
 @temporary_steps()
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
@@ -66,7 +75,11 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], position:
     if table.exists():
         rows, scope = with_extent(rows, table.partition_by, position)
         rows = absent_rows(rows, table.read(), keys, scope)
-    append(table, rows.distinct(), keys)
+    _append_and_tidy(table, rows.distinct(), keys)
+
+
+def _append_and_tidy(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    append(table, rows, keys)
     if table.published().number % _VERSIONS_PER_COMPACTION == 0:
         compact(table)
 

@@ -4,11 +4,14 @@ Overwriting Parquet in place deletes the old rows before the new ones are safe.
 goes to a new folder, and a small pointer file, added last, names the folders that now make up
 the table:
 
-    <location>/write=000002-5f0c/block_date=2025-06-30/part-....parquet
+    <location>/_writes/write=000002-5f0c/block_date=2025-06-30/part-....parquet
     <location>/_versions/000002.json
 
 A job that dies before the pointer appears has changed nothing. No file is ever removed;
 `unused_folders` tells a retention job which ones it may expire. A table has one writer at a time.
+
+Reading `<location>` as plain Parquet would mix all versions. Readers pass over names that start
+with an underscore and find only a notice that is not Parquet, so such a read fails instead.
 """
 
 import json
@@ -28,7 +31,8 @@ from pegledger.storage.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_WRITE = "write="
+_WRITES, _WRITE = "_writes", "write="
+_NOTICE = "read-this-table-through-its-versions.txt"
 
 Properties = Mapping[str, str | int | None]
 
@@ -129,7 +133,7 @@ class Table:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(""))
         return reader.parquet(*paths).select(*schema.names)
 
     def publish(
@@ -140,6 +144,8 @@ class Table:
         version = Version(
             number, time.time(), schema.json(), self.partition_by, folders, dict(properties)
         )
+        if base is None and not self._folder.has(_NOTICE):
+            self._folder.write_text(_NOTICE, "The last file in _versions names the current rows.\n")
         draft = f"{_pointer(number)}.{uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(version)))
         self._folder.rename(draft, _pointer(number))
@@ -152,7 +158,7 @@ class Table:
         needed = {folder for version in retained for folder in version.folders}
         old_writes = (
             name
-            for name in self._folder.list("")
+            for name in self._folder.list(_WRITES)
             if name.startswith(_WRITE)
             and int(name.removeprefix(_WRITE).partition("-")[0]) <= retained[-1].number
         )
@@ -161,10 +167,11 @@ class Table:
 
     def path(self, folder: str) -> str:
         """The full location of one of the table's folders."""
-        return f"{self.location}/{folder}"
+        return f"{self.location}/{_WRITES}/{folder}"
 
     def _partitions_in(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.list(write) if "=" in name]
+        names = self._folder.list(f"{_WRITES}/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _version(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_pointer(number))))

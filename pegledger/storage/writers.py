@@ -81,19 +81,24 @@ def accumulate(
     Columns are summed, except that those in `greatest` keep their maximum. Unlike the other
     strategies this one is not idempotent: record the batch in `properties` to recognise a repeat.
     """
-    totals = [
-        (F.max(name) if name in greatest else F.sum(name)).cast(kind).alias(name)
-        for name, kind in batch.dtypes
-        if name not in keys
-    ]
     change = _Change(table, batch, keys)
     change.rewrite_touched(
-        lambda stored: stored.unionByName(change.batch()).groupBy(*keys).agg(*totals),
+        lambda stored: folded(stored.unionByName(change.batch()), keys, greatest),
         includes_batch=True,
     )
     change.publish(properties)
 
 
+def folded(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """One row per key, with the sum of each other column or, if in `greatest`, its maximum."""
+    totals = (
+        (F.max(name) if name in greatest else F.sum(name)).cast(kind).alias(name)
+        for name, kind in rows.dtypes
+        if name not in keys
+    )
+    return rows.groupBy(*keys).agg(*totals)
+
+
 def absent_rows(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], scope: Column | None = None
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pegledger.plans.warehouse import Warehouse
 from pegledger.sources.schemas import MESSAGE_KEY
 from pegledger.storage.journal import Journal, with_extent
 from pegledger.storage.table import Table
+from pegledger.storage.totals import add_changes
 from pegledger.storage.writers import accumulate
 from pegledger.streaming.runtime import Streams, batch_writer
 
@@ -64,21 +65,18 @@ def bridge_volume_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWr
     return batch_writer(union_all(arrivals), totals, add)
 
 
-def vault_positions_stream(
-    streams: Streams, warehouse: Warehouse, buckets: int = 8
-) -> DataStreamWriter:
+def vault_positions_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `live_vault_positions`: every signer's locks, unlocks and net amount locked.
 
-    Signers are spread over `buckets` partitions, and a batch rewrites only those it touches. The
-    number cannot change once the table exists.
+    A batch's signers lie all over the table, so its changes are appended rather than merged in.
     """
-    positions = warehouse.table("live_vault_positions", "bucket")
+    positions = warehouse.table("live_vault_positions")
 
     def add(batch: DataFrame, _: int) -> None:
         actions, is_lock = _journal(positions, "actions", MESSAGE_KEY), F.col("is_lock")
         changes = (
             actions.record(_with_era(settled(*streams.outcomes_for(batch))))
-            .groupBy("signer", F.pmod(F.hash("signer"), buckets).alias("bucket"))
+            .groupBy("signer")
             .agg(
                 F.count_if(is_lock).alias("locks"),
                 F.count_if(~is_lock).alias("unlocks"),
@@ -86,7 +84,7 @@ def vault_positions_stream(
                 F.max("block_timestamp").alias("last_action_at"),
             )
         )
-        accumulate(positions, changes, ["signer", "bucket"], ["last_action_at"], actions.completed)
+        add_changes(positions, changes, ["signer"], ["last_action_at"], actions.completed)
 
     return batch_writer(vault_messages(streams), positions, add)
 

@@ -19,7 +19,7 @@ from pegledger.storage.writers import accumulate
 from pegledger.streaming.runtime import Streams, batch_writer, counting_writer
 from pegledger.tokens import Token
 from pegledger.tokens.flows import sum_by_day
-from pegledger.tokens.rules import Rule, candidates, check_success, grouped
+from pegledger.tokens.rules import Rule, by_need_of_success, candidates, check_success
 
 
 def supply_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataStreamWriter:
@@ -27,7 +27,7 @@ def supply_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataS
     ledger, rules = warehouse.table(f"live_{token.symbol}_supply"), supply.event_rules(token.supply)
 
     def add(batch: DataFrame, properties: Properties) -> None:
-        totals = sum_by_day(_counted(batch, rules, streams), rules)
+        totals = sum_by_day(_passing(batch, rules, streams), rules)
         changes = supply.changes_from_totals(token, totals)
         if ledger.exists():
             changes = changes.unionByName(supply.changes_from_ledger(token, ledger.read()))
@@ -41,7 +41,7 @@ def users_stream(streams: Streams, warehouse: Warehouse, token: Token) -> DataSt
     report, rules = warehouse.table(f"live_{token.symbol}_users"), token.activity_rules
 
     def add(batch: DataFrame, _: int) -> None:
-        add_activity(report, as_activity(_counted(batch, rules, streams), token))
+        add_activity(report, as_activity(_passing(batch, rules, streams), token))
 
     return batch_writer(candidates(streams, rules), report, add)
 
@@ -56,16 +56,14 @@ def block_counts_stream(streams: Streams, warehouse: Warehouse) -> DataStreamWri
     return counting_writer(streams.read("evm_transactions").select(*BLOCK_KEY), counts, add)
 
 
-def _counted(batch: DataFrame, rules: Sequence[Rule], streams: Streams) -> DataFrame:
+def _passing(batch: DataFrame, rules: Sequence[Rule], streams: Streams) -> DataFrame:
     """Of a micro-batch of the rules' candidates, the values that pass their success checks."""
     transactions = None
     if checks := {rule.success for rule in rules if rule.success}:
         batch, transactions = streams.outcomes_for(batch, same_height=checks == {SAME_HEIGHT})
     return union_all(
         check_success(
-            batch.filter(F.col("rule").isin([rule.name for rule in alike])),
-            alike[0].success,
-            transactions,
+            batch.filter(F.col("rule").isin([rule.name for rule in alike])), alike, transactions
         )
-        for alike in grouped(rules, "success")
+        for alike in by_need_of_success(rules)
     )

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pegledger.operators.joins import sieve
+from pegledger.operators.outcomes import within_heights
 from pegledger.session import configure
 from pegledger.sources import Sources
 from pegledger.sources.schemas import SCHEMAS
-from pegledger.storage.scratch import materialize, materialize_with, temporary_steps
+from pegledger.storage.scratch import materialize, temporary_steps
 from pegledger.storage.table import Properties, Table
 
 _LAST_BATCH = "last_batch"
@@ -30,15 +31,16 @@ class Streams(Sources):
     def outcomes_for(
         self, batch: DataFrame, same_height: bool = True
     ) -> tuple[DataFrame, DataFrame]:
-        """Compute a micro-batch once, and pick the transactions that its rows could match."""
+        """Compute a micro-batch once, and pick the transactions that its rows could match.
+
+        One late row stretches the batch's heights over days. Those are scanned, but not shuffled.
+        """
         if self.complete is None:
             raise ValueError("This job needs `complete` sources to look up transaction outcomes")
-        if not same_height:
-            return materialize(batch), self.complete.transactions()
-        height = F.col("block_height")
-        batch, seen = materialize_with(batch, low=F.min(height), high=F.max(height))
-        in_range = height.between(F.lit(seen["low"]), F.lit(seen["high"]))
-        return batch, self.complete.transactions().filter(in_range)
+        batch, transactions = materialize(batch), self.complete.transactions()
+        if same_height:
+            transactions = within_heights(transactions, batch)
+        return batch, sieve(transactions, batch, ["tx_id"])
 
     def _open(self, name: str, declared: bool = True) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

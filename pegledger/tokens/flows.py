@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from pegledger import chain
 from pegledger.functions.addresses import differ, enters_home_domain, is_native, leaves_home_domain
-from pegledger.functions.amounts import is_digits, number_or_null, unquote
+from pegledger.functions.amounts import (
+    WHOLE_UNITS,
+    amount_of_text,
+    amount_of_units,
+    by_part,
+    is_digits,
+    micro_units,
+    to_tokens,
+    unquote,
+)
 from pegledger.functions.denoms import is_attribute, swap_leg, swaps_denom
 from pegledger.functions.json import BODY, json_array, json_has, json_scalar, json_text
 from pegledger.sources import Sources
@@ -30,13 +39,24 @@ class Form(Enum):
 
 
 class AmountRule(Rule):
-    """A rule whose values are micro-units."""
+    """A rule whose values are micro-units: as `text`, or as the `units` of a typed column."""
 
     @property
     def strict(self) -> bool:
         """Whether text that is not numeric is malformed, rather than adding nothing."""
         return True
 
+    def text(self) -> Column:
+        """The amount, if the row writes it as text."""
+        return F.lit(None).cast("string")
+
+    def units(self) -> Column:
+        """The amount, if the row holds it as a number."""
+        return F.lit(None).cast(WHOLE_UNITS)
+
+    def value(self) -> Column:
+        return F.struct(self.text().alias("text"), self.units().alias("units"))
+
 
 @dataclass(frozen=True, kw_only=True)
 class EventAmounts(AmountRule):
@@ -58,9 +78,9 @@ class EventAmounts(AmountRule):
         return is_attribute(self.event_types, self.key)
 
     def keeps(self) -> Column | None:
-        return is_digits(self.value()) if self.form is Form.DIGITS else None
+        return is_digits(self.text()) if self.form is Form.DIGITS else None
 
-    def value(self) -> Column:
+    def text(self) -> Column:
         if self.form is Form.JSON:
             return json_scalar(BODY, "$.amount")
         return unquote("attribute_value")
@@ -80,8 +100,8 @@ class CctpAmounts(AmountRule):
             crosses |= enters_home_domain(self.inbound_denom)
         return crosses & differ("src_domain", "dst_domain")
 
-    def value(self) -> Column:
-        return F.col("token_amount").cast("string")
+    def units(self) -> Column:
+        return F.col("token_amount")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,8 +121,8 @@ class BridgeAmounts(AmountRule):
             taken &= differ("sender", "receiver") & (is_native("sender") | is_native("receiver"))
         return taken
 
-    def value(self) -> Column:
-        return F.col("token_amount").cast("string")
+    def units(self) -> Column:
+        return F.col("token_amount")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -116,9 +136,8 @@ class SwapAmounts(AmountRule):
     def takes(self) -> Column:
         return swaps_denom(self.denom)
 
-    def value(self) -> Column:
-        leg = swap_leg(self.denom) if self.own_leg else F.col("token_amount_in")
-        return leg.cast("string")
+    def units(self) -> Column:
+        return swap_leg(self.denom) if self.own_leg else F.col("token_amount_in")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -131,7 +150,7 @@ class MessageAmounts(AmountRule):
     def takes(self) -> Column:
         return F.col("message_type").isin(*self.message_types)
 
-    def value(self) -> Column:
+    def text(self) -> Column:
         return json_scalar(BODY, "$.amount")
 
 
@@ -165,14 +184,14 @@ class SendAmounts(AmountRule):
             kept &= is_native(sender) & is_native(receiver) & differ(sender, receiver)
         return kept
 
-    def value(self) -> Column:
+    def text(self) -> Column:
         return F.when(F.isnull(COIN), "not an array").otherwise(json_scalar(COIN, "$.amount"))
 
 
 def daily_flows(
     sources: Sources, rules: Sequence[AmountRule], days: Collection[date] | None = None
 ) -> DataFrame:
-    """Per `date` and `rule` with a taken row: its `total` micro-units and `malformed` amounts.
+    """Per `date` and `rule` with a taken row: its exact `total`, and `malformed` amounts.
 
     Every copy of a row counts, once for each successful transaction row that it matches. The
     total is null if the day has no amount at all.
@@ -183,12 +202,13 @@ def daily_flows(
 def sum_by_day(values: DataFrame, rules: Sequence[AmountRule]) -> DataFrame:
     """The `daily_flows` of values that the rules have already yielded."""
     is_strict = F.col("rule").isin([rule.name for rule in rules if rule.strict])
-    unreadable = F.expr("value IS NOT NULL AND amount IS NULL")
+    unreadable = F.expr("value.text IS NOT NULL AND amount.whole IS NULL")
+    amount = F.nvl2("value.text", amount_of_text("value.text"), amount_of_units("value.units"))
     return (
-        values.withColumn("amount", number_or_null("value"))
+        values.withColumn("amount", amount)
         .groupBy("date", "rule")
         .agg(
-            F.sum(F.expr("amount * successes")).alias("total"),
+            by_part(lambda part: F.sum(part * F.col("successes")), "amount").alias("total"),
             F.count_if(unreadable & is_strict).alias("malformed"),
         )
     )
@@ -198,3 +218,8 @@ def checked_total() -> Column:
     """The `total` of a `daily_flows` row. Reading it fails the job if an amount was malformed."""
     problem = F.format_string("Malformed amount in %s on %s", "rule", F.col("date").cast("string"))
     return F.when(F.col("malformed") > 0, F.raise_error(problem)).otherwise(F.col("total"))
+
+
+def checked_tokens() -> Column:
+    """The `checked_total` in whole tokens."""
+    return to_tokens(micro_units(checked_total()))

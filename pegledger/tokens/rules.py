@@ -2,8 +2,8 @@
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from itertools import groupby
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pegledger.functions.dates import day_of, during
 from pegledger.functions.json import BODY, json_array, with_body
-from pegledger.operators.joins import union_all
-from pegledger.operators.outcomes import with_successes
+from pegledger.operators.joins import sieve, union_all
+from pegledger.operators.outcomes import SAME_HEIGHT, per_success, within_heights
 from pegledger.sources import Sources
 
 COIN = "coin"
@@ -54,7 +54,7 @@ class Rule(ABC):
 
     @abstractmethod
     def value(self) -> Column:
-        """The address or amount, as text."""
+        """The address or amount."""
 
 
 def apply_rules(
@@ -63,25 +63,67 @@ def apply_rules(
     days: Collection[date] | None = None,
     transactions: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per value that counts: `rule`, `source`, `date`, `value` and `successes`.
+    """Rows of a `rule`, `source`, `date` and `value`, each of which counts `successes` times.
 
-    Rules with the same success check share one scan per table and one join to the transactions.
+    Rules with a success check share one scan per table and one join to the transactions.
     """
-    if transactions is None and any(rule.success for rule in rules):
-        transactions = sources.transactions()
-    return union_all(
-        check_success(candidates(sources, alike, days), alike[0].success, transactions)
-        for alike in grouped(rules, "success")
-    )
+    parts = []
+    for alike in by_need_of_success(rules):
+        if alike[0].success and transactions is None:
+            transactions = outcomes_for(sources, alike, days)
+        parts.append(check_success(candidates(sources, alike, days), alike, transactions))
+    return union_all(parts)
 
 
 def check_success(
-    values: DataFrame, success: tuple[str, ...], transactions: DataFrame | None
+    values: DataFrame, rules: Sequence[Rule], transactions: DataFrame | None
 ) -> DataFrame:
-    """The values that pass a success check, with how often each counts."""
-    if not success:
+    """The values that pass. Either all their rules have a success check, or none has."""
+    on = rules[0].success
+    if not on:
         return values.withColumn("successes", F.lit(1))
-    return with_successes(values, transactions, success).drop(*success)
+    if any(rule.success != on for rule in rules):
+        on = F.col("rule").isin([rule.name for rule in rules if rule.success == SAME_HEIGHT])
+    return per_success(values, transactions, on).drop(*SAME_HEIGHT)
+
+
+def by_need_of_success(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """The rules without a success check and those with one, as far as there are any."""
+    groups = ([rule for rule in rules if bool(rule.success) == needs] for needs in (False, True))
+    return [group for group in groups if group]
+
+
+def outcomes_for(
+    sources: Sources, rules: Sequence[Rule], days: Collection[date] | None = None
+) -> DataFrame:
+    """The transactions that the rules' rows could match, and where that is cheap, few others."""
+    transactions = sources.transactions()
+    if all(rule.success == SAME_HEIGHT for rule in rules):
+        transactions = within_heights(transactions, taken_keys(sources, rules, days))
+    if days is not None:
+        transactions = sieve(transactions, taken_keys(sources, rules, days), ["tx_id"])
+    return transactions
+
+
+def taken_keys(
+    sources: Sources, rules: Sequence[Rule], days: Collection[date] | None = None
+) -> DataFrame:
+    """The transaction and `date` of each row that the rules take. Payloads stay on disk."""
+    return union_all(
+        taken_rows(sources, alike, days).select(*SAME_HEIGHT, day_of().alias("date"))
+        for alike in grouped(rules, "source")
+    )
+
+
+def tagged[AnyRule: Rule](symbol: str, rules: Iterable[AnyRule]) -> list[AnyRule]:
+    """A token's rules, renamed so that they can share their scans with another token's."""
+    return [replace(rule, name=f"{symbol}:{rule.name}") for rule in rules]
+
+
+def with_token(values: DataFrame) -> DataFrame:
+    """Split the name of a `tagged` rule into the `token` and the `rule`."""
+    names = F.split("rule", ":", 2)
+    return values.withColumns({"token": names[0], "rule": names[1]})
 
 
 def candidates(

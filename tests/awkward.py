@@ -84,7 +84,8 @@ def _fill(tx: Tx, random: Random, well_formed: bool) -> None:
 
     tx.bridge(*_transfer(random), pick(_DENOMS), pick(["ibc", "ibc", "lane", "IBC", None]))
     domains = pick([("0", "4")] * 4 + [("4", "0"), ("4", "3"), ("4", "4"), ("0", "3"), (None, "4")])
-    tx.cctp(*_transfer(random), *domains, pick([*["uusdc"] * 4, chain.USDC_OUTBOUND_DENOM, None]))
+    denoms = [*["uusdc"] * 4, chain.USDC_OUTBOUND_DENOM, "uusdn", None]
+    tx.cctp(*_transfer(random), *domains, pick(denoms))
     tx.swap(pick(_ADDRESSES), pick(_AMOUNTS), pick(_DENOMS), pick(_AMOUNTS), pick(_DENOMS))
 
     tx.event("message", ("sender", pick(_ADDRESSES)), (pick(["sender", None]), pick(_ADDRESSES)))

@@ -53,6 +53,22 @@ def test_analyse_stores_its_result(command, ledger, warehouse):
     assert rows(warehouse.read("missing_block_ranges"), "gap_start", "gap_end") == [(2, 4)]
 
 
+def test_analyse_keeps_quarantined_text_in_the_warehouse(command, ledger, warehouse):
+    # The message is cut off on purpose.
+    ledger.tx("2025-03-10").message(chain.SEND_MESSAGE, '{"from')
+    assert command("analyse", "message_quarantine", "--sources", ledger.write()) == 0
+    assert rows(warehouse.read("message_quarantine_details"), "message") == [('{"from',)]
+
+
+def test_drift_compares_production_with_development(command, ledger, warehouse):
+    for target in ("prod", "dev"):
+        source_dir = ledger.block_event("2025-03-10", chain.USDN_MINT_EVENT, amount="5").write()
+        options = ["--select", "usdn_daily_mints", "--target", target]
+        assert command("run", "--sources", source_dir, *options) == 0
+    assert command("drift", *options) == 0
+    assert rows(warehouse.read("model_drift"), "status") == [("changed",)]
+
+
 def test_stream_catches_up_and_stops(command, ledger, warehouse, tmp_path):
     blocks = ledger.evm(1, "2025-06-30", count=2).rows["evm_transactions"]
     write_rows("evm_transactions", blocks, tmp_path / "evm_transactions" / "first.parquet")

@@ -1,14 +1,14 @@
 """Every job copes with tables that have no rows, as on the first day of a new chain."""
 
 from pegledger.catalog import ANALYSES
-from pegledger.plans import builds, builds_sql
+from pegledger.plans import builds, replays_sql
 from pegledger.session import in_parallel
 from tests.compare import assert_matches_sql, rows
 
 
 def test_all_models_build(spark, empty_dir):
     totals = builds.build_all_models(spark, empty_dir)
-    assert_matches_sql(totals, builds_sql.BUILD_ALL_MODELS, empty_dir)
+    assert_matches_sql(totals, replays_sql.ALL_MODELS_AT, empty_dir)
 
 
 def test_only_the_column_check_has_anything_to_report(spark, empty_dir):

@@ -20,9 +20,11 @@ def results(spark, expression, cases: dict) -> dict:
 
 def test_numeric_text_may_have_sign_fraction_exponent_and_padding(spark):
     numbers = {"25": 25, " -3 ": -3, "+1.5": 1.5, "2e3": 2000, ".5": 0.5, "7.": 7, "25E-2": 0.25}
-    others = ["", "n/a", "25uusdc", "1,000", "NaN", "Infinity", "0x10", "1d", "٣", "1e99", None]
-    cases = numbers | dict.fromkeys(others)
+    huge = {"1e32": 1e32, "-" + "9" * 38: -1e38, "9" * 39: 1e39, "1e99": 1e99, "1e-999999999": 0}
+    others = ["", "n/a", "25uusdc", "1,000", "NaN", "Infinity", "0x10", "1d", "٣", None]
+    cases = numbers | huge | dict.fromkeys(others)
     assert results(spark, amounts.number_or_null("text"), cases) == cases
+    assert results(spark, amounts.micro_units(amounts.amount_of_text("text")), cases) == cases
 
 
 def test_strict_numbers_fail_on_text_but_not_on_null(spark):
@@ -39,16 +41,17 @@ def test_whole_units_are_one_to_thirty_ascii_digits(spark):
 
 
 def test_amounts_stay_exact_until_shown(spark):
-    exact = spark.range(1).select("id", F.lit(Decimal(2**53 + 1)).alias("supply_micro"))
-    stored = amounts.with_tokens(exact)
+    supply = amounts.amount_of_units(F.lit(Decimal(2**53 + 1)))
+    stored = amounts.with_tokens(spark.range(1).select("id", supply.alias("supply_micro")))
     assert stored.columns == ["id", "supply", "supply_micro"]
-    assert rows_in_order(amounts.exact_only(stored)) == [(0, 2**53 + 1)]
+    assert rows_in_order(amounts.exact_only(stored)) == [(0, {"whole": 2**53 + 1, "rest": 0})]
     assert rows_in_order(amounts.tokens_only(stored)) == [(0, 2**53 / 1e6)]
 
 
 def test_only_a_whole_json_value_is_valid(spark):
     valid = ['{"a": "x"}', ' {\n "a" : "x" } ', '{"a": "y", "a": "x"}']
     invalid = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{}', '{"a": "x"}]', "{'a': 'x'}", "", None]
+    invalid += ['{"a": "x"},1] junk', '{"a": "x"},0]']
     cases = dict.fromkeys(valid, "x") | dict.fromkeys([*invalid, '[{"a": "x"}]', '{"A": "x"}'])
     assert results(spark, json.json_string(json.BODY, "$.a"), cases) == cases
 
@@ -68,6 +71,16 @@ def test_json_fields_keep_their_types_apart(spark, reader, expected):
     assert results(spark, reader(json.BODY, "$.a"), cases) == cases
 
 
+def test_a_long_number_with_a_zero_fraction_is_not_digits(spark):
+    long = "1" + "0" * 19
+    cases = {f'{{"a": {long}.0}}': None}
+    cases |= {f'{{"b": "\\".0", "c": [1.0, {long}.00], "a":{long}.0 }}': None}
+    cases[f'{{"a": {long}, "b": {long}.0, "c": {long}.05, "d": {long}.0e1}}'] = 10**19
+    assert results(spark, json.json_whole_units(json.BODY, "$.a"), cases) == cases
+    in_a_string = {f'{{"a": "[{long}.0]"}}': f"[{long}.0]"}
+    assert results(spark, json.json_string(json.BODY, "$.a"), in_a_string) == in_a_string
+
+
 def test_no_json_however_odd_fails_a_reader(spark):
     numbers = ["1e400", "1e-400", "-0.0", "0.0000001", "100.0", "9" * 39, "9" * 2000, "1e9999999"]
     nested = ["[" * 900 + "]" * 900, "[" * 5000, '{"": {"`": 1}}', f"[0.{'1' * 37}, {'9' * 38}]"]
@@ -75,7 +88,7 @@ def test_no_json_however_odd_fails_a_reader(spark):
     cases = dict.fromkeys(f'{{"a": {field}}}' for field in numbers + nested + strings)
     assert results(spark, json.json_whole_units(json.BODY, "$.a"), cases) == cases
     numeric = results(spark, amounts.number_or_null(json.json_scalar(json.BODY, "$.a")), cases)
-    assert set(numeric.values()) == {None, 0, 100}
+    assert set(numeric.values()) == {None, 0, 1e-7, 100, 1e39, float("inf")}
     assert set(results(spark, json.json_is_object(json.BODY), cases).values()) == {True, False}
 
 

@@ -3,18 +3,21 @@
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from pegledger.analytics.balances_sql import COIN_MOVEMENTS
+from pegledger.graph import taint
 from pegledger.graph.groups import address_communities, communities, connected_components
+from pegledger.graph.lineage import funding_lineage, trace_to_roots
 from pegledger.graph.network import undirected
 from pegledger.graph.network_sql import SEND_EDGES
 from pegledger.graph.rank import page_rank
 from pegledger.graph.taint import taint_shares, tainted_balance_shares
 from pegledger.graph.tracing import reach_in_time
 from tests.compare import frame, rows, sql_rows
-from tests.ledger import ANN, BOB, CAT, DAN
+from tests.ledger import ANN, BOB, CAT, DAN, FOREIGN, coin
 
 
 def edges(spark, pairs):
@@ -38,6 +41,18 @@ def test_communities_recover_cliques_that_a_hub_ties_together(spread_spark):
     assert all(found[member] == clique[0] for clique in cliques for member in clique)
 
 
+def test_a_chain_of_rising_weights_merges_until_no_gain_is_left(spark):
+    chain = [(f"n{number:04d}", f"n{number + 1:04d}", number + 1) for number in range(999)]
+    links = undirected(frame(spark, chain, "src string, dst string, weight bigint"))
+    group = dict(rows(communities(links), "node", "group_id"))
+    volume = Counter()
+    for src, dst, weight in chain:
+        volume.update({group[src]: weight})
+        volume.update({group[dst]: weight})
+    borders = [(group[src], group[dst], w) for src, dst, w in chain if group[src] != group[dst]]
+    assert borders and all(w * volume.total() <= volume[a] * volume[b] for a, b, w in borders)
+
+
 def test_communities_of_the_sample_have_a_high_modularity(spark, sample_dir):
     result, sends = rows(address_communities(spark, sample_dir)), sql_rows(SEND_EDGES, sample_dir)
     community = {address: community_id for address, community_id, *_ in result}
@@ -114,13 +129,17 @@ def test_taint_mixes_in_proportion_and_respects_time(spark, ledger):
 
 
 def test_taint_equals_a_sequential_replay_of_the_sample(spark, sample_dir):
-    movements = f"SELECT block_height, tx_id, address, change FROM ({COIN_MOVEMENTS})"
+    movements = f"""
+        SELECT block_height, coalesce(printf('%020d', tx_position), 'z') || tx_id, address, change
+        FROM ({COIN_MOVEMENTS})
+        LEFT JOIN (SELECT DISTINCT tx_id, block_height, tx_position FROM tx_positions)
+        USING (tx_id, block_height)"""
     flagged = sql_rows("SELECT address FROM address_labels WHERE kind = 'farm'", sample_dir)
     expected = taint_one_by_one(
         sql_rows(f"{movements} WHERE denom = 'uusdc'", sample_dir), {a for (a,) in flagged}
     )
     shares = dict(rows(tainted_balance_shares(spark, sample_dir), "address", "tainted_share"))
-    assert shares == pytest.approx(expected, abs=1e-5)
+    assert shares == pytest.approx(expected, abs=1e-9)
 
 
 def test_taint_passes_through_a_hub_that_empties_again_and_again(spread_spark):
@@ -132,10 +151,63 @@ def test_taint_passes_through_a_hub_that_empties_again_and_again(spread_spark):
             payer, payee, amount = random.choice(["bad", "good"]), "hub", random.randrange(2, 99)
         held += amount if payee == "hub" else -amount
         movements += [(height, None, payer, -amount), (height, None, payee, amount)]
-    columns = "block_height int, tx_id string, address string, change int"
+    assert_taint_equals_a_replay(spread_spark, movements)
+
+
+def assert_taint_equals_a_replay(spark, movements, **options):
     shares = taint_shares(
-        frame(spread_spark, movements, columns),
-        frame(spread_spark, [("bad",)], "address string"),
+        frame(spark, movements, "block_height int, tx_id string, address string, change int"),
+        frame(spark, [("bad",)], "address string"),
+        **options,
     )
     expected = taint_one_by_one(movements, {"bad"})
     assert dict(rows(shares, "address", "tainted_share")) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_thousand_payments_back_and_forth_take_few_passes(spark):
+    payments = [("bad", "a", 500), ("good", "b", 300), *[("a", "b", 450), ("b", "a", 450)] * 500]
+    movements = [
+        (height, None, address, change)
+        for height, (payer, payee, amount) in enumerate(payments)
+        for address, change in ((payer, -amount), (payee, amount))
+    ]
+    with patch.object(taint, "materialize_with", wraps=taint.materialize_with) as passes:
+        assert_taint_equals_a_replay(spark, movements)
+    assert passes.call_count <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_taint_crosses_a_transaction_that_spans_many_periods(spread_spark):
+    savers = [f"saver{number}" for number in range(100)]
+    movements = [(1, "t", "bad", -500), *((1, "t", saver, 10) for saver in savers)]
+    movements += [(2, "u", saver, -7) for saver in savers] + [(2, "u", "sink", 700)]
+    assert_taint_equals_a_replay(spread_spark, movements, movements_per_period=20)
+
+
+def test_taint_follows_the_order_of_positions_within_a_block(spark, ledger):
+    for tx_id, position, payer, payee in (("a", 9, BOB, CAT), ("b", 4, ANN, BOB)):
+        tx = ledger.tx("2025-03-01", tx_id=tx_id).move(payer, payee, "10uusdc")
+        ledger.rows["tx_positions"].append({**tx.header, "tx_position": position})
+    shares = tainted_balance_shares(spark, ledger.label(ANN, "farm").write())
+    assert rows(shares, "address", "tainted_share") == [(ANN, 1), (BOB, 0), (CAT, 1)]
+
+
+def test_lineage_follows_only_funders_who_were_funded_strictly_earlier(spark, ledger):
+    ledger.tx("2025-03-01", code=5).send(DAN, ANN, coin(1))
+    ledger.tx("2025-03-01").send(ANN, ANN, coin(1)).bridge("", ANN, 1).bridge(None, ANN, 1)
+    ledger.tx("2025-03-02").bridge(FOREIGN, ANN, 1).bridge(ANN, "osmo1out", 1)
+    ledger.tx("2025-03-03").send(ANN, BOB, coin(1, "agilt")).send(BOB, CAT, coin(1))
+    ledger.tx("2025-03-04").send(CAT, DAN, coin(1)).send(DAN, BOB, coin(1))
+    found = funding_lineage(spark, ledger.write())
+    assert rows(found, "address", "funder", "root", "depth", "family_size") == [
+        (ANN, FOREIGN, FOREIGN, 1, 2),
+        (BOB, ANN, FOREIGN, 2, 2),
+        (CAT, BOB, BOB, 1, 2),
+        (DAN, CAT, BOB, 2, 2),
+    ]
+
+
+def test_a_long_line_of_funders_is_traced_to_its_end(spread_spark):
+    line = [(f"n{number + 1:04d}", f"n{number:04d}", number) for number in range(1000)]
+    fundings = frame(spread_spark, line, "address string, funder string, funded_at int")
+    traced = trace_to_roots(fundings)
+    assert rows(traced, "root", "depth") == [("n0000", depth) for depth in range(1, 1001)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pegledger.operators import checks, outcomes, series
 from pegledger.operators.band_match import first_in_band
+from pegledger.operators.joins import sieve
 from pegledger.operators.median import lower_median
 from pegledger.operators.ordered import Sliced, asof_join, scan, trailing_totals
 from tests.compare import assert_same_rows, frame, rows
@@ -137,6 +138,12 @@ def test_success_joins_count_copies_without_multiplying_rows(spark):
     assert rows(flagged) == [(*row, row == ("a", 1)) for row in fact_rows]
 
 
+def test_a_sieve_keeps_every_wanted_row_and_hardly_any_other(spread_spark):
+    wanted = spread_spark.range(0, 200_000, 100)
+    kept = rows(sieve(spread_spark.range(200_000), wanted, ["id"]))
+    assert set(rows(wanted)) <= set(kept) and len(kept) < 2010
+
+
 def test_checks_treat_nulls_as_declared(spark):
     df = frame(spark, [(value, "x") for value in (1, 1, 2, None, None)], "value int, other string")
     assert checks.null_rows(df, "value").count() == 2

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pegledger.analytics import balances, engagement, transfers
-from pegledger.operators.outcomes import settled
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.analytics import addresses, balances, dashboards, engagement, transfers
+from pegledger.explore import links
+from pegledger.operators.outcomes import ANY_HEIGHT, per_success, settled
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.reports import supply, users, volume
 from pegledger.session import configure
 from pegledger.sources import Sources
@@ -57,6 +58,26 @@ def test_reports_with_several_measures_take_one_pass(spread_spark, sample_dir, j
     assert tables.count("cctp_transactions") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [links.successful_swaps, links.settled_message_rows, transfers.token_transfers]
+)
+def test_a_success_join_shuffles_each_side_once(spread_spark, sample_dir, job):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(job(spread_spark, sample_dir)))) == 2
+
+
+def test_jobs_about_recent_months_skip_old_outcomes(sources):
+    for plan in map(plan_of, (addresses.adoption_steps(sources), users.activity(sources, USDN))):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_height,.*tx_code", plan)
+        assert re.search(r"PushedFilters: (?=.*message_type).*OrEqual\(block_timestamp", plan)
+
+
+def test_both_tokens_share_their_scans(sources, spread_spark, sample_dir):
+    steps = [dashboards.token_daily_overview(spread_spark, sample_dir), volume.token_flows(sources)]
+    for frames, scans in (([engagement.user_activity(spread_spark, sample_dir)], 1), (steps, 2)):
+        tables = scanned_tables("".join(map(plan_of, frames)))
+        assert tables.count("tx_messages") == tables.count("chain_transactions") == scans
+
+
 def test_top_holders_are_limited_before_the_shuffle(spread_spark, sample_dir):
     plan = plan_of(balances.top_holders_monthly(spread_spark, sample_dir))
     assert re.search(r"row_number\(\), 100, Partial", plan)
@@ -74,3 +95,5 @@ def test_a_hot_transaction_is_split_over_tasks(spark):
     counted = settled(facts, facts.withColumn("tx_code", F.lit(0))).groupBy().count()
     assert counted.collect()[0][0] == 90_000
     assert "skew=true" in plan_of(counted)
+    pairs = per_success(facts, facts.withColumn("tx_code", F.lit(0)), ANY_HEIGHT)
+    assert tuple(pairs.agg(F.count("*"), F.sum("successes")).first()) == (90_000, 900_060_000)

@@ -111,6 +111,24 @@ def test_late_rows_move_first_days_and_count_once(ledger, warehouse, name, denom
     assert counts() == [(2, 2, 2)]
 
 
+def test_an_update_after_a_redelivery_equals_a_rebuild(ledger, warehouse):
+    for at in ("2025-03-01", "2025-03-02", "2025-03-04"):
+        tx = ledger.block_event(at).tx(at).bridge(ANN, FOREIGN, TOKEN)
+        tx.event(chain.USDC_MINT_EVENTS[0], amount=coin(TOKEN))
+    columns = {"usdc_daily_mints": "usdc_minted", "usdc_daily_vol": "ibc_volume"}
+
+    def updated(at):
+        source_dir = ledger.write()
+        for name in columns:
+            run(warehouse, source_dir, name, at, new_rows_only=True)
+        return [[v for _, v in rows(warehouse.read(n), "date", c)] for n, c in columns.items()]
+
+    assert updated("2025-03-05") == [[1, 1, 1], [1, 1, 1]]
+    for name, place in (("message_events", 0), ("bridge_transfers", 1), ("chain_transactions", 2)):
+        ledger.rows[name].append(ledger.rows[name][place])
+    assert updated("2025-03-06") == updated("2025-03-07") == [[2, 1, 1], [1, 2, 2]]
+
+
 def test_a_full_refresh_rebuilds_the_last_seven_days_of_blocks(ledger, warehouse):
     name = "block_tx_counts_append"
     ledger.evm(1, "2025-06-20").evm(2, "2025-06-24").evm(2, "2025-06-24", ingested="2025-06-27")

@@ -61,12 +61,23 @@ def test_the_snapshot_is_null_while_an_event_type_is_missing(spark, ledger):
 def test_a_bad_usdc_amount_keeps_its_day_but_adds_nothing(spark, ledger):
     ledger.tx(DAY).event(OLD_MINT, amount=coin("n/a"))
     sources, midnight = Sources(spark, ledger.write()), datetime(2025, 3, 10)
-    assert rows(supply.flow_series(sources, USDC, "minted")) == [(midnight, None)]
-    assert rows(supply.full_ledger(sources, USDC)) == [(midnight, 0, 0, 0, 0)]
+    assert rows(in_tokens(supply.flow_series(sources, USDC, "minted"))) == [(midnight, None)]
+    assert rows(in_tokens(supply.full_ledger(sources, USDC))) == [(midnight, 0, 0, 0, 0)]
 
 
-def test_a_small_net_flow_survives_between_huge_ones(spark, ledger):
-    ledger.tx(DAY).event(OLD_MINT, amount=coin(10**25 + 1)).event(OLD_BURN, amount=coin(10**25))
+def test_amounts_count_up_to_38_digits_and_beyond(spark, ledger):
+    ledger.tx(DAY).event(OLD_MINT, amount=coin("1e32")).event(OLD_MINT, amount=coin(5 * 10**37))
+    ledger.tx("2025-03-11").event(NEW_MINT, amount=coin("1e46"))
+    minted = rows(builds.usdc_daily_mints(spark, ledger.write()), "usdc_minted")
+    assert [tokens for (tokens,) in minted] == pytest.approx([5.00001e31, 1e40], rel=1e-12)
+    ledger.tx(DAY).bridge(ANN, FOREIGN, 10**32).send(ANN, BOB, coin(10**37))
+    row = volumes(spark, ledger, USDC)
+    assert (row["ibc_volume"], row["send_volume"]) == pytest.approx((1e26, 1e31), rel=1e-12)
+
+
+@pytest.mark.parametrize("huge", [10**25, 10**37])
+def test_a_small_net_flow_survives_between_huge_ones(spark, ledger, huge):
+    ledger.tx(DAY).event(OLD_MINT, amount=coin(huge + 1)).event(OLD_BURN, amount=coin(huge))
     net = in_tokens(supply.full_ledger(Sources(spark, ledger.write()), USDC))
     assert rows(net, "daily_net_flow") == [(0.000001,)]
 

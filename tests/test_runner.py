@@ -1,21 +1,26 @@
 """Running, selecting, publishing and checking models. Bad amounts are made up for the tests."""
 
 from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pegledger import chain
-from pegledger.plans import replays, replays_sql
-from pegledger.plans.builds import REPORTING_TIME
+from pegledger.clock import clock_set_to
+from pegledger.functions.dates import utc
+from pegledger.plans import builds, replays, replays_sql
 from pegledger.plans.checks import ChecksFailedError, require_passed, run_checks
+from pegledger.plans.drift import audit_drift
 from pegledger.plans.models import MODELS, declared_checks, select_models
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.plans.run import Refresh
 from pegledger.plans.runner import RunFailedError, control_totals, run_models
 from pegledger.sources import Sources
+from pegledger.sources.reader import SchemaMismatchError
 from pegledger.storage.compaction import file_counts
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, frame, rows
 from tests.faults import stop_at_publish
 from tests.ledger import coin, write_rows
 
@@ -56,6 +61,48 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(ledger, wa
     assert rows(warehouse.read(USDC_LEDGER), "total_circulating") == [(2,)]
 
 
+def test_a_missing_source_column_fails_the_run_before_any_write(awkward_dir, warehouse, tmp_path):
+    damaged = str(tmp_path / "damaged")
+    Sources(warehouse.spark, awkward_dir).transactions().drop("tx_code").write.parquet(damaged)
+    with pytest.raises(SchemaMismatchError, match="tx_code is missing"):
+        build(warehouse, awkward_dir, USDN_LEDGER, "usdc_daily_vol", chain_transactions=damaged)
+    assert versions(warehouse) == {}
+
+
+def test_without_a_run_time_the_view_and_the_snapshot_go_by_the_clock(spark, ledger, warehouse):
+    started, session = datetime.now(UTC), spark.newSession()
+    source_dir = ledger.evm(1, "2025-06-30").evm(2, started + timedelta(days=1)).write()
+    view = builds.block_tx_counts_view(spark, source_dir, warehouse=warehouse)
+    assert rows(view, "block_number") == [(2,)]
+    with clock_set_to(session, REPORTING_TIME):
+        then = replace(warehouse, spark=session).read(VIEW)
+        snapshots = [builds.usdc_circulating_supply(session, source_dir)]
+    snapshots.append(builds.usdc_circulating_supply(session, source_dir))
+    assert rows(then, "block_number") == [(1,), (2,)]
+    stamped, current = (utc(rows(snapshot)[0][0]) for snapshot in snapshots)
+    assert stamped == REPORTING_TIME and started <= current <= datetime.now(UTC)
+
+
+def test_drift_pairs_rows_by_key_and_stores_both_sides(spark, warehouse):
+    name, production = "usdc_daily_mints", replace(warehouse, production=True)
+    sides = {
+        production: {1: 1.0, 2: None, 3: 1.0, 4: None, 5: 1.0},
+        warehouse: {1: 1 + 1e-10, 2: None, 3: 1 + 1e-8, 4: 0.0, 6: 2.0},
+    }
+    for target, days in sides.items():
+        data = [(datetime(2025, 3, day), minted) for day, minted in days.items()]
+        target.table(name).replace(frame(spark, data, "date timestamp, usdc_minted double"))
+    findings = warehouse.table("drift")
+    summary = audit_drift(production, warehouse, select_models([name, VIEW]), findings)
+    assert rows(summary) == [(name, 1, 1, 2, 2, date(2025, 3, 3))]
+    assert [row[1:] for row in rows(findings.read(), "date", "production", "development")][1:] == [
+        ('{"usdc_minted":null}', '{"usdc_minted":0.0}'),
+        ('{"usdc_minted":1.0}', None),
+        (None, '{"usdc_minted":2.0}'),
+    ]
+    assert versions(production) == versions(warehouse) == {name: 1}
+
+
 def test_a_run_stopped_inside_its_writes_restarts_to_the_same_result(spark, awkward_dir, warehouse):
     sources, models = Sources(spark, awkward_dir), select_models()
     first, second = replays.DAILY_RUNS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pegledger.functions.dates import utc
 from pegledger.plans import builds, builds_sql
+from pegledger.plans.replays import REPORTING_TIME
 from pegledger.sources import Sources
 from pegledger.sources.loader import compact_event_log, store_by_month
 from pegledger.sources.reader import SchemaMismatchError
@@ -33,8 +34,8 @@ def test_loading_twice_keeps_every_row_unchanged(spark, awkward_dir, loaded_dir,
 
 @pytest.mark.parametrize("model", ["usdc_daily_vol", "block_tx_counts_view"])
 def test_the_loaded_copy_serves_as_a_source(spark, awkward_dir, loaded_dir, model):
-    built = builds.build_model(model, spark, loaded_dir)
-    assert_matches_sql(built, getattr(builds_sql, model.upper()), awkward_dir)
+    built = builds.build_model(model, spark, loaded_dir, run_time=REPORTING_TIME)
+    assert_matches_sql(built, builds_sql.FIRST_BUILD[model][2], awkward_dir)
 
 
 def test_time_filters_skip_months_of_the_loaded_copy(spark, loaded_dir):

@@ -12,6 +12,7 @@ from pegledger.storage.compaction import compact, file_counts
 from pegledger.storage.journal import Journal, append_unseen
 from pegledger.storage.scratch import discard, materialize, shared_folder, temporary_steps
 from pegledger.storage.table import Table, partition_of
+from pegledger.storage.totals import add_changes
 from pegledger.storage.views import table_query
 from pegledger.storage.writers import RepeatedKeyError, accumulate, append_new, delete_insert, merge
 from tests.compare import frame, rows
@@ -109,8 +110,8 @@ def test_unused_folders_respect_the_retention(spark, table):
     (replaced,) = folders_of(table, NEW)
     merge(table, counts(spark, BATCH), KEYS)
     assert table.unused_folders() == []
-    assert table.unused_folders(timedelta(0)) == [f"{table.location}/{replaced}"]
-    assert Path(table.location, replaced).exists()
+    assert table.unused_folders(timedelta(0)) == [f"{table.location}/_writes/{replaced}"]
+    assert Path(table.path(replaced)).exists()
 
 
 def test_the_latest_of_any_number_of_versions_is_found(table):
@@ -211,3 +212,27 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_reading_a_table_as_plain_parquet_fails_rather_than_mixing_versions(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "twice"))
+    for _ in range(2):
+        table.replace(spark.range(1))
+    for reader in (spark.read, spark.read.schema("id long")):
+        with pytest.raises(Exception, match="read-this-table-through-its-versions"):
+            reader.parquet(table.location).collect()
+
+
+def test_small_changes_leave_a_large_table_of_totals_alone(warehouse):
+    spark, table = warehouse.spark, warehouse.table("totals")
+    add_changes(table, spark.range(1000).selectExpr("id", "1L AS n", "0 AS at"), ["id"], ["at"])
+    (history,) = table.current().folders
+    for batch in range(1, 6):
+        changes = spark.range(batch * 3).selectExpr("id", "1L AS n", f"{batch} AS at")
+        add_changes(table, changes, ["id"], ["at"])
+        assert table.current().folders[:-1] == [history]
+    expected = [(key, max(6 - key // 3, 1), 5 * (key < 15)) for key in range(1000)]
+    assert rows(warehouse.read("totals")) == expected
+    compact(table)
+    add_changes(table, changes.limit(0), ["id"], ["at"])
+    assert rows(warehouse.read("totals")) == expected

@@ -89,7 +89,7 @@ def test_vault_positions_count_each_action_once(fed, awkward_dir):
         SELECT signer, count(*) FILTER (is_lock), count(*) FILTER (NOT is_lock),
             sum(if(is_lock, amount, -amount)), max(moment)
         FROM ({VAULT_ACTIONS}) GROUP BY signer"""
-    positions = fed("vault_positions").drop("bucket")
+    positions = fed("vault_positions")
     assert_same_rows(rows(positions), sql_rows(expected, awkward_dir))
 
 
