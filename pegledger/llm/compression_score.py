@@ -89,7 +89,8 @@ def fit_classifier(
     the texts it scores. Null labels, null ids and empty texts teach nothing. With no example every
     score is one half, and with one class every score leans to that class.
     """
-    known = labels.select("doc_id", "quality").filter("doc_id IS NOT NULL AND quality IN (0, 1)")
+    usable = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)")
+    known = usable.selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS quality")
     chosen = F.broadcast(sample_rows(known, max_rows, seed))
     examples = stage(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality"))
     rows = collect_texts(sample_rows(examples, max_rows, seed), "text", max_bytes)
