@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegledger.llm.arrays import list_column, merge_spans, owners_of, run_starts
+from pegledger.llm.arrays import list_column, merge_spans, owners_of, run_starts, scramble
 from pegledger.llm.runtime import (
     ROW_KEY,
     Columns,
@@ -41,6 +41,7 @@ from pegledger.storage.scratch import discard
 
 BUCKET_SUFFIXES = 100_000
 WINDOWS_AT_ONCE = 200_000
+SECTION_WINDOWS = 1 << 17
 
 _SUFFIX = """
     doc_id long, text_hash long, start int, stop int, is_repeated boolean, anchor int,
@@ -95,7 +96,7 @@ def remove_repeats(
 
 def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> tuple[DataFrame, int]:
     """The anchored suffixes whose leading bytes may occur more than once, and their number."""
-    texts = keyed(docs, "text").withColumn("owner", F.xxhash64(*ROW_KEY))
+    texts = _sections(docs, sizes.window)
     anchors = stage(
         map_texts(
             texts.select("owner", "text"),
@@ -116,6 +117,18 @@ def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> tuple[DataFrame, int]
     return suffixes, seen["count"]
 
 
+def _sections(docs: DataFrame, window: int) -> DataFrame:
+    """The texts in overlapping sections of bounded size. Each window lies in exactly one."""
+    texts = keyed(docs.filter(F.octet_length("text") >= window), F.col("text").cast("binary"))
+    offsets = F.sequence(F.lit(0), F.length("text") - window, F.lit(SECTION_WINDOWS))
+    return texts.withColumn("offset", F.explode(offsets)).withColumns(
+        {
+            "text": F.substring("text", F.col("offset") + 1, SECTION_WINDOWS + window - 1),
+            "owner": F.xxhash64(*ROW_KEY, "offset"),
+        }
+    )
+
+
 def _spans_by(df: DataFrame, *keys: str) -> DataFrame:
     """The distinct spans of each document, whose number its length bounds."""
     return df.groupBy(*keys).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
@@ -125,7 +138,9 @@ def _hash_anchors(sizes: _Sizes, rows: pa.RecordBatch) -> Columns:
     """The hash of each anchor's leading bytes. Periodic text gives one row for many anchors."""
     texts = Texts(utf8_values(rows["text"]))
     starts, stops, anchors = anchored_stretches(texts, sizes.window, sizes.lead)
-    leads = texts.hashes(anchors, np.full(len(anchors), sizes.lead))
+    leads = np.zeros(len(anchors), np.uint64)
+    for done in range(0, sizes.lead, 8):
+        leads = scramble(leads + texts.load(anchors + done, sizes.lead - done))
     owners = texts.text_at(starts)
     firsts = np.flatnonzero(run_starts(owners, leads))
     counts = np.diff(firsts, append=len(leads))
@@ -156,6 +171,7 @@ def _cut_suffixes(sizes: _Sizes, rows: pa.RecordBatch) -> Columns:
     piece = piece[firsts]
     owners = texts.text_at(span_starts)[piece]
     shift = span_starts[piece] - texts.starts[owners] - pieces.starts[piece]
+    shift += rows["offset"].to_numpy()[owners]
     return {
         **{name: rows[name].take(owners) for name in ROW_KEY},
         "start": starts[firsts] + shift,

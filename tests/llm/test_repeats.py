@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pegledger.llm.queries import repeated_passages
-from pegledger.llm.repeats import remove_repeats
+from pegledger.llm.repeats import SECTION_WINDOWS, remove_repeats
 from pegledger.llm.suffix_sort import anchored_stretches, multikey_quicksort
 from pegledger.llm.texts import Texts
 from tests.compare import assert_same_rows, rows
@@ -83,6 +83,12 @@ def test_lengths_at_the_limit_and_matches_that_would_cross_documents(spark):
     assert_equals_counting(spark, list(enumerate(texts)), 200)
 
 
+def test_repeats_that_straddle_the_sections_of_a_long_text(spark):
+    text = prose(Random(3), 40_000).replace("é", "z")
+    copies = [text[at : at + 200] for at in (SECTION_WINDOWS - 1, 2 * SECTION_WINDOWS)]
+    assert_equals_counting(spark, list(enumerate([text, *copies, "x" * 300_000])), 200)
+
+
 def test_a_passage_in_most_documents_is_matched_across_many_buckets(spread_spark):
     random = Random(2)
     common, sides = prose(random, 20), [prose(random, 4) for _ in range(25)]
