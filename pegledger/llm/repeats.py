@@ -64,8 +64,9 @@ def remove_repeats(
     """Remove each byte covered by `min_bytes` bytes of UTF-8 that also start anywhere else.
 
     Returns one row per document: `doc_id`, `n_bytes`, the maximal removed `spans`, and the `kept`
-    bytes, which may begin or end inside a character. All occurrences go, overlapping ones and those
-    in the same text included, and no match runs from one document into another.
+    bytes. `text` is those bytes again, with U+FFFD where a cut fell inside a character. All
+    occurrences go, overlapping ones and those in the same text included, and no match runs from one
+    document into another.
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Repeated rows repeat each
     other's text. Ids may be null or shared. An empty table gives no rows.
@@ -91,7 +92,8 @@ def remove_repeats(
     discard(findings)
     texts = keyed(docs, "text").drop("text_hash")
     marked = texts.join(removals, is_listed(texts, removals), "left")
-    return map_texts(marked.select(texts["doc_id"], "text", "spans"), _cut_out, _RESULT)
+    cut = map_texts(marked.select(texts["doc_id"], "text", "spans"), _cut_out, _RESULT)
+    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> tuple[DataFrame, int]:

@@ -106,5 +106,10 @@ def test_short_windows_over_few_letters(spark, size):
     assert_equals_counting(spark, list(enumerate([*texts, "c"])), size, bucket_suffixes=200)
 
 
+def test_a_cut_inside_a_character_leaves_valid_text(spark):
+    docs = documents(spark, [(1, "shared éa"), (2, "shared èb")])
+    assert rows(remove_repeats(docs, 5), "text") == [("\ufffda",), ("\ufffdb",)]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
