@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return rows of the documents unchanged, with whatever other columns they have. An
 empty table stays empty through all of them.
+
+    spark-submit --py-files pegledger.zip corpus_pipeline.py CORPUS_FOLDER TOKEN_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pegledger.llm.decontamination import drop_contaminated
@@ -13,6 +17,7 @@ from pegledger.llm.jaccard import drop_near_duplicates
 from pegledger.llm.mixing import mix_sources
 from pegledger.llm.queries import TRAINING_MIX, write_and_list_tokens
 from pegledger.llm.runtime import read_table, stage
+from pegledger.session import build_session
 from pegledger.storage.scratch import discard
 
 
@@ -36,9 +41,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, TRAINING_MIX)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats and null texts too, to token files, and list where each lies."""
-    return write_and_list_tokens(docs)
+    return write_and_list_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -50,10 +57,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
+
+    The token files go to `token_dir`, or else to a new folder under `spark.checkpoint.dir`.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        before, docs = docs, stage(apply(spark, docs, sf_dir))
+        options = {"token_dir": token_dir} if apply is tokenize else {}
+        before, docs = docs, stage(apply(spark, docs, sf_dir, **options))
         discard(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into token files for training")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new location for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.corpus, args.tokens)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
