@@ -1,10 +1,12 @@
-"""The stages of the corpus pipeline together."""
+"""The stages of the corpus pipeline together, and the command line."""
 
 from collections import Counter
 from random import Random
 
 import corpus_pipeline
+from pegledger.llm.__main__ import main
 from pegledger.llm.runtime import stage
+from pegledger.llm.token_files import TokenFiles
 from tests.compare import frame, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -38,5 +40,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
+    files = TokenFiles(spark, str(tmp_path / "tokens"))
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []), files.location)
+    assert files.documents().isEmpty()
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(1, "Released under the MIT License.")], [])
+    main(["license_findings", "--corpus", folder, "--into", f"{folder}/report"])
+    assert rows(spark.read.parquet(f"{folder}/report"), "labels", "score") == [("mit", 1)]
