@@ -4,15 +4,17 @@ import json
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from pegledger.llm.arrays import bounds_of, bytes_column, list_column, sums_between
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_BYTES = 128 << 20
 
+_BYTES_PER_ENTRY = 130
+_SPACE = ord(" ")
 # The bytes that stand second to last in the UTF-8 form of white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -43,8 +45,8 @@ class Encoder:
 class PieceEncoder(Encoder):
     """Gives the same ids several times faster, for plain byte-level BPE.
 
-    Such a tokenizer never joins a character to white space that follows it. Texts are cut at those
-    places, and the tokenizer sees each distinct piece only once.
+    Such a tokenizer never joins a character to white space that follows it, nor a letter to a comma
+    or full stop. Texts are cut at those places, and the tokenizer sees each distinct piece once.
     """
 
     def __init__(self, definition: str):
@@ -53,11 +55,12 @@ class PieceEncoder(Encoder):
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = _sizes(list(vocabulary))
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and how many belong to each."""
         data, text_bounds = b"".join(texts), bounds_of(_sizes(texts))
-        is_cut = _spaces_after_words(np.frombuffer(data + b" ", np.uint8))
+        is_cut = _word_ends(np.frombuffer(data + b" ", np.uint8))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = bytes_column(data, cuts).dictionary_encode()
@@ -68,14 +71,24 @@ class PieceEncoder(Encoder):
         return ids.flatten().to_numpy(), sums_between(per_piece, cuts.searchsorted(text_bounds))
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        for new in batched([piece for piece in pieces if piece not in self._known], 512):
-            ids, _ = self._run([[piece.decode() for piece in new]], is_pretokenized=True)
-            ends = 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(_sizes(new)))
-            packed = ids.tobytes()
-            self._known.update(zip(new, (packed[a:b] for a, b in pairwise(ends.tolist()))))
-        return [self._known[piece] for piece in pieces]
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        packed = list(map(self._known.get, pieces))
+        new = [piece for piece, ids in zip(pieces, packed) if ids is None]
+        for some in batched(new, 256):
+            self._learn(some)
+        return [ids or self._known[piece] for piece, ids in zip(pieces, packed)]
+
+    def _learn(self, pieces: Sequence[bytes]) -> None:
+        """Encode new pieces. Those that would be cut apart again are quicker as one text."""
+        words, others = [], []
+        for piece in pieces:
+            (words if piece[0] == _SPACE < piece[-1] < 0x80 else others).append(piece)
+        parts, pieces = [b"".join(words), *others], words + others
+        ids, _ = self._run([[part.decode() for part in parts]], is_pretokenized=True)
+        ends = 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(_sizes(pieces)))
+        self._known.update(zip(pieces, bytes_column(ids, ends).to_numpy(zero_copy_only=False)))
+        self._known_bytes += sum(map(len, parts)) + ids.nbytes + _BYTES_PER_ENTRY * len(pieces)
 
 
 @lru_cache(maxsize=1)
@@ -95,13 +108,15 @@ def encoder_for(definition: str) -> Encoder:
     return PieceEncoder(definition) if is_plain_byte_bpe else Encoder(definition)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """True at each space or line break that surely follows something other than white space."""
-    is_cut = (data == ord(" ")) | (data == ord("\n"))
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """True at a space or line break after anything visible, and at a mark after a letter."""
+    is_cut = (data == _SPACE) | (data == ord("\n"))
     is_cut[:2] = False
     places = np.flatnonzero(is_cut)
     last, earlier = data[places - 1], data[places - 2]
-    is_cut[places] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(earlier, _WIDE_SPACE_BYTES))
+    is_cut[places] = (last > _SPACE) & ((last < 0x80) | ~np.isin(earlier, _WIDE_SPACE_BYTES))
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     return is_cut
 
 
