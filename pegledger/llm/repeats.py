@@ -6,7 +6,8 @@ window of text is represented by one suffix that starts inside it, its anchor (s
 1. Anchors whose leading bytes occur once cannot be part of a repeat, and are set aside by hash.
 2. Sampled splitters range-partition the other suffixes by their leading bytes. Each suffix carries
    the stretch of text whose windows it stands for.
-3. Each bucket is sorted by multikey quicksort, and equal neighbours are marked for removal.
+3. Each range is sorted by multikey quicksort, in buckets of at most `bucket_suffixes`, and equal
+   neighbours are marked for removal.
 4. A splitter may fall among suffixes with the same leading bytes, which is how a passage in a third
    of all documents is spread over many tasks. The windows at the two ends of each bucket are
    therefore compared across the boundaries.
@@ -17,7 +18,6 @@ Hashes only ever add candidates. A byte is removed only after its window was com
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ from pegledger.llm.runtime import (
     map_partitions,
     map_texts,
     stage,
-    stage_with,
 )
 from pegledger.llm.suffix_sort import anchored_stretches, has_equal, multikey_quicksort
 from pegledger.llm.texts import Texts, utf8_values
@@ -74,11 +73,13 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte")
     sizes = _Sizes(min_bytes, (min_bytes + 1) // 2)
-    suffixes, count = _candidate_suffixes(docs, sizes)
-    buckets = max(ceil(count / bucket_suffixes), docs.sparkSession.sparkContext.defaultParallelism)
-    lead = F.substring("stretch", F.col("anchor") + 1, sizes.lead)
-    ranged = suffixes.repartitionByRange(buckets, lead, F.xxhash64("stretch"), "doc_id", "start")
-    findings = stage(map_partitions(ranged, partial(_search_bucket, sizes), _FINDING))
+    suffixes = _candidate_suffixes(docs, sizes)
+    lead, spread = F.substring("stretch", F.col("anchor") + 1, sizes.lead), F.xxhash64("stretch")
+    ranged = suffixes.repartitionByRange(lead, spread, "doc_id", "start")
+    # With equal leads kept together, a range of any size can be taken one bucket at a time.
+    ranged = ranged.sortWithinPartitions(F.xxhash64(lead))
+    search = partial(_search_range, sizes, bucket_suffixes)
+    findings = stage(map_partitions(ranged, search, _FINDING))
     discard(suffixes)
 
     # A bucket lists each window once, so a window has no more rows than there are buckets.
@@ -96,8 +97,8 @@ def remove_repeats(
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> tuple[DataFrame, int]:
-    """The anchored suffixes whose leading bytes may occur more than once, and their number."""
+def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> DataFrame:
+    """The anchored suffixes whose leading bytes may occur more than once."""
     texts = _sections(docs, sizes.window)
     anchors = stage(
         map_texts(
@@ -111,12 +112,9 @@ def _candidate_suffixes(docs: DataFrame, sizes: _Sizes) -> tuple[DataFrame, int]
     )
     wanted = stage(_spans_by(anchors.join(shared, "lead", "left_semi"), "owner"))
     discard(anchors, shared)
-    suffixes, seen = stage_with(
-        map_texts(texts.join(wanted, "owner"), partial(_cut_suffixes, sizes), _SUFFIX),
-        count=F.count("*"),
-    )
+    suffixes = stage(map_texts(texts.join(wanted, "owner"), partial(_cut_suffixes, sizes), _SUFFIX))
     discard(wanted)
-    return suffixes, seen["count"]
+    return suffixes
 
 
 def _sections(docs: DataFrame, window: int) -> DataFrame:
@@ -184,16 +182,28 @@ def _cut_suffixes(sizes: _Sizes, rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _search_bucket(sizes: _Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if batches := list(batches):
-        bucket = _Bucket(pa.concat_batches(batches), sizes)
-        batches.clear()
+def _search_range(
+    sizes: _Sizes, bucket_suffixes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for rows in _in_lots_of(bucket_suffixes, batches):
+        bucket = _Bucket(rows, sizes)
         yield bucket.repeated_stretches()
         yield from bucket.compare_windows()
 
 
+def _in_lots_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        while len(batch) >= (room := size - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch[:room]])
+            waiting, batch = [], batch[room:]
+        waiting.append(batch)
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 class _Bucket:
-    """One range of the suffix array: groups of suffixes with equal leading bytes.
+    """Part of the suffix array: groups of suffixes with equal leading bytes.
 
     Its findings are spans to remove, and spans with their `window` that another bucket may share.
     """
@@ -219,10 +229,12 @@ class _Bucket:
         self._is_repeated = has_equal(opens) | is_periodic
 
         # Single windows matter only where a group has different stretches, not all of them removed
-        # already, or where it may continue in another bucket.
+        # already, or where it may continue in another range or in another bucket of this range.
         groups = np.cumsum(opens_group) - 1
         is_open = (np.bincount(groups, opens) > 1) & (np.bincount(groups, ~self._is_repeated) > 0)
-        is_open[[0, -1]] = True
+        is_end_row = np.isin(self._order, [0, len(texts) - 1])
+        self._boundary_groups = np.append(groups[[0, -1]], groups[is_end_row])
+        is_open[self._boundary_groups] = True
         is_compared = opens & is_open[groups]
         self._compared, self._groups = self._order[is_compared], groups[is_compared]
         self._offsets = sizes.window - sizes.lead + 1
@@ -268,7 +280,7 @@ class _Bucket:
                 np.full(len(rows), self._window),
                 run_starts(distances, groups),
             )
-            yield rows[order], firsts[order], opens, np.isin(groups, self._groups[[0, -1]])
+            yield rows[order], firsts[order], opens, np.isin(groups, self._boundary_groups)
 
     def _findings(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> dict:
         keys = {name: self._keys[name].take(rows) for name in ROW_KEY}
