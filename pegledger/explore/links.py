@@ -42,7 +42,7 @@ def usdn_flows_on_report_days(spark: SparkSession, source_dir: str) -> DataFrame
     """USDN minted, burned and accrued on each day of its volume report, 0 where there was none."""
     sources = Sources(spark, source_dir)
     spine = report_days(sources, USDN).select(F.col("date").cast("timestamp"))
-    return in_tokens(align(spine, *(flow_series(sources, USDN, f.measure) for f in USDN.supply)))
+    return align(spine, *(in_tokens(flow_series(sources, USDN, f.measure)) for f in USDN.supply))
 
 
 def usdn_active_and_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
