@@ -10,7 +10,7 @@ from pegledger.llm.arrays import bounds_of, owners_of, ranges, run_starts, scram
 from pegledger.llm.simhash import HammingIndex, SlidingFingerprints
 from pegledger.llm.texts import BARE_WORD, Words, shingle_hashes
 
-_WINDOWS_AT_ONCE = 1 << 13
+_WINDOWS_AT_ONCE = 1 << 15
 _SHINGLES_AT_ONCE = 1 << 18
 
 
