@@ -92,7 +92,9 @@ def map_groups(
 ) -> DataFrame:
     """`applyInArrow` for a function that returns columns by name. Groups must be bounded."""
     layout = _prepare_tasks(df.sparkSession, schema)
-    return df.groupBy(keys).applyInArrow(lambda rows: pa.table(function(rows), layout), schema)
+    # Spark would settle for a partitioning by some of the keys, which undoes any salt among them.
+    groups = df.repartition(*keys).groupBy(keys)
+    return groups.applyInArrow(lambda rows: pa.table(function(rows), layout), schema)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
