@@ -58,7 +58,7 @@ _FIRST_HASH_BIT = len(ROLE_BITS) + len(TAGS)
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|noscript|template|iframe|svg)(?=[\s>]).*?(?:</\1\s*>|\Z)
+      | (script|style|title|noscript|template|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
       | [!?][^>]*+>?
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     )""",

@@ -1,10 +1,8 @@
 """How corpus operators run on Spark: batches of texts, stored steps, and the identity of rows."""
 
-import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -16,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pegledger.llm.arrays import bounds_of, run_starts
-from pegledger.session import configure
+from pegledger.session import configure, share_package
 from pegledger.storage.scratch import materialize, materialize_with
 
 type Columns = dict[str, Any]
@@ -107,12 +105,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
 
 
 def _prepare_tasks(spark: SparkSession, schema: str) -> pa.Schema:
-    """Bound the batches that Python tasks get, and let tasks import this package from its folder.
-
-    Executors that cannot see the folder need the package installed, or given with `--py-files`.
-    """
+    """Bound the batches that Python tasks get, and let the tasks import this package."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * SLICE_BYTES))
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    share_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -66,6 +66,7 @@ def labeller(spark, sample_dir):
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x41;&nbsp;x 1 < 2</p>", ["<p> &amp; éA x 1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</script>a<!-- <p>c -->b<STYLE>p{}</style >', ["ab"]),
         ("<div title='a>b' data-x=\"it's\">c</span></div></div>d", ["c", "d"]),
+        ("a<svg width=1 />b<svg><text>c</text></svg>", ["ab"]),
         ("a<script>never closed", ["a"]),
         ("a<p class='cut off", ["a"]),
     ],
