@@ -29,7 +29,9 @@ ROLE_WORDS = {
 }
 TAGS = """body main article section div header footer nav aside form p h1 h2 h3 h4 h5 h6 ul ol li dl
     dt dd table tr td th blockquote pre figure figcaption""".split()
-INLINE_TAGS = frozenset(
+# Elements whose content is never shown as text.
+SILENT_TAGS = "script style title noscript template iframe svg".split()
+INLINE_TAGS = frozenset(SILENT_TAGS) | frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd link mark
     meta nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var
     wbr""".split()
@@ -56,9 +58,9 @@ _TAG_BITS = {tag: 1 << place for place, tag in enumerate(TAGS, len(ROLE_BITS))}
 _FIRST_HASH_BIT = len(ROLE_BITS) + len(TAGS)
 
 _MARKUP = re.compile(
-    r"""<(?:
+    rf"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|noscript|template|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
+      | ({"|".join(SILENT_TAGS)})(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
       | [!?][^>]*+>?
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     )""",
