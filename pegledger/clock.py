@@ -43,4 +43,4 @@ def clock_set_to(spark: SparkSession, moment: datetime) -> Iterator[None]:
 
 def _setting(spark: SparkSession) -> str | None:
     clock_sql(spark)
-    return spark.sql(f"SELECT {_VARIABLE}").first()[0]
+    return spark.sql(f"VALUES ({_VARIABLE})").first()[0]

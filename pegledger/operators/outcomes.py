@@ -37,13 +37,23 @@ def successes(transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT) -> DataF
 
 
 def per_success(
-    facts: DataFrame, transactions: DataFrame, on: Sequence[str] | Column = SAME_HEIGHT
+    facts: DataFrame, transactions: DataFrame, on: Sequence[str] = SAME_HEIGHT
 ) -> DataFrame:
-    """The facts that succeeded, in rows whose `successes` add up to those of a plain join.
+    """The facts that succeeded, in rows whose `successes` add up to those of a plain join."""
+    return _join(facts, transactions, on, "inner")
+
 
-    `on` may also be a condition, for the facts that need the same height where others do not.
+def per_success_where(facts: DataFrame, transactions: DataFrame, same_height: Column) -> DataFrame:
+    """As `per_success`, in one join for facts that need the `same_height` and facts that do not.
+
+    Each outcome is also listed at a height that no block has, where the latter facts look for it.
     """
-    return _join(facts, transactions, on, "inner")
+    anywhere = F.lit(-1)
+    asked = F.when(same_height, F.col("block_height")).otherwise(anywhere)
+    offered = F.explode(F.array("block_height", anywhere))
+    return per_success(
+        facts.withColumn("block_height", asked), transactions.withColumn("block_height", offered)
+    )
 
 
 def successful(
@@ -88,13 +98,8 @@ def within_heights(transactions: DataFrame, facts: DataFrame) -> DataFrame:
     return transactions.filter(F.col("block_height").between(F.lit(lowest), F.lit(highest)))
 
 
-def _join(
-    facts: DataFrame, transactions: DataFrame, on: Sequence[str] | Column, how: str
-) -> DataFrame:
-    is_conditional = isinstance(on, Column)
-    keys = SAME_HEIGHT if is_conditional else on
-    outcomes = successes(transactions, keys).withColumnsRenamed({key: f"_{key}" for key in keys})
-    same = [F.col(key) == F.col(f"_{key}") for key in keys]
-    if is_conditional:
-        same[-1] |= ~on
-    return facts.join(outcomes, same, how).drop(*(f"_{key}" for key in keys))
+def _join(facts: DataFrame, transactions: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join that leaves the facts' columns in their order."""
+    outcomes = successes(transactions, on).withColumnsRenamed({key: f"_{key}" for key in on})
+    same = [F.col(key) == F.col(f"_{key}") for key in on]
+    return facts.join(outcomes, same, how).drop(*(f"_{key}" for key in on))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pegledger.functions.dates import day_of, during
 from pegledger.functions.json import BODY, json_array, with_body
 from pegledger.operators.joins import sieve, union_all
-from pegledger.operators.outcomes import SAME_HEIGHT, per_success, within_heights
+from pegledger.operators.outcomes import SAME_HEIGHT, per_success, per_success_where, within_heights
 from pegledger.sources import Sources
 
 COIN = "coin"
@@ -82,9 +82,10 @@ def check_success(
     on = rules[0].success
     if not on:
         return values.withColumn("successes", F.lit(1))
-    if any(rule.success != on for rule in rules):
-        on = F.col("rule").isin([rule.name for rule in rules if rule.success == SAME_HEIGHT])
-    return per_success(values, transactions, on).drop(*SAME_HEIGHT)
+    if all(rule.success == on for rule in rules):
+        return per_success(values, transactions, on).drop(*SAME_HEIGHT)
+    same_height = F.col("rule").isin([rule.name for rule in rules if rule.success == SAME_HEIGHT])
+    return per_success_where(values, transactions, same_height).drop(*SAME_HEIGHT)
 
 
 def by_need_of_success(rules: Sequence[Rule]) -> list[list[Rule]]:

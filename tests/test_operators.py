@@ -138,6 +138,13 @@ def test_success_joins_count_copies_without_multiplying_rows(spark):
     assert rows(flagged) == [(*row, row == ("a", 1)) for row in fact_rows]
 
 
+def test_one_id_at_very_many_heights_makes_no_product(spread_spark):
+    facts = spread_spark.range(20_000).selectExpr("'hot' AS tx_id", "id AS block_height")
+    transactions = facts.withColumn("tx_code", F.lit(0))
+    joined = outcomes.per_success_where(facts, transactions, F.expr("block_height % 2 = 0"))
+    assert rows(joined.groupBy("successes").count()) == [(1, 10_000), (20_000, 10_000)]
+
+
 def test_a_sieve_keeps_every_wanted_row_and_hardly_any_other(spread_spark):
     wanted = spread_spark.range(0, 200_000, 100)
     kept = rows(sieve(spread_spark.range(200_000), wanted, ["id"]))
