@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFra
     """The `doc_id` and `score` of each row. Only the text counts, and all of it.
 
     A null or empty text has sizes of 0, and scores like one that says nothing. Equal texts get
-    equal scores. An empty table gives no rows.
+    equal scores, and other columns are ignored. An empty table gives no rows.
     """
     texts = keyed(docs, "text").drop("text_hash")
     return map_texts(texts, partial(_score, classifier), "doc_id long, score double")

@@ -38,8 +38,9 @@ def find_benchmark_items(
     and one item more, and each part takes one pass over the documents.
 
     A null or empty text contains nothing. An item that is null or shorter than one shingle would
-    match by chance, and matches nothing. Repeated documents or items give one row. If either table
-    is empty there are no rows.
+    match by chance, and matches nothing. Repeated documents or items give one row, and of equally
+    good windows the first is given. Texts of any length are searched whole, and other columns are
+    ignored. If either table is empty there are no rows.
     """
     texts = keyed(docs, "text")
     found = []

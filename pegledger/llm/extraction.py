@@ -53,8 +53,8 @@ def extract_main_text(
     """The columns to `keep` and the main `text` of each page's whole `html`. Nothing is shuffled.
 
     The blocks that the labeller accepts are joined in page order by line breaks. A null or empty
-    page, or one without an article, gives an empty text. Repeated rows each give a row. An empty
-    table gives no rows.
+    page, or one without an article, gives an empty text. A page of any length is read whole, other
+    columns are ignored, and repeated rows each give a row. An empty table gives no rows.
     """
     schema = pages.select(*keep, F.lit(None).cast("string").alias("text")).schema.toDDL()
     return map_texts(pages.select(*keep, "html"), partial(_extract, labeller), schema, "html")

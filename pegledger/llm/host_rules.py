@@ -70,7 +70,8 @@ def judge_documents(
 
     A null or empty text has no words, and fails. Documents without a host have nothing in common,
     so they are judged by their text alone and their `host_rate` is null. Repeated rows each count.
-    An empty table gives no rows.
+    Texts of any length are measured whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     words = F.col("n_words")

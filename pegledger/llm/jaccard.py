@@ -41,7 +41,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has no shingles and links to nothing. Repeated rows link like any
     copies. A null id comes after all others, so it names a component only if there is no other id.
-    An empty table gives no rows.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word")

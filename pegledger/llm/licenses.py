@@ -27,8 +27,8 @@ def scan_licenses(
     counted from 0, and `n_words`. A match inside a longer one with the same label is not listed.
     Whole texts are scanned, and nothing is shuffled.
 
-    A null or empty text has no words and no places. Repeated rows each get their own row. An empty
-    table gives no rows.
+    A null or empty text has no words and no places. Repeated rows each get their own row. Other
+    columns are ignored, and an empty table gives no rows.
     """
     automata = {"names": TemplateAutomaton(names), "notices": TemplateAutomaton(notices)}
     return map_texts(

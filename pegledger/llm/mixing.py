@@ -74,8 +74,9 @@ def count_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     `source_size` and `target` are those of its source; null is a source like any other. A null or
     empty text has size 0 and is never taken. Rows that repeat a source, id and text each count, and
-    are taken equally often. An empty table gives no rows. The result does not depend on the order
-    or partitioning of the rows.
+    are taken equally often. A text of any length is taken whole or not at all, and other columns
+    may have any name. An empty table gives no rows. The result does not depend on the order or
+    partitioning of the rows.
     """
     sized = docs.select(
         F.struct("*").alias("row"),

@@ -68,7 +68,8 @@ def remove_repeats(
     document into another.
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Repeated rows repeat each
-    other's text. Ids may be null or shared. An empty table gives no rows.
+    other's text. Ids may be null or shared, texts of any length are searched whole, and other
+    columns are ignored. An empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte")

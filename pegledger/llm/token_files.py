@@ -62,8 +62,8 @@ class TokenFiles:
         """Encode every whole text, append `end_id`, and write to the location, which must be new.
 
         A null or empty text becomes the end id alone. Every row is a document: null ids come last,
-        and rows with one id follow each other in the order of their texts' hashes. An empty table
-        gives a corpus without ids.
+        and rows with one id follow each other in the order of their texts' hashes. A very long text
+        spans many blocks, other columns are ignored, and an empty table gives a corpus without ids.
         """
         definition = self.spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
         order = (F.asc_nulls_last("doc_id"), "text_hash")
