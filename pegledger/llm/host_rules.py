@@ -5,6 +5,7 @@ failure rate is first shrunk towards a beta prior fitted to all hosts, so that a
 condemned for a few bad pages.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from pegledger.llm.texts import SPACED_WORD
 SYMBOL = "[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_POSITION_BITS = 31
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -54,8 +57,10 @@ def measure_texts(df: DataFrame) -> DataFrame:
         F.size("lines") - F.size(F.array_distinct("lines")),
         _words_in_repeats(F.col("triples")),
     )
-    return split.withColumn("triples", _sorted_triples(F.col("words"))).select(
-        *others, *(value.cast("long").alias(name) for name, value in zip(MEASURES, values))
+    return (
+        split.withColumn("hashes", _hashed_triples(F.col("words")))
+        .withColumn("triples", _suspect_triples(F.col("words"), F.col("hashes")))
+        .select(*others, *(value.cast("long").alias(name) for name, value in zip(MEASURES, values)))
     )
 
 
@@ -138,22 +143,39 @@ def _host_verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Each run of three words with its position, sorted so that equal runs are neighbours."""
+def _hashed_triples(words: Column) -> Column:
+    """Each run of three words as its hash and position in one number, since numbers sort fast."""
 
-    def triple(first: Column, position: Column) -> Column:
-        joined = F.concat_ws(" ", first, words[position + 1], words[position + 2])
-        return F.struct(joined.alias("words"), position.alias("position"))
+    def pack(first: Column, position: Column) -> Column:
+        hashed = F.hash(first, words[position + 1], words[position + 2]).cast("long")
+        return F.shiftleft(hashed, _POSITION_BITS) + position
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, triple))
+    return F.sort_array(F.transform(firsts, pack))
 
 
-def _words_in_repeats(triples: Column) -> Column:
-    def has_twin(triple: Column, place: Column) -> Column:
-        before, after = (F.get(triples, place + step)["words"] for step in (-1, 1))
-        return (triple["words"] == before) | (triple["words"] == after)
+def _suspect_triples(words: Column, hashes: Column) -> Column:
+    """The few runs that share a hash, with their real words, sorted by those."""
+
+    def unpack(packed: Column) -> Column:
+        position = F.pmod(packed, 1 << _POSITION_BITS).cast("int")
+        return F.struct(F.slice(words, position + 1, 3).alias("words"), position.alias("position"))
+
+    suspects = _twins(hashes, lambda packed: F.shiftright(packed, _POSITION_BITS))
+    return F.sort_array(F.transform(suspects, unpack))
+
 
-    positions = F.filter(triples, has_twin)["position"]
+def _words_in_repeats(triples: Column) -> Column:
+    positions = _twins(triples, lambda triple: triple["words"])["position"]
     covered = F.transform(positions, lambda first: F.array(first, first + 1, first + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
+
+    def has_twin(element: Column, place: Column) -> Column:
+        before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+        return (key(element) == before) | (key(element) == after)
+
+    return F.filter(ordered, has_twin)

@@ -40,6 +40,11 @@ def test_odd_rows_are_measured_like_any_other(spread_spark):
     assert_same_rows(rows(result, "doc_id", *MEASURES), [(i, *measures(t)) for i, t, _ in data])
 
 
+def test_runs_whose_hashes_collide_in_a_huge_text_are_not_repeats(spark):
+    text = " ".join(map(str, range(400_000)))
+    assert rows(judge_documents(documents(spark, [(1, text)])), "n_repeat_words") == [(0,)]
+
+
 def test_a_large_bad_host_goes_whole_but_a_small_unlucky_one_does_not(spread_spark):
     random = Random(1)
     mixes = {f"site{n}": (20 - n % 7, n % 7) for n in range(30)}
