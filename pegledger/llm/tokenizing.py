@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from pegledger.llm.arrays import bounds_of, bytes_column, list_column, sums_between
 
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 64 << 20
 
 _BYTES_PER_ENTRY = 130
 _SPACE = ord(" ")
@@ -71,8 +71,10 @@ class PieceEncoder(Encoder):
         return ids.flatten().to_numpy(), sums_between(per_piece, cuts.searchsorted(text_bounds))
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        # Common pieces are met early, so it is the latest that make room.
+        while self._known_bytes > REMEMBERED_BYTES:
+            piece, ids = self._known.popitem()
+            self._known_bytes -= len(piece) + len(ids) + _BYTES_PER_ENTRY
         packed = list(map(self._known.get, pieces))
         new = [piece for piece, ids in zip(pieces, packed) if ids is None]
         for some in batched(new, 256):
