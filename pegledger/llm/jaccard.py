@@ -6,6 +6,7 @@ its pairs, and sets known to be connected are not compared again. So a group of
 about as much as reading it, even if it holds a third of the corpus.
 """
 
+from collections import Counter
 from fractions import Fraction
 from functools import partial
 from itertools import count
@@ -31,7 +32,11 @@ _IN_LARGEST_COMPONENT, _NOT_INDEXED = 1, 2
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_load: int = BLOCK_LOAD
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_load: int = BLOCK_LOAD,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each document's `ROW_KEY`, `n_shingles`, `component_id`, and whether it `is_first` there.
 
@@ -39,6 +44,10 @@ def near_duplicate_groups(
     shorter text is a single run. Documents link if their similarity is at least `threshold`.
     `component_id` is the smallest id that links reach. `block_load` does not change the result.
 
+    `count_links` adds `n_links`, the other rows that a row links to, and `best_similarity`, null
+    without any. Cells stay bounded, but every link between different sets is then visited: the
+    work for a group of near copies grows with its square. Exact copies cost nothing more.
+
     A null, empty or blank text has no shingles and links to nothing. Repeated rows link like any
     copies. A null id comes after all others, so it names a component only if there is no other id.
     Texts of any length are compared whole, other columns are ignored, and an empty table gives no
@@ -51,6 +60,8 @@ def near_duplicate_groups(
     ordered = order_sets(docs, sets, shingle_words, bar)
     labels = _join_within_homes(ordered, bar, block_load)
     links = _join_across_components(ordered, labels, bar, block_load)
+    if count_links:
+        rows = _with_link_counts(rows, sets, ordered, bar, block_load)
     discard(ordered)
 
     merged = connected_components(undirected(links)).selectExpr("node AS label", "group_id")
@@ -67,6 +78,7 @@ def near_duplicate_groups(
         F.col("size").alias("n_shingles"),
         F.coalesce("head.doc_id", "doc_id").alias("component_id"),
         (F.isnull("head") | is_head).alias("is_first"),
+        *(("n_links", "best_similarity") if count_links else ()),
     )
 
 
@@ -122,12 +134,7 @@ def _join_across_components(
     A small bucket is one cell. A large one is cut into blocks of sets with the same traits, and has
     a cell for each two blocks that could hold a new link.
     """
-    members = stage(
-        ordered.join(labels, "node")
-        .select("node", "label", "indexed_buckets", _load(), F.explode("buckets").alias("bucket"))
-        .withColumn("is_indexed", F.array_contains("indexed_buckets", F.col("bucket")))
-        .drop("indexed_buckets")
-    )
+    members = stage(_bucket_members(ordered.join(labels, "node")))
     mixed = (
         members.groupBy("bucket", "label")
         .agg(F.sum("load").alias("load"), F.bool_or("is_indexed").alias("is_indexed"))
@@ -154,6 +161,49 @@ def _join_across_components(
     return stage(joined.filter("src != dst").select("src", "dst", F.lit(1).alias("weight")))
 
 
+def _with_link_counts(
+    rows: DataFrame, sets: DataFrame, ordered: DataFrame, bar: Fraction, block_load: int
+) -> DataFrame:
+    """Add `n_links` and `best_similarity` to the rows. A cell reports totals, not its pairs."""
+    copies = rows.groupBy(*SET_KEY).agg(F.count("*").alias("copies"))
+    copies = stage(sets.join(copies, list(SET_KEY)).select(*SET_KEY, "node", "copies"))
+    members = _bucket_members(ordered.withColumn("label", F.col("node")))
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("sets"), (F.sum("load") > block_load).alias("is_split"))
+        .filter("sets > 1")
+    )
+    traits = F.expr(f"IF(is_split AND NOT is_indexed, {_NOT_INDEXED}, 0)")
+    dealt = stage(lookup(members, buckets, ["bucket"]).withColumn("traits", traits))
+    weighted = ordered.join(copies.select("node", "copies"), "node")
+    per_cell = map_groups(
+        _pair_blocks(dealt, block_load).join(weighted, "node"),
+        ["bucket", "low", "high"],
+        partial(_count_in_cell, bar),
+        "node long, links long, similarity double",
+    )
+    totals = per_cell.groupBy("node").agg(
+        F.sum("links").alias("links"), F.max("similarity").alias("similarity")
+    )
+    counts = stage(copies.join(totals, "node", "left"))
+    discard(dealt, copies)
+    return rows.join(counts, list(SET_KEY), "left").selectExpr(
+        *rows.columns,
+        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "IF(copies > 1, 1D, similarity) AS best_similarity",
+    )
+
+
+def _bucket_members(labelled: DataFrame) -> DataFrame:
+    """A row for each set and each `bucket` that it is in, and whether it `is_indexed` there."""
+    bucket = F.explode("buckets").alias("bucket")
+    return (
+        labelled.select("node", "label", "indexed_buckets", _load(), bucket)
+        .withColumn("is_indexed", F.array_contains("indexed_buckets", F.col("bucket")))
+        .drop("indexed_buckets")
+    )
+
+
 def _pair_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """A row for each member of a bucket and each cell (`low`, `high`) that its block is in."""
     kinds = (
@@ -177,7 +227,7 @@ def _pair_blocks(members: DataFrame, block_load: int) -> DataFrame:
         lookup(members, kinds, ["bucket", "traits"])
         .withColumn("other", F.explode(F.flatten(F.transform(partners, block_names))))
         .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
-        .select("bucket", "low", "high", "is_split", "node", "label")
+        .select("bucket", "low", "high", own.alias("block"), "is_split", "node", "label")
     )
 
 
@@ -202,6 +252,31 @@ def _join_cell(bar: Fraction, rows: pa.Table) -> Columns:
     }
 
 
+def _count_in_cell(bar: Fraction, rows: pa.Table) -> Columns:
+    """The links of each set, weighted by the copies at their other end.
+
+    Two sets may meet in many cells. Their link counts in the lowest bucket that holds both and
+    indexes either, and there in the cell of exactly their blocks.
+    """
+    bucket, low, high = (rows[name][0].as_py() for name in ("bucket", "low", "high"))
+    blocks, copies = rows["block"].to_pylist(), rows["copies"].to_pylist()
+    held, indexed = (list(map(set, rows[n].to_pylist())) for n in ("buckets", "indexed_buckets"))
+    grams = (own.tolist() for own in rows["grams"].to_numpy())
+    members = map(OrderedSet, rows["size"].to_pylist(), count(), grams)
+    links, best = Counter(), Counter()
+    for a, b, similarity in PrefixTree(bar).links(members):
+        meetings = held[a] & indexed[b] | held[b] & indexed[a]
+        if {blocks[a], blocks[b]} == {low, high} and min(meetings, default=None) == bucket:
+            for own, other in ((a, b), (b, a)):
+                links[own] += copies[other]
+                best[own] = max(best[own], similarity)
+    return {
+        "node": rows["node"].take(pa.array(list(links), pa.int64())),
+        "links": list(links.values()),
+        "similarity": [best[own] for own in links],
+    }
+
+
 def _load() -> Column:
     return (F.col("size") + _SET_LOAD).alias("load")
 

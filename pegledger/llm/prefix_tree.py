@@ -1,7 +1,7 @@
 """Joining a bounded number of ordered sets by Jaccard similarity, in a prefix tree."""
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
@@ -53,14 +53,23 @@ class PrefixTree:
     def add_all(self, sets: Iterable[OrderedSet]) -> None:
         """Connect and store each set in turn."""
         for member in sets:
-            self._connect(member)
+            for other, _ in self._similar(member):
+                self._parents[self.component(other.label)] = self.component(member.label)
             self._insert(member)
 
-    def _connect(self, probe: OrderedSet) -> None:
-        """Walk the tree, counting the overlap with a shared path once for all the sets below it.
+    def links(self, sets: Iterable[OrderedSet]) -> Iterator[tuple[int, int, float]]:
+        """Store sets without connecting them, and give each link's labels and similarity once."""
+        for member in sets:
+            for other, overlap in self._similar(member):
+                yield member.label, other.label, overlap / (member.size + other.size - overlap)
+            self._insert(member)
+
+    def _similar(self, probe: OrderedSet) -> Iterator[tuple[OrderedSet, int]]:
+        """The stored sets that are similar to the probe, with the n-grams they share with it.
 
-        A subtree is left out if the probe is connected to all of it already, or if the n-grams that
-        remain on both sides could not lift the overlap to the threshold.
+        The overlap with a shared path is counted once for all the sets below it. A subtree is left
+        out if the probe is connected to all of it already, or if the n-grams that remain on both
+        sides could not lift the overlap to the threshold.
         """
         grams, held = probe.grams, set(probe.grams)
         own = self.component(probe.label)
@@ -77,7 +86,7 @@ class PrefixTree:
             depth, overlap = depth + len(node.edge), overlap + len(held.intersection(node.edge))
             for other in node.ending:
                 if self._is_enough(overlap, probe.size + other.size):
-                    self._parents[self.component(other.label)] = own
+                    yield other, overlap
             waiting += [(child, depth, overlap) for child in node.children.values()]
 
     def _insert(self, member: OrderedSet) -> None:

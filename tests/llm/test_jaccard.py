@@ -26,12 +26,14 @@ def components(sets, threshold):
     return groups
 
 
+def shingles(text, width):
+    words = [word.encode().lower() for word in words_of(text)]
+    count = max(len(words) - width + 1, bool(words))
+    return {b" ".join(words[at : at + width]) for at in range(count)}
+
+
 def by_all_pairs(data, width, threshold):
-    sets = []
-    for row in data:
-        words = [word.encode().lower() for word in words_of(row[1])]
-        count = max(len(words) - width + 1, bool(words))
-        sets.append({b" ".join(words[at : at + width]) for at in range(count)})
+    sets = [shingles(row[1], width) for row in data]
     for row, own, group in zip(data, sets, components(sets, Fraction(str(threshold)))):
         ids = [data[place][0] for place in group if data[place][0] is not None]
         yield row[0], len(own), min(ids, default=None)
@@ -80,6 +82,25 @@ def test_large_groups_chains_and_templates_are_exact_in_tiny_blocks(spread_spark
     assert_equals_all_pairs(spread_spark, list(enumerate(texts)), 5, 0.8, block_load=9000)
 
 
+def test_each_link_is_counted_once_however_many_cells_hold_it(spread_spark):
+    random = Random(4)
+    popular, template, drifting = (prose(random, 120) for _ in range(3))
+    texts = [edited(random, popular, random.randint(0, 3)) for _ in range(70)]
+    texts += [f"{template} {prose(random, random.randint(5, 28))}" for _ in range(30)]
+    texts += [drifting := edited(random, drifting, 1) for _ in range(20)]
+    data = [*odd_rows(), *enumerate(texts, 100)]
+    sets, similarities = [shingles(row[1], 5) for row in data], [[] for _ in data]
+    for a, b in combinations(range(len(data)), 2):
+        shared = len(sets[a] & sets[b])
+        either = len(sets[a]) + len(sets[b]) - shared
+        if shared and 5 * shared >= 4 * either:
+            similarities[a].append(shared / either)
+            similarities[b].append(shared / either)
+    expected = [(row[0], len(own), max(own, default=None)) for row, own in zip(data, similarities)]
+    result = near_duplicate_groups(documents(spread_spark, data), block_load=9000, count_links=True)
+    assert_same_rows(rows(result, "doc_id", "n_links", "best_similarity"), expected)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     data = odd_rows()
     docs = documents(spark, data)
@@ -92,3 +113,4 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+    assert rows(near_duplicate_groups(documents(spark, []), count_links=True)) == []
