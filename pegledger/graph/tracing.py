@@ -1,8 +1,9 @@
 """Where USDC from flagged addresses could have gone."""
 
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegledger.analytics.transfers import settled_transfers
@@ -12,6 +13,7 @@ from pegledger.operators.joins import union_all
 from pegledger.sources import Sources
 from pegledger.storage.scratch import discard, materialize, materialize_with
 
+_BUCKETS = 4096
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
@@ -27,38 +29,45 @@ def reach_in_time(steps: DataFrame, origins: DataFrame) -> DataFrame:
     After pass k, each address knows its earliest arrival by at most k steps. The pass in which it
     first appears is therefore its `fewest_hops`, and only addresses whose arrival has just become
     earlier need to be followed further. The passes end when there are none.
+
+    Each step is followed at most once in all. Steps are stored in the order of a hash of their
+    sender, so a pass that follows few addresses reads only the parts that hold theirs.
     """
+    layout = ("bucket", "block_timestamp", "receiver")
     steps = materialize(
         steps.filter(differ("sender", "receiver"))
         .join(origins.toDF("receiver"), "receiver", "left_anti")
-        .select("sender", "receiver", "block_timestamp")
+        .select("sender", "receiver", "block_timestamp", _bucket("sender").alias("bucket"))
+        .distinct()
+        .repartitionByRange(*layout)
+        .sortWithinPartitions(*layout)
     )
     onward, known = steps.join(origins.toDF("sender"), "sender", "left_semi"), []
+    improved = ~F.col("reached_before").eqNullSafe(F.col("reached_at"))
     for hops in count(1):
         arrivals = onward.selectExpr(
             "receiver AS address", "block_timestamp AS reached_at", f"{hops} AS fewest_hops"
         )
-        before = F.min(F.when(F.col("fewest_hops") < hops, F.col("reached_at")))
-        improved_bytes = F.when(F.col("improved"), F.octet_length("address") + _ROW_OVERHEAD_BYTES)
-        reached, frontier_size = materialize_with(
+        reached, frontier = materialize_with(
             union_all([arrivals, *known])
             .groupBy("address")
             .agg(
                 F.min("reached_at").alias("reached_at"),
                 F.min("fewest_hops").alias("fewest_hops"),
-                (~before.eqNullSafe(F.min("reached_at"))).alias("improved"),
+                F.expr(f"min(reached_at) FILTER (WHERE fewest_hops < {hops}) AS reached_before"),
             ),
-            bytes=F.sum(improved_bytes),
+            bytes=F.sum(F.when(improved, F.octet_length("address") + _ROW_OVERHEAD_BYTES)),
+            buckets=F.collect_set(F.when(improved, _bucket("address"))),
         )
         discard(*known)
         known = [reached]
-        if not frontier_size["bytes"]:
+        if not frontier["bytes"]:
             discard(steps)
-            return reached.drop("improved")
-        frontier = reached.filter("improved").selectExpr("address AS sender", "reached_at")
-        if frontier_size["bytes"] <= _MAX_BROADCAST_BYTES:
-            frontier = F.broadcast(frontier)
-        onward = steps.join(frontier, "sender").filter("block_timestamp > reached_at")
+            return reached.drop("reached_before")
+        senders = reached.filter(improved).withColumnRenamed("address", "sender")
+        if frontier["bytes"] <= _MAX_BROADCAST_BYTES:
+            senders = F.broadcast(senders)
+        onward = _newly_open_steps(steps, senders, frontier["buckets"])
 
 
 def fund_tracing(spark: SparkSession, source_dir: str, kind: str = "farm") -> DataFrame:
@@ -66,3 +75,17 @@ def fund_tracing(spark: SparkSession, source_dir: str, kind: str = "farm") -> Da
     sources = Sources(spark, source_dir)
     sends = settled_transfers(sources, [USDC_DENOM], ["send"])
     return reach_in_time(sends, flagged_addresses(sources, kind))
+
+
+def _newly_open_steps(steps: DataFrame, senders: DataFrame, buckets: Sequence[int]) -> DataFrame:
+    """The steps that the senders can take now that they are reached earlier than before."""
+    return (
+        steps.filter(f"bucket IN ({', '.join(map(str, buckets))})")
+        .join(senders, "sender")
+        .filter("block_timestamp > reached_at")
+        .filter("reached_before IS NULL OR block_timestamp <= reached_before")
+    )
+
+
+def _bucket(address: str) -> Column:
+    return F.pmod(F.hash(address), _BUCKETS)

@@ -90,6 +90,25 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
     assert rows(reached) == [("a", 1, 1), ("b", 2, 1), ("c", 3, 3)]
 
 
+def test_tracing_equals_extending_every_trail_one_step_at_a_time(spread_spark):
+    random = Random(5)
+    names = [*(f"n{number}" for number in range(60)), *["hub"] * 6]
+    steps = [(*random.choices(names, k=2), random.randrange(40)) for _ in range(260)]
+    steps += [*steps[:30], ("n0", "n1", 0), ("n0", "hub", 25)]
+    reached, fewest_hops = {"n0": -1}, {}
+    for hops in range(1, 41):
+        for _, receiver, at in [step for step in steps if reached.get(step[0], 99) < step[2]]:
+            reached[receiver] = min(reached.get(receiver, at), at)
+            fewest_hops.setdefault(receiver, hops)
+    expected = sorted((n, at, fewest_hops[n]) for n, at in reached.items() if n != "n0")
+    assert max(hops for *_, hops in expected) > 3
+    traced = reach_in_time(
+        frame(spread_spark, steps, "sender string, receiver string, block_timestamp int"),
+        frame(spread_spark, [("n0",)], "address string"),
+    )
+    assert rows(traced) == expected
+
+
 def taint_one_by_one(movements, flagged) -> dict[str, float]:
     """Replay (block_height, tx_id, address, change) in order, mixing at every transaction."""
     balance, share = defaultdict(int), defaultdict(float)
