@@ -63,3 +63,10 @@ def bytes_column(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinary
     """An Arrow column of the pieces of `data` between consecutive bounds, without a copy."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def bytes_of(column: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `bytes_column`, for a column without nulls."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -7,13 +7,16 @@ from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pegledger.llm.arrays import bounds_of, bytes_column, list_column, sums_between
+from pegledger.llm.arrays import bounds_of, bytes_column, bytes_of, list_column
+from pegledger.llm.piece_cache import PieceCache
 
-REMEMBERED_BYTES = 64 << 20
+# About 64 MB in each worker, with ids of two bytes.
+REMEMBERED_PIECES = 1_400_000
 
-_BYTES_PER_ENTRY = 130
+_PIECES_AT_ONCE = 256
 _SPACE = ord(" ")
 # The bytes that stand second to last in the UTF-8 form of white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -49,13 +52,12 @@ class PieceEncoder(Encoder):
     or full stop. Texts are cut at those places, and the tokenizer sees each distinct piece once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_pieces: int = REMEMBERED_PIECES):
         super().__init__(definition)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = _sizes(list(vocabulary))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cache = PieceCache(remembered_pieces, len(self._token_bytes) - 1)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and how many belong to each."""
@@ -64,33 +66,37 @@ class PieceEncoder(Encoder):
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = bytes_column(data, cuts).dictionary_encode()
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = _sizes(packed) // 4
-        ids = list_column(np.frombuffer(b"".join(packed), np.uint32), counts).take(pieces.indices)
-        per_piece = counts[pieces.indices.to_numpy()]
-        return ids.flatten().to_numpy(), sums_between(per_piece, cuts.searchsorted(text_bounds))
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        # Common pieces are met early, so it is the latest that make room.
-        while self._known_bytes > REMEMBERED_BYTES:
-            piece, ids = self._known.popitem()
-            self._known_bytes -= len(piece) + len(ids) + _BYTES_PER_ENTRY
-        packed = list(map(self._known.get, pieces))
-        new = [piece for piece, ids in zip(pieces, packed) if ids is None]
-        for some in batched(new, 256):
-            self._learn(some)
-        return [ids or self._known[piece] for piece, ids in zip(pieces, packed)]
-
-    def _learn(self, pieces: Sequence[bytes]) -> None:
-        """Encode new pieces. Those that would be cut apart again are quicker as one text."""
-        words, others = [], []
-        for piece in pieces:
-            (words if piece[0] == _SPACE < piece[-1] < 0x80 else others).append(piece)
-        parts, pieces = [b"".join(words), *others], words + others
-        ids, _ = self._run([[part.decode() for part in parts]], is_pretokenized=True)
-        ends = 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(_sizes(pieces)))
-        self._known.update(zip(pieces, bytes_column(ids, ends).to_numpy(zero_copy_only=False)))
-        self._known_bytes += sum(map(len, parts)) + ids.nbytes + _BYTES_PER_ENTRY * len(pieces)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
+        return ids.flatten().to_numpy(), np.diff(id_bounds)
+
+    def _ids_of(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of distinct pieces: from the cache, or else from the tokenizer."""
+        known = self._cache.get(pieces)
+        is_new = known.value_lengths().to_numpy() == 0
+        if not is_new.any():
+            return known
+        data, bounds = bytes_of(pieces)
+        first, last = data[bounds[:-1]], data[bounds[1:] - 1]
+        is_word = (first == _SPACE) & (last > _SPACE) & (last < 0x80)
+        words = np.flatnonzero(is_new & is_word)
+        new = np.append(words, np.flatnonzero(is_new & ~is_word))
+        learned = self._learn(pieces.take(new), len(words))
+        places = np.arange(len(pieces))
+        places[new] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([known, learned]).take(places)
+
+    def _learn(self, pieces: pa.LargeBinaryArray, words: int) -> pa.ListArray:
+        """Encode new pieces. The first `words` would be cut apart again, and are quicker joined."""
+        data, bounds = bytes_of(pieces)
+        joined = bytes_column(data, np.append(bounds[:words:_PIECES_AT_ONCE], bounds[words]))
+        lots = chain(
+            batched(_strings(joined), 1), batched(_strings(pieces[words:]), _PIECES_AT_ONCE)
+        )
+        ids = np.concatenate([self._run([lot], is_pretokenized=True)[0] for lot in lots])
+        learned = list_column(ids, np.diff(bounds_of(self._token_bytes[ids]).searchsorted(bounds)))
+        self._cache.add(pieces, learned)
+        return learned
 
 
 @lru_cache(maxsize=1)
@@ -124,3 +130,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 def _sizes(values: Sequence) -> np.ndarray:
     return np.fromiter(map(len, values), np.int64, len(values))
+
+
+def _strings(pieces: pa.LargeBinaryArray) -> list[str]:
+    return pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()

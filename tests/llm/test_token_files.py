@@ -3,21 +3,24 @@
 import os
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from pegledger.llm.piece_cache import PieceCache
 from pegledger.llm.planes import PlaneFormat
 from pegledger.llm.queries import END_ID, TOKENIZER_NAME, document_tokens
 from pegledger.llm.token_files import TokenFiles
 from pegledger.llm.tokenizing import PieceEncoder, encoder_for
 from tests.compare import assert_same_rows, rows
-from tests.llm.corpus import documents, odd_rows, table_rows
+from tests.llm.corpus import documents, odd_rows, prose, table_rows
 
 SPACES = "   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"
 AWKWARD_PIECES = [*SPACES, *"ab1'é.\x00漢😀", "'s", "<|endoftext|>"]
@@ -50,6 +53,23 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(definition, plain_ids, t
     assert ids.tolist() == [token for text in texts for token in plain_ids(text)]
 
 
+@pytest.mark.parametrize("remembered_pieces", [1, 40, 400])
+def test_a_crowded_or_full_cache_changes_no_id(definition, plain_ids, remembered_pieces):
+    random = Random(remembered_pieces)
+    words = [*prose(random, 600).split(), "x" * 300]
+    encoder = PieceEncoder(definition, remembered_pieces)
+    for _ in range(150):
+        text = " ".join(random.choices(words, k=random.randint(0, 30)))
+        assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
+
+
+def test_the_cache_knows_only_the_pieces_it_was_given():
+    cache = PieceCache(capacity=100, highest_id=70_000)
+    pieces = pa.array([b" a", b" ab", b" abc"], pa.large_binary())
+    cache.add(pieces[1:], pa.array([[7], [70_000, 0]], pa.list_(pa.uint32())))
+    assert cache.get(pieces).to_pylist() == [[], [7], [70_000, 0]]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_file):
     other = tokenizer_file.with_name("word_bpe_49k.json").read_text()
     ids, _ = encoder_for(other).encode([b"Two  Words"])
