@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pegledger.analytics.transfers import settled_transfers
 from pegledger.chain import USDC_DENOM
 from pegledger.functions.addresses import differ
-from pegledger.operators.joins import union_all
+from pegledger.operators.joins import sieve, union_all
 from pegledger.sources import Sources
 from pegledger.storage.scratch import discard, materialize, materialize_with
 
 _BUCKETS = 4096
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_RUNS_PER_MERGE = 4
 
 
 def flagged_addresses(sources: Sources, kind: str) -> DataFrame:
@@ -31,7 +32,8 @@ def reach_in_time(steps: DataFrame, origins: DataFrame) -> DataFrame:
     earlier need to be followed further. The passes end when there are none.
 
     Each step is followed at most once in all. Steps are stored in the order of a hash of their
-    sender, so a pass that follows few addresses reads only the parts that hold theirs.
+    sender, so a pass that follows few addresses reads only the parts that hold theirs. A pass
+    shuffles only the addresses that it arrives at, and stores only those that it improves.
     """
     layout = ("bucket", "block_timestamp", "receiver")
     steps = materialize(
@@ -42,29 +44,24 @@ def reach_in_time(steps: DataFrame, origins: DataFrame) -> DataFrame:
         .repartitionByRange(*layout)
         .sortWithinPartitions(*layout)
     )
-    onward, known = steps.join(origins.toDF("sender"), "sender", "left_semi"), []
-    improved = ~F.col("reached_before").eqNullSafe(F.col("reached_at"))
+    onward, reached = steps.join(origins.toDF("sender"), "sender", "left_semi"), _Reached()
     for hops in count(1):
         arrivals = onward.selectExpr(
             "receiver AS address", "block_timestamp AS reached_at", f"{hops} AS fewest_hops"
         )
-        reached, frontier = materialize_with(
-            union_all([arrivals, *known])
-            .groupBy("address")
-            .agg(
-                F.min("reached_at").alias("reached_at"),
-                F.min("fewest_hops").alias("fewest_hops"),
-                F.expr(f"min(reached_at) FILTER (WHERE fewest_hops < {hops}) AS reached_before"),
-            ),
-            bytes=F.sum(F.when(improved, F.octet_length("address") + _ROW_OVERHEAD_BYTES)),
-            buckets=F.collect_set(F.when(improved, _bucket("address"))),
+        before = F.expr(f"min(reached_at) FILTER (WHERE fewest_hops < {hops}) AS reached_before")
+        is_gain = F.expr(f"fewest_hops = {hops} OR NOT reached_before <=> reached_at")
+        gains, frontier = materialize_with(
+            _earliest([arrivals, *reached.among(arrivals)], before).filter(is_gain),
+            rows=F.count("*"),
+            bytes=F.sum(F.octet_length("address") + _ROW_OVERHEAD_BYTES),
+            buckets=F.collect_set(_bucket("address")),
         )
-        discard(*known)
-        known = [reached]
-        if not frontier["bytes"]:
+        reached.add(gains, frontier["rows"])
+        if not frontier["rows"]:
             discard(steps)
-            return reached.drop("reached_before")
-        senders = reached.filter(improved).withColumnRenamed("address", "sender")
+            return reached.all()
+        senders = gains.withColumnRenamed("address", "sender")
         if frontier["bytes"] <= _MAX_BROADCAST_BYTES:
             senders = F.broadcast(senders)
         onward = _newly_open_steps(steps, senders, frontier["buckets"])
@@ -77,6 +74,42 @@ def fund_tracing(spark: SparkSession, source_dir: str, kind: str = "farm") -> Da
     return reach_in_time(sends, flagged_addresses(sources, kind))
 
 
+class _Reached:
+    """The gains of all passes so far, in stored runs that are merged when of a like size.
+
+    There are thus only a logarithmic number of runs, and a row is rewritten no more often.
+    """
+
+    def __init__(self):
+        self._runs: list[DataFrame] = []
+        self._sizes: list[int] = []
+
+    def add(self, gains: DataFrame, rows: int) -> None:
+        """Take a pass's stored gains. They stay readable until those of the next are added."""
+        taken = 1
+        while taken < len(self._runs) and self._sizes[-taken - 1] <= 2 * sum(self._sizes[-taken:]):
+            taken += 1
+        if taken >= _RUNS_PER_MERGE:
+            merged, seen = materialize_with(_earliest(self._runs[-taken:]), rows=F.count("*"))
+            discard(*self._runs[-taken:])
+            self._runs[-taken:], self._sizes[-taken:] = [merged], [seen["rows"]]
+        self._runs.append(gains)
+        self._sizes.append(rows)
+
+    def among(self, arrivals: DataFrame) -> list[DataFrame]:
+        """What is known of the addresses of `arrivals`, and of a few others."""
+        return [sieve(union_all(self._runs), arrivals, ["address"])] if self._runs else []
+
+    def all(self) -> DataFrame:
+        """One row for each address."""
+        return _earliest(self._runs)
+
+
+def _earliest(arrivals: Sequence[DataFrame], *others: Column) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("reached_at", "fewest_hops"))
+    return union_all(arrivals).groupBy("address").agg(*least, *others)
+
+
 def _newly_open_steps(steps: DataFrame, senders: DataFrame, buckets: Sequence[int]) -> DataFrame:
     """The steps that the senders can take now that they are reached earlier than before."""
     return (

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from pegledger.analytics.balances_sql import COIN_MOVEMENTS
-from pegledger.graph import taint
+from pegledger.graph import taint, tracing
 from pegledger.graph.groups import address_communities, communities, connected_components
 from pegledger.graph.lineage import funding_lineage, trace_to_roots
 from pegledger.graph.network import undirected
@@ -109,6 +109,26 @@ def test_tracing_equals_extending_every_trail_one_step_at_a_time(spread_spark):
     assert rows(traced) == expected
 
 
+def test_a_long_trail_does_not_store_a_wide_first_hop_again_and_again(spark):
+    wide = [("n0", f"leaf{number}", 1) for number in range(200)]
+    trail = [(f"n{number}", f"n{number + 1}", number + 1) for number in range(10)]
+    store, stored_rows = tracing.materialize_with, []
+
+    def store_and_count(df, **metrics):
+        stored, seen = store(df, **metrics)
+        if dict(stored.dtypes)["reached_at"] == "int":
+            stored_rows.append(stored.count())
+        return stored, seen
+
+    with patch.object(tracing, "materialize_with", store_and_count):
+        traced = reach_in_time(
+            frame(spark, wide + trail, "sender string, receiver string, block_timestamp int"),
+            frame(spark, [("n0",)], "address string"),
+        )
+    assert rows(traced) == sorted((receiver, at, at) for _, receiver, at in wide + trail)
+    assert sum(stored_rows) < 2 * len(wide)
+
+
 def taint_one_by_one(movements, flagged) -> dict[str, float]:
     """Replay (block_height, tx_id, address, change) in order, mixing at every transaction."""
     balance, share = defaultdict(int), defaultdict(float)
