@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from pegledger.graph.groups import connected_components
 from pegledger.graph.network import undirected
 from pegledger.llm.prefix_tree import OrderedSet, PrefixTree
-from pegledger.llm.runtime import ROW_KEY, Columns, is_listed, map_groups, stage, stage_with
+from pegledger.llm.runtime import (
+    ROW_KEY,
+    Columns,
+    is_listed,
+    keyed,
+    map_groups,
+    stage,
+    stage_with,
+)
 from pegledger.llm.shingle_sets import SET_KEY, order_sets, summarize
 from pegledger.operators.joins import lookup
 from pegledger.storage.scratch import discard
@@ -85,13 +93,30 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The row with the smallest id of each group, unchanged. A repeated id and text stays once."""
+    """The row with the smallest id of each group, unchanged.
+
+    Of rows that repeat an id and a text, the same one stays on every run, even if their other
+    columns differ. Only those rows are grouped to choose it.
+    """
     groups = near_duplicate_groups(docs, shingle_words, threshold)
+    is_repeated = F.col("count") > 1
     firsts, seen = stage_with(
-        groups.filter("is_first").groupBy(*ROW_KEY).count(), repeated=F.count_if(F.col("count") > 1)
+        groups.filter("is_first").groupBy(*ROW_KEY).count(), repeated=F.count_if(is_repeated)
     )
-    kept = docs.join(firsts, is_listed(docs, firsts), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]) if seen["repeated"] else kept
+    single = firsts.filter(~is_repeated)
+    kept = docs.join(single, is_listed(docs, single), "left_semi")
+    if not seen["repeated"]:
+        return kept
+    # Stored apart, the repeated keys are joined by their own size, which is usually small.
+    repeated = stage(firsts.filter(is_repeated))
+    return kept.union(_one_per_key(docs.join(repeated, is_listed(docs, repeated), "left_semi")))
+
+
+def _one_per_key(docs: DataFrame) -> DataFrame:
+    """For each `ROW_KEY`, the row whose values have the lowest hash."""
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    rows = keyed(docs, F.struct("*").alias("row")).groupBy(*ROW_KEY).agg(chosen)
+    return rows.select(F.inline(F.array("row")))
 
 
 def _join_within_homes(ordered: DataFrame, bar: Fraction, block_load: int) -> DataFrame:

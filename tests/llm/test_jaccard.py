@@ -1,16 +1,18 @@
 """The prefix-tree join, against comparing every pair."""
 
+import re
 from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pegledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from pegledger.llm.prefix_tree import OrderedSet, PrefixTree
 from pegledger.llm.queries import near_duplicates
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, plan_of, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, table_rows, words_of
 
 
@@ -111,6 +113,19 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_same_rows(rows(kept, "doc_id", "text", "source"), data)
 
 
+def test_the_same_row_of_a_repeated_id_and_text_stays_in_any_order(spark):
+    repeated, single = (prose(Random(seed), 30) for seed in (1, 2))
+    data = [*((1, repeated, source) for source in ("a", None, "b", "c")), (2, single, "a")]
+    results = []
+    for ordered in (data, data[::-1]):
+        docs = documents(spark, ordered).withColumn("tags", F.create_map(F.lit("in"), "source"))
+        kept = drop_near_duplicates(docs)
+        assert kept.dtypes == docs.dtypes
+        results.append(rows(kept, "doc_id", "source"))
+    assert results[0] == results[1] and [doc_id for doc_id, _ in results[0]] == [1, 2]
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, text#", plan_of(kept))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
     assert rows(near_duplicate_groups(documents(spark, []), count_links=True)) == []
