@@ -100,7 +100,8 @@ def drop_low_quality(
     docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, unchanged."""
-    rejected = stage(judge_documents(docs, host, rules).filter("NOT kept").select(*ROW_KEY))
+    verdicts = judge_documents(docs, host, rules)
+    rejected = stage(verdicts.filter("NOT kept").select(*ROW_KEY).distinct())
     return docs.join(rejected, is_listed(docs, rejected), "left_anti")
 
 
