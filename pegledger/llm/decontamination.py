@@ -2,12 +2,13 @@
 
 Every item-sized window of every text gets a SimHash fingerprint. A multi-index over blocks of bits
 finds all windows within a Hamming radius of an item, and the weighted Jaccard similarity of their
-shingles decides. Case and ASCII punctuation are ignored. No text is shuffled.
+shingles decides. Case and ASCII punctuation are ignored. The search shuffles no text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -16,7 +17,16 @@ from pyspark.sql import functions as F
 
 from pegledger.functions.amounts import or_zero
 from pegledger.llm.benchmark_index import BenchmarkIndex, Criteria
-from pegledger.llm.runtime import ROW_KEY, Columns, is_listed, keyed, map_texts, stage, stage_with
+from pegledger.llm.runtime import (
+    ROW_KEY,
+    Columns,
+    filter_texts,
+    is_listed,
+    keyed,
+    map_texts,
+    stage,
+    stage_with,
+)
 from pegledger.llm.texts import utf8_values
 from pegledger.operators.joins import union_all
 from pegledger.operators.ordered import scan
@@ -42,12 +52,7 @@ def find_benchmark_items(
     good windows the first is given. Texts of any length are searched whole, and other columns are
     ignored. If either table is empty there are no rows.
     """
-    texts = keyed(docs, "text")
-    found = []
-    for part in _broadcast_parts(benchmark, criteria, part_bytes):
-        found.append(stage(map_texts(texts, partial(_search, part), _MATCH)))
-        part.destroy()
-    return union_all(found).distinct()
+    return _matches(docs, _cut_into_parts(benchmark, part_bytes), criteria)
 
 
 def flag_contaminated(
@@ -71,17 +76,35 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    criteria: Criteria = Criteria(),
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """The rows in which `find_benchmark_items` finds nothing, unchanged."""
-    leaks = stage(find_benchmark_items(docs, benchmark, criteria).select(*ROW_KEY))
+    """The rows in which `find_benchmark_items` finds nothing, unchanged.
+
+    With a benchmark of one part, rows are dropped in the pass that searches them, and nothing is
+    shuffled. The leaks from a larger one are gathered part by part, and then joined to the rows.
+    """
+    parts = _cut_into_parts(benchmark, part_bytes)
+    if len(parts) == 1:
+        return filter_texts(docs, partial(_is_clean, _broadcast(parts[0], criteria)))
+    leaks = stage(_matches(docs, parts, criteria).select(*ROW_KEY))
     return docs.join(leaks, is_listed(docs, leaks), "left_anti")
 
 
-def _broadcast_parts(
-    benchmark: DataFrame, criteria: Criteria, part_bytes: int
-) -> Iterator[Broadcast]:
-    """The ids and the index of each part of the benchmark. There is at least one part."""
+def _matches(docs: DataFrame, parts: Sequence[DataFrame], criteria: Criteria) -> DataFrame:
+    texts = keyed(docs, "text")
+    found = []
+    for items in parts:
+        part = _broadcast(items, criteria)
+        found.append(stage(map_texts(texts, partial(_search, part), _MATCH)))
+        part.destroy()
+    return union_all(found).distinct()
+
+
+def _cut_into_parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items of each part of the benchmark. There is at least one part."""
     size = or_zero(F.octet_length("text")) + 8
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     totalled = scan(items, [], ["item_id", "text"], running={"total": size})
@@ -89,10 +112,20 @@ def _broadcast_parts(
         totalled.withColumn("part", F.floor((F.col("total") - size) / part_bytes)),
         last=or_zero(F.max("part")),
     )
-    for number in range(seen["last"] + 1):
-        part = parts.filter(F.col("part") == number).toArrow()
-        index = BenchmarkIndex(_lowered(part["text"]), criteria)
-        yield benchmark.sparkSession.sparkContext.broadcast((part["item_id"].to_pylist(), index))
+    return [parts.filter(F.col("part") == number) for number in range(seen["last"] + 1)]
+
+
+def _broadcast(items: DataFrame, criteria: Criteria) -> Broadcast:
+    """The ids and the index of one part's items."""
+    part = items.toArrow()
+    index = BenchmarkIndex(_lowered(part["text"]), criteria)
+    return items.sparkSession.sparkContext.broadcast((part["item_id"].to_pylist(), index))
+
+
+def _is_clean(part: Broadcast, texts: pa.Array) -> np.ndarray:
+    _, index = part.value
+    owners, *_ = index.search(_lowered(texts))
+    return np.bincount(owners, minlength=len(texts)) == 0
 
 
 def _search(part: Broadcast, rows: pa.RecordBatch) -> Columns:

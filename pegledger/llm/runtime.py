@@ -72,7 +72,8 @@ def map_partitions(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields columns by name, as arrays or lists."""
-    layout = _prepare_tasks(df.sparkSession, schema)
+    _prepare_tasks(df.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(
         lambda batches: (pa.record_batch(found, layout) for found in function(batches)), schema
     )
@@ -85,11 +86,24 @@ def map_texts(
     return map_partitions(df, lambda batches: map(function, text_slices(batches, column)), schema)
 
 
+def filter_texts(df: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, unchanged, whose `text` a function of slices keeps. Python sees no other column."""
+    _prepare_tasks(df.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        slices = text_slices(pa.table({"text": texts}).to_batches(), "text")
+        return pa.array([kept for rows in slices for kept in keeps(rows["text"])], pa.bool_())
+
+    return df.filter(is_kept("text"))
+
+
 def map_groups(
     df: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """`applyInArrow` for a function that returns columns by name. Groups must be bounded."""
-    layout = _prepare_tasks(df.sparkSession, schema)
+    _prepare_tasks(df.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
     # Spark would settle for a partitioning by some of the keys, which undoes any salt among them.
     groups = df.repartition(*keys).groupBy(keys)
     return groups.applyInArrow(lambda rows: pa.table(function(rows), layout), schema)
@@ -104,8 +118,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
             yield batch.slice(first, stop - first)
 
 
-def _prepare_tasks(spark: SparkSession, schema: str) -> pa.Schema:
+def _prepare_tasks(spark: SparkSession) -> None:
     """Bound the batches that Python tasks get, and let the tasks import this package."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * SLICE_BYTES))
     share_package(spark)
-    return to_arrow_schema(StructType.fromDDL(schema))

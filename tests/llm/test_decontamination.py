@@ -11,7 +11,7 @@ from pegledger.llm.benchmark_index import BenchmarkIndex, Criteria
 from pegledger.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from pegledger.llm.queries import benchmark_leaks
 from pegledger.llm.simhash import HammingIndex, SlidingFingerprints
-from tests.compare import assert_same_rows, frame, rows
+from tests.compare import assert_same_rows, frame, plan_of, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, table_rows
 
 ITEMS = "item_id long, text string"
@@ -110,8 +110,20 @@ def test_a_benchmark_beyond_the_broadcast_bound_is_searched_in_parts(spark):
     assert rows(found, "doc_id", "item_id") == [(number, number) for number in range(9)]
 
 
+def test_dropping_leaks_shuffles_no_text_however_many_there_are(spread_spark):
+    data = list(enumerate(prose(Random(seed), 20) for seed in range(12)))
+    docs, benchmark = documents(spread_spark, data), frame(spread_spark, data[:9], ITEMS)
+    kept = drop_contaminated(docs, benchmark)
+    assert not re.search("Exchange|Join", plan_of(kept))
+    assert rows(kept, "doc_id", "text") == data[9:]
+    assert rows(drop_contaminated(docs, benchmark, part_bytes=500)) == rows(kept)
+
+
 def test_empty_tables(spark):
     some = [(1, prose(Random(0), 20))]
     assert rows(flag_contaminated(documents(spark, []), frame(spark, some, ITEMS))) == []
     without_items = flag_contaminated(documents(spark, some), frame(spark, [], ITEMS))
     assert rows(without_items) == [(1, False, 0, 0)]
+    assert rows(drop_contaminated(documents(spark, []), frame(spark, some, ITEMS))) == []
+    untouched = drop_contaminated(documents(spark, some), frame(spark, [], ITEMS))
+    assert rows(untouched, "doc_id", "text") == some
