@@ -98,6 +98,18 @@ def within_heights(transactions: DataFrame, facts: DataFrame) -> DataFrame:
     return transactions.filter(F.col("block_height").between(F.lit(lowest), F.lit(highest)))
 
 
+def with_packed_ids(rows: DataFrame) -> DataFrame:
+    """The rows with `tx_id` as bytes, which are equal exactly where the ids are.
+
+    Ids are most of what a success join shuffles, and its compression does not shrink a hash. One
+    in the chain's upper-case hex packs into half its length. Any other id keeps all its bytes, and
+    a last byte tells the two forms apart.
+    """
+    text, decoded = F.col("tx_id"), F.unhex("tx_id")
+    packed = F.when(F.hex(decoded) == text, F.concat(decoded, F.lit(b"\x00")))
+    return rows.withColumn("tx_id", packed.otherwise(F.concat(text.cast("binary"), F.lit(b"\x01"))))
+
+
 def _join(facts: DataFrame, transactions: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A join that leaves the facts' columns in their order."""
     outcomes = successes(transactions, on).withColumnsRenamed({key: f"_{key}" for key in on})

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pegledger.functions.dates import day_of, during
 from pegledger.functions.json import BODY, json_array, with_body
 from pegledger.operators.joins import sieve, union_all
-from pegledger.operators.outcomes import SAME_HEIGHT, per_success, per_success_where, within_heights
+from pegledger.operators.outcomes import (
+    SAME_HEIGHT,
+    per_success,
+    per_success_where,
+    with_packed_ids,
+    within_heights,
+)
 from pegledger.sources import Sources
 
 COIN = "coin"
@@ -65,13 +71,17 @@ def apply_rules(
 ) -> DataFrame:
     """Rows of a `rule`, `source`, `date` and `value`, each of which counts `successes` times.
 
-    Rules with a success check share one scan per table and one join to the transactions.
+    Rules with a success check share one scan per table and one join to the transactions. Unless
+    `days` or `transactions` narrow that join, both sides grow with history, so none is broadcast.
     """
     parts = []
     for alike in by_need_of_success(rules):
+        values = candidates(sources, alike, days)
         if alike[0].success and transactions is None:
             transactions = outcomes_for(sources, alike, days)
-        parts.append(check_success(candidates(sources, alike, days), alike, transactions))
+            if days is None:
+                values = values.hint("merge")
+        parts.append(check_success(values, alike, transactions))
     return union_all(parts)
 
 
@@ -82,6 +92,7 @@ def check_success(
     on = rules[0].success
     if not on:
         return values.withColumn("successes", F.lit(1))
+    values, transactions = with_packed_ids(values), with_packed_ids(transactions)
     if all(rule.success == on for rule in rules):
         return per_success(values, transactions, on).drop(*SAME_HEIGHT)
     same_height = F.col("rule").isin([rule.name for rule in rules if rule.success == SAME_HEIGHT])

@@ -145,6 +145,23 @@ def test_one_id_at_very_many_heights_makes_no_product(spread_spark):
     assert rows(joined.groupBy("successes").count()) == [(1, 10_000), (20_000, 10_000)]
 
 
+def test_packing_halves_a_hash(spark):
+    ids = spark.range(50).selectExpr("upper(sha2(string(id), 256)) AS tx_id")
+    assert set(rows(outcomes.with_packed_ids(ids).select(F.length("tx_id")))) == {(33,)}
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_packed_ids_match_only_themselves(spark, copies):
+    # Made up for the test: ids that a careless decoding would take for each other.
+    ids = ["AB", "ab", "aB", "0AB", "00AB", "AB00", "AB ", "0xAB", "A", "0A", "41", "4101"]
+    ids += ["A\x00", "A\x01", "", "00", "01", "é", "C3A9"]
+    facts = frame(spark, [(one, one) for one in [*ids, None]], "tx_id string, name string")
+    transactions = facts.selectExpr("tx_id", f"explode(array_repeat(0, {copies})) AS tx_code")
+    packed = map(outcomes.with_packed_ids, (facts, transactions))
+    joined = outcomes.per_success(*packed, outcomes.ANY_HEIGHT)
+    assert rows(joined, "name", "successes") == [(one, copies) for one in sorted(ids)]
+
+
 def test_a_sieve_keeps_every_wanted_row_and_hardly_any_other(spread_spark):
     wanted = spread_spark.range(0, 200_000, 100)
     kept = rows(sieve(spread_spark.range(200_000), wanted, ["id"]))

@@ -46,6 +46,18 @@ def test_reports_read_messages_and_outcomes_once_and_stay_in_the_jvm(sources, to
         assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
+@pytest.mark.parametrize("token", STABLECOINS, ids=lambda token: token.symbol)
+def test_reports_shuffle_packed_ids_and_never_broadcast_all_outcomes(spark, sample_dir, token):
+    sources = Sources(spark, sample_dir)
+    for report in (volume.volume_report(sources, token), users.activity(sources, token)):
+        plan = plan_of(report)
+        assert "SortMergeJoin Inner" in plan and "BroadcastHashJoin Inner" not in plan
+        as_read = re.findall(r"\) Scan parquet.*\nOutput .*?(tx_id#\d+)", plan)
+        shuffled = re.findall(r"\) Exchange\nInput .*?(tx_id#\d+)", plan)
+        assert as_read and len(shuffled) == 2 and not set(as_read) & set(shuffled)
+        assert all(f"unhex({column}," in plan for column in as_read)
+
+
 def test_start_dates_reach_the_scan(sources):
     plan = plan_of(supply.full_ledger(sources, USDN))
     pushed = re.findall(r"PushedFilters: .*GreaterThanOrEqual\(block_timestamp,2025-0", plan)
