@@ -17,6 +17,9 @@ def page_rank(
 
     The edges are partitioned once and stay where they are; only scores are shuffled. A busy
     sender's edges are split into shards, each of which gets its own copy of the sender's score.
+
+    Every join is a merge join. Stored scores look small enough to broadcast even for a large
+    graph, which would gather them all in one process on every iteration.
     """
     edges, size = materialize_with(edges, edges=F.count("*"))
     # Numbers are far cheaper to shuffle than addresses. Writing them out fixes them.
@@ -31,8 +34,8 @@ def page_rank(
         nodes=F.count("*"),
     )
     shares = (
-        edges.join(nodes.toDF("src", "out_weight", "sender_shards", "sender"), "src")
-        .join(nodes.selectExpr("node AS dst", "id", "shards"), "dst")
+        edges.join(nodes.toDF("src", "out_weight", "sender_shards", "sender").hint("merge"), "src")
+        .join(nodes.selectExpr("node AS dst", "id", "shards").hint("merge"), "dst")
         .withColumn("shard", F.pmod(F.hash("dst"), "sender_shards"))
         .selectExpr("sender", "shard", "id", "shards", "weight / out_weight AS share")
         .repartition(task_count(edges.sparkSession, size["edges"]), "sender", "shard")
@@ -54,14 +57,14 @@ def page_rank(
         shares.unpersist()
     discard(edges)
     score = or_zero("earned") + base
-    return nodes.join(earned, "id", "left").select("node", score.alias("score"))
+    return nodes.join(earned.hint("merge"), "id", "left").select("node", score.alias("score"))
 
 
 def _passed_on(shares: DataFrame, earned: DataFrame, base: float, damping: float) -> DataFrame:
     each_shard = "explode(sequence(0, shards - 1)) AS shard"
     senders = earned.selectExpr("id AS sender", each_shard, "earned")
     return (
-        shares.join(senders, ["sender", "shard"], "left")
+        shares.join(senders.hint("merge"), ["sender", "shard"], "left")
         .groupBy("id", "shards")
         .agg((damping * F.sum((or_zero("earned") + base) * F.col("share"))).alias("earned"))
     )

@@ -79,8 +79,9 @@ def settled(facts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The distinct facts that succeeded at their own height. They must include their row key.
 
     Removing copies after the join reuses its partitioning, so the facts are shuffled once.
+    They are never broadcast: Spark takes facts read from JSON for a small fraction of their size.
     """
-    return per_success(facts, transactions).drop("successes").distinct()
+    return per_success(facts.hint("merge"), transactions).drop("successes").distinct()
 
 
 def flag_settled(facts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ from unittest.mock import patch
 import pytest
 
 from pegledger.analytics.balances_sql import COIN_MOVEMENTS
-from pegledger.graph import taint, tracing
+from pegledger.graph import rank, taint, tracing
 from pegledger.graph.groups import address_communities, communities, connected_components
 from pegledger.graph.lineage import funding_lineage, trace_to_roots
-from pegledger.graph.network import undirected
+from pegledger.graph.network import send_edges, undirected
 from pegledger.graph.network_sql import SEND_EDGES
 from pegledger.graph.rank import page_rank
 from pegledger.graph.taint import taint_shares, tainted_balance_shares
 from pegledger.graph.tracing import reach_in_time
-from tests.compare import frame, rows, sql_rows
+from pegledger.sources import Sources
+from tests.compare import frame, plan_of, rows, sql_rows
 from tests.ledger import ANN, BOB, CAT, DAN, FOREIGN, coin
 
 
@@ -80,6 +81,19 @@ def test_page_rank_is_the_same_when_a_hub_is_sharded(spread_spark):
     assert dict(rows(ranked)) == pytest.approx(score, rel=1e-12)
 
 
+def test_page_rank_broadcasts_neither_scores_nor_the_graph(spark):
+    ring = [(f"n{number}", f"n{(number + 1) % 10}") for number in range(10)]
+    with patch.object(rank, "materialize_with", wraps=rank.materialize_with) as store:
+        ranked = page_rank(edges(spark, ring), iterations=3)
+    steps = [call.args[0] for call in store.call_args_list]
+    assert len(steps) == 5 and not any("Broadcast" in plan_of(step) for step in [*steps, ranked])
+    assert dict(rows(ranked)) == pytest.approx({node: 0.1 for node, _ in ring}, rel=1e-12)
+
+
+def test_edges_are_found_without_broadcasting_the_sends(spark, sample_dir):
+    assert "Broadcast" not in plan_of(send_edges(Sources(spark, sample_dir)))
+
+
 def test_the_earliest_trail_need_not_be_the_shortest(spark):
     steps = [("o", "a", 1), ("a", "b", 2), ("o", "b", 9), ("b", "c", 3)]
     steps += [("c", "d", 3), ("b", "o", 4)]
